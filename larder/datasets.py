@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -138,6 +138,10 @@ class Delivery(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(DATASETS)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.orders.sparkSession
+
     @property
     def orders(self) -> DataFrame:
         return self[ORDERS.name]

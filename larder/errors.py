@@ -12,6 +12,9 @@ class LarderError(Exception):
         super().__init__(message)
         self.details = details
 
+    def describe(self) -> dict[str, Any]:
+        return {"error": type(self).__name__, "message": str(self), **self.details}
+
 
 class SchemaError(LarderError, ValueError):
     """An input lacks a table or column, repeats a column name or uses a reserved one."""

@@ -1,7 +1,9 @@
 """Ready-to-run jobs. Each takes a session and an input folder and returns a DataFrame.
 
-``larder.sources.inputs`` describes the folder. Jobs that write do so under a new folder in
-``spark.checkpoint.dir``; to publish to places of your own, call ``larder.plans`` directly.
+``larder.sources.inputs`` describes the folder. A job that stores tables keeps them under its
+optional ``output`` folder, or else under a new one in ``spark.checkpoint.dir``. Rehearsals, which
+set up a situation in order to show how it is handled, always work in a new folder.
+
 Where SQL can state what a job returns, ``sql/<job>.sql`` does so for DuckDB.
 """
 
@@ -12,9 +14,9 @@ import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
@@ -28,6 +30,10 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
+def takes_output(job: Job) -> bool:
+    return "output" in inspect.signature(job).parameters
+
+
 def expected_sql(job: str) -> str | None:
     """DuckDB SQL over the input tables that gives the job's result, or None if there is none."""
     folder = resources.files(__name__) / "sql"

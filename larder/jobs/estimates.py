@@ -6,26 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.analytics import estimates
 from larder.operators.tally import stack_labelled
-from larder.plans.refresh import Lake
+from larder.plans.lake import open_lake
 from larder.runtime import concurrently
 from larder.sources.inputs import incoming, standing
 
 
-def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a buyer sketch per product and set, and combine them per product, department and all."""
-    data, sketches = standing(spark, folder), Lake.in_scratch(spark).gold.table("buyer_sketches")
+def approx_distinct_buyers(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Estimate the buyers of each product, of each department and of the whole shop.
+
+    Exact distinct counts cannot be added up, but sketches can. One per product and set is stored
+    in ``buyer_sketches``, so any other grouping needs no further pass over the items.
+    """
+    data, sketches = standing(spark, folder), open_lake(spark, output).gold.table("buyer_sketches")
     sketches.replace(estimates.buyer_sketches(data.order_items, data.orders))
     return estimates.distinct_buyers(sketches.read(), data.products)
 
 
 def approx_behavior_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate five percentiles each of basket size, days between orders and orders per user."""
+    """Estimate five percentiles each of basket size, days between orders and orders per user.
+
+    Wholesale accounts pull the means far up, so percentiles describe the usual customer better.
+    """
     data = standing(spark, folder)
     return estimates.behavior_quantiles(data.orders, data.order_items)
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the products and users that hold 1% or more of the incoming prior items and orders."""
+    """Find the products and users that hold 1% or more of the incoming prior items and orders.
+
+    A new name on this list is often a default value that the producer fills in by mistake.
+    """
     delivery = incoming(spark, folder)
     tables = {"product_id": delivery.prior, "user_id": delivery.orders}
     found = concurrently(spark, lambda name: estimates.heavy_hitters(tables[name], name), tables)

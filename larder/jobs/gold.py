@@ -10,16 +10,15 @@ from larder.datasets import Delivery
 from larder.errors import ChecksFailed
 from larder.marts import model
 from larder.marts.validation import VALIDATIONS, validation_tables
-from larder.operators.checks import run_checks
+from larder.operators.checks import enforce, run_checks
 from larder.operators.tally import count_rows
 from larder.plans.audit import audit_gold
 from larder.plans.drills import gold_drill, release_drill
 from larder.plans.gold import publish_gold
-from larder.plans.refresh import Lake
+from larder.plans.lake import open_lake
 from larder.runtime import Run
 from larder.sources.inputs import incoming, standing
 from larder.sources.reports import report_frame
-from larder.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,29 +36,51 @@ AUDIT_FIGURES = (
 
 
 def gold_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the product dimension: the whole catalogue with its aisle and department names."""
-    return model.checked_dim_product(standing(spark, folder))
+    """Build the product dimension: the whole catalogue with its aisle and department names.
+
+    All reports label products through this one table. A bad key or an unknown category raises
+    ``ChecksFailed``.
+    """
+    data = standing(spark, folder)
+    return model.checked_dim_product(data.products, data.aisles, data.departments)
 
 
 def gold_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the item fact: every prior and train item with the columns of its order."""
-    return model.checked_fact_order_items(standing(spark, folder))
+    """Build the item fact: every prior and train item with the columns of its order.
+
+    It spares consumers the largest join. An item that this join would lose or double raises
+    ``ChecksFailed``.
+    """
+    data = standing(spark, folder)
+    return model.checked_fact_order_items(data.orders, data.order_items)
 
 
 def gold_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the order fact: every order with its basket measures, which are null for test orders."""
-    return model.checked_fact_orders(standing(spark, folder))
+    """Build the order fact: every order with the size and the reorders of its basket.
+
+    These are null for test orders, whose basket is unknown; zeros would drag every mean down.
+    """
+    data = standing(spark, folder)
+    return model.checked_fact_orders(data.orders, data.order_items)
 
 
 def gold_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the user aggregate: how much, how varied and how often each user buys in each set."""
-    return model.checked_user_behavior(standing(spark, folder))
+    """Build the user aggregate: how much, how varied and how often each user buys in each set.
+
+    Every ratio comes with its numerator and denominator, so that users can be combined correctly.
+    """
+    data = standing(spark, folder)
+    return model.checked_user_behavior(data.orders, data.order_items)
+
 
+def gold_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the Gold stage on the standing delivery and report each table's size.
 
-def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the Gold stage on the standing delivery; all four tables are PUBLISHED or all REFUSED."""
+    The four tables only make sense together, so all of them are PUBLISHED or all are REFUSED.
+    """
+    gold = open_lake(spark, output).gold
     try:
-        status, rows = "PUBLISHED", publish_gold(standing(spark, folder), Lake.in_scratch(spark).gold)
+        status, rows = "PUBLISHED", publish_gold(standing(spark, folder), gold)
     except ChecksFailed as refusal:
         log.warning("%s", refusal)
         status, rows = "REFUSED", {}
@@ -70,19 +91,21 @@ def gold_publish(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def gold_refusal(spark: SparkSession, folder: str) -> DataFrame:
+def gold_refusal(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the Gold stage on the ungated incoming delivery and count what breaks each precondition.
 
     Gold does not rely on the gate: it publishes only if its own twelve checks pass.
     """
     try:
-        publish_gold(incoming(spark, folder), Lake.in_scratch(spark).gold)
+        publish_gold(incoming(spark, folder), open_lake(spark, output).gold)
         refused, failed = False, {}
     except ChecksFailed as refusal:
+        log.warning("%s", refusal)
         refused, failed = True, refusal.details.get("failed_checks", {})
+    names = dict.fromkeys(check.name for check in model.PRECONDITIONS)
     return report_frame(
         spark,
-        [(check.name, failed.get(check.name, 0), refused) for check in model.PRECONDITIONS],
+        [(name, failed.get(name, 0), refused) for name in names],
         "check_name string, failed_rows bigint, refused boolean",
     )
 
@@ -90,19 +113,25 @@ def gold_refusal(spark: SparkSession, folder: str) -> DataFrame:
 def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold without publishing it and show every output validation with its counts.
 
-    This is the dry run of the audit: it reports a failure where the audit would stop.
+    This is the dry run of the audit: it reports a failed validation where the audit would stop.
+    Sources that break a precondition raise ``ChecksFailed``, as nothing can be built from them.
     """
     source = standing(spark, folder)
-    gold = model.build_gold(source, lambda table: materialize(table, "gold"))
+    enforce(model.source_tables(source), model.PRECONDITIONS)
+    gold = model.rows_of(model.draft_gold(source))
     return run_checks(validation_tables(gold, source), VALIDATIONS).select(
         "check_name", "status", "failed_rows", "total_rows"
     )
 
 
-def gold_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish Gold under full validation and give its totals before and after the write."""
+def gold_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish Gold under full validation and give its totals before and after the write.
+
+    The tables are read back and compared row by row, and a JSON record is kept beside them. The
+    sources are expected to keep the sizes they have when the job starts.
+    """
     source = standing(spark, folder)
-    record = audit_gold(source, Lake.in_scratch(spark).gold, Run(), count_rows(source))
+    record = audit_gold(source, open_lake(spark, output).gold, Run(), count_rows(source))
     return report_frame(
         spark,
         [(phase, *map(totals.get, AUDIT_FIGURES)) for phase, totals in record["phases"].items()],
@@ -111,14 +140,20 @@ def gold_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a Gold write that is stored but reported as failed; the restart doubles no row."""
-    return gold_drill(standing(spark, folder), Lake.in_scratch(spark).gold).drop("layer")
+    """Rehearse a Gold write that is stored but reported as failed, and the restart after it.
+
+    Gives each table's state and visible rows after both attempts; the restart doubles no row.
+    """
+    return gold_drill(standing(spark, folder), open_lake(spark).gold).drop("layer")
 
 
 def release_promotion(spark: SparkSession, folder: str) -> DataFrame:
-    """Release the prior history, then everything, showing that a half-written release stays unseen."""
+    """Rehearse a release that stops half-way, showing that readers stay on the one before.
+
+    The first release covers the prior history and the second the whole standing delivery.
+    """
     everything = standing(spark, folder)
-    return release_drill(_history_only(everything), everything, Lake.in_scratch(spark).gold)
+    return release_drill(_history_only(everything), everything, open_lake(spark).gold)
 
 
 def _history_only(delivery: Delivery) -> Delivery:

@@ -1,4 +1,7 @@
-"""Jobs that make use of the sound part of the incoming delivery instead of refusing all of it."""
+"""Jobs that make use of the sound part of the incoming delivery instead of refusing all of it.
+
+A merge starts from the standing delivery, or from its own earlier result in the same ``output``.
+"""
 
 from __future__ import annotations
 
@@ -10,49 +13,53 @@ from larder.datasets import ORDERS, PRODUCTS, Dataset
 from larder.marts.builders import USER_KEY
 from larder.marts.model import ITEMS, USER_BEHAVIOR
 from larder.plans import merge
-from larder.plans.refresh import Lake
+from larder.plans.quarantine import Quarantine
 from larder.plans.salvage import salvage
 from larder.runtime import Run, together
+from larder.sources.files import child
 from larder.sources.inputs import incoming, standing
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import output_folder
 from larder.sources.tables import Layer
 
 log = logging.getLogger(__name__)
 
 
-def merge_orders(spark: SparkSession, folder: str) -> DataFrame:
+def merge_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert each order's latest valid version and return all orders with what happened to them.
 
     Invalid rows and contradicting versions go to quarantine. No order is ever deleted.
     """
-    return _merge_rows(Lake.in_scratch(spark), folder, ORDERS).with_actions()
+    return _merge_rows(spark, folder, output, ORDERS).with_actions()
 
 
-def merge_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def merge_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply a complete catalogue delivery and return all products with what happened to them.
 
     A product that the delivery no longer mentions is deleted; one that it gets wrong is kept.
     """
-    return _merge_rows(Lake.in_scratch(spark), folder, PRODUCTS, delete_absent=True).with_actions()
+    return _merge_rows(spark, folder, output, PRODUCTS, delete_absent=True).with_actions()
+
 
+def merge_baskets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Swap in every faultless incoming basket whole, and return all baskets with their origin.
 
-def merge_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    """Swap in every faultless incoming basket whole, and return all baskets with their origin."""
-    return _merge_items(Lake.in_scratch(spark), folder).summary()
+    Merging item by item would mix two versions of a basket into one that nobody ordered.
+    """
+    return _merge_items(spark, folder, output).summary()
 
 
 def refresh_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the user aggregate, merge the incoming orders and baskets, and update it to match.
+    """Rehearse storing the user aggregate, merging orders and baskets, and updating it to match.
 
     Only the users whom the merges touched are recomputed.
     """
-    lake, before = Lake.in_scratch(spark), standing(spark, folder)
-    table = lake.gold.table(USER_BEHAVIOR)
+    before, root = standing(spark, folder), output_folder(spark)
+    table = Layer(spark, "merged", child(root, "merged")).table(USER_BEHAVIOR)
     _, orders, items = together(
         spark,
         lambda: table.replace(merge.user_measures(before.orders, before.order_items)),
-        lambda: _merge_rows(lake, folder, ORDERS),
-        lambda: _merge_items(lake, folder),
+        lambda: _merge_rows(spark, folder, root, ORDERS),
+        lambda: _merge_items(spark, folder, root),
     )
     return merge.update_user_measures(table, orders, items).select(
         *USER_KEY,
@@ -65,24 +72,38 @@ def refresh_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def salvage_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the self-consistent part of the incoming delivery and account for every other row."""
-    candidates = Layer(spark, "candidates", scratch_folder(spark, "candidates"))
-    result = salvage(incoming(spark, folder), candidates, Lake.in_scratch(spark).quarantine, Run())
+def salvage_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the self-consistent part of the incoming delivery and account for every other row.
+
+    The remainder shows what could be published if the producer cannot send a correction in time.
+    """
+    result = salvage(incoming(spark, folder), *_places(spark, output, "candidates"), Run())
     for name, decision in result.decisions.items():
         log.info("The remainder of %s is %s: %s", name, decision.status, decision.reason)
     return result.accounts
 
 
-def _merge_rows(
-    lake: Lake, folder: str, dataset: Dataset, delete_absent: bool = False
-) -> merge.MergedRows:
-    target = lake.silver.table(dataset.name)
-    current, update = (read(target.spark, folder)[dataset.name] for read in (standing, incoming))
-    return merge.merge_rows(current, update, dataset, target, lake.quarantine, Run(), delete_absent)
+def _places(spark: SparkSession, output: str | None, layer: str) -> tuple[Layer, Quarantine]:
+    root = output_folder(spark, output)
+    return Layer(spark, layer, child(root, layer)), Quarantine(spark, child(root, "quarantine"))
 
 
-def _merge_items(lake: Lake, folder: str) -> merge.MergedBaskets:
-    target = lake.silver.table(ITEMS)
-    current, update = standing(target.spark, folder).order_items, incoming(target.spark, folder)
-    return merge.merge_items(current, update, target, lake.quarantine, Run())
+def _merge_rows(
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    dataset: Dataset,
+    delete_absent: bool = False,
+) -> merge.MergedRows:
+    merged, quarantine = _places(spark, output, "merged")
+    target = merged.table(dataset.name)
+    current = target.read() if target.exists() else standing(spark, folder)[dataset.name]
+    update = incoming(spark, folder)[dataset.name]
+    return merge.merge_rows(current, update, dataset, target, quarantine, Run(), delete_absent)
+
+
+def _merge_items(spark: SparkSession, folder: str, output: str | None) -> merge.MergedBaskets:
+    merged, quarantine = _places(spark, output, "merged")
+    target = merged.table(ITEMS)
+    current = target.read() if target.exists() else standing(spark, folder).order_items
+    return merge.merge_items(current, incoming(spark, folder), target, quarantine, Run())

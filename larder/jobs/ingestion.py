@@ -13,12 +13,15 @@ from larder.datasets import DATASETS, ORDERS, PRODUCTS, Dataset
 from larder.errors import Refusal
 from larder.operators.tally import count_rows, stack_labelled
 from larder.plans.bronze import load_bronze
-from larder.plans.refresh import SUCCESS, Lake, RefreshFailed, RunReport, refresh
+from larder.plans.lake import Lake
+from larder.plans.refresh import RefreshFailed, RunReport, refresh
 from larder.runtime import Run, concurrently
 from larder.sources import line_archive
 from larder.sources.csv_files import read_verified_csv
+from larder.sources.files import child
 from larder.sources.inputs import archived_lines
 from larder.sources.reports import report_frame
+from larder.sources.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -46,45 +49,34 @@ def read_products_csv(spark: SparkSession, folder: str) -> DataFrame:
 
     A file with a wrong header or a malformed line is logged and contributes no rows.
     """
-    return _rows_of_sound_files(
-        spark, folder, PRODUCTS, PRODUCTS.schema, lambda drop: read_verified_csv(spark, drop, PRODUCTS)
-    )
+
+    def read(lake: Lake) -> DataFrame:
+        return read_verified_csv(spark, lake.raw, PRODUCTS)
+
+    return _rows_of_sound_files(archived_lines(spark, folder), PRODUCTS, read, PRODUCTS.schema)
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every drop's orders into Bronze, load them again, and return what is stored.
+    """Rehearse a reload: load every drop's orders into Bronze twice and return what is stored.
 
     The second load replaces the first, so every line is there once, under the second batch id.
     """
 
-    def load_twice(drop: str) -> DataFrame:
-        bronze = Lake.in_scratch(spark).bronze
-        load_bronze(drop, bronze, Run(), [ORDERS])
-        return load_bronze(drop, bronze, Run(), [ORDERS])[ORDERS.name]
+    def load_twice(lake: Lake) -> DataFrame:
+        load_bronze(lake.raw, lake.bronze, Run(), [ORDERS])
+        return load_bronze(lake.raw, lake.bronze, Run(), [ORDERS])[ORDERS.name]
 
-    return _rows_of_sound_files(spark, folder, ORDERS, ORDERS.loaded_schema, load_twice)
+    lines = archived_lines(spark, folder)
+    return _rows_of_sound_files(lines, ORDERS, load_twice, ORDERS.loaded_schema)
 
 
-def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run the Bronze stage for every drop and report each dataset's outcome and stored rows.
 
     A dataset is WRITTEN, FAILED on a malformed line, or NOT_STARTED because an earlier one failed
     or the drop did not pass the preflight.
     """
-
-    def load(drop: str) -> list[tuple]:
-        bronze = Lake.in_scratch(spark).bronze
-        try:
-            stored, failed = load_bronze(drop, bronze, Run()), None
-        except Refusal as refusal:
-            log.warning("%s", refusal)
-            stored = bronze.read(refusal.details.get("completed_tables", []))
-            failed = refusal.details.get("failed_table")
-        rows = count_rows(stored)
-        statuses = {failed: "FAILED", **dict.fromkeys(rows, "WRITTEN")}
-        return [(name, statuses.get(name, "NOT_STARTED"), rows.get(name)) for name in DATASETS]
-
-    loads = _for_each_drop(spark, folder, DATASETS.values(), load)
+    loads = _for_each_drop(archived_lines(spark, folder), DATASETS.values(), _try_bronze, output)
     return report_frame(
         spark,
         [(drop_name, *row) for drop_name, rows in loads.items() for row in rows],
@@ -92,55 +84,77 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Take every drop from its CSV files through Bronze and the gate to Gold; report each stage.
 
     A stage that refuses its input is FAILED and the later ones are SKIPPED. Any other error, such
     as a storage failure, is raised.
     """
-
-    def run(drop: str) -> RunReport:
-        try:
-            return refresh(Lake.in_scratch(spark, raw=drop))
-        except RefreshFailed as failure:
-            if not isinstance(failure.__cause__, Refusal):
-                raise
-            log.warning("%s: %s", failure, failure.__cause__)
-            return failure.report
-
+    runs = _for_each_drop(archived_lines(spark, folder), DATASETS.values(), _try_refresh, output)
     return report_frame(
         spark,
         [
-            (drop_name, name, stage.status, sum(stage.rows.values()) if stage.status == SUCCESS else None)
-            for drop_name, report in _for_each_drop(spark, folder, DATASETS.values(), run).items()
+            (drop_name, name, stage.status, stage.rows_written)
+            for drop_name, report in runs.items()
             for name, stage in report.stages.items()
         ],
         "drop_name string, stage string, status string, rows_written bigint",
     )
 
 
+def _try_bronze(lake: Lake) -> list[tuple[str, str, int | None]]:
+    """Each dataset's name, status and stored rows after an attempt to load them all."""
+    try:
+        stored, failed = load_bronze(lake.raw, lake.bronze, Run()), None
+    except Refusal as refusal:
+        log.warning("%s", refusal)
+        stored = lake.bronze.read(refusal.details.get("completed_tables", []))
+        failed = refusal.details.get("failed_table")
+    rows = count_rows(stored)
+    statuses = {failed: "FAILED", **dict.fromkeys(rows, "WRITTEN")}
+    return [(name, statuses.get(name, "NOT_STARTED"), rows.get(name)) for name in DATASETS]
+
+
+def _try_refresh(lake: Lake) -> RunReport:
+    try:
+        return refresh(lake)
+    except RefreshFailed as failure:
+        if not isinstance(failure.__cause__, Refusal):
+            raise
+        log.warning("%s: %s", failure, failure.__cause__)
+        return failure.report
+
+
 def _for_each_drop(
-    spark: SparkSession, folder: str, datasets: Iterable[Dataset], work: Callable[[str], Outcome]
+    lines: DataFrame,
+    datasets: Iterable[Dataset],
+    work: Callable[[Lake], Outcome],
+    output: str | None = None,
 ) -> dict[str, Outcome]:
-    """Unpack the datasets' files and do ``work`` on the folder of each drop, side by side."""
-    drops = line_archive.unpack(archived_lines(spark, folder), datasets)
-    return concurrently(spark, lambda drop_name: work(drops[drop_name]), drops)
+    """Unpack the datasets' files and do ``work`` for all drops side by side, each in its lake."""
+    spark = lines.sparkSession
+    root = output_folder(spark, output)
+    lakes = {
+        name: Lake.at(spark, child(root, line_archive.folder_name(name)), raw=drop)
+        for name, drop in line_archive.unpack(lines, datasets).items()
+    }
+    return concurrently(spark, lambda name: work(lakes[name]), lakes)
 
 
 def _rows_of_sound_files(
-    spark: SparkSession,
-    folder: str,
-    dataset: Dataset,
-    schema: StructType,
-    read: Callable[[str], DataFrame],
+    lines: DataFrame, dataset: Dataset, read: Callable[[Lake], DataFrame], schema: StructType
 ) -> DataFrame:
-    def attempt(drop: str) -> DataFrame | None:
+    """What ``read`` gives for every drop that it does not refuse, by ``drop_name``."""
+
+    def attempt(lake: Lake) -> DataFrame | None:
         try:
-            return read(drop)
+            return read(lake)
         except Refusal as refusal:
             log.warning("Rejected %s: %s", dataset.file_name, refusal)
             return None
 
-    outcomes = _for_each_drop(spark, folder, [dataset], attempt)
+    outcomes = _for_each_drop(lines, [dataset], attempt)
     accepted = {drop_name: rows for drop_name, rows in outcomes.items() if rows is not None}
-    return stack_labelled("drop_name", accepted or {"": report_frame(spark, [], schema)})
+    if not accepted:
+        accepted = {"": report_frame(lines.sparkSession, [], schema)}
+    return stack_labelled("drop_name", accepted)

@@ -9,37 +9,54 @@ from larder.learning.intervals import predict_intervals
 from larder.learning.recommendations import mark_hits, recommend
 from larder.learning.reorders import predict_reorders
 from larder.learning.segments import segment_users
-from larder.plans.refresh import Lake
+from larder.plans.lake import open_lake
 from larder.sources.inputs import incoming, standing
 
 
 def reorder_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate for each product in a user's history the chance that it is in their next order."""
+    """Estimate for each product in a user's history the chance that it is in their next order.
+
+    This ranks a "buy it again" list. Rows of the ``holdout`` fold carry a label that the model
+    has not seen, so its quality can be measured on the result itself.
+    """
     data = standing(spark, folder)
     return predict_reorders(data.orders, data.prior, data.train)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest ten new products to each user, and mark those that their train order went on to hold."""
+    """Suggest to each user ten products that they have not bought, judging by prior baskets.
+
+    ``is_hit`` marks those that the user's train order went on to hold.
+    """
     data = standing(spark, folder)
     return mark_hits(recommend(data.orders, data.prior), data.orders, data.train)
 
 
-def user_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Sort users into eight segments by their mix of departments, and store each segment's profile."""
+def user_segments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sort users into eight segments by their mix of departments.
+
+    ``squared_distance`` says how untypical of the segment a user is. Each segment's size and mean
+    mix are stored in ``segment_profiles``.
+    """
     data = standing(spark, folder)
     result = segment_users(data.orders, data.prior, data.products)
-    Lake.in_scratch(spark).gold.publish({"segment_profiles": result.segments})
+    open_lake(spark, output).gold.publish({"segment_profiles": result.segments})
     return result.users
 
 
 def order_interval_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict for each test order how many days the user waited, from their earlier rhythm."""
+    """Predict for each test order how many days the user waited, from their earlier rhythm.
+
+    The recorded interval stands beside the prediction but has no part in it.
+    """
     return predict_intervals(standing(spark, folder).orders)
 
 
 def department_suggestion(spark: SparkSession, folder: str) -> DataFrame:
-    """Propose a department by name for incoming products that are new or have no known one."""
+    """Propose a department by name for incoming products that are new or have no known one.
+
+    A product without a department blocks its delivery; the proposal speeds up the correction.
+    """
     data = standing(spark, folder)
     unplaced = products_to_place(incoming(spark, folder).products, data.products, data.departments)
     return suggest_departments(unplaced, data.products)

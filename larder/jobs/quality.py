@@ -10,10 +10,10 @@ from larder.operators.checks import Keys, ReferentialCheck, UniquenessCheck, run
 from larder.operators.rules import IS_VALID, QUALITY_COLUMNS, Rule, Severity, annotate, split
 from larder.operators.tally import stack_labelled
 from larder.quality import reports
-from larder.quality.standards import CHECKS, annotate_all, annotate_standard
+from larder.quality.standards import CHECKS, annotate_all, annotate_items, annotate_standard
 from larder.runtime import concurrently
 from larder.sources.inputs import incoming, read_table
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import output_folder
 from larder.sources.tables import Layer
 
 SWEPT_LIMITS = (0.0, 0.001, 0.01, 0.02, 1.0)
@@ -34,11 +34,13 @@ INTERVAL_RULES = (
         "(days_since_prior_order IS NULL) = (order_number = 1)",
         Severity.WARNING,
     ),
-    Rule("order_hour_range", "orders", "The hour is on a 24-hour clock", "order_hour_of_day BETWEEN 0 AND 23"),
+    Rule("order_hour_range", "orders", "A day has 24 hours", "order_hour_of_day BETWEEN 0 AND 23"),
 )
 
 TRADE_CHECKS = (
-    ReferentialCheck("order_exists", Keys("lineitem", ["l_orderkey"]), Keys("orders", ["o_orderkey"])),
+    ReferentialCheck(
+        "order_exists", Keys("lineitem", ["l_orderkey"]), Keys("orders", ["o_orderkey"])
+    ),
     ReferentialCheck(
         "status_matches",
         Keys("lineitem", ["l_orderkey", "l_linestatus"]),
@@ -74,17 +76,16 @@ def annotate_custom_rules(spark: SparkSession, folder: str) -> DataFrame:
     return annotated.selectExpr("* EXCEPT (_dq_checked_at)", f"{IS_VALID} AS is_valid")
 
 
-def split_valid_items(spark: SparkSession, folder: str) -> DataFrame:
+def split_valid_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the incoming items as a valid and an invalid table, and return the valid rows.
 
     Only a row's own values decide; repeats and items without parents are valid here.
     """
-    delivery = incoming(spark, folder)
-    annotated = annotate_all({each.name: delivery[each.name] for each in ITEM_SETS.values()})
-    sides = split(stack_labelled("item_set", dict(zip(ITEM_SETS, annotated.values()))))._asdict()
-    outputs = Layer(spark, "items", scratch_folder(spark, "items"))
-    concurrently(spark, lambda name: outputs.write(name, sides[name]), sides)
-    return outputs.table("valid").read().drop(*QUALITY_COLUMNS)
+    valid, invalid = split(stack_labelled("item_set", annotate_items(incoming(spark, folder))))
+    tables = {"valid_items": valid, "invalid_items": invalid}
+    layer = Layer(spark, "items", output_folder(spark, output))
+    concurrently(spark, lambda name: layer.write(name, tables[name]), tables)
+    return layer.table("valid_items").read().drop(*QUALITY_COLUMNS)
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.datasets import ITEM_SETS, ORDERS, PRODUCTS, Delivery
+from larder.datasets import ITEM_SETS, ORDERS, PRODUCTS
 from larder.errors import GateRefusal
 from larder.operators.gate import gate_tables
 from larder.operators.rules import split
 from larder.operators.tally import count_rows, stack, stack_labelled
 from larder.plans.audit import audit_silver
 from larder.plans.drills import silver_drill
+from larder.plans.lake import Lake, open_lake
 from larder.plans.quarantine import as_evidence
-from larder.plans.refresh import Lake
-from larder.plans.silver import GatedDelivery, as_published, publish_dataset
+from larder.plans.silver import GatedDelivery, publish_dataset, with_publication_columns
 from larder.quality.standards import annotate_standard, checks_within
 from larder.runtime import Run, concurrently
 from larder.sources.inputs import incoming, standing
@@ -23,64 +24,84 @@ from larder.sources.reports import report_frame
 
 log = logging.getLogger(__name__)
 
+AUDIT_FIGURES = {
+    "bronze_rows": "bigint",
+    "silver_rows": "bigint",
+    "bronze_column_count": "int",
+    "silver_column_count": "int",
+    "missing_rows": "bigint",
+    "unexpected_rows": "bigint",
+    "bad_metadata_rows": "bigint",
+    "source_unchanged": "boolean",
+}
 
-def silver_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate the standing delivery and publish it to an empty Silver, all six datasets or none."""
-    return _run_stage(standing(spark, folder), Lake.in_scratch(spark), "published_rows")
+
+def silver_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the Silver stage on the standing delivery and report each dataset's decision and rows.
+
+    The datasets refer to each other, so either all six are approved and published or none is.
+    """
+    lake, gated = open_lake(spark, output), GatedDelivery.of(standing(spark, folder), Run())
+    published = count_rows(lake.silver.delivery()) if _try_publish(gated, lake) else {}
+    return _stage_report(spark, gated, "published_rows", published)
 
 
 def silver_refusal(spark: SparkSession, folder: str) -> DataFrame:
-    """Offer the incoming delivery to a Silver that holds the standing one.
+    """Rehearse offering the incoming delivery to a Silver that holds the standing one.
 
     Unless all of it is approved, its invalid rows go to quarantine and Silver keeps what it had.
+    ``silver_rows`` is what a reader finds there afterwards.
     """
-    lake = Lake.in_scratch(spark)
-    earlier = standing(spark, folder)
+    lake, earlier = open_lake(spark), standing(spark, folder)
     concurrently(spark, lambda name: lake.silver.write(name, earlier[name]), earlier)
-    return _run_stage(incoming(spark, folder), lake, "silver_rows")
-
-
-def silver_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the standing delivery and prove per dataset that storage holds exactly its rows."""
-    record = audit_silver(standing(spark, folder), Lake.in_scratch(spark).silver, Run())
-    columns = {
-        "bronze_rows": "bigint",
-        "silver_rows": "bigint",
-        "bronze_column_count": "int",
-        "silver_column_count": "int",
-        "missing_rows": "bigint",
-        "unexpected_rows": "bigint",
-        "bad_metadata_rows": "bigint",
-        "source_unchanged": "boolean",
-    }
+    gated = GatedDelivery.of(incoming(spark, folder), Run())
+    _try_publish(gated, lake)
+    return _stage_report(spark, gated, "silver_rows", count_rows(lake.silver.delivery()))
+
+
+def silver_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the standing delivery and prove per dataset that storage holds exactly its rows.
+
+    A refusal or any difference raises an error. A JSON record is kept beside the tables.
+    """
+    record = audit_silver(standing(spark, folder), open_lake(spark, output).silver, Run())
     return report_frame(
         spark,
-        [(name, *(facts[each] for each in columns)) for name, facts in record["datasets"].items()],
-        ", ".join(["dataset string", *map(" ".join, columns.items())]),
+        [(name, *map(facts.get, AUDIT_FIGURES)) for name, facts in record["datasets"].items()],
+        ", ".join(["dataset string", *(f"{name} {kind}" for name, kind in AUDIT_FIGURES.items())]),
     )
 
 
 def silver_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse a write failure in the middle of Silver and the recovery through to Gold."""
-    lake = Lake.in_scratch(spark)
+    """Rehearse a write failure in the middle of Silver and the recovery through to Gold.
+
+    Gives each table's state and stored rows after the failed attempt and after the full rerun.
+    """
+    lake = open_lake(spark)
     return silver_drill(standing(spark, folder), lake.silver, lake.gold)
 
 
-def publish_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate the standing orders on their own, publish them if approved, and return what is stored."""
-    run, silver = Run(), Lake.in_scratch(spark).silver
+def publish_silver_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Gate the standing orders on their own, publish them and return the stored rows.
+
+    Without approval nothing is written and no rows are returned.
+    """
+    run, silver = Run(), open_lake(spark, output).silver
     orders = annotate_standard(standing(spark, folder).orders, ORDERS.name, run.started_at)
     decision = gate_tables({ORDERS.name: orders}, checks_within(ORDERS.name))[ORDERS.name]
     outcome = publish_dataset(orders, ORDERS.name, decision, silver, run)
     log.info("%s", outcome)
     if outcome.written:
         return silver.table(ORDERS.name).read()
-    return report_frame(spark, [], as_published(orders, decision, run).schema)
+    return report_frame(spark, [], with_publication_columns(orders, decision, run).schema)
 
 
 def quarantine_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the invalid incoming items in two attempts and return the evidence of both."""
-    delivery, quarantine = incoming(spark, folder), Lake.in_scratch(spark).quarantine
+    """Rehearse two attempts at quarantining the invalid incoming items; return the evidence.
+
+    Each attempt has a folder of its own, so a rerun never erases what an earlier run found.
+    """
+    delivery, quarantine = incoming(spark, folder), open_lake(spark).quarantine
     attempts = [Run("attempt_1"), Run("attempt_2")]
 
     def evidence(name: str) -> DataFrame:
@@ -93,27 +114,35 @@ def quarantine_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the catalogue both at a pinned version and at the one that has replaced it since."""
-    table = Lake.in_scratch(spark).silver.table(PRODUCTS.name)
+    """Rehearse replacing the catalogue under a reader who has pinned the version before.
+
+    Returns what that reader gets beside what a new one gets; no row crosses over.
+    """
+    table = open_lake(spark).silver.table(PRODUCTS.name)
     table.replace(standing(spark, folder).business().products)
     pinned = table.version()
     table.replace(incoming(spark, folder).business().products)
     return stack_labelled("reader", {"pinned": table.read(pinned), "latest": table.read()})
 
 
-def _run_stage(bronze: Delivery, lake: Lake, stored_rows: str) -> DataFrame:
-    """Each dataset's decision, with the rows that Silver holds afterwards in ``stored_rows``."""
-    silver, gated = lake.silver, GatedDelivery.of(bronze, Run())
+def _try_publish(gated: GatedDelivery, lake: Lake) -> bool:
     try:
-        gated.publish(silver, lake.quarantine)
+        gated.publish(lake.silver, lake.quarantine)
     except GateRefusal as refusal:
         log.warning("%s: %s", refusal, refusal.details)
-    stored = count_rows(silver.read(name for name in bronze if silver.table(name).exists()))
+        return False
+    return True
+
+
+def _stage_report(
+    spark: SparkSession, gated: GatedDelivery, column: str, rows: Mapping[str, int]
+) -> DataFrame:
+    """Each dataset's decision, followed by its ``rows`` in a last ``column``."""
     return report_frame(
-        silver.spark,
+        spark,
         [
-            (name, decision.status, decision.total_rows, decision.invalid_rows, stored.get(name, 0))
+            (name, decision.status, decision.total_rows, decision.invalid_rows, rows.get(name, 0))
             for name, decision in gated.decisions.items()
         ],
-        f"dataset string, status string, total_rows bigint, quarantined_rows bigint, {stored_rows} bigint",
+        f"dataset string, status string, total_rows long, quarantined_rows long, {column} long",
     )

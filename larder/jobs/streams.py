@@ -1,4 +1,7 @@
-"""Jobs that read the input tables as streams, catch up with them and return the stored result."""
+"""Jobs that read the input tables as streams, catch up with them and return the stored result.
+
+Run again with the same ``output``, a job resumes from its checkpoint and reads only new files.
+"""
 
 from __future__ import annotations
 
@@ -8,27 +11,28 @@ from pyspark.sql import functions as F
 from larder.datasets import ITEM_SETS, LOAD_COLUMNS, ORDERS, PRIOR
 from larder.operators.tally import stack_labelled
 from larder.runtime import Run
-from larder.sources.inputs import (
-    LINES_SCHEMA,
-    LINES_TABLE,
-    incoming_stream,
-    standing,
-    stream_table,
-)
-from larder.sources.scratch import scratch_folder
+from larder.sources.inputs import arriving_lines, incoming_stream, standing
+from larder.sources.scratch import output_folder
 from larder.streaming import monitors, routing
 from larder.streaming.sinks import Sink, catch_up
 
 
-def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load arriving item lines into Bronze; malformed ones are stored apart and stop nothing."""
-    lines = stream_table(spark, folder, LINES_TABLE, LINES_SCHEMA)
-    return _caught_up(*routing.ingest_item_lines(lines, _home(spark), Run())).drop(*LOAD_COLUMNS)
+def stream_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load arriving item lines into Bronze and return the typed rows.
+
+    A strict batch load stops at a malformed line; here it is stored apart and stops nothing.
+    """
+    lines = arriving_lines(spark, folder)
+    routes = routing.ingest_item_lines(lines, output_folder(spark, output), Run())
+    return _caught_up(*routes).drop(*LOAD_COLUMNS)
+
 
+def stream_route_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Route arriving items to staging or quarantine, and count both by the rules they failed.
 
-def stream_route_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Route arriving items to staging or quarantine, and count both by the rules they failed."""
-    routes = routing.route_items(_item_streams(spark, folder), _home(spark), Run())
+    The counts are taken from the two stored tables, so they show that no row went missing.
+    """
+    routes = routing.route_items(_item_streams(spark, folder), output_folder(spark, output), Run())
     catch_up(*routes)
     stored = {"staging": routes.accepted.read(), "quarantine": routes.rejected.read()}
     failed_rules = F.array_join("_dq_failed_rules", ",").alias("failed_rules")
@@ -39,38 +43,54 @@ def stream_route_items(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_latest_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the latest valid version of every order as re-sent and corrected rows arrive."""
+def stream_latest_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep the latest valid version of every order as re-sent and corrected rows arrive.
+
+    Load time decides, not arrival, so a delayed old row never undoes a correction.
+    """
     orders = incoming_stream(spark, folder, ORDERS)
-    return _caught_up(*routing.keep_latest_orders(orders, _home(spark), Run()))
+    return _caught_up(*routing.keep_latest_orders(orders, output_folder(spark, output), Run()))
+
 
+def stream_quality_windows(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Follow the error rate and gate status of arriving orders in six-hour windows.
 
-def stream_quality_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the error rate and gate status of arriving orders in six-hour windows."""
+    A bad load shows here within hours, long before the whole delivery reaches the gate.
+    """
     orders = incoming_stream(spark, folder, ORDERS)
-    return _caught_up(monitors.watch_error_rate(orders, ORDERS, _home(spark)))
+    return _caught_up(monitors.watch_error_rate(orders, ORDERS, output_folder(spark, output)))
 
 
-def stream_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Notice each prior item key that comes again, in whichever later load."""
+def stream_repeated_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Notice each prior item key that comes again, in whichever later load.
+
+    A single repeat would block the delivery, and no load on its own shows it.
+    """
     items = incoming_stream(spark, folder, PRIOR)
-    return _caught_up(monitors.watch_repeated_keys(items, PRIOR, _home(spark)))
+    return _caught_up(monitors.watch_repeated_keys(items, PRIOR, output_folder(spark, output)))
+
 
+def stream_orphan_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Track the prior items whose order has not come, or came more than a day after them.
 
-def stream_orphan_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Track the prior items whose order has not come, or came more than a day after them."""
+    A finding is withdrawn or changed when the order turns up.
+    """
     items, orders = (incoming_stream(spark, folder, each) for each in (PRIOR, ORDERS))
-    return _caught_up(monitors.watch_orphan_items(items, orders, "prior", _home(spark)))
+    findings = monitors.watch_orphan_items(items, orders, "prior", output_folder(spark, output))
+    return _caught_up(findings)
 
 
-def stream_department_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep running item counts and reorder rates per department as valid items arrive."""
-    items, products = _item_streams(spark, folder), standing(spark, folder).products
-    return _caught_up(monitors.count_by_department(items, products, _home(spark)))
+def stream_department_counts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Keep running item counts and reorder rates per department as valid items arrive.
 
-
-def _home(spark: SparkSession) -> str:
-    return scratch_folder(spark, "stream")
+    Products that the standing catalogue does not list are counted under a null department.
+    """
+    items, products = _item_streams(spark, folder), standing(spark, folder).products
+    return _caught_up(monitors.count_by_department(items, products, output_folder(spark, output)))
 
 
 def _item_streams(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -16,6 +16,7 @@ from larder.operators.schema import project
 from larder.operators.tally import ones, tally
 
 USER_KEY = ("user_id", "eval_set")
+_ORDER_IN_SET = ("order_id", "eval_set")
 
 # The published ratios with their numerators and denominators, which are published beside them so
 # that consumers can combine groups by adding up first and dividing last.
@@ -39,7 +40,7 @@ def fact_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An item is one product in one order, not a quantity, so ``item_count`` is always 1.
     """
-    facts = lookup(_by_set(items), project(orders, ORDERS.columns), ["order_id", "eval_set"], "inner")
+    facts = lookup(_by_set(items), project(orders, ORDERS.columns), _ORDER_IN_SET, "inner")
     return facts.selectExpr(*ORDERS.columns, *ITEM_COLUMNS[1:], "1L AS item_count")
 
 
@@ -47,14 +48,14 @@ def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """One row per order with the measures of its basket, which are null if that is unknown."""
     baskets = (
         _by_set(items)
-        .groupBy("order_id", "eval_set")
+        .groupBy(*_ORDER_IN_SET)
         .agg(
             F.expr("count(*) AS item_count"),
             F.expr("count_if(reordered = 1) AS reordered_item_count"),
             F.expr("count_if(reordered = 1) > 0 AS has_reordered_item"),
         )
     )
-    facts = lookup(project(orders, ORDERS.columns), baskets, ["order_id", "eval_set"])
+    facts = lookup(project(orders, ORDERS.columns), baskets, _ORDER_IN_SET)
     return facts.selectExpr("*", "item_count IS NOT NULL AS items_available")
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from larder.datasets import ITEM_KEY, Delivery
+from larder.datasets import ITEM_KEY, ITEM_SETS, Delivery
 from larder.marts import builders
 from larder.operators.checks import (
     Check,
@@ -18,6 +17,8 @@ from larder.operators.checks import (
     enforce,
 )
 from larder.quality.standards import link
+from larder.runtime import concurrently
+from larder.sources.scratch import Draft
 
 DIM_PRODUCT = "gold_dim_product"
 FACT_ORDER_ITEMS = "gold_fact_order_items"
@@ -32,17 +33,26 @@ GOLD_KEYS = {
     USER_BEHAVIOR: builders.USER_KEY,
 }
 
-# Orders whose basket is part of the delivery.
+# Orders whose basket is part of the delivery, and those whose basket is unknown.
 ELIGIBLE = "eval_set IN ('prior', 'train')"
+TEST = "eval_set = 'test'"
 
 # The name under which the preconditions see both item datasets together.
 ITEMS = "order_items"
 
 
 def key_check(name: str, table: str, *columns: str) -> UniquenessCheck:
+    """The columns identify a row: none is null and no combination repeats."""
     return UniquenessCheck(name, Keys(table, columns), nulls_fail=True)
 
 
+def _order_of_own_set(item_set: str) -> ReferentialCheck:
+    # Stated per set on the order id alone, it shares its pass with the other checks on that key.
+    items = Keys(ITEMS, ["order_id"], f"item_set = '{item_set}'")
+    orders = Keys("orders", ["order_id"], f"eval_set = '{item_set}'")
+    return ReferentialCheck("item_order", items, orders)
+
+
 CATALOGUE_PRECONDITIONS: tuple[Check, ...] = (
     key_check("products_key", "products", "product_id"),
     key_check("aisles_key", "aisles", "aisle_id"),
@@ -53,15 +63,15 @@ CATALOGUE_PRECONDITIONS: tuple[Check, ...] = (
 ITEM_PRECONDITIONS: tuple[Check, ...] = (
     key_check("orders_key", "orders", "order_id"),
     key_check("items_key", ITEMS, *ITEM_KEY),
-    RowCheck("order_fields", "orders", "user_id IS NOT NULL AND eval_set IN ('prior', 'train', 'test')"),
+    RowCheck("order_fields", "orders", f"user_id IS NOT NULL AND ({ELIGIBLE} OR {TEST})"),
     RowCheck("item_reordered", ITEMS, "reordered IN (0, 1)"),
-    ReferentialCheck(
-        "item_order", Keys(ITEMS, ["order_id", "item_set"]), Keys("orders", ["order_id", "eval_set"])
-    ),
+    *map(_order_of_own_set, ITEM_SETS),
 )
 BASKET_PRECONDITIONS: tuple[Check, ...] = (
     *ITEM_PRECONDITIONS,
-    ReferentialCheck("order_basket", Keys("orders", ["order_id"], ELIGIBLE), Keys(ITEMS, ["order_id"])),
+    ReferentialCheck(
+        "order_basket", Keys("orders", ["order_id"], ELIGIBLE), Keys(ITEMS, ["order_id"])
+    ),
 )
 PRECONDITIONS: tuple[Check, ...] = (
     *CATALOGUE_PRECONDITIONS,
@@ -72,67 +82,54 @@ PRECONDITIONS: tuple[Check, ...] = (
 
 def source_tables(delivery: Delivery) -> dict[str, DataFrame]:
     """The business columns of a delivery, under the names that the checks use."""
-    return {**_catalogue(delivery), **_purchases(delivery)}
-
-
-def checked_dim_product(delivery: Delivery) -> DataFrame:
-    tables = _catalogue(delivery)
-    enforce(tables, CATALOGUE_PRECONDITIONS)
-    return builders.dim_product(**tables)
+    source = delivery.business()
+    return {**source, ITEMS: source.order_items}
 
 
-def checked_fact_order_items(delivery: Delivery) -> DataFrame:
-    tables = _purchases(delivery)
-    enforce(tables, ITEM_PRECONDITIONS)
-    return builders.fact_order_items(*tables.values())
+def checked_dim_product(
+    products: DataFrame, aisles: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """The product dimension, or ``ChecksFailed`` for a bad key or an unknown category."""
+    catalogue = {"products": products, "aisles": aisles, "departments": departments}
+    dimension = builders.dim_product(**catalogue)
+    enforce(catalogue, CATALOGUE_PRECONDITIONS)
+    return dimension
 
 
-def checked_fact_orders(delivery: Delivery) -> DataFrame:
-    tables = _purchases(delivery)
-    enforce(tables, BASKET_PRECONDITIONS)
-    return builders.fact_orders(*tables.values())
+def checked_fact_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The item fact, or ``ChecksFailed`` unless every item has exactly one order in its set."""
+    facts = builders.fact_order_items(orders, items)
+    enforce({"orders": orders, ITEMS: items}, ITEM_PRECONDITIONS)
+    return facts
 
 
-def checked_user_behavior(delivery: Delivery) -> DataFrame:
-    order_facts = checked_fact_orders(delivery)
-    return builders.user_behavior(
-        order_facts, builders.fact_order_items(*_purchases(delivery).values())
-    )
+def checked_fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The order fact. Beyond what the item fact needs, no prior or train order may be empty."""
+    facts = builders.fact_orders(orders, items)
+    enforce({"orders": orders, ITEMS: items}, BASKET_PRECONDITIONS)
+    return facts
 
 
-def build_gold(
-    delivery: Delivery, keep: Callable[[DataFrame], DataFrame] = lambda frame: frame
-) -> dict[str, DataFrame]:
-    """All four tables, unchecked. ``keep`` may cache each before the next is derived from it."""
-    orders, items = _purchases(delivery).values()
-    gold = {
-        DIM_PRODUCT: keep(builders.dim_product(**_catalogue(delivery))),
-        FACT_ORDER_ITEMS: keep(builders.fact_order_items(orders, items)),
-        FACT_ORDERS: keep(builders.fact_orders(orders, items)),
-    }
-    gold[USER_BEHAVIOR] = keep(builders.user_behavior(gold[FACT_ORDERS], gold[FACT_ORDER_ITEMS]))
-    return gold
+def checked_user_behavior(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The user aggregate over both facts. The checks of the order fact cover the item fact too."""
+    order_facts = checked_fact_orders(orders, items)
+    return builders.user_behavior(order_facts, builders.fact_order_items(orders, items))
 
 
-@contextmanager
-def cached_gold(delivery: Delivery) -> Iterator[dict[str, DataFrame]]:
-    """``build_gold`` with the tables cached for the block, so validating and writing share them.
+def draft_gold(source: Delivery) -> dict[str, Draft]:
+    """Compute all four tables into scratch space, without checking anything.
 
-    A delivery reads fixed files, so what is lost with an executor is rebuilt from the same rows.
+    Each is built once, so the rows that are validated are the very rows that get published.
     """
-    gold = build_gold(delivery, lambda frame: frame.persist())
-    try:
-        yield gold
-    finally:
-        for frame in reversed(gold.values()):
-            frame.unpersist()
-
-
-def _catalogue(delivery: Delivery) -> dict[str, DataFrame]:
-    source = delivery.business()
-    return {name: source[name] for name in ("products", "aisles", "departments")}
+    tables = {
+        DIM_PRODUCT: builders.dim_product(source.products, source.aisles, source.departments),
+        FACT_ORDER_ITEMS: builders.fact_order_items(source.orders, source.order_items),
+        FACT_ORDERS: builders.fact_orders(source.orders, source.order_items),
+    }
+    drafts = concurrently(source.spark, lambda name: Draft.of(tables[name], name), tables)
+    users = builders.user_behavior(drafts[FACT_ORDERS].rows, drafts[FACT_ORDER_ITEMS].rows)
+    return {**drafts, USER_BEHAVIOR: Draft.of(users, USER_BEHAVIOR)}
 
 
-def _purchases(delivery: Delivery) -> dict[str, DataFrame]:
-    source = delivery.business()
-    return {"orders": source.orders, ITEMS: source.order_items}
+def rows_of(drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:
+    return {name: draft.rows for name, draft in drafts.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +17,15 @@ from larder.marts.model import (
     FACT_ORDERS,
     GOLD_KEYS,
     ITEMS,
+    TEST,
     USER_BEHAVIOR,
     key_check,
     source_tables,
 )
-from larder.operators.checks import Check, EqualityCheck, Keys, ReferentialCheck, RowCheck
+from larder.operators.checks import Check, EqualityCheck, Keys, ReferentialCheck, RowCheck, enforce
 from larder.operators.tally import tally
 from larder.quality.standards import link
-
-TEST = "eval_set = 'test'"
+from larder.runtime import together
 
 # The figures taken from each Gold table, and from the sources they must agree with.
 GOLD_TOTALS = {
@@ -110,7 +110,10 @@ VALIDATIONS: tuple[Check, ...] = (
         where=ELIGIBLE,
     ),
     RowCheck(
-        "unknown_baskets", FACT_ORDERS, "coalesce(item_count, reordered_item_count) IS NULL", where=TEST
+        "unknown_baskets",
+        FACT_ORDERS,
+        "coalesce(item_count, reordered_item_count) IS NULL",
+        where=TEST,
     ),
     RowCheck(
         "user_order_counts",
@@ -136,7 +139,9 @@ VALIDATIONS: tuple[Check, ...] = (
         for name, (above, below) in USER_RATIOS.items()
     ),
     EqualityCheck(
-        "baskets_recomputed", Keys(FACT_ORDERS, _BASKET, ELIGIBLE), Keys("recounted_baskets", _BASKET)
+        "baskets_recomputed",
+        Keys(FACT_ORDERS, _BASKET, ELIGIBLE),
+        Keys("recounted_baskets", _BASKET),
     ),
     RowCheck(
         "users_recomputed",
@@ -147,12 +152,24 @@ VALIDATIONS: tuple[Check, ...] = (
     RowCheck(
         "user_intervals_recomputed",
         "recounted_users",
-        """days_since_prior_sum <=> recounted_days
-           OR abs(days_since_prior_sum - recounted_days) <= 1e-9 * greatest(abs(recounted_days), 1)""",
+        "days_since_prior_sum <=> recounted_days"
+        " OR abs(days_since_prior_sum - recounted_days) <= 1e-9 * greatest(abs(recounted_days), 1)",
     ),
 )
 
 
+def validate(
+    gold: Mapping[str, DataFrame], source: Delivery, checks: Sequence[Check] = VALIDATIONS
+) -> dict[str, int]:
+    """Enforce the checks and ``reconcile`` the tables. Returns their ``totals``."""
+    _, figures = together(
+        source.spark,
+        lambda: enforce(validation_tables(gold, source), checks),
+        lambda: reconcile(gold, source),
+    )
+    return figures
+
+
 def validation_tables(gold: Mapping[str, DataFrame], source: Delivery) -> dict[str, DataFrame]:
     """What ``VALIDATIONS`` run on: Gold, its sources, and its measures worked out a second way.
 

@@ -7,14 +7,14 @@ tells whether orders are unique, whether items find theirs and whether it is of
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from enum import StrEnum
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import ChecksFailed
@@ -171,22 +171,11 @@ def run_checks(
 
     A check over no rows passes. A missing table or column is an error, never a pass.
     """
-    if not checks:
-        raise ValueError("There are no checks to run")
-    sides = {side for check in checks for side in check.sides}
-    require_tables(tables, (side.dataset for side in sides))
-    for side in sides:
-        require_columns(tables[side.dataset], side.columns)
 
-    families: dict[Hashable, dict[int, Check]] = defaultdict(dict)
-    for number, check in enumerate(checks):
-        families[_family(tables, check)][number] = check
-    scores = stack(_score(tables, family) for family in families.values())
-
-    def label(attribute: str):
+    def label(attribute: str) -> Column:
         return F.get(F.lit([str(getattr(check, attribute)) for check in checks]), "check_number")
 
-    return scores.select(
+    return _scores(tables, checks).select(
         label("dataset").alias("dataset"),
         label("name").alias("check_name"),
         label("check_type").alias("check_type"),
@@ -201,16 +190,32 @@ def run_checks(
 
 
 def enforce(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> None:
-    """Run the checks now and raise ``ChecksFailed`` naming every failed one of severity ERROR."""
-    results = run_checks(tables, checks).select("check_number", "failed_rows").collect()
-    failed = {
-        checks[number].name: rows
-        for number, rows in sorted(results)
-        if rows and checks[number].severity == Severity.ERROR
-    }
+    """Run the checks now and raise ``ChecksFailed`` naming every failed one of severity ERROR.
+
+    Checks that share a name are reported as one, with their failed rows added up.
+    """
+    failed: Counter[str] = Counter()
+    for number, failed_rows, _ in sorted(_scores(tables, checks).collect()):
+        if failed_rows and checks[number].severity == Severity.ERROR:
+            failed[checks[number].name] += failed_rows
     if failed:
         listing = ", ".join(f"{name} ({rows} rows)" for name, rows in failed.items())
-        raise ChecksFailed(f"Failed checks: {listing}", failed_checks=failed)
+        raise ChecksFailed(f"Failed checks: {listing}", failed_checks=dict(failed))
+
+
+def _scores(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """``check_number``, ``failed_rows`` and ``total_rows`` of every check."""
+    if not checks:
+        raise ValueError("There are no checks to run")
+    sides = {side for check in checks for side in check.sides}
+    require_tables(tables, (side.dataset for side in sides))
+    for side in sides:
+        require_columns(tables[side.dataset], side.columns)
+
+    families: dict[Hashable, dict[int, Check]] = defaultdict(dict)
+    for number, check in enumerate(checks):
+        families[_family(tables, check)][number] = check
+    return stack(_family_scores(tables, family) for family in families.values())
 
 
 def _family(tables: Mapping[str, DataFrame], check: Check) -> Hashable:
@@ -220,8 +225,8 @@ def _family(tables: Mapping[str, DataFrame], check: Check) -> Hashable:
     return tuple((name, types[name.lower()]) for name in target.columns) or target.dataset
 
 
-def _score(tables: Mapping[str, DataFrame], family: Mapping[int, Check]) -> DataFrame:
-    """``check_number``, ``failed_rows`` and ``total_rows`` for the checks of one family."""
+def _family_scores(tables: Mapping[str, DataFrame], family: Mapping[int, Check]) -> DataFrame:
+    """Count every key on every side in ``rows_<side>``, then add up what each check makes of it."""
     sides = list(dict.fromkeys(side for check in family.values() for side in check.sides))
     keys = [f"key_{place}" for place in range(len(sides[0].columns))]
 

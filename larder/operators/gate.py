@@ -80,16 +80,22 @@ def decide(figures: DataFrame, max_error_rate: float = MAX_ERROR_RATE) -> DataFr
     return sweep(figures, [max_error_rate]).drop("max_error_rate", "rate_exceeded")
 
 
-def decide_without_checks(summaries: DataFrame, max_error_rate: float = MAX_ERROR_RATE) -> DataFrame:
+def decide_without_checks(
+    summaries: DataFrame, max_error_rate: float = MAX_ERROR_RATE
+) -> DataFrame:
     """``decide`` on row summaries alone, such as those of a time window."""
     none = "array<struct<check_name: string, check_type: string, status: string, severity: string>>"
     return decide(summaries.withColumn("checks", F.lit(None).cast(none)), max_error_rate)
 
 
-def sweep(figures: DataFrame, limits: Sequence[float]) -> DataFrame:
-    """``decide`` once per limit, showing it in ``max_error_rate`` beside ``rate_exceeded``."""
+def require_limits(limits: Sequence[float]) -> None:
     if not limits or not all(0 <= limit <= 1 for limit in limits):
         raise ValueError(f"Error-rate limits must lie from 0 to 1, got {list(limits)}")
+
+
+def sweep(figures: DataFrame, limits: Sequence[float]) -> DataFrame:
+    """``decide`` once per limit, showing it in ``max_error_rate`` beside ``rate_exceeded``."""
+    require_limits(limits)
     judged = figures.withColumn("checks", F.expr("coalesce(checks, array())")).select(
         "*",
         F.explode(F.lit([float(limit) for limit in limits])).alias("max_error_rate"),

@@ -22,20 +22,24 @@ from larder.marts.model import (
     FACT_ORDER_ITEMS,
     FACT_ORDERS,
     PRECONDITIONS,
-    build_gold,
+    draft_gold,
+    rows_of,
     source_tables,
 )
-from larder.marts.validation import VALIDATIONS, reconcile, validation_tables
+from larder.marts.validation import VALIDATIONS, validate
 from larder.operators.checks import enforce
 from larder.operators.compare import differences, fingerprints
 from larder.operators.gate import Decision, Status
+from larder.operators.schema import require_tables
 from larder.operators.tally import stack_labelled
-from larder.plans.silver import GatedDelivery, as_published
-from larder.runtime import Run
+from larder.plans.silver import GatedDelivery
+from larder.runtime import Run, together
 from larder.sources.files import child
-from larder.sources.scratch import materialize
 from larder.sources.tables import Journal, Layer
 
+# JSON-ready facts about each of several tables.
+Facts = dict[str, dict[str, Any]]
+
 
 def audit_records(layer: Layer) -> Journal:
     """The JSON records of a layer's audits, kept beside its tables."""
@@ -52,37 +56,30 @@ def audit_silver(bronze: Delivery, silver: Layer, run: Run) -> dict[str, Any]:
     gated.publish(silver)
 
     stored = silver.read(bronze)
-    bad_metadata = _by_dataset(
-        stack_labelled(
-            "dataset", {name: _bad_metadata(stored[name], gated.decisions[name]) for name in bronze}
-        )
+    schemas, rows, metadata, after = together(
+        silver.spark,
+        lambda: _stored_schemas(gated.as_published(), silver),
+        lambda: _by_dataset(differences(gated.annotated, stored)),
+        lambda: _publication_metadata(stored, gated.decisions),
+        lambda: _source_state(bronze),
     )
-    compared = _by_dataset(differences(gated.annotated, stored))
-    after = _source_state(bronze)
-
-    datasets = {}
-    for name, decision in gated.decisions.items():
-        types = silver.table(name).stored_types()
-        datasets[name] = {
+    datasets = {
+        name: {
             "gate": asdict(decision),
-            "bronze_rows": decision.total_rows,
+            "bronze_rows": before[name]["row_count"],
             "bronze_column_count": len(bronze[name].columns),
-            "silver_column_count": len(types),
-            "schema_matches": types == as_published(gated.annotated[name], decision, run).dtypes,
+            "silver_column_count": schemas[name]["columns"],
             "source_unchanged": before[name] == after[name],
-            **compared[name],
-            **bad_metadata[name],
+            **rows[name],
+            **metadata[name],
         }
-    findings = [
-        f"{name}: {finding}"
-        for name, facts in datasets.items()
-        for finding, found in (
-            ("stored schema differs", not facts["schema_matches"]),
-            ("stored rows differ", not facts["identical"]),
-            ("publication columns are wrong", facts["bad_metadata_rows"]),
-            ("source changed", not facts["source_unchanged"]),
-        )
-        if found
+        for name, decision in gated.decisions.items()
+    }
+    findings = _storage_findings(schemas, rows) + _source_findings(before, after)
+    findings += [
+        f"{name}: publication columns are wrong"
+        for name, facts in metadata.items()
+        if facts["bad_metadata_rows"]
     ]
     return _conclude(run, silver, findings, sources=before, datasets=datasets)
 
@@ -95,45 +92,45 @@ def audit_gold(
     ``expected_rows`` are the sizes that the sources must have for the build to start.
     """
     before = _source_state(silver)
-    off = {name: rows for name, rows in expected_rows.items() if before[name]["row_count"] != rows}
-    if off:
-        raise ChecksFailed(f"Sources do not have their expected sizes: {off}", sources=before)
+    _require_sizes(before, expected_rows)
     enforce(source_tables(silver), PRECONDITIONS)
+    built = rows_of(draft_gold(silver))
+    prewrite = validate(built, silver, VALIDATIONS)
+    if changed := _source_findings(before, _source_state(silver)):
+        raise ChecksFailed(f"While Gold was being built: {'; '.join(changed)}", sources=before)
 
-    # Stored rather than cached: a rebuilt sum of doubles may differ from the one already written.
-    built = build_gold(silver, lambda table: materialize(table, "gold"))
-    prewrite = _validate(built, silver)
-    if _source_state(silver) != before:
-        raise ChecksFailed("A source changed while Gold was being built", sources=before)
+    # The drafts are copied rather than moved into place, so they remain to be compared with.
     gold.publish(built)
-
     stored = gold.read(built)
-    tables = _by_dataset(differences(built, stored))
-    findings = [f"{name}: stored rows differ" for name in built if not tables[name]["identical"]]
-    findings += [
-        f"{name}: stored schema differs"
-        for name in built
-        if gold.table(name).stored_types() != built[name].dtypes
-    ]
-    postwrite = None if findings else _validate(stored, silver)
+    schemas, rows, highlights, after = together(
+        gold.spark,
+        lambda: _stored_schemas(built, gold),
+        lambda: _by_dataset(differences(built, stored)),
+        lambda: _highlights(built),
+        lambda: _source_state(silver),
+    )
+    findings = _storage_findings(schemas, rows) + _source_findings(before, after)
+    try:
+        postwrite = validate(stored, silver, VALIDATIONS)
+    except ChecksFailed as failure:
+        postwrite = failure.details
     if postwrite != prewrite:
-        findings.append("totals were not confirmed after the write")
-    if _source_state(silver) != before:
-        findings.append("a source changed during the write")
+        findings.append("the stored tables do not validate as the built ones did")
+    phases = {"PREWRITE": prewrite, "POSTWRITE": postwrite}
     return _conclude(
-        run,
-        gold,
-        findings,
-        sources=before,
-        tables=tables,
-        phases={"PREWRITE": prewrite, "POSTWRITE": postwrite},
-        highlights=_highlights(built),
+        run, gold, findings, sources=before, tables=rows, phases=phases, highlights=highlights
     )
 
 
-def _validate(gold: Mapping[str, DataFrame], source: Delivery) -> dict[str, int]:
-    enforce(validation_tables(gold, source), VALIDATIONS)
-    return reconcile(gold, source)
+def _require_sizes(sources: Facts, expected_rows: Mapping[str, int]) -> None:
+    require_tables(sources, expected_rows)
+    wrong = {
+        name: {"expected": expected, "actual": sources[name]["row_count"]}
+        for name, expected in expected_rows.items()
+        if sources[name]["row_count"] != expected
+    }
+    if wrong:
+        raise ChecksFailed(f"Sources do not have their expected sizes: {wrong}", sizes=wrong)
 
 
 def _highlights(gold: Mapping[str, DataFrame]) -> dict[str, list[dict[str, Any]]]:
@@ -142,30 +139,60 @@ def _highlights(gold: Mapping[str, DataFrame]) -> dict[str, list[dict[str, Any]]
     departments = products.select("department_id", "department").distinct()
     reports = {
         "indicators": overview.headline_figures(orders, items, products),
+        "sets": overview.basket_figures_by_set(orders),
         "top_products": catalogue.leading_products(items, products),
         "top_departments": catalogue.leading_departments(items, products, departments),
     }
     return {name: [row.asDict() for row in report.collect()] for name, report in reports.items()}
 
 
-def _bad_metadata(stored: DataFrame, decision: Decision) -> DataFrame:
-    sound = (
-        F.col("_published_at").isNotNull()
-        & (F.col("_publication_status") == str(Status.APPROVED))
-        & (F.col("_publication_reason") == decision.reason)
-    )
-    return stored.agg(
-        F.count("*").alias("silver_rows"), F.count_if(~holds(sound)).alias("bad_metadata_rows")
-    )
+def _publication_metadata(
+    stored: Mapping[str, DataFrame], decisions: Mapping[str, Decision]
+) -> Facts:
+    """The rows of each Silver table, and how many are not stamped with the gate's approval."""
+
+    def examine(name: str) -> DataFrame:
+        sound = (
+            F.col("_published_at").isNotNull()
+            & (F.col("_publication_status") == str(Status.APPROVED))
+            & (F.col("_publication_reason") == decisions[name].reason)
+        )
+        return stored[name].agg(
+            F.count("*").alias("silver_rows"), F.count_if(~holds(sound)).alias("bad_metadata_rows")
+        )
+
+    return _by_dataset(stack_labelled("dataset", {name: examine(name) for name in stored}))
+
+
+def _stored_schemas(intended: Mapping[str, DataFrame], layer: Layer) -> Facts:
+    """Whether the files state the intended names, order and types. Nullability is not stored."""
+    found = {name: layer.table(name).stored_types() for name in intended}
+    return {
+        name: {"columns": len(types), "identical": types == intended[name].dtypes}
+        for name, types in found.items()
+    }
 
 
-def _source_state(source: Delivery) -> dict[str, dict[str, Any]]:
+def _source_state(source: Delivery) -> Facts:
     """Version, size and content fingerprint of each source, scanned afresh."""
-    contents = _by_dataset(fingerprints(source))
-    return {name: {"version": version, **contents[name]} for name, version in source.versions().items()}
+    contents, versions = _by_dataset(fingerprints(source)), source.versions()
+    return {name: {"version": versions[name], **contents[name]} for name in source}
+
+
+def _storage_findings(schemas: Facts, rows: Facts) -> list[str]:
+    return [
+        f"{name}: {finding}"
+        for finding, tables in (("stored schema differs", schemas), ("stored rows differ", rows))
+        for name, facts in tables.items()
+        if not facts["identical"]
+    ]
+
+
+def _source_findings(before: Facts, after: Facts) -> list[str]:
+    return [f"{name}: source changed" for name in before if before[name] != after[name]]
 
 
-def _by_dataset(report: DataFrame) -> dict[str, dict[str, Any]]:
+def _by_dataset(report: DataFrame) -> Facts:
     """The rows of a report that has one row per dataset."""
     rows = [row.asDict() for row in report.collect()]
     return {row.pop("dataset"): row for row in rows}

@@ -21,7 +21,7 @@ from larder.plans.releases import Releases
 from larder.plans.silver import GatedDelivery
 from larder.runtime import Run
 from larder.sources.reports import report_frame
-from larder.sources.tables import Layer, Version
+from larder.sources.tables import Content, Layer, Version
 
 
 class DrillFault(OSError):
@@ -39,11 +39,11 @@ class FaultyLayer(Layer):
     def over(cls, layer: Layer, failing_table: str, after_storing: bool = False) -> FaultyLayer:
         return cls(**vars(layer), failing_table=failing_table, after_storing=after_storing)
 
-    def write(self, name: str, frame: DataFrame) -> Version:
+    def write(self, name: str, content: Content) -> Version:
         if name != self.failing_table:
-            return super().write(name, frame)
+            return super().write(name, content)
         if self.after_storing:
-            super().write(name, frame)
+            super().write(name, content)
         raise DrillFault(f"The write of {name} was made to fail")
 
 
@@ -56,10 +56,9 @@ def silver_drill(
     interrupted = _observe(silver, 1, states)
 
     GatedDelivery.of(bronze, Run()).publish(silver)
-    published = publish_gold(silver.delivery(), gold)
-    return stack(
-        [interrupted, _observe(silver, 2, _completed(bronze)), _observe(gold, 2, _completed(published))]
-    )
+    recovered = _observe(silver, 2, _completed(bronze))
+    rebuilt = _observe(gold, 2, _completed(publish_gold(silver.delivery(), gold)))
+    return stack([interrupted, recovered, rebuilt])
 
 
 def gold_drill(silver: Delivery, gold: Layer, failing_table: str = FACT_ORDER_ITEMS) -> DataFrame:

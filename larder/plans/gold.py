@@ -2,39 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from larder.datasets import Delivery
-from larder.marts.model import PRECONDITIONS, cached_gold, source_tables
-from larder.marts.validation import OUTPUT_CHECKS, reconcile, table_sizes
+from larder.marts.model import PRECONDITIONS, draft_gold, rows_of, source_tables
+from larder.marts.validation import OUTPUT_CHECKS, table_sizes, validate
 from larder.operators.checks import enforce
+from larder.sources.scratch import Draft
 from larder.sources.tables import Layer
 
 
 class ReconciledGold(NamedTuple):
-    tables: dict[str, DataFrame]
+    tables: dict[str, Draft]
     rows: dict[str, int]
 
 
-@contextmanager
-def reconciled_gold(silver: Delivery) -> Iterator[ReconciledGold]:
+def reconciled_gold(silver: Delivery) -> ReconciledGold:
     """The Gold tables, ready to be written, or ``ChecksFailed`` naming all that is wrong.
 
-    Faulty input is never repaired, dropped or deduplicated.
+    Faulty input is never repaired, dropped or deduplicated. The preconditions come first, because
+    joining repeated keys could multiply the rows without bound.
     """
     enforce(source_tables(silver), PRECONDITIONS)
-    with cached_gold(silver) as tables:
-        figures = reconcile(tables, silver)
-        enforce(tables, OUTPUT_CHECKS)
-        yield ReconciledGold(tables, table_sizes(figures))
+    drafts = draft_gold(silver)
+    totals = validate(rows_of(drafts), silver, OUTPUT_CHECKS)
+    return ReconciledGold(drafts, table_sizes(totals))
 
 
 def publish_gold(silver: Delivery, gold: Layer) -> dict[str, int]:
     """Replace the four Gold tables and return their sizes."""
-    with reconciled_gold(silver) as built:
-        gold.publish(built.tables)
+    built = reconciled_gold(silver)
+    gold.publish(built.tables)
     return built.rows

@@ -17,7 +17,7 @@ from larder.operators.rules import IS_INVALID, IS_VALID, split
 from larder.operators.schema import project
 from larder.operators.tally import stack, stack_labelled
 from larder.plans.quarantine import CAUSE, INVALID, Quarantine
-from larder.quality.standards import annotate_standard
+from larder.quality.standards import annotate_items, annotate_standard
 from larder.runtime import Run, together
 from larder.sources.scratch import materialize
 from larder.sources.tables import Table
@@ -102,10 +102,7 @@ def merge_items(
     product may repeat. It replaces the order's items in either set, as a train order turns prior
     once the user orders again. All rows of the other baskets go to quarantine.
     """
-    annotated = {
-        item_set: annotate_standard(incoming[dataset.name], dataset.name, run.started_at)
-        for item_set, dataset in ITEM_SETS.items()
-    }
+    annotated = annotate_items(incoming, run.started_at)
     items = stack_labelled("item_set", annotated)
     verdicts = materialize(
         items.groupBy(*ITEM_KEY)

@@ -13,6 +13,7 @@ from larder.operators.rules import QUALITY_COLUMNS
 from larder.operators.schema import require_columns
 from larder.runtime import Run
 from larder.sources import files
+from larder.sources.scratch import Draft
 from larder.sources.tables import Table
 
 QUARANTINE_COLUMNS = ("_quarantined_at", "_quarantine_dataset", "_quarantine_batch_id")
@@ -24,6 +25,8 @@ INVALID = "INVALID"
 
 @dataclass(frozen=True)
 class Quarantine:
+    """The evidence under ``folder``, as ``<dataset>/<attempt id>``."""
+
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
@@ -33,11 +36,11 @@ class Quarantine:
 
         An attempt is written once; evidence is never replaced.
         """
-        evidence = as_evidence(rows, dataset, attempt)
         table = self._table(dataset, attempt.id)
         if table.exists():
             raise FileExistsError(f"Attempt {attempt.id} is already in quarantine at {table.path}")
-        if rows.isEmpty():
+        evidence = Draft.of(as_evidence(rows, dataset, attempt), "evidence")
+        if evidence.rows.isEmpty():
             return None
         table.replace(evidence)
         return table.path

@@ -3,29 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, field
-from itertools import permutations
 from typing import Any
 
-from pyspark.sql import SparkSession
-
 from larder.errors import LarderError
-from larder.operators.gate import MAX_ERROR_RATE
+from larder.operators.gate import MAX_ERROR_RATE, require_limits
 from larder.operators.tally import count_rows
 from larder.plans.bronze import load_bronze
 from larder.plans.gold import publish_gold
-from larder.plans.quarantine import Quarantine
+from larder.plans.lake import Lake
 from larder.plans.silver import GatedDelivery
 from larder.runtime import Run
-from larder.sources import files
-from larder.sources.scratch import scratch_folder
-from larder.sources.tables import Layer
 
 log = logging.getLogger(__name__)
 
 STAGES = ("bronze", "silver", "gold")
-FOLDERS = ("raw", *STAGES, "quarantine")
 
 # What can be asked for, and the stages that it runs.
 SELECTIONS = {"full": STAGES, **{stage: (stage,) for stage in STAGES}}
@@ -33,45 +25,6 @@ SELECTIONS = {"full": STAGES, **{stage: (stage,) for stage in STAGES}}
 SUCCESS, FAILED, SKIPPED = "SUCCESS", "FAILED", "SKIPPED"
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Where a refresh reads and writes."""
-
-    raw: str
-    bronze: Layer
-    silver: Layer
-    gold: Layer
-    quarantine: Quarantine
-
-    @classmethod
-    def at(
-        cls,
-        spark: SparkSession,
-        root: str | None = None,
-        file_format: str = "parquet",
-        **folders: str,
-    ) -> Lake:
-        """The five ``FOLDERS``, each as given or else under ``root``. None may hold another."""
-        if root:
-            folders = {name: files.child(root, name) for name in FOLDERS} | folders
-        if set(folders) != set(FOLDERS):
-            raise ValueError(f"Give a root, or exactly these folders: {', '.join(FOLDERS)}")
-        absolute = {name: files.qualified(spark, path).rstrip("/") for name, path in folders.items()}
-        for inner, outer in permutations(absolute, 2):
-            if f"{absolute[inner]}/".startswith(f"{absolute[outer]}/"):
-                raise ValueError(f"The {inner} folder lies within the {outer} folder")
-        return cls(
-            folders["raw"],
-            *(Layer(spark, stage, folders[stage], file_format) for stage in STAGES),
-            Quarantine(spark, folders["quarantine"], file_format),
-        )
-
-    @classmethod
-    def in_scratch(cls, spark: SparkSession, **folders: str) -> Lake:
-        """An empty lake in the cluster's shared working space."""
-        return cls.at(spark, scratch_folder(spark, "lake"), **folders)
-
-
 @dataclass(frozen=True)
 class StageReport:
     """``rows`` are those written per table; ``details`` hold gate decisions or what went wrong."""
@@ -80,6 +33,10 @@ class StageReport:
     rows: dict[str, int] = field(default_factory=dict)
     details: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def rows_written(self) -> int | None:
+        return sum(self.rows.values()) if self.status == SUCCESS else None
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -102,39 +59,44 @@ def refresh(lake: Lake, stage: str = "full", max_error_rate: float = MAX_ERROR_R
 
     The first failure raises ``RefreshFailed`` and skips the rest, so Gold is never built from the
     Silver that a refusal left in place. Running again replaces tables and never adds to them.
+    The session belongs to the caller and stays open.
     """
     if stage not in SELECTIONS:
         raise ValueError(f"There is no stage {stage!r}; choose from {', '.join(SELECTIONS)}")
-    return run_stages(lake, SELECTIONS[stage], max_error_rate)
+    require_limits([max_error_rate])
+    run = Run()
+    steps = {
+        "bronze": lambda: _bronze(lake, run),
+        "silver": lambda: _silver(lake, run, max_error_rate),
+        "gold": lambda: _gold(lake),
+    }
+    reports = dict.fromkeys(SELECTIONS[stage], StageReport(SKIPPED))
+    for name in SELECTIONS[stage]:
+        log.info("Run %s starts the %s stage", run.id, name)
+        try:
+            reports[name] = steps[name]()
+        except Exception as error:
+            reports[name] = _failure(error)
+            raise RefreshFailed(RunReport(run.id, FAILED, name, reports)) from error
+    return RunReport(run.id, SUCCESS, None, reports)
 
 
-def run_stages(
-    lake: Lake, stages: Sequence[str], max_error_rate: float = MAX_ERROR_RATE
-) -> RunReport:
-    """``refresh`` for any sequence of stages, such as Silver and Gold after a failed write."""
-    run = Run()
+def _bronze(lake: Lake, run: Run) -> StageReport:
+    return StageReport(SUCCESS, count_rows(load_bronze(lake.raw, lake.bronze, run)))
 
-    def bronze() -> StageReport:
-        return StageReport(SUCCESS, count_rows(load_bronze(lake.raw, lake.bronze, run)))
 
-    def silver() -> StageReport:
-        gated = GatedDelivery.of(lake.bronze.delivery(), run, max_error_rate)
-        gated.publish(lake.silver, lake.quarantine)
-        rows = {name: decision.total_rows for name, decision in gated.decisions.items()}
-        return StageReport(SUCCESS, rows, {"gates": gated.verdicts()})
+def _silver(lake: Lake, run: Run, max_error_rate: float) -> StageReport:
+    gated = GatedDelivery.of(lake.bronze.delivery(), run, max_error_rate)
+    gated.publish(lake.silver, lake.quarantine)
+    rows = {name: decision.total_rows for name, decision in gated.decisions.items()}
+    return StageReport(SUCCESS, rows, {"gates": gated.verdicts()})
 
-    def gold() -> StageReport:
-        return StageReport(SUCCESS, publish_gold(lake.silver.delivery(), lake.gold))
 
-    steps = {"bronze": bronze, "silver": silver, "gold": gold}
-    reports = dict.fromkeys(stages, StageReport(SKIPPED))
-    for stage, step in [(stage, steps[stage]) for stage in stages]:
-        log.info("Run %s starts the %s stage", run.id, stage)
-        try:
-            reports[stage] = step()
-        except Exception as error:
-            known = error.details if isinstance(error, LarderError) else {}
-            details = {"error": type(error).__name__, "message": str(error), **known}
-            reports[stage] = StageReport(FAILED, details=details)
-            raise RefreshFailed(RunReport(run.id, FAILED, stage, reports)) from error
-    return RunReport(run.id, SUCCESS, None, reports)
+def _gold(lake: Lake) -> StageReport:
+    return StageReport(SUCCESS, publish_gold(lake.silver.delivery(), lake.gold))
+
+
+def _failure(error: Exception) -> StageReport:
+    if isinstance(error, LarderError):
+        return StageReport(FAILED, details=error.describe())
+    return StageReport(FAILED, details={"error": type(error).__name__, "message": str(error)})

@@ -39,8 +39,8 @@ class Releases:
     def publish(self, silver: Delivery, run: Run, code_version: str = __version__) -> Release:
         """Build, validate and write the four tables, then make them the current release."""
         sources = silver.versions()
-        with reconciled_gold(silver) as built:
-            written = self._gold.publish(built.tables)
+        built = reconciled_gold(silver)
+        written = self._gold.publish(built.tables)
         record = self._journal.append(
             run_id=run.id,
             code_version=code_version,

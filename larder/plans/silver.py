@@ -42,7 +42,10 @@ class GatedDelivery:
     run: Run
 
     @classmethod
-    def of(cls, bronze: Delivery, run: Run, max_error_rate: float = MAX_ERROR_RATE) -> GatedDelivery:
+    def of(
+        cls, bronze: Delivery, run: Run, max_error_rate: float = MAX_ERROR_RATE
+    ) -> GatedDelivery:
+        """Apply the standard rules and checks to all six datasets, in one query."""
         annotated = annotate_all(bronze, run.started_at)
         return cls(annotated, gate_tables(annotated, CHECKS, max_error_rate), run)
 
@@ -52,6 +55,13 @@ class GatedDelivery:
             for name, decision in self.decisions.items()
         }
 
+    def as_published(self) -> dict[str, DataFrame]:
+        """The rows of each dataset as Silver stores them."""
+        return {
+            name: with_publication_columns(rows, self.decisions[name], self.run)
+            for name, rows in self.annotated.items()
+        }
+
     def quarantine_invalid_rows(self, quarantine: Quarantine) -> dict[str, dict]:
         """Store the rows that fail a rule. A failed table check alone quarantines nothing."""
 
@@ -75,15 +85,10 @@ class GatedDelivery:
                 gates=self.verdicts(),
                 quarantine=evidence,
             )
-        silver.publish(
-            {
-                name: as_published(rows, self.decisions[name], self.run)
-                for name, rows in self.annotated.items()
-            }
-        )
+        silver.publish(self.as_published())
 
 
-def as_published(annotated: DataFrame, decision: Decision, run: Run) -> DataFrame:
+def with_publication_columns(annotated: DataFrame, decision: Decision, run: Run) -> DataFrame:
     """Append the publication columns to rows that carry their load and quality columns."""
     require_columns(annotated, [*LOAD_COLUMNS, *QUALITY_COLUMNS], reserved=PUBLICATION_COLUMNS)
     values = map(F.lit, (run.started_at, str(decision.status), decision.reason))
@@ -103,7 +108,7 @@ def publish_dataset(
     path = silver.table(dataset).path
     if not decision.approved:
         return Publication(dataset, path, decision.status, decision.reason)
-    rows = as_published(annotated, decision, run)
+    rows = with_publication_columns(annotated, decision, run)
     row_count = rows.count()
     if row_count == 0:
         return Publication(dataset, path, decision.status, "empty_dataset")

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from larder.datasets import DATASETS, ITEM_SETS
+from larder.datasets import DATASETS, ITEM_SETS, Dataset, Delivery
 from larder.operators.checks import Check, Keys, ReferentialCheck, UniquenessCheck
 from larder.operators.rules import Rule, annotate
 from larder.operators.schema import require_tables
@@ -86,13 +86,17 @@ def _item_links(item_set: str) -> list[ReferentialCheck]:
     ]
 
 
+def _primary_key(dataset: Dataset) -> UniquenessCheck:
+    return UniquenessCheck("primary_key_unique", Keys(dataset.name, dataset.key))
+
+
 # The gate lists a dataset's failed checks in this order.
 CHECKS: tuple[Check, ...] = (
     link("aisle_exists", "products", "aisle_id", "aisles"),
     link("department_exists", "products", "department_id", "departments"),
     *_item_links("prior"),
     *_item_links("train"),
-    *(UniquenessCheck("primary_key_unique", Keys(name, each.key)) for name, each in DATASETS.items()),
+    *map(_primary_key, DATASETS.values()),
 )
 
 
@@ -112,6 +116,15 @@ def annotate_all(
     return {name: annotate_standard(frame, name, checked_at) for name, frame in tables.items()}
 
 
+def annotate_items(delivery: Delivery, checked_at: datetime | None = None) -> dict[str, DataFrame]:
+    """Annotate both item datasets, by the name of their set."""
+    checked_at = checked_at or utc_now()
+    return {
+        item_set: annotate_standard(delivery[dataset.name], dataset.name, checked_at)
+        for item_set, dataset in ITEM_SETS.items()
+    }
+
+
 def checks_within(*datasets: str) -> list[Check]:
     """The standard checks that need no other datasets than these."""
     return [check for check in CHECKS if all(side.dataset in datasets for side in check.sides)]

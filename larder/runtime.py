@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import TypeVar
 from uuid import uuid4
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
@@ -21,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One refresh generates several times the default of 100 classes, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -41,10 +44,18 @@ class Run:
             raise ValueError("A run needs a non-blank id")
 
 
-def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings the library expects. ``settings`` take precedence."""
-    conf = SparkConf().setAppName(name).setAll([*{**SESSION_DEFAULTS, **(settings or {})}.items()])
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+@contextmanager
+def session(name: str, settings: Mapping[str, str] | None = None) -> Iterator[SparkSession]:
+    """The active session, untouched and left open, or else a new one that ends with the block.
+
+    A new one gets the ``SESSION_DEFAULTS``, over which ``settings`` take precedence.
+    """
+    if active := SparkSession.getActiveSession():
+        yield active
+        return
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | dict(settings or {}))
+    with builder.getOrCreate() as spark:
+        yield spark
 
 
 def concurrently(

@@ -6,7 +6,6 @@ with the header.
 
 from __future__ import annotations
 
-import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,8 +18,6 @@ from larder.errors import LarderError, MalformedSource, SourcesNotReady
 from larder.functions.csv_text import DIALECT, header_pattern
 from larder.sources import files
 
-log = logging.getLogger(__name__)
-
 # No valid header comes near this length.
 _HEADER_BYTES = 64 * 1024
 
@@ -63,9 +60,8 @@ def read_csv(spark: SparkSession, drop: str, dataset: Dataset) -> DataFrame:
 
     Spark parses only the columns a query needs, so only reading all of them validates the file.
     """
-    return spark.read.options(**DIALECT).csv(
-        source_path(drop, dataset), dataset.schema, header=True, enforceSchema=False, mode="FAILFAST"
-    )
+    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(source_path(drop, dataset), dataset.schema)
 
 
 def read_verified_csv(spark: SparkSession, drop: str, dataset: Dataset) -> DataFrame:

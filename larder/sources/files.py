@@ -9,6 +9,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Where renaming a folder changes only metadata. An object store would copy every file.
+_RENAMING_SCHEMES = ("file", "hdfs")
+
 
 def child(folder: str, name: str) -> str:
     """The path of ``name`` directly inside ``folder``. A name that leads elsewhere is refused."""
@@ -19,24 +22,24 @@ def child(folder: str, name: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def modified_at(spark: SparkSession, path: str) -> int:
     """The modification time in milliseconds since the epoch."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime()
 
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     found = (status.getPath().getName() for status in system.listStatus(location))
@@ -45,7 +48,7 @@ def names(spark: SparkSession, folder: str) -> list[str]:
 
 def first_file(spark: SparkSession, path: str) -> str | None:
     """``path`` if it is a non-empty file, or one such file in it if it is a folder of parts."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     listing = system.listStatusIterator(location)
@@ -57,7 +60,7 @@ def first_file(spark: SparkSession, path: str) -> str | None:
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
@@ -72,7 +75,7 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 def create_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write a new JSON file that appears whole or not at all. An existing one is never replaced."""
     draft = child(path.rpartition("/")[0], f"_draft-{uuid4().hex}")
-    system, location = _locate(spark, draft)
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(record, indent=2, default=str).encode())
@@ -83,8 +86,8 @@ def create_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
 
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not taken yet."""
-    system, old = _locate(spark, source)
-    _, new = _locate(spark, destination)
+    system, old = locate(spark, source)
+    _, new = locate(spark, destination)
     if system.exists(new):
         raise FileExistsError(destination)
     system.mkdirs(new.getParent())
@@ -92,11 +95,17 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not rename {source} to {destination}")
 
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(("_", "."))
+def renames_at_once(spark: SparkSession, source: str, destination: str) -> bool:
+    """Whether ``rename`` can move a folder between these places without copying its content."""
+    here, there = (locate(spark, path)[0].getUri() for path in (source, destination))
+    return here.equals(there) and here.getScheme() in _RENAMING_SCHEMES
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no public accessor."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))

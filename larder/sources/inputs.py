@@ -69,6 +69,10 @@ def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LINES_TABLE, LINES_SCHEMA)
 
 
+def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, LINES_TABLE, LINES_SCHEMA)
+
+
 def _delivery(spark: SparkSession, folder: str, tables: Mapping[str, str]) -> Delivery:
     def read(name: str) -> DataFrame:
         return read_table(spark, folder, tables[name], DATASETS[name].loaded_schema)

@@ -6,6 +6,7 @@ number of drops at once, or unpacked into folders of CSV files for loading.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable
 
@@ -109,16 +110,21 @@ def unpack(
 
     root = scratch_folder(spark, "drops")
     _write_parts(lines.where(wanted), f"{root}/parts", lines_per_part)
-    folders = {}
-    for number, drop in enumerate(drops):
-        readable_name = re.sub(r"[^A-Za-z0-9_-]", "_", drop.drop_name)
-        folders[drop.drop_name] = folder = f"{root}/{number}-{readable_name:.100}"
+    folders = {drop.drop_name: files.child(root, folder_name(drop.drop_name)) for drop in drops}
+    for drop in drops:
         for name in drop.file_names:
             written = f"{root}/parts/drop_key={drop.drop_key}/file_name={name}"
-            files.rename(spark, written, files.child(folder, name))
+            files.rename(spark, written, files.child(folders[drop.drop_name], name))
     return folders
 
 
+def folder_name(drop_name: str) -> str:
+    """A name that resembles the drop's, is its own, and is safe on any file system."""
+    readable = re.sub(r"[^A-Za-z0-9-]", "_", drop_name)
+    digest = hashlib.sha256(drop_name.encode()).hexdigest()
+    return f"drop-{readable:.100}-{digest:.12}"
+
+
 def _write_parts(lines: DataFrame, path: str, lines_per_part: int) -> None:
     """Deal each file's lines to as many tasks as its size calls for, with a header for each."""
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))

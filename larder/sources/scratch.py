@@ -4,27 +4,50 @@ from __future__ import annotations
 
 import re
 import tempfile
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.sources.files import child
+from larder.sources import files
 
+DRAFT_FORMAT = "parquet"
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that every executor can reach."""
-    return child(_shared_root(spark), f"{label}-{uuid4().hex}")
+
+@dataclass(frozen=True)
+class Draft:
+    """A result that was computed once into a scratch ``folder``, from which ``rows`` reads it.
+
+    Unlike a cache it survives the loss of executors, and it tells the optimizer its true size.
+    """
+
+    rows: DataFrame
+    folder: str
+
+    @classmethod
+    def of(cls, frame: DataFrame, label: str) -> Draft:
+        """Compute the frame now. The folder made for it goes away when the application ends."""
+        spark = frame.sparkSession
+        folder = scratch_folder(spark, label)
+        frame.write.save(folder, DRAFT_FORMAT, mode="errorifexists")
+        system, made_here = files.locate(spark, folder)
+        system.deleteOnExit(made_here)
+        return cls(spark.read.load(folder, DRAFT_FORMAT, frame.schema), folder)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute a frame once into shared storage and continue from there.
+    """The frame's rows from a ``Draft``, for using them more than once or cutting their lineage."""
+    return Draft.of(frame, label).rows
 
-    This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
-    the true size of the result.
-    """
-    path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """Where to keep results: the folder that the caller has ``chosen``, or else a new one."""
+    return chosen or scratch_folder(spark, "output")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet and that every executor can reach."""
+    return files.child(_shared_root(spark), f"{label}-{uuid4().hex}")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -25,9 +25,13 @@ from larder.datasets import DATASETS, Delivery
 from larder.errors import MissingTable, PartialPublication
 from larder.runtime import utc_now
 from larder.sources import files
+from larder.sources.scratch import DRAFT_FORMAT, Draft
 
 log = logging.getLogger(__name__)
 
+# What a table can be replaced with.
+Content = DataFrame | Draft
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -101,18 +105,33 @@ class Table:
         version = self.version()
         return self.spark.read.load(self.location(version), version.file_format).dtypes
 
-    def replace(self, frame: DataFrame, **notes: Any) -> Version:
-        """Make ``frame`` the content. It may be computed from the table itself."""
+    def replace(self, content: Content, **notes: Any) -> Version:
+        """Make ``content`` the current version. It may be computed from the table itself.
+
+        A draft is used up: where the file system allows, its files are moved instead of copied.
+        """
+        rows = content.rows if isinstance(content, Draft) else content
         data_folder = f"data-{uuid4().hex}"
-        frame.write.save(files.child(self.path, data_folder), self.file_format)
+        destination = files.child(self.path, data_folder)
+        if self._can_adopt(content):
+            files.rename(self.spark, content.folder, destination)
+        else:
+            rows.write.save(destination, self.file_format)
         record = self._journal.append(
             data_folder=data_folder,
             file_format=self.file_format,
-            schema=frame.schema.jsonValue(),
+            schema=rows.schema.jsonValue(),
             notes=notes,
         )
         return Version(**record)
 
+    def _can_adopt(self, content: Content) -> bool:
+        return (
+            isinstance(content, Draft)
+            and self.file_format == DRAFT_FORMAT
+            and files.renames_at_once(self.spark, content.folder, self.path)
+        )
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -137,19 +156,19 @@ class Layer:
             lambda name: f"{self.table(name).path}@v{pinned[name].number}",
         )
 
-    def write(self, name: str, frame: DataFrame) -> Version:
-        return self.table(name).replace(frame)
+    def write(self, name: str, content: Content) -> Version:
+        return self.table(name).replace(content)
 
-    def publish(self, frames: Mapping[str, DataFrame]) -> dict[str, Version]:
+    def publish(self, contents: Mapping[str, Content]) -> dict[str, Version]:
         """Replace the tables one after another, stopping at the first write that fails.
 
         Completed tables are not rolled back. The failed one is reported as UNKNOWN, because an
         error can also arrive after its rows were stored.
         """
         written: dict[str, Version] = {}
-        for name, frame in frames.items():
+        for name, content in contents.items():
             try:
-                written[name] = self.write(name, frame)
+                written[name] = self.write(name, content)
             except Exception as error:
                 raise PartialPublication(
                     f"Writing {name} to {self.name} failed; run the whole stage again",

@@ -9,14 +9,15 @@ from larder.functions.expressions import ratio
 from larder.operators.components import component_roots
 from larder.operators.cooccurrence import PAIR, frequent_pairs, frequent_sets, item_counts
 from larder.operators.joins import lookup
+from larder.runtime import together
 from larder.sources.scratch import materialize
 
 
 def pair_rules(items: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Support, both confidences and lift of the pairs that share at least ``min_orders`` baskets."""
+    """Support, both confidences and lift of the pairs in at least ``min_orders`` baskets."""
     lines = _lines(items)
-    baskets = F.lit(_basket_count(lines))
-    counts = materialize(item_counts(lines), "product-counts")
+    counts, basket_count = _census(lines)
+    baskets = F.lit(basket_count)
     return frequent_pairs(lines, counts, min_orders).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
@@ -31,8 +32,9 @@ def pair_rules(items: DataFrame, min_orders: int = 20) -> DataFrame:
 def recurring_sets(items: DataFrame, min_orders: int = 20, one_in: int = 500) -> DataFrame:
     """The product sets held by at least ``min_orders`` baskets and by one basket in ``one_in``."""
     lines = _lines(items)
-    baskets = _basket_count(lines)
-    return frequent_sets(lines, max(min_orders, -(-baskets // one_in))).select(
+    counts, baskets = _census(lines)
+    threshold = max(min_orders, (baskets + one_in - 1) // one_in)
+    return frequent_sets(lines, counts, threshold).select(
         F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("orders"),
@@ -63,5 +65,11 @@ def _lines(items: DataFrame) -> DataFrame:
     return items.selectExpr("order_id AS basket", "product_id AS item")
 
 
-def _basket_count(lines: DataFrame) -> int:
-    return lines.select("basket").distinct().count()
+def _census(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The stored ``item_counts`` and the number of baskets."""
+    counts, baskets = together(
+        lines.sparkSession,
+        lambda: materialize(item_counts(lines), "product-counts"),
+        lambda: lines.select("basket").distinct().count(),
+    )
+    return counts, baskets

@@ -107,16 +107,14 @@ def reach_by_category(
     levels = {"aisle": F.col("aisle_id"), "department": F.col("department_id"), "all": F.expr("0L")}
     categories = as_rows({"level": level, "category_id": key} for level, key in levels.items())
     names = {
-        "aisle": aisles.selectExpr("aisle_id AS category_id", "aisle AS category"),
-        "department": departments.selectExpr("department_id AS category_id", "department AS category"),
+        level: table.selectExpr(f"{level}_id AS category_id", f"{level} AS category")
+        for level, table in (("aisle", aisles), ("department", departments))
     }
-    group = ["level", "category_id"]
+    group, distinct_counts = ["level", "category_id"], ["distinct_orders", "distinct_buyers"]
     return (
         _reach(placed.select("order_id", "user_id", "reordered", categories), group)
         .join(stack_labelled("level", names), group, "left")
-        .select(
-            *group, "category", *REORDER_COUNTS, reorder_rate(), "distinct_orders", "distinct_buyers"
-        )
+        .select(*group, "category", *REORDER_COUNTS, reorder_rate(), *distinct_counts)
     )
 
 

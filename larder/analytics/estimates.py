@@ -33,10 +33,11 @@ def buyer_sketches(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def distinct_buyers(sketches: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated buyers per product, per department and overall, from ``buyer_sketches`` alone."""
-    levels = {"product": F.col("product_id"), "department": F.col("department_id"), "all": F.expr("0L")}
+    levels = {"product": "product_id", "department": "department_id", "all": "0L"}
+    groups = as_rows({"level": level, "group_id": F.expr(key)} for level, key in levels.items())
     return (
         sketches.join(products.select("product_id", "department_id"), "product_id")
-        .select(as_rows({"level": level, "group_id": key} for level, key in levels.items()), "buyers")
+        .select(groups, "buyers")
         .groupBy("level", "group_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
     )

@@ -107,11 +107,13 @@ def reorder_curves(items: DataFrame, orders: DataFrame) -> DataFrame:
         ["order_id"],
         "inner",
     )
-    points = ({"factor": name, "factor_value": F.col(name).cast("double")} for name in REORDER_FACTORS)
+    points = as_rows(
+        {"factor": name, "factor_value": F.col(name).cast("double")} for name in REORDER_FACTORS
+    )
     return (
         placed.groupBy(*REORDER_FACTORS)
         .agg(*reorder_counts())
-        .select(as_rows(points), "occurrences", "reordered_items")
+        .select(points, "occurrences", "reordered_items")
         .groupBy("factor", "factor_value")
         .agg(*reorder_sums())
         .select("*", reorder_rate())

@@ -23,7 +23,8 @@ def purchases(items: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
 def distributions(orders: DataFrame, prior_items: DataFrame) -> DataFrame:
     """How users spread over their number of prior orders, distinct products and reorder rate."""
     history = orders.where("eval_set = 'prior'")
-    per_product = purchases(prior_items, history).groupBy("user_id", "product_id").agg(*reorder_counts())
+    bought = purchases(prior_items, history)
+    per_product = bought.groupBy("user_id", "product_id").agg(*reorder_counts())
     users = tally(
         ["user_id"],
         ones(history, ["user_id"], "orders_observed"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators import compare
@@ -36,8 +36,9 @@ def table_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         lambda name: compare.verified_fingerprints(deliveries[name].business().redelivered()),
         deliveries,
     )
-    same = "min(fingerprint) OVER (PARTITION BY dataset) = max(fingerprint) OVER (PARTITION BY dataset)"
-    return stack_labelled("delivery", verified).withColumn("same_in_both", F.expr(same))
+    pair = Window.partitionBy("dataset")
+    same = F.min("fingerprint").over(pair) == F.max("fingerprint").over(pair)
+    return stack_labelled("delivery", verified).withColumn("same_in_both", same)
 
 
 def reconcile_totals(spark: SparkSession, folder: str) -> DataFrame:

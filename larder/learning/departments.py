@@ -15,8 +15,13 @@ from larder.operators.joins import flag_matches, lookup
 # Added to the number of products with a word, so that a word seen once is not taken as certain.
 SHRINKAGE = 2
 
+# A run of letters, accents and digits in any script.
+WORD = r"[\p{L}\p{M}\p{N}]+"
 
-def products_to_place(incoming: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+
+def products_to_place(
+    incoming: DataFrame, products: DataFrame, departments: DataFrame
+) -> DataFrame:
     """The named incoming products that are new or whose department is missing or unknown."""
     named = incoming.where(F.col("product_id").isNotNull() & ~is_blank("product_name"))
     flagged = flag_matches(named, products, ["product_id"], "published")
@@ -43,7 +48,7 @@ def word_votes(products: DataFrame) -> DataFrame:
 
 
 def suggest_departments(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add a ``suggested_department_id``, learned from ``products``, to rows with a ``product_name``.
+    """Add ``suggested_department_id``, learned from ``products``, to rows with a ``product_name``.
 
     A name without any known word gets the largest department.
     """
@@ -65,4 +70,4 @@ def suggest_departments(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(WORD), 0))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import ratio
-from larder.marts.model import ELIGIBLE
+from larder.marts.model import ELIGIBLE, TEST
 from larder.operators.joins import lookup
 
 # The source records every longer interval as this many days.
@@ -24,14 +24,15 @@ _LEAST_VARIANCE = 1e-6
 def predict_intervals(orders: DataFrame) -> DataFrame:
     """``predicted_days`` for every test order, learned from the prior and train orders alone."""
     rhythms = (
-        orders.where(f"{ELIGIBLE} AND days_since_prior_order >= 0 AND NOT isnan(days_since_prior_order)")
+        orders.where(ELIGIBLE)
+        .where("days_since_prior_order >= 0 AND NOT isnan(days_since_prior_order)")
         .withColumn("days", F.least("days_since_prior_order", F.lit(INTERVAL_CAP)))
         .groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.avg("days").alias("mean"), F.var_pop("days").alias("spread"))
+        .agg(*map(F.expr, ["count(*) AS n", "avg(days) AS mean", "var_pop(days) AS spread"]))
     )
     usual, weight = _population(rhythms)
     blended = ratio(F.expr("n * mean") + weight * usual, F.col("n") + weight)
-    return lookup(orders.where("eval_set = 'test'"), rhythms, ["user_id"]).select(
+    return lookup(orders.where(TEST), rhythms, ["user_id"]).select(
         "order_id",
         "user_id",
         F.col("days_since_prior_order").alias("actual_days"),

@@ -28,7 +28,9 @@ FEATURES = {
 }
 
 
-def predict_reorders(orders: DataFrame, prior_items: DataFrame, train_items: DataFrame) -> DataFrame:
+def predict_reorders(
+    orders: DataFrame, prior_items: DataFrame, train_items: DataFrame
+) -> DataFrame:
     """A ``probability`` for every user with a next order and every product in their history.
 
     A logistic regression learns from the ``fit`` users, whose next basket is known. ``holdout``

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.users import purchases
@@ -37,25 +37,30 @@ def segment_users(
     profiles = materialize(
         lookup(purchases(items, orders), categories, ["product_id"], "inner")
         .groupBy("user_id")
-        .agg(F.count("*").alias("total_items"), F.array(*shares).cast("array<double>").alias("profile")),
+        .agg(F.count("*").alias("total_items"), _vector(shares).alias("profile")),
         "profiles",
     )
     assigned = _assign(profiles, segments, seed)
 
     means = [F.avg(F.col("profile")[place]) for place in range(len(departments))]
     centres = assigned.groupBy("segment").agg(
-        F.count("*").alias("users"), F.array(*means).cast("array<double>").alias("centre")
+        F.count("*").alias("users"), _vector(means).alias("centre")
     )
-    distance = "aggregate(zip_with(profile, centre, (x, c) -> (x - c) * (x - c)), 0D, (s, d) -> s + d)"
-    department_ids = F.lit(departments).cast("array<bigint>")
+    squares = "zip_with(profile, centre, (x, c) -> (x - c) * (x - c))"
+    distance = f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS squared_distance"
+    mean_profile = F.map_from_arrays(F.lit(departments).cast("array<bigint>"), "centre")
+    # There are at most ``segments`` centres, of at most MAX_DEPARTMENTS numbers each.
+    placed = assigned.join(F.broadcast(centres), "segment")
     return Segmentation(
-        assigned.join(F.broadcast(centres), "segment").selectExpr(
-            "user_id", "total_items", "segment", f"{distance} AS squared_distance"
-        ),
-        centres.select("segment", "users", F.map_from_arrays(department_ids, "centre").alias("mean_profile")),
+        users=placed.selectExpr("user_id", "total_items", "segment", distance),
+        segments=centres.select("segment", "users", mean_profile.alias("mean_profile")),
     )
 
 
+def _vector(numbers: list[Column]) -> Column:
+    return F.array(*numbers).cast("array<double>")
+
+
 def _department_ids(products: DataFrame) -> list[int]:
     rows = products.select("department_id").dropna().distinct().take(MAX_DEPARTMENTS + 1)
     if len(rows) > MAX_DEPARTMENTS:

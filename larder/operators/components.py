@@ -49,7 +49,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether each node is either a root or has exactly one link, which leads to its root."""
-    degrees = tally(
-        ["node"], links.selectExpr("node", "1 AS down"), links.selectExpr("lower AS node", "1 AS up")
-    )
-    return degrees.where("down > 1 OR (down = 1 AND up > 0)").isEmpty()
+    down, up = links.selectExpr("node", "1 AS down"), links.selectExpr("lower AS node", "1 AS up")
+    return tally(["node"], down, up).where("down > 1 OR (down = 1 AND up > 0)").isEmpty()

@@ -51,7 +51,7 @@ def frequent_pairs(
     return pairs
 
 
-def frequent_sets(lines: DataFrame, min_shared: int) -> DataFrame:
+def frequent_sets(lines: DataFrame, counts: DataFrame, min_shared: int) -> DataFrame:
     """Every ascending array of ``items`` that at least ``min_shared`` ``baskets`` hold in full.
 
     Sets grow by one item per pass, with no limit on their size. Each basket carries, for a frequent
@@ -59,9 +59,9 @@ def frequent_sets(lines: DataFrame, min_shared: int) -> DataFrame:
     is formed only if its parts were frequent (Agarwal et al., "A Tree Projection Algorithm for
     Generation of Frequent Item Sets", 2001). With a threshold in proportion to the number of
     baskets, the number of frequent items, and so the length of every array here, does not grow
-    with the data.
+    with the data. ``counts`` are the ``item_counts``.
     """
-    frequent = materialize(item_counts(lines).where(F.col("baskets") >= min_shared), "sets")
+    frequent = counts.where(F.col("baskets") >= min_shared)
     found = [frequent.selectExpr("array(item) AS items", "baskets")]
     projected = (
         matched(lines, frequent, ["item"])
@@ -102,7 +102,8 @@ def _direct_pairs(lines: DataFrame) -> DataFrame:
         lines.groupBy("basket")
         .agg(F.expr("sort_array(collect_set(item)) AS items"))
         .selectExpr("items", "posexplode(items) AS (place, item_a)")
-        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b", "1 AS shared")
+        .selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
+        .withColumn("shared", F.lit(1))
     )
 
 
@@ -151,7 +152,9 @@ def _tiled_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     across = strips.selectExpr(
         "basket", "strip AS i", "explode(sequence(strip, strips - 1)) AS j", "items AS these"
     )
-    down = strips.selectExpr("basket", "explode(sequence(0, strip)) AS i", "strip AS j", "items AS those")
+    down = strips.selectExpr(
+        "basket", "explode(sequence(0, strip)) AS i", "strip AS j", "items AS those"
+    )
     tile = ["basket", "i", "j"]
     return (
         across.join(down.hint("merge"), tile)

@@ -32,11 +32,11 @@ def number_rows(
         .withColumns({"_piece": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}),
         "numbered",
     )
-    up_to_here = Window.partitionBy(*keys).orderBy("_piece")
+    rows_up_to_here = F.sum("rows").over(Window.partitionBy(*keys).orderBy("_piece"))
     shifts = (
         placed.groupBy(*keys, "_piece")
         .agg(F.count("*").alias("rows"), F.max("_slot").alias("last_slot"))
-        .select(*keys, "_piece", (F.sum("rows").over(up_to_here) - F.col("last_slot")).alias("_shift"))
+        .select(*keys, "_piece", (rows_up_to_here - F.col("last_slot")).alias("_shift"))
     )
     return lookup(placed, shifts, [*keys, "_piece"], "inner").select(
         *frame.columns, F.expr("_slot + _shift").alias(name)
@@ -114,12 +114,13 @@ def streaks(
     return (
         blocks.withColumn("continues", F.col("first") == F.lag("last").over(in_order) + 1)
         .withColumn("began", F.last(own_start, ignorenulls=True).over(earlier))
+        .withColumn("carried", F.expr("if(continues, head_end - began + 1, 0)"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(rows) AS rows"),
             F.expr("min(first) AS first"),
             F.expr("max(last) AS last"),
-            F.expr("max(greatest(longest, if(continues, head_end - began + 1, 0))) AS longest_streak"),
+            F.expr("max(greatest(longest, carried)) AS longest_streak"),
             *totals,
         )
     )

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.datasets import DATASETS, ITEM_SETS, Delivery
+from larder.datasets import DATASETS, ITEM_SETS, PRIOR, TRAIN, Delivery
 from larder.marts.model import ELIGIBLE
 from larder.operators.gate import Decision
 from larder.operators.joins import flag_matches
@@ -67,27 +67,26 @@ def mark_removals(delivery: Delivery, run: Run) -> dict[str, DataFrame]:
     products without a category, items without a product or order, and orders without items. The
     last step orphans nothing, so one pass is enough.
     """
-    spark = delivery.orders.sparkSession
     marked = {name: _mark_own_faults(delivery[name], name, run) for name in delivery}
 
     def kept(name: str) -> DataFrame:
         return marked[name].where(_KEPT)
 
     def settle(*names: str) -> None:
-        marked.update(concurrently(spark, lambda name: materialize(marked[name], name), names))
+        stored = concurrently(delivery.spark, lambda name: materialize(marked[name], name), names)
+        marked.update(stored)
 
-    for category in ("aisles", "departments"):
-        marked["products"] = _mark_unlinked(marked["products"], kept(category), *DATASETS[category].key)
+    products = _mark_unlinked(marked["products"], kept("aisles"), "aisle_id")
+    marked["products"] = _mark_unlinked(products, kept("departments"), "department_id")
     settle("orders", "products", "aisles", "departments")
 
     for item_set, dataset in ITEM_SETS.items():
         orders = kept("orders").where(F.col("eval_set") == item_set)
         items = _mark_unlinked(marked[dataset.name], kept("products"), "product_id")
         marked[dataset.name] = _mark_unlinked(items, orders, "order_id")
-    item_names = [dataset.name for dataset in ITEM_SETS.values()]
-    settle(*item_names)
+    settle(PRIOR.name, TRAIN.name)
 
-    items = stack(map(kept, item_names))
+    items = stack([kept(PRIOR.name), kept(TRAIN.name)])
     marked["orders"] = _mark_unlinked(marked["orders"], items, "order_id", applies=ELIGIBLE)
     settle("orders")
     return marked
@@ -104,6 +103,10 @@ def _mark_own_faults(rows: DataFrame, dataset: str, run: Run) -> DataFrame:
     )
 
 
-def _mark_unlinked(rows: DataFrame, others: DataFrame, key: str, applies: str = "true") -> DataFrame:
+def _mark_unlinked(
+    rows: DataFrame, others: DataFrame, key: str, applies: str = "true"
+) -> DataFrame:
+    """Mark the rows still kept whose ``key`` is not in ``others``, where the SQL ``applies``."""
     cause = f"coalesce({CAUSE}, if({applies} AND NOT _linked, '{UNLINKED}', NULL))"
-    return flag_matches(rows, others, [key], "_linked").withColumn(CAUSE, F.expr(cause)).drop("_linked")
+    flagged = flag_matches(rows, others, [key], "_linked")
+    return flagged.withColumn(CAUSE, F.expr(cause)).drop("_linked")

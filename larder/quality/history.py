@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.datasets import ORDERS
@@ -45,24 +45,21 @@ def wrong_reorder_flags(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     Only orders whose rows agree on one user and one order number can be placed in a history.
     """
-    settled = (
-        orders.groupBy("order_id")
-        .agg(
-            *(
-                F.expr(f"if(count({name}) = count(*) AND min({name}) = max({name}), min({name}), NULL)")
-                .alias(name)
-                for name in ("user_id", "order_number")
-            )
-        )
-        .dropna()
-    )
+    settled = orders.groupBy("order_id").agg(_agreed("user_id"), _agreed("order_number")).dropna()
     known = items.select("order_id", "product_id", "reordered").dropna(subset="product_id")
     purchases = lookup(known, settled, ["order_id"], "inner")
-    first_purchases = purchases.groupBy("user_id", "product_id").agg(
-        F.min("order_number").alias("first_number")
+    # Three numbers tell whether a history has any wrong flag, so only those few are joined back.
+    faulty_histories = (
+        purchases.groupBy("user_id", "product_id")
+        .agg(
+            F.expr("min(order_number) AS first_number"),
+            F.expr("min(if(reordered = 1, order_number, NULL)) AS first_flagged"),
+            F.expr("max(if(reordered = 0, order_number, NULL)) AS last_unflagged"),
+        )
+        .where("first_flagged = first_number OR last_unflagged > first_number")
     )
     return (
-        lookup(purchases, first_purchases, ["user_id", "product_id"], "inner")
+        lookup(purchases, faulty_histories, ["user_id", "product_id"], "inner")
         .withColumn("expected_reordered", F.expr("int(order_number > first_number)"))
         .where("reordered = 1 - expected_reordered")
         .select("order_id", "product_id", "user_id", "order_number", "expected_reordered")
@@ -94,3 +91,9 @@ def correction_status(orders: DataFrame) -> DataFrame:
                 ELSE 'NO_KEY' END AS outcome""",
         "corrected_at",
     )
+
+
+def _agreed(name: str) -> Column:
+    """Aggregates a column to the value that every row of the group has, or else to null."""
+    unanimous = f"count({name}) = count(*) AND min({name}) = max({name})"
+    return F.expr(f"if({unanimous}, min({name}), NULL) AS {name}")

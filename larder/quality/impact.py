@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.datasets import ITEM_SETS, PRODUCTS, Delivery
 from larder.functions.expressions import as_rows, total, verdict
+from larder.marts.model import ELIGIBLE, TEST
 from larder.operators.joins import lookup
 from larder.operators.tally import ones, stack_labelled, tally
 from larder.quality.findings import flag_missing_categories
@@ -22,16 +23,14 @@ def join_losses(delivery: Delivery) -> DataFrame:
     Losses and surpluses are kept apart, as they can cancel out in the row count.
     """
     products = flag_missing_categories(delivery.products, delivery.aisles, delivery.departments)
-    balances = {
-        PRODUCTS.name: _balance(
-            products.selectExpr("1 AS rows", "if(missing_aisle OR missing_department, 0, 1) AS matches")
-        )
-    }
+    matches = "if(missing_aisle OR missing_department, 0, 1) AS matches"
+    balances = {PRODUCTS.name: _balance(products.selectExpr("1 AS rows", matches))}
     for item_set, dataset in ITEM_SETS.items():
         orders = delivery.orders.where(f"eval_set = '{item_set}' AND order_id IS NOT NULL")
+        items = delivery[dataset.name]
         per_order = tally(
             ["order_id"],
-            delivery[dataset.name].selectExpr("order_id", "1 AS rows", "int(reordered = 1) AS reorders"),
+            items.selectExpr("order_id", "1 AS rows", "int(reordered = 1) AS reorders"),
             ones(orders, ["order_id"], "matches"),
         ).fillna(0, "matches")
         balances[dataset.name] = _balance(
@@ -49,8 +48,7 @@ def domain_violations(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.expr("sum(reordered) AS reorders"),
         F.expr("count_if(reordered IN (0, 1) AND add_to_cart_order >= 1) AS sound_items"),
     )
-    eligible, test = "eval_set IN ('prior', 'train')", "eval_set = 'test'"
-    sound = f"if({test}, items IS NULL, reorders BETWEEN 0 AND items)"
+    sound = f"if({TEST}, items IS NULL, reorders BETWEEN 0 AND items)"
     users = (
         lookup(orders, baskets, ["order_id"])
         .groupBy("user_id", "eval_set")
@@ -62,11 +60,11 @@ def domain_violations(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     # Per user fact: whether a check applies, how many facts it examines, and how many pass.
     checks = {
-        "item_domain": ("true", "items", f"if({eligible}, sound_items, 0)"),
-        "eligible_basket": (eligible, "orders", "sound_orders"),
-        "eligible_user": (eligible, "1", f"if({sound}, 1, 0)"),
-        "test_basket": (test, "orders", "sound_orders"),
-        "test_user": (test, "1", f"if({sound}, 1, 0)"),
+        "item_domain": ("true", "items", f"if({ELIGIBLE}, sound_items, 0)"),
+        "eligible_basket": (ELIGIBLE, "orders", "sound_orders"),
+        "eligible_user": (ELIGIBLE, "1", f"if({sound}, 1, 0)"),
+        "test_basket": (TEST, "orders", "sound_orders"),
+        "test_user": (TEST, "1", f"if({sound}, 1, 0)"),
     }
     return users.select(
         as_rows(

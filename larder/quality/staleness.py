@@ -20,16 +20,15 @@ def stale_order_columns(standing: Delivery, incoming_orders: DataFrame) -> DataF
     published = standing.orders.selectExpr(
         "order_id", *(f"{name} AS published_{name}" for name in ORDERS.attributes)
     )
+    differs = [f"int(NOT {name} <=> published_{name}) AS {name}" for name in ORDERS.attributes]
     disagreements = (
         lookup(incoming_orders, published, ["order_id"], "inner")
-        .selectExpr(
-            "order_id",
-            *(f"int({name} IS DISTINCT FROM published_{name}) AS {name}" for name in ORDERS.attributes),
-        )
+        .selectExpr("order_id", *differs)
         .where(" + ".join(ORDERS.attributes) + " > 0")
     )
+    items = ones(standing.order_items, ["order_id"], "affected_items")
     return (
-        tally(["order_id"], disagreements, ones(standing.order_items, ["order_id"], "affected_items"))
+        tally(["order_id"], disagreements, items)
         .where("affected_items > 0")
         .unpivot(["order_id", "affected_items"], ORDERS.attributes, "column_name", "differing_rows")
         .where("differing_rows > 0")
@@ -92,12 +91,13 @@ def changed_baskets(standing: Delivery, incoming: Delivery) -> DataFrame:
 
 def changed_users(standing: Delivery, incoming: Delivery) -> DataFrame:
     """For users in both deliveries, the sets whose order, item or product count has changed."""
-    others = dict(zip(SIDES, [(standing, incoming), (incoming, standing)]))
-    orders = stack_labelled(
-        "side",
-        {side: matched(own.orders, other.orders, ["user_id"]) for side, (own, other) in others.items()},
-    ).where(F.col("eval_set").isin(*EVAL_SETS))
-    items = stack_labelled("side", {side: own.order_items for side, (own, _) in others.items()})
+    deliveries = dict(zip(SIDES, (standing, incoming)))
+    orders = stack_labelled("side", {side: each.orders for side, each in deliveries.items()})
+    items = stack_labelled("side", {side: each.order_items for side, each in deliveries.items()})
+    in_both = tally(
+        ["user_id"], *(ones(each.orders, ["user_id"], side) for side, each in deliveries.items())
+    ).dropna()
+    orders = lookup(orders.where(F.col("eval_set").isin(*EVAL_SETS)), in_both, ["user_id"], "semi")
 
     measures = ("orders", "items", "products")
     return (
@@ -122,7 +122,9 @@ def _user_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
     the products of its other baskets are listed and looked up in it.
     """
     group, basket = ["side", "user_id", "eval_set"], ["side", "eval_set", "order_id"]
-    claims = orders.groupBy(*group, "order_id").agg(F.count("*").alias("orders"))
+    claims = materialize(
+        orders.groupBy(*group, "order_id").agg(F.count("*").alias("orders")), "claimed-orders"
+    )
     lines = materialize(
         matched(items, claims, basket).groupBy(*basket, "product_id").count(), "basket-lines"
     )
@@ -144,8 +146,8 @@ def _user_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id != largest"
     )
     products = lines.dropna(subset="product_id")
-    candidates = smaller.join(products, basket).selectExpr(*group, "largest AS order_id", "product_id")
-    extra = unmatched(candidates.distinct(), products, [*basket, "product_id"])
+    listed = smaller.join(products, basket).selectExpr(*group, "largest AS order_id", "product_id")
+    extra = unmatched(listed.distinct(), products, [*basket, "product_id"])
     return groups.unionByName(ones(extra, group, "products"), allowMissingColumns=True)
 
 

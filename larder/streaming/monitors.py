@@ -73,10 +73,10 @@ def watch_orphan_items(
         arrivals.upsert(new_orders.agg(F.min("_ingested_at").alias("order_ingested_at")))
         pending = stack([findings, batch.where("kind = 'item'")]).select(*item_columns)
         arrival = F.col("order_ingested_at")
-        finding = F.when(arrival.isNull(), "NO_ORDER").when(
-            F.unix_micros(arrival) - F.unix_micros("_ingested_at") > grace // timedelta(microseconds=1),
-            "LATE_ORDER",
-        )
+        # In microseconds, because adding a day to a timestamp follows daylight saving time.
+        delay = F.unix_micros(arrival) - F.unix_micros("_ingested_at")
+        is_late = delay > grace // timedelta(microseconds=1)
+        finding = F.when(arrival.isNull(), "NO_ORDER").when(is_late, "LATE_ORDER")
         return (
             lookup(pending, arrivals.read(), ["order_id"])
             .select(*item_columns, finding.alias("finding"), arrival)
@@ -94,14 +94,13 @@ def count_by_department(items: Mapping[str, DataFrame], products: DataFrame, fol
     Unlisted products count under a null department. A micro-batch is counted per product before it
     meets the catalogue, so a best seller is one row in that join.
     """
-    valid = stack(
-        split(annotate_standard(stream, ITEM_SETS[name].name)).valid.select("product_id", "reordered")
-        for name, stream in items.items()
-    )
+    annotated = stack(annotate_standard(items[name], ITEM_SETS[name].name) for name in items)
+    valid = split(annotated).valid.select("product_id", "reordered")
     columns = ["department_id", *REORDER_COUNTS]
 
     def add(totals: DataFrame, batch: DataFrame) -> DataFrame:
-        sold = batch.groupBy("product_id").agg(*reorder_counts()).join(products, "product_id", "left")
+        per_product = batch.groupBy("product_id").agg(*reorder_counts())
+        sold = per_product.join(products, "product_id", "left")
         summed = tally(["department_id"], totals.select(*columns), sold.select(*columns))
         return summed.select("*", reorder_rate())
 

@@ -21,6 +21,8 @@ from larder.streaming.sinks import AppendSink, Sink, UpsertSink
 
 
 class Routes(NamedTuple):
+    """The two tables that share a stream's rows. Each has a query and a checkpoint of its own."""
+
     accepted: Sink
     rejected: Sink
 
@@ -30,11 +32,10 @@ def ingest_item_lines(lines: DataFrame, folder: str, run: Run) -> Routes:
 
     Lines arrive in any order, so a header is known by its text rather than by its place.
     """
-    item_set = F.coalesce(
-        *(F.when(F.col("file_name") == each.file_name, name) for name, each in ITEM_SETS.items())
-    )
+    sets = {dataset.file_name: name for name, dataset in ITEM_SETS.items()}
+    item_set = F.coalesce(*(F.when(F.col("file_name") == file, sets[file]) for file in sets))
     is_record = ~is_blank("line_text") & ~F.col("line_text").rlike(header_pattern(ITEM_COLUMNS))
-    records = lines.where(F.col("file_name").isin([each.file_name for each in ITEM_SETS.values()]) & is_record)
+    records = lines.where(F.col("file_name").isin(*sets) & is_record)
     parsed = parse_lines(records, PRIOR).withColumn("item_set", item_set)
     load_columns = [
         F.current_timestamp().alias("_ingested_at"),
@@ -48,17 +49,19 @@ def ingest_item_lines(lines: DataFrame, folder: str, run: Run) -> Routes:
         *lines.columns, "problem", "field_count", "column_name", *load_columns
     )
     return Routes(
-        AppendSink(bronze, child(folder, "bronze")), AppendSink(malformed, child(folder, "malformed"))
+        accepted=AppendSink(bronze, child(folder, "bronze")),
+        rejected=AppendSink(malformed, child(folder, "malformed")),
     )
 
 
 def route_items(items: Mapping[str, DataFrame], folder: str, run: Run) -> Routes:
-    """Send each item, given by set, to staging if it passes the row rules and else to quarantine."""
+    """Send each item, given by set, to staging if it passes the row rules, else to quarantine."""
     sides = {name: _judge(stream, ITEM_SETS[name].name, run) for name, stream in items.items()}
     valid = stack_labelled("item_set", {name: side.valid for name, side in sides.items()})
     invalid = stack_labelled("item_set", {name: side.invalid for name, side in sides.items()})
     return Routes(
-        AppendSink(valid, child(folder, "staging")), AppendSink(invalid, child(folder, "quarantine"))
+        accepted=AppendSink(valid, child(folder, "staging")),
+        rejected=AppendSink(invalid, child(folder, "quarantine")),
     )
 
 
@@ -75,8 +78,8 @@ def keep_latest_orders(orders: DataFrame, folder: str, run: Run) -> Routes:
         .select(*ORDERS.columns, "_ingested_at")
     )
     return Routes(
-        UpsertSink(latest, child(folder, "orders"), ORDERS.key),
-        AppendSink(invalid, child(folder, "quarantine")),
+        accepted=UpsertSink(latest, child(folder, "orders"), ORDERS.key),
+        rejected=AppendSink(invalid, child(folder, "quarantine")),
     )
 
 

@@ -119,7 +119,9 @@ class UpsertSink(Sink):
         self._rows = KeyedTable(self.table, key)
 
     def read(self) -> DataFrame:
-        return self._rows.read() if self.table.exists() else report_frame(self.spark, [], self.stream.schema)
+        if not self.table.exists():
+            return report_frame(self.spark, [], self.stream.schema)
+        return self._rows.read()
 
     def _writer(self) -> DataStreamWriter:
         writer = self.stream.writeStream.outputMode("update")
@@ -144,7 +146,9 @@ class FoldSink(Sink):
         self._step = step
 
     def read(self) -> DataFrame:
-        return self.table.read() if self.table.exists() else report_frame(self.spark, [], self._schema)
+        if not self.table.exists():
+            return report_frame(self.spark, [], self._schema)
+        return self.table.read()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.exists() or self.table.version().notes["batch_id"] < batch_id:

@@ -60,14 +60,24 @@ DECISION_COLUMNS = tuple(each.name for each in fields(Decision) if each.name !=
 
 def measure(annotated: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The figures of each annotated table: its row summary and the results of its checks."""
-    summaries = {name: summarize(frame) for name, frame in annotated.items()}
+    summaries = stack_labelled(
+        "dataset", {name: summarize(frame) for name, frame in annotated.items()}
+    )
+    if not checks:
+        return without_checks(summaries)
     result = "check_number, dataset, check_name, check_type, status, severity, failed_rows"
     results = (
         run_checks(annotated, checks)
         .groupBy("dataset")
         .agg(F.expr(f"sort_array(collect_list(struct({result}))) AS checks"))
     )
-    return stack_labelled("dataset", summaries).join(results, "dataset", "left")
+    return summaries.join(results, "dataset", "left")
+
+
+def without_checks(summaries: DataFrame) -> DataFrame:
+    """Figures that consist of row summaries alone, such as those of a time window."""
+    none = "array<struct<check_name: string, check_type: string, status: string, severity: string>>"
+    return summaries.withColumn("checks", F.lit(None).cast(none))
 
 
 def decide(figures: DataFrame, max_error_rate: float = MAX_ERROR_RATE) -> DataFrame:
@@ -80,14 +90,6 @@ def decide(figures: DataFrame, max_error_rate: float = MAX_ERROR_RATE) -> DataFr
     return sweep(figures, [max_error_rate]).drop("max_error_rate", "rate_exceeded")
 
 
-def decide_without_checks(
-    summaries: DataFrame, max_error_rate: float = MAX_ERROR_RATE
-) -> DataFrame:
-    """``decide`` on row summaries alone, such as those of a time window."""
-    none = "array<struct<check_name: string, check_type: string, status: string, severity: string>>"
-    return decide(summaries.withColumn("checks", F.lit(None).cast(none)), max_error_rate)
-
-
 def require_limits(limits: Sequence[float]) -> None:
     if not limits or not all(0 <= limit <= 1 for limit in limits):
         raise ValueError(f"Error-rate limits must lie from 0 to 1, got {list(limits)}")

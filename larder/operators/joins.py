@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.functions.expressions import quoted
 
-_KEY_HASH = "_key_hash"
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Append to ``rows`` the columns of a ``table`` that has at most one row per key.
@@ -17,15 +16,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it measures under the session's threshold. Beyond that, adaptive
     execution splits an oversized partition over many tasks, but only if the join's shuffles serve
     the join alone. With an aggregation on the same key directly before or after it they are
-    shared, and all rows of a hot key end up in one task. Joining on the key's hash as well changes
-    no result and gives the join a partitioning of its own, so it can always be split.
+    shared, and all rows of a hot key end up in one task. ``greatest(key, key)`` is the key itself
+    but gives the join a partitioning of its own, so it can always be split.
     """
-    key_hash = f"hash({', '.join(map(quoted, keys))}) AS {_KEY_HASH}"
-    joined = rows.selectExpr("*", key_hash).join(
-        table.selectExpr("*", key_hash), [*keys, _KEY_HASH], how
+    renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
+    same_keys = " AND ".join(
+        f"greatest({ours}, {ours}) = greatest({theirs}, {theirs})"
+        for ours, theirs in zip(map(quoted, keys), renamed.values())
     )
-    own = list(map(quoted, rows.columns))
-    return joined.selectExpr(*own, f"* EXCEPT ({', '.join(own)}, {_KEY_HASH})")
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_keys), how)
+    return joined.drop(*renamed.values())
 
 
 def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -92,7 +92,7 @@ def streaks(
     rank = F.row_number().over(Window.partitionBy(*piece).orderBy(position))
     runs = (
         frame.withColumn("_block", _block_start(position, block_width))
-        .withColumn("_run", F.col(position) - rank)
+        .withColumn("_run", F.col(position).cast("long") - rank)
         .groupBy(*piece, "_run")
         .agg(F.min(position).alias("_from"), F.max(position).alias("_to"), *totals)
     )

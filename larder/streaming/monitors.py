@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.datasets import ITEM_SETS, Dataset
 from larder.functions.measures import REORDER_COUNTS, reorder_counts, reorder_rate
-from larder.operators.gate import MAX_ERROR_RATE, decide_without_checks
+from larder.operators.gate import MAX_ERROR_RATE, decide, without_checks
 from larder.operators.joins import lookup
 from larder.operators.rules import split, summarize
 from larder.operators.tally import stack, stack_labelled, tally
@@ -34,7 +34,7 @@ def watch_error_rate(
 ) -> Sink:
     """The quality summary and gate status of each window of load time, aligned to UTC."""
     windows = summarize(annotate_standard(rows, dataset.name), F.window("_ingested_at", window))
-    report = decide_without_checks(windows, max_error_rate).selectExpr(
+    report = decide(without_checks(windows), max_error_rate).selectExpr(
         "window.start AS window_start", "total_rows", "invalid_rows", "error_rate", "status"
     )
     return UpsertSink(report, folder, ["window_start"])

@@ -31,11 +31,12 @@ def duckdb_over(folder: str):
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, connection, sql: str) -> None:
-    """The frame has the statement's column names, column types and rows."""
-    described = connection.execute(f"DESCRIBE {sql}").fetchall()
-    assert frame.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
-    assert_rows(frame, connection.execute(sql).fetchall())
+def assert_matches_sql(dtypes: list[tuple[str, str]], rows: Iterable, connection, sql: str) -> None:
+    """A result has the statement's column names, column types and rows."""
+    expected = connection.execute(sql)
+    types = [(name, SPARK_TYPES.get(str(kind), kind)) for name, kind, *_ in expected.description]
+    assert dtypes == types
+    assert_rows(rows, expected.fetchall())
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

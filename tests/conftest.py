@@ -12,8 +12,12 @@ from tests import messy, shop
 pytest.register_assert_rewrite("tests.comparing")
 
 SETTINGS = {
-    "spark.master": "local[4]",
-    "spark.driver.memory": "4g",
+    "spark.master": "local[*]",
+    "spark.driver.memory": "6g",
+    # Tests run thousands of tiny queries once each, so thorough compilation never pays off.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -38,6 +42,11 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_folder(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def messy_folder(tmp_path_factory) -> str:
     return shop.write_inputs(tmp_path_factory.mktemp("messy"), messy.tables(seed=1))

@@ -2,6 +2,7 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -19,40 +20,81 @@ TOLERANT = [name for name in WITH_SQL if name not in STRICT]
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|ExistingRDD")
 
+# The loads span a change to daylight saving time in this zone, and every join is shuffled.
+AWKWARD_SETTINGS = {
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
-def check(spark, name, folder):
-    result = JOBS[name](spark, folder)
-    assert_matches_sql(result, duckdb_over(folder), expected_sql(name))
-    return result
 
+@pytest.fixture(scope="class")
+def folder(request):
+    return request.getfixturevalue(request.cls.tables)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_data, capsys, name):
-    check(spark, name, str(sample_data / "sf0.001")).explain()
-    assert not UNSCALABLE.search(capsys.readouterr().out)
 
+@pytest.fixture(scope="class")
+def database(folder):
+    with duckdb_over(folder) as connection:
+        yield connection
 
-@pytest.mark.parametrize("name", TOLERANT)
-def test_on_messy_tables(spark, messy_folder, configure, name):
-    # The loads span a change to daylight saving time in this zone, and every join is shuffled.
-    configure(
-        {
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
-    assert check(spark, name, messy_folder).collect(), "the messy tables do not exercise this job"
 
+@pytest.fixture(scope="class")
+def results(request, spark, folder):
+    """The jobs that the selected tests of a class need, run side by side in sessions of their own.
 
-@pytest.mark.parametrize("name", TOLERANT)
-def test_on_empty_tables(spark, empty_folder, name):
-    check(spark, name, empty_folder)
+    On tables this small a job is mostly planning, which would otherwise use a single core.
+    """
 
+    def run(name):
+        session = spark.newSession()
+        for setting, value in request.cls.settings.items():
+            session.conf.set(setting, value)
+        frame = JOBS[name](session, folder)
+        return frame, frame.collect()
 
-@pytest.mark.parametrize("name", STRICT)
-def test_strict_jobs_refuse_empty_tables(spark, empty_folder, name):
-    with pytest.raises(Refusal):
-        JOBS[name](spark, empty_folder)
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def check(results, database, name):
+    frame, rows = results[name].result()
+    assert_matches_sql(frame.dtypes, rows, database, expected_sql(name))
+    return frame, rows
+
+
+class TestOnSampleTables:
+    tables, settings = "sample_folder", {}
+
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_result_and_plan(self, results, database, capsys, name):
+        frame, _ = check(results, database, name)
+        frame.explain()
+        assert not UNSCALABLE.search(capsys.readouterr().out)
+
+
+class TestOnMessyTables:
+    tables, settings = "messy_folder", AWKWARD_SETTINGS
+
+    @pytest.mark.parametrize("name", TOLERANT)
+    def test_result(self, results, database, name):
+        _, rows = check(results, database, name)
+        assert rows, "the messy tables do not exercise this job"
+
+
+class TestOnEmptyTables:
+    tables, settings = "empty_folder", {}
+
+    @pytest.mark.parametrize("name", TOLERANT)
+    def test_result(self, results, database, name):
+        check(results, database, name)
+
+    @pytest.mark.parametrize("name", STRICT)
+    def test_strict_jobs_refuse(self, results, name):
+        with pytest.raises(Refusal):
+            results[name].result()
 
 
 def test_every_job_says_what_it_does():

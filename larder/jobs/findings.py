@@ -38,6 +38,14 @@ def orders_missing_basket(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cart_position_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """List the baskets that skip a place in the cart or give one place to several products.
+
+    Such a basket passes the gate, yet its size in Gold would be wrong.
+    """
+    return findings.incomplete_baskets(incoming(spark, folder).order_items)
+
+
 def uncovered_item_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the products and orders that items name but the delivery lacks, and if we have them."""
     return findings.unknown_parents(incoming(spark, folder), standing(spark, folder))

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.datasets import ORDERS, PRODUCTS, Dataset
 from larder.marts.builders import USER_KEY
+from larder.marts.history import validity_periods
 from larder.marts.model import ITEMS, USER_BEHAVIOR
+from larder.operators.rules import split
+from larder.operators.tally import stack
 from larder.plans import merge
 from larder.plans.quarantine import Quarantine
 from larder.plans.salvage import salvage
+from larder.quality.standards import annotate_standard
 from larder.runtime import Run, together
 from larder.sources.files import child
 from larder.sources.inputs import incoming, standing
@@ -40,6 +44,15 @@ def merge_catalog(spark: SparkSession, folder: str, output: str | None = None) -
     return _merge_rows(spark, folder, output, PRODUCTS, delete_absent=True).with_actions()
 
 
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every version that a product has had across both deliveries, with its period.
+
+    A merge keeps only the last one; this shows when a product was renamed or moved.
+    """
+    loads = stack([standing(spark, folder).products, incoming(spark, folder).products])
+    return validity_periods(split(annotate_standard(loads, PRODUCTS.name)).valid, PRODUCTS)
+
+
 def merge_baskets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Swap in every faultless incoming basket whole, and return all baskets with their origin.
 

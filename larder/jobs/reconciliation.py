@@ -11,6 +11,14 @@ from larder.quality import impact, staleness
 from larder.runtime import concurrently
 from larder.sources.inputs import incoming, standing
 
+# The columns whose mix of values is expected to stay about the same from delivery to delivery.
+STEADY_COLUMNS = {
+    "orders": ["eval_set", "order_dow", "order_hour_of_day", "days_since_prior_order"],
+    "products": ["aisle_id", "department_id"],
+    "order_products_prior": ["product_id", "add_to_cart_order", "reordered"],
+    "order_products_train": ["product_id", "add_to_cart_order", "reordered"],
+}
+
 
 def baseline_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each incoming dataset's size with a baseline, here that of the standing delivery."""
@@ -24,6 +32,19 @@ def delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how far the mix of codes, categories and products has moved since the last delivery.
+
+    A producer who switches time zone or inverts a flag breaks no rule, but shows up here.
+    """
+    before, now = standing(spark, folder), incoming(spark, folder)
+
+    def drift(name: str) -> DataFrame:
+        return compare.drift(before[name].select(STEADY_COLUMNS[name]), now[name])
+
+    return stack_labelled("dataset", concurrently(spark, drift, STEADY_COLUMNS))
+
+
 def table_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint the datasets of both deliveries, to tell cheaply whether one has changed.
 

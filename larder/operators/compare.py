@@ -1,4 +1,4 @@
-"""Telling whether tables are the same: exactly, by fingerprint or by size."""
+"""Telling whether tables are the same: exactly, by fingerprint, by size or by distribution."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import quoted, total, verdict
+from larder.functions.expressions import quoted, ratio, total, verdict
 from larder.operators.schema import require_columns, require_tables
-from larder.operators.tally import ones, row_counts, stack_labelled, tally
+from larder.operators.tally import count_rows, ones, row_counts, stack, stack_labelled, tally
 from larder.runtime import concurrently
 from larder.sources.scratch import materialize
 
@@ -89,3 +89,32 @@ def compare_counts(tables: Mapping[str, DataFrame], expected: Mapping[str, int])
         .withColumn("difference", F.expr("actual_rows - expected_rows"))
         .withColumn("status", verdict("difference = 0"))
     )
+
+
+def drift(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Per column of ``expected``, how differently its values are distributed in ``actual``.
+
+    ``distance`` is the total variation: the share of rows that would need another value for the
+    two to agree, null if a table is empty. ``new_values`` counts the values that only ``actual``
+    has, and ``new_share`` is their part of it. Null is a value like any other.
+    """
+    columns = expected.columns
+    require_columns(actual, columns)
+    sides = {"_expected": expected, "_actual": actual}
+    sizes = count_rows(sides)
+    names = [quoted(name) for name in columns]
+    grouped_by = F.coalesce(*(F.when(F.grouping(quoted(name)) == 0, name) for name in columns))
+    shares = (
+        stack(ones(frame, columns, side) for side, frame in sides.items())
+        .groupingSets([[name] for name in names], *names)
+        .agg(
+            grouped_by.alias("_column"),
+            *(ratio(total(side), F.lit(sizes[side])).alias(side) for side in sides),
+            F.expr("count(_expected) = 0 AS _new"),
+        )
+    )
+    return shares.groupBy(F.col("_column").alias("column_name")).agg(
+        F.expr("sum(abs(_expected - _actual)) / 2 AS distance"),
+        F.expr("count_if(_new) AS new_values"),
+        total("if(_new, _actual, 0)").alias("new_share"),
+    )

@@ -17,6 +17,9 @@ from larder.sources.scratch import materialize
 
 BLOCK_WIDTH = 1 << 16
 
+# The block width for positions that are instants.
+MINUTE_IN_MICROSECONDS = 60_000_000
+
 
 def number_rows(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str

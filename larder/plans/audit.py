@@ -102,18 +102,15 @@ def audit_gold(
     # The drafts are copied rather than moved into place, so they remain to be compared with.
     gold.publish(built)
     stored = gold.read(built)
-    schemas, rows, highlights, after = together(
+    schemas, rows, postwrite, highlights, after = together(
         gold.spark,
         lambda: _stored_schemas(built, gold),
         lambda: _by_dataset(differences(built, stored)),
+        lambda: _revalidate(stored, silver),
         lambda: _highlights(built),
         lambda: _source_state(silver),
     )
     findings = _storage_findings(schemas, rows) + _source_findings(before, after)
-    try:
-        postwrite = validate(stored, silver, VALIDATIONS)
-    except ChecksFailed as failure:
-        postwrite = failure.details
     if postwrite != prewrite:
         findings.append("the stored tables do not validate as the built ones did")
     phases = {"PREWRITE": prewrite, "POSTWRITE": postwrite}
@@ -133,6 +130,14 @@ def _require_sizes(sources: Facts, expected_rows: Mapping[str, int]) -> None:
         raise ChecksFailed(f"Sources do not have their expected sizes: {wrong}", sizes=wrong)
 
 
+def _revalidate(stored: Mapping[str, DataFrame], source: Delivery) -> dict[str, Any]:
+    """The totals of the stored Gold tables, or else what is wrong with them."""
+    try:
+        return validate(stored, source, VALIDATIONS)
+    except ChecksFailed as failure:
+        return failure.details
+
+
 def _highlights(gold: Mapping[str, DataFrame]) -> dict[str, list[dict[str, Any]]]:
     """Headline figures and the leading products and departments, for a plausibility check."""
     products, items, orders = gold[DIM_PRODUCT], gold[FACT_ORDER_ITEMS], gold[FACT_ORDERS]

@@ -116,6 +116,25 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return unmatched(orders.where(F.col("eval_set").isin(*ITEM_SETS)), items, ["order_id"])
 
 
+def incomplete_baskets(items: DataFrame) -> DataFrame:
+    """The baskets whose cart places do not run from 1 to the last with one product in each.
+
+    A gap means that lines were lost on the way, which no rule on the remaining ones can notice.
+    """
+    return (
+        items.where("order_id >= 1 AND add_to_cart_order >= 1")
+        .groupBy("item_set", "order_id", "add_to_cart_order")
+        .agg(F.expr("min(product_id) < max(product_id) AS contested"))
+        .groupBy("item_set", "order_id")
+        .agg(
+            F.expr("max(add_to_cart_order) AS last_place"),
+            F.expr("max(add_to_cart_order) - count(*) AS missing_places"),
+            F.expr("count_if(contested) AS contested_places"),
+        )
+        .where("missing_places + contested_places > 0")
+    )
+
+
 def unknown_parents(incoming: Delivery, standing: Delivery) -> DataFrame:
     """The product and order ids that incoming items use but the delivery does not bring.
 

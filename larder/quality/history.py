@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from larder.datasets import ORDERS
 from larder.operators.joins import lookup, matched
 from larder.operators.rules import IS_VALID, split
-from larder.operators.sequences import least_after
+from larder.operators.sequences import MINUTE_IN_MICROSECONDS, least_after
 from larder.quality.standards import annotate_standard
 
-_MINUTE_IN_MICROSECONDS = 60_000_000
-
 
 def sequence_faults(orders: DataFrame) -> DataFrame:
     """The users whose order numbers have gaps, are claimed twice or arrived out of sequence.
@@ -82,7 +80,7 @@ def correction_status(orders: DataFrame) -> DataFrame:
         .withColumn("moment", F.unix_micros("_ingested_at"))
     )
     corrections = least_after(
-        loads, ["order_id"], "moment", "valid_at", "corrected_at", _MINUTE_IN_MICROSECONDS
+        loads, ["order_id"], "moment", "valid_at", "corrected_at", MINUTE_IN_MICROSECONDS
     )
     return lookup(invalid, corrections, ["order_id", "_ingested_at"]).selectExpr(
         *invalid.columns,

@@ -54,7 +54,7 @@ def suggest_departments(rows: DataFrame, products: DataFrame) -> DataFrame:
     """
     sizes = products.groupBy("department_id").count()
     largest = sizes.orderBy(F.desc("count"), "department_id").first()
-    if largest is None:
+    if largest is None and not rows.isEmpty():
         raise ValueError("There are no products to learn departments from")
     words = rows.select("product_name").distinct().withColumn("word", F.explode(_words()))
     winners = (
@@ -64,9 +64,10 @@ def suggest_departments(rows: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(F.expr("min_by(department_id, (-votes, department_id)) AS suggested_department_id"))
     )
-    return lookup(rows, winners, ["product_name"]).fillna(
-        {"suggested_department_id": largest.department_id}
-    )
+    suggested = lookup(rows, winners, ["product_name"])
+    if largest is None:
+        return suggested
+    return suggested.fillna({"suggested_department_id": largest.department_id})
 
 
 def _words() -> Column:

@@ -84,3 +84,11 @@ def test_counts_are_compared_with_a_baseline_of_any_size(spark):
         compare.compare_counts(tables, {"some": 3, "none": 2**40}),
         [("some", 3, 3, 0, "PASS"), ("none", 2**40, 0, -(2**40), "FAIL")],
     )
+
+
+def test_drift_is_the_share_of_rows_that_moved_whatever_the_sizes(spark):
+    columns = "`hour.utc` int, shop string"
+    before = shop.frame(spark, [(8, "a"), (9, None)], columns)
+    after = shop.frame(spark, [(9, "a"), (10, "a"), (10, None), (None, None)], columns)
+    assert_rows(compare.drift(before, after), [("hour.utc", 0.75, 2, 0.75), ("shop", 0.0, 0, 0.0)])
+    assert_rows(compare.drift(before.limit(0), after).select("distance"), [(None,), (None,)])

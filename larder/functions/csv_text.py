@@ -11,16 +11,24 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
 DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 
-INTEGER = r"\A[+-]?[0-9]+\z"
-DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-# A comma and the field after it. The possessive quantifiers keep matching linear on long fields.
-_FIELD = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
-_QUOTED = r'\A(?:"[^"]*+")++\z'
+# The possessive quantifiers keep matching linear on long fields.
+_QUOTED = r'(?:"[^"]*+")++'
+_COMMA_AND_FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
+
+# For each type, the fields that fit it at a glance.
+_PLAIN_FIELDS = {
+    "bigint": r"[0-9]{0,18}+",
+    "int": r"[0-9]{0,9}+",
+    "double": r"(?:[0-9]++(?:\.[0-9]++)?)?",
+    "string": rf'(?:{_QUOTED}|[^,"]*+)',
+}
 
 
 def header_pattern(columns: Iterable[str]) -> str:
@@ -34,29 +42,40 @@ def is_blank(line: Column | str) -> Column:
     return F.trim(line) == ""
 
 
-def split_fields(line: Column | str) -> Column:
-    """The fields of a line as an array of any length, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+def line_fault(line: str, schema: StructType) -> Column:
+    """Null for a line that fits ``schema``, else ``problem``, ``field_count`` and ``column_name``.
 
+    The problem is FIELD_COUNT, or BAD_NUMBER with the first such column named. Nearly all lines
+    are cleared by a single pattern; only the others are split into fields.
+    """
 
-def field_text(fields: Column | str, position: int) -> Column:
-    """The content of one of ``split_fields``, counted from 0; null if it is empty or absent."""
-    raw = F.get(fields, position)
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    is_quoted = raw.startswith('"') & raw.rlike(_QUOTED)
-    return F.when(raw.isin("", '""'), None).when(is_quoted, inner).otherwise(raw)
+    def examine(fields: Column) -> Column:
+        count, column = F.size(fields), _first_bad_number(fields, schema)
+        fault = F.when(count != len(schema), F.struct(F.lit("FIELD_COUNT"), count, F.lit(None)))
+        return fault.when(column.isNotNull(), F.struct(F.lit("BAD_NUMBER"), count, column))
 
+    plain = ",".join(_PLAIN_FIELDS.get(field.dataType.simpleString(), "") for field in schema)
+    split = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    # Passing the fields through transform splits the line once, not once per mention of a field.
+    fault = F.when(~F.col(line).rlike(rf"\A{plain}\z"), F.transform(F.array(split), examine)[0])
+    return fault.cast("struct<problem: string, field_count: int, column_name: string>")
 
-def first_bad_number(schema: StructType) -> Column:
-    """The name of the first number column whose text does not fit its type, or null.
 
-    The texts are taken from string columns named as in ``schema``.
-    """
-    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
-    return F.coalesce(*(F.when(_misfits(field), field.name) for field in numbers))
+def parse_line(line: str, schema: StructType) -> Column:
+    """The typed values of a line without a ``line_fault``, read as a batch load reads them."""
+    return F.from_csv(line, schema.toDDL(), DIALECT)
+
+
+def _first_bad_number(fields: Column, schema: StructType) -> Column:
+    misfits = (
+        F.when(~_fits(fields[place], field.dataType), field.name)
+        for place, field in enumerate(schema)
+        if isinstance(field.dataType, NumericType)
+    )
+    return F.coalesce(*misfits, F.lit(None))
 
 
-def _misfits(field: StructField) -> Column:
-    text = F.col(field.name)
-    spelling = INTEGER if isinstance(field.dataType, IntegralType) else DECIMAL
-    return text.isNotNull() & (~text.rlike(spelling) | text.try_cast(field.dataType).isNull())
+def _fits(field: Column, kind: DataType) -> Column:
+    spelling = INTEGER if isinstance(kind, IntegralType) else DECIMAL
+    number = F.regexp_extract(field, rf'\A("?)({spelling})\1\z', 2)
+    return field.isin("", '""') | number.try_cast(kind).isNotNull()

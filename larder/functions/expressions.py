@@ -32,6 +32,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def choose(column: str, cases: Mapping[Any, Any]) -> Column:
+    """The case that the column's value names, or null. Cases are columns or plain literals."""
+    return F.coalesce(*(F.when(F.col(column) == value, case) for value, case in cases.items()))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double. It is unknown (null) unless the denominator is positive."""
     return F.try_divide(_expression(numerator), F.greatest(_expression(denominator), F.lit(0)))

@@ -96,8 +96,10 @@ def gold_refusal(spark: SparkSession, folder: str, output: str | None = None) ->
 
     Gold does not rely on the gate: it publishes only if its own twelve checks pass.
     """
+    source = incoming(spark, folder)
     try:
-        publish_gold(incoming(spark, folder), open_lake(spark, output).gold)
+        enforce(model.source_tables(source), model.PRECONDITIONS)
+        publish_gold(source, open_lake(spark, output).gold)
         refused, failed = False, {}
     except ChecksFailed as refusal:
         log.warning("%s", refusal)
@@ -114,10 +116,10 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold without publishing it and show every output validation with its counts.
 
     This is the dry run of the audit: it reports a failed validation where the audit would stop.
-    Sources that break a precondition raise ``ChecksFailed``, as nothing can be built from them.
+    Sources from which the joins would lose or multiply rows raise ``ChecksFailed``.
     """
     source = standing(spark, folder)
-    enforce(model.source_tables(source), model.PRECONDITIONS)
+    enforce(model.source_tables(source), model.BUILD_PRECONDITIONS)
     gold = model.rows_of(model.draft_gold(source))
     return run_checks(validation_tables(gold, source), VALIDATIONS).select(
         "check_name", "status", "failed_rows", "total_rows"

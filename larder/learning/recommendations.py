@@ -1,8 +1,8 @@
 """Products that a user has not bought yet but is likely to.
 
-The model is item-to-item nearest neighbours. Two products count as related each time one follows
-the other into a cart, which takes one link per item however large a basket is. Overall popularity
-adds to every score and completes the list where the neighbours do not fill it.
+The model is item-to-item. Two products are linked each time one follows the other into a cart,
+which takes one link per item however large a basket is. What a user has bought votes for its
+neighbours, and overall popularity completes the list where these do not fill it.
 """
 
 from __future__ import annotations
@@ -15,9 +15,12 @@ from larder.functions.expressions import as_rows
 from larder.operators.joins import flag_matches, lookup
 from larder.operators.sequences import number_rows
 from larder.operators.tally import ones, stack, tally
+from larder.runtime import together
 from larder.sources.scratch import materialize
 
-NEIGHBOURS = 10
+# The share of a product's links that makes another its neighbour. Shares add up to less than 1,
+# so this also bounds how many neighbours there can be.
+MIN_AFFINITY = 0.02
 
 # Added to a product's number of links, so that a single chance encounter counts for little.
 SHRINKAGE = 20
@@ -32,8 +35,13 @@ _USER_PRODUCT = ["user_id", "product_id"]
 def recommend(orders: DataFrame, prior_items: DataFrame, places: int = 10) -> DataFrame:
     """Each user's best ``places`` products among those that only others have bought, or all."""
     history = purchases(prior_items, orders)
-    bought = materialize(history.groupBy(*_USER_PRODUCT).agg(F.count("*").alias("times")), "bought")
-    related = lookup(bought, neighbours(history), ["product_id"], "inner").selectExpr(
+    counted = history.groupBy(*_USER_PRODUCT).agg(F.count("*").alias("times"))
+    bought, model = together(
+        orders.sparkSession,
+        lambda: materialize(counted, "bought"),
+        lambda: materialize(neighbours(history), "neighbours"),
+    )
+    related = lookup(bought, model, ["product_id"], "inner").selectExpr(
         "user_id", "times", "inline(neighbours)"
     )
     scores = tally(
@@ -58,7 +66,7 @@ def mark_hits(recommendations: DataFrame, orders: DataFrame, later_items: DataFr
 
 
 def neighbours(items: DataFrame) -> DataFrame:
-    """Per product, an array of its closest ``neighbour`` products and their ``affinity``."""
+    """Per product, an array of its ``neighbour`` products and their ``affinity``."""
     ends = [
         items.selectExpr("order_id", "add_to_cart_order + 1L AS step", "product_id AS earlier"),
         items.selectExpr("order_id", "add_to_cart_order + 0L AS step", "product_id AS later"),
@@ -76,14 +84,12 @@ def neighbours(items: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("links"))
     )
     totals = links.groupBy("product_id").agg(F.sum("links").alias("all_links"))
-    closest_first = Window.partitionBy("product_id").orderBy(F.desc("links"), "neighbour")
-    affinity = f"links / (all_links + {SHRINKAGE}) AS affinity"
     return (
-        links.withColumn("rank", F.row_number().over(closest_first))
-        .where(F.col("rank") <= NEIGHBOURS)
-        .join(totals, "product_id")
+        lookup(links, totals, ["product_id"], "inner")
+        .withColumn("affinity", F.expr(f"links / (all_links + {SHRINKAGE})"))
+        .where(F.col("affinity") >= MIN_AFFINITY)
         .groupBy("product_id")
-        .agg(F.expr(f"collect_list(struct(neighbour, {affinity})) AS neighbours"))
+        .agg(F.expr("collect_list(struct(neighbour, affinity)) AS neighbours"))
     )
 
 

@@ -79,6 +79,12 @@ PRECONDITIONS: tuple[Check, ...] = (
     link("item_product", ITEMS, "product_id", "products"),
 )
 
+# What must hold before building. The other two cannot make a join lose or multiply rows, and the
+# checks on the item fact decide them as well, so a sound run shuffles the item keys only once.
+BUILD_PRECONDITIONS = tuple(
+    check for check in PRECONDITIONS if check.name not in ("items_key", "item_product")
+)
+
 
 def source_tables(delivery: Delivery) -> dict[str, DataFrame]:
     """The business columns of a delivery, under the names that the checks use."""

@@ -17,21 +17,13 @@ from larder.analytics import catalogue, overview
 from larder.datasets import Delivery
 from larder.errors import ChecksFailed
 from larder.functions.expressions import FAIL, PASS, holds
-from larder.marts.model import (
-    DIM_PRODUCT,
-    FACT_ORDER_ITEMS,
-    FACT_ORDERS,
-    PRECONDITIONS,
-    draft_gold,
-    rows_of,
-    source_tables,
-)
+from larder.marts.model import DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, rows_of
 from larder.marts.validation import VALIDATIONS, validate
-from larder.operators.checks import enforce
 from larder.operators.compare import differences, fingerprints
 from larder.operators.gate import Decision, Status
 from larder.operators.schema import require_tables
 from larder.operators.tally import stack_labelled
+from larder.plans.gold import reconciled_gold
 from larder.plans.silver import GatedDelivery
 from larder.runtime import Run, together
 from larder.sources.files import child
@@ -93,9 +85,8 @@ def audit_gold(
     """
     before = _source_state(silver)
     _require_sizes(before, expected_rows)
-    enforce(source_tables(silver), PRECONDITIONS)
-    built = rows_of(draft_gold(silver))
-    prewrite = validate(built, silver, VALIDATIONS)
+    drafts, prewrite = reconciled_gold(silver, VALIDATIONS)
+    built = rows_of(drafts)
     if changed := _source_findings(before, _source_state(silver)):
         raise ChecksFailed(f"While Gold was being built: {'; '.join(changed)}", sources=before)
 

@@ -2,31 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from larder.datasets import Delivery
-from larder.marts.model import PRECONDITIONS, draft_gold, rows_of, source_tables
+from larder.errors import ChecksFailed
+from larder.marts.model import (
+    BUILD_PRECONDITIONS,
+    PRECONDITIONS,
+    draft_gold,
+    rows_of,
+    source_tables,
+)
 from larder.marts.validation import OUTPUT_CHECKS, table_sizes, validate
-from larder.operators.checks import enforce
+from larder.operators.checks import Check, enforce
 from larder.sources.scratch import Draft
 from larder.sources.tables import Layer
 
 
 class ReconciledGold(NamedTuple):
     tables: dict[str, Draft]
-    rows: dict[str, int]
+    totals: dict[str, int]
 
+    @property
+    def rows(self) -> dict[str, int]:
+        return table_sizes(self.totals)
 
-def reconciled_gold(silver: Delivery) -> ReconciledGold:
+
+def reconciled_gold(silver: Delivery, checks: Sequence[Check] = OUTPUT_CHECKS) -> ReconciledGold:
     """The Gold tables, ready to be written, or ``ChecksFailed`` naming all that is wrong.
 
     Faulty input is never repaired, dropped or deduplicated. The preconditions come first, because
-    joining repeated keys could multiply the rows without bound.
+    joining repeated keys could multiply the rows without bound. ``checks`` are run on the tables.
     """
-    enforce(source_tables(silver), PRECONDITIONS)
-    drafts = draft_gold(silver)
-    totals = validate(rows_of(drafts), silver, OUTPUT_CHECKS)
-    return ReconciledGold(drafts, table_sizes(totals))
+    sources = source_tables(silver)
+    try:
+        enforce(sources, BUILD_PRECONDITIONS)
+        drafts = draft_gold(silver)
+        return ReconciledGold(drafts, validate(rows_of(drafts), silver, checks))
+    except ChecksFailed:
+        # If the sources are to blame, report all their faults rather than the first symptoms.
+        enforce(sources, PRECONDITIONS)
+        raise
 
 
 def publish_gold(silver: Delivery, gold: Layer) -> dict[str, int]:

@@ -39,11 +39,12 @@ class Salvage(NamedTuple):
 
 def salvage(delivery: Delivery, candidates: Layer, quarantine: Quarantine, run: Run) -> Salvage:
     """Write the consistent remainder to ``candidates`` and all other rows to ``quarantine``."""
-    marked = mark_removals(delivery, run)
+    marked = mark_removals(delivery)
 
     def store(name: str) -> None:
-        quarantine.store(marked[name].where(f"NOT {_KEPT}"), name, run)
-        candidates.write(name, marked[name].where(_KEPT).select(*delivery[name].columns))
+        removed = marked[name].where(f"NOT {_KEPT}")
+        quarantine.store(annotate_standard(removed, name, run.started_at), name, run)
+        candidates.write(name, marked[name].where(_KEPT).drop(CAUSE))
 
     concurrently(candidates.spark, store, marked)
     accounts = {
@@ -60,21 +61,21 @@ def salvage(delivery: Delivery, candidates: Layer, quarantine: Quarantine, run:
     return Salvage(stack_labelled("dataset", accounts), dict(decisions))
 
 
-def mark_removals(delivery: Delivery, run: Run) -> dict[str, DataFrame]:
-    """Every annotated row with the cause of its removal, or null if it is kept.
+def mark_removals(delivery: Delivery) -> dict[str, DataFrame]:
+    """Every row with the cause of its removal, or null if it is kept.
 
     Invalid rows go first, then all rows of repeated keys, then rows that lost their links:
     products without a category, items without a product or order, and orders without items. The
     last step orphans nothing, so one pass is enough.
     """
-    marked = {name: _mark_own_faults(delivery[name], name, run) for name in delivery}
+    spark = delivery.spark
+    marked = concurrently(spark, lambda name: _mark_own_faults(delivery[name], name), delivery)
 
     def kept(name: str) -> DataFrame:
         return marked[name].where(_KEPT)
 
     def settle(*names: str) -> None:
-        stored = concurrently(delivery.spark, lambda name: materialize(marked[name], name), names)
-        marked.update(stored)
+        marked.update(concurrently(spark, lambda name: materialize(marked[name], name), names))
 
     products = _mark_unlinked(marked["products"], kept("aisles"), "aisle_id")
     marked["products"] = _mark_unlinked(products, kept("departments"), "department_id")
@@ -92,15 +93,14 @@ def mark_removals(delivery: Delivery, run: Run) -> dict[str, DataFrame]:
     return marked
 
 
-def _mark_own_faults(rows: DataFrame, dataset: str, run: Run) -> DataFrame:
+def _mark_own_faults(rows: DataFrame, dataset: str) -> DataFrame:
     key = DATASETS[dataset].key
-    annotated = annotate_standard(rows, dataset, run.started_at)
+    annotated = annotate_standard(rows, dataset)
+    # Once stored, few repeated keys are known to be few, and the rows need no shuffle to meet them.
+    repeated = materialize(repeated_keys(annotated.where(IS_VALID), key), "repeated-keys")
     cause = f"CASE WHEN {IS_INVALID} THEN '{INVALID}' WHEN _repeated THEN '{REPEATED}' END"
-    return (
-        flag_matches(annotated, repeated_keys(annotated.where(IS_VALID), key), key, "_repeated")
-        .withColumn(CAUSE, F.expr(cause))
-        .drop("_repeated")
-    )
+    flagged = flag_matches(annotated, repeated, key, "_repeated")
+    return flagged.select(*rows.columns, F.expr(cause).alias(CAUSE))
 
 
 def _mark_unlinked(

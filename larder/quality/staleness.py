@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from larder.datasets import EVAL_SETS, ORDERS, Delivery
 from larder.functions.expressions import as_rows
 from larder.marts.builders import dim_product
-from larder.operators.joins import lookup, matched, unmatched
-from larder.operators.tally import ones, stack_labelled, tally
+from larder.operators.joins import flag_matches, lookup, matched, unmatched
+from larder.operators.tally import ones, stack, stack_labelled, tally
+from larder.quality.findings import repeated_keys
 from larder.sources.scratch import materialize
 
 SIDES = ("published", "recomputed")
@@ -118,37 +119,39 @@ def _user_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Rows whose ``orders``, ``items`` and ``products`` add up to those of each side's user group.
 
     In unchecked data many users can claim one order id with a huge basket, and giving each their
-    own copy of it would multiply the two. So a group's largest basket is only counted, and just
-    the products of its other baskets are listed and looked up in it.
+    own copy of it would multiply the two. So the largest basket that a group shares with others is
+    only counted, and just the products of its other baskets are listed and looked up in it.
     """
     group, basket = ["side", "user_id", "eval_set"], ["side", "eval_set", "order_id"]
-    claims = materialize(
-        orders.groupBy(*group, "order_id").agg(F.count("*").alias("orders")), "claimed-orders"
+    claim, line = [*group, "order_id"], [*basket, "product_id"]
+    claims = materialize(tally(claim, ones(orders, claim, "orders")), "claimed-orders")
+    items = ones(items, line, "items")
+    shared = materialize(
+        tally(line, matched(items, repeated_keys(claims, basket), basket)), "shared-baskets"
     )
-    lines = materialize(
-        matched(items, claims, basket).groupBy(*basket, "product_id").count(), "basket-lines"
+    sizes = shared.groupBy(*basket).agg(
+        F.sum("items").alias("items"), F.count("product_id").alias("products")
     )
-    sizes = lines.groupBy(*basket).agg(
-        F.sum("count").alias("items"), F.count("product_id").alias("products")
-    )
-    groups = materialize(
-        lookup(claims, sizes, basket)
+    largest = materialize(
+        lookup(claims, sizes, basket, "inner")
         .groupBy(*group)
-        .agg(
-            F.expr("sum(orders) AS orders"),
-            F.expr("sum(items) AS items"),
-            F.expr("max(products) AS products"),
-            F.expr("max_by(order_id, products) AS largest"),
-        ),
-        "user-groups",
+        .agg(F.expr("max(struct(products, items, order_id)) AS basket"))
+        .select(*group, "basket.*"),
+        "largest-shared-baskets",
+    )
+
+    lines = unmatched(items, shared, basket).unionByName(shared)
+    listed = (
+        unmatched(claims, largest, claim)
+        .join(lines, basket)
+        .groupBy(*group, "product_id")
+        .agg(F.sum("items").alias("items"))
     )
-    smaller = lookup(claims, groups.select(*group, "largest"), group, "inner").where(
-        "order_id != largest"
+    probes = lookup(listed, largest.select(*claim), group)
+    others = flag_matches(probes, shared, line, "counted").selectExpr(
+        *group, "items", "int(product_id IS NOT NULL AND NOT counted) AS products"
     )
-    products = lines.dropna(subset="product_id")
-    listed = smaller.join(products, basket).selectExpr(*group, "largest AS order_id", "product_id")
-    extra = unmatched(listed.distinct(), products, [*basket, "product_id"])
-    return groups.unionByName(ones(extra, group, "products"), allowMissingColumns=True)
+    return stack([claims, largest, others])
 
 
 def _any_differs(*measures: str) -> str:

@@ -18,14 +18,18 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+STARTUP_SETTINGS = {
     # One refresh generates several times the default of 100 classes, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Quicker to write than the legacy INT96, and filters on load time can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A join whose smaller side measures under this in every partition need not sort the larger.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def utc_now() -> datetime:
@@ -48,16 +52,29 @@ class Run:
 def session(name: str, settings: Mapping[str, str] | None = None) -> Iterator[SparkSession]:
     """The active session, untouched and left open, or else a new one that ends with the block.
 
-    A new one gets the ``SESSION_DEFAULTS``, over which ``settings`` take precedence.
+    A new one gets the ``settings``, and the ``SQL_DEFAULTS`` that nobody has configured otherwise.
     """
     if active := SparkSession.getActiveSession():
         yield active
         return
-    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | dict(settings or {}))
-    with builder.getOrCreate() as spark:
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    with builder.getOrCreate() as spark, defaults(spark, SQL_DEFAULTS):
         yield spark
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:

@@ -46,6 +46,13 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in found if not _is_hidden(name))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last name that a glob pattern matches. The others never leave the JVM."""
+    system, location = locate(spark, pattern)
+    in_order = system.globStatus(location)
+    return in_order[-1].getPath().getName() if in_order else None
+
+
 def first_file(spark: SparkSession, path: str) -> str | None:
     """``path`` if it is a non-empty file, or one such file in it if it is a folder of parts."""
     system, location = locate(spark, path)

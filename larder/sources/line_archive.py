@@ -8,25 +8,18 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.datasets import DATASETS, Dataset
-from larder.functions.csv_text import (
-    field_text,
-    first_bad_number,
-    header_pattern,
-    is_blank,
-    split_fields,
-)
-from larder.functions.expressions import as_rows
+from larder.functions.csv_text import header_pattern, is_blank, line_fault
+from larder.functions.expressions import as_rows, choose
 from larder.operators.joins import lookup
-from larder.operators.tally import stack
 from larder.sources import files
 from larder.sources.csv_files import SourceStatus
-from larder.sources.scratch import scratch_folder
+from larder.sources.scratch import materialize, temporary_folder
 
 FILE = ["drop_name", "file_name"]
 LINES_PER_PART = 1_000_000
@@ -37,8 +30,10 @@ MAX_UNPACKED_DROPS = 10_000
 
 def preflight(lines: DataFrame) -> DataFrame:
     """Per drop and dataset, whether its file is OK, MISSING or has a BAD_HEADER."""
-    headers = (
-        _file_heads(lines)
+    is_header = _by_file(lambda dataset: F.col("line_text").rlike(header_pattern(dataset.columns)))
+    drops = (
+        lines.groupBy(*FILE)
+        .agg(F.min_by(is_header, "line_id").alias("has_header"))
         .groupBy("drop_name")
         .agg(*(_status(each).alias(name) for name, each in DATASETS.items()))
     )
@@ -47,45 +42,19 @@ def preflight(lines: DataFrame) -> DataFrame:
         for name, each in DATASETS.items()
     )
     ready = F.forall(F.array(*DATASETS), lambda status: status == str(SourceStatus.OK))
-    return headers.select("drop_name", as_rows(statuses), ready.alias("drop_ready"))
-
-
-def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add the dataset's typed columns and ``problem``, ``field_count`` and ``column_name``.
-
-    ``problem`` is null for a well-formed line, FIELD_COUNT, or BAD_NUMBER with the first such
-    column named. No line raises an error, so a stream can go on past a bad one.
-    """
-    texts = lines.withColumn("_fields", split_fields("line_text")).withColumns(
-        {name: field_text("_fields", place) for place, name in enumerate(dataset.columns)}
-    )
-    complete = F.size("_fields") == len(dataset.columns)
-    problem = F.when(~complete, "FIELD_COUNT").when(F.col("column_name").isNotNull(), "BAD_NUMBER")
-    typed = {field.name: F.col(field.name).try_cast(field.dataType) for field in dataset.schema}
-    return (
-        texts.withColumn("column_name", F.when(complete, first_bad_number(dataset.schema)))
-        # Leaving through a generator keeps later filters from being pushed below the split,
-        # where each mention of a field would split the line again.
-        .select(
-            *lines.columns,
-            "column_name",
-            as_rows([{"problem": problem, "field_count": F.size("_fields"), **typed}]),
-        )
-    )
+    return drops.select("drop_name", as_rows(statuses), ready.alias("drop_ready"))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Every line of the six known files that a strict load would fail on, headers aside."""
-    filled = lines.where(~is_blank("line_text"))
-    columns = ["line_id", *FILE, "problem", "field_count", "column_name"]
-    suspects = stack(
-        parse_lines(filled.where(F.col("file_name") == each.file_name), each)
-        .where("problem IS NOT NULL")
-        .selectExpr(*columns)
-        for each in DATASETS.values()
+    faulty = (
+        lines.where(~is_blank("line_text"))
+        .withColumn("fault", _by_file(lambda dataset: line_fault("line_text", dataset.schema)))
+        .where("fault IS NOT NULL")
     )
     starts = lines.groupBy(*FILE).agg(F.min("line_id").alias("header_id"))
-    return lookup(suspects, starts, FILE).where("line_id > header_id").select(*columns)
+    records = lookup(faulty, starts, FILE).where("line_id > header_id")
+    return records.select("line_id", *FILE, "fault.*")
 
 
 def unpack(
@@ -98,18 +67,25 @@ def unpack(
     """
     spark = lines.sparkSession
     wanted = F.col("file_name").isin([each.file_name for each in datasets])
+    outlines = materialize(
+        lines.groupBy("drop_name", F.when(wanted, F.col("file_name")).alias("file_name"))
+        .agg(F.min("line_id").alias("header_id"), F.count("*").alias("size"))
+        # A stand-in for the drop's name that is safe in any path.
+        .withColumn("drop_key", F.md5("drop_name")),
+        "file-outlines",
+    )
     drops = (
-        lines.groupBy("drop_name")
-        .agg(F.collect_set(F.when(wanted, F.col("file_name"))).alias("file_names"))
-        .withColumn("drop_key", _drop_key())
+        outlines.groupBy("drop_name", "drop_key")
+        .agg(F.collect_list("file_name").alias("file_names"))
         .orderBy("drop_name")
         .take(MAX_UNPACKED_DROPS + 1)
     )
     if len(drops) > MAX_UNPACKED_DROPS:
         raise ValueError(f"Unpack at most {MAX_UNPACKED_DROPS} drops at a time")
 
-    root = scratch_folder(spark, "drops")
-    _write_parts(lines.where(wanted), f"{root}/parts", lines_per_part)
+    root = temporary_folder(spark, "drops")
+    # The drops are counted above, and each has one outline per dataset and one for other files.
+    _write_parts(lines.join(F.broadcast(outlines), FILE), f"{root}/parts", lines_per_part)
     folders = {drop.drop_name: files.child(root, folder_name(drop.drop_name)) for drop in drops}
     for drop in drops:
         for name in drop.file_names:
@@ -128,16 +104,11 @@ def folder_name(drop_name: str) -> str:
 def _write_parts(lines: DataFrame, path: str, lines_per_part: int) -> None:
     """Deal each file's lines to as many tasks as its size calls for, with a header for each."""
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heads = lines.groupBy(*FILE).agg(
-        F.min("line_id").alias("header_id"),
-        F.expr(f"least(ceil(count(*) / {lines_per_part}), {tasks}) AS parts"),
-    )
     parts = "if(line_id = header_id, sequence(0, parts - 1), array(pmod(hash(line_id), parts)))"
     (
-        lookup(lines, heads, FILE, "inner")
+        lines.withColumn("parts", F.expr(f"least(ceil(size / {lines_per_part}), {tasks})"))
         .withColumn("part", F.explode(F.expr(parts)))
         .repartitionById(tasks, F.expr(f"int(pmod(hash(drop_name, file_name) + part, {tasks}))"))
-        .withColumn("drop_key", _drop_key())
         .sortWithinPartitions("drop_key", "file_name", "line_id")
         .select("drop_key", "file_name", "line_text")
         .write.partitionBy("drop_key", "file_name")
@@ -146,21 +117,14 @@ def _write_parts(lines: DataFrame, path: str, lines_per_part: int) -> None:
     )
 
 
-def _drop_key() -> Column:
-    """A stand-in for the drop's name that is safe in any path."""
-    return F.md5("drop_name")
-
-
-def _file_heads(lines: DataFrame) -> DataFrame:
-    """The first line of every file."""
-    starts = lines.groupBy(*FILE).agg(F.min("line_id").alias("line_id"))
-    return lines.join(starts.select("line_id"), "line_id", "left_semi")
+def _by_file(value: Callable[[Dataset], Column]) -> Column:
+    """The ``value`` for the dataset whose file a line is in; null in any other file."""
+    return choose("file_name", {each.file_name: value(each) for each in DATASETS.values()})
 
 
 def _status(dataset: Dataset) -> Column:
-    """Aggregates the first lines of one drop's files into the status of the dataset's file."""
-    fits = F.col("line_text").rlike(header_pattern(dataset.columns))
-    found = F.max(F.when(F.col("file_name") == dataset.file_name, fits))
+    """Aggregates the files of one drop into the status of the dataset's file."""
+    found = F.max(F.when(F.col("file_name") == dataset.file_name, F.col("has_header")))
     return (
         F.when(found.isNull(), str(SourceStatus.MISSING))
         .when(found, str(SourceStatus.OK))

@@ -28,10 +28,8 @@ class Draft:
     def of(cls, frame: DataFrame, label: str) -> Draft:
         """Compute the frame now. The folder made for it goes away when the application ends."""
         spark = frame.sparkSession
-        folder = scratch_folder(spark, label)
-        frame.write.save(folder, DRAFT_FORMAT, mode="errorifexists")
-        system, made_here = files.locate(spark, folder)
-        system.deleteOnExit(made_here)
+        folder = temporary_folder(spark, label)
+        frame.write.save(folder, DRAFT_FORMAT, mode="append")
         return cls(spark.read.load(folder, DRAFT_FORMAT, frame.schema), folder)
 
 
@@ -45,6 +43,15 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or scratch_folder(spark, "output")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty ``scratch_folder`` that goes away when the application ends."""
+    folder = scratch_folder(spark, label)
+    system, made_here = files.locate(spark, folder)
+    system.mkdirs(made_here)
+    system.deleteOnExit(made_here)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
     return files.child(_shared_root(spark), f"{label}-{uuid4().hex}")

@@ -42,8 +42,8 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the newest record, or 0 if there is none."""
-        found = files.names(self.spark, self.folder)
-        return int(found[-1].removesuffix(".json")) if found else 0
+        newest = files.last_match(self.spark, files.child(self.folder, "[0-9]*.json"))
+        return int(newest.removesuffix(".json")) if newest else 0
 
     def get(self, number: int | None = None) -> dict[str, Any]:
         """The record with that number, or the newest."""

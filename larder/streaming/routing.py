@@ -8,15 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.datasets import ITEM_COLUMNS, ITEM_SETS, ORDERS, PRIOR
-from larder.functions.csv_text import header_pattern, is_blank
+from larder.datasets import ITEM_COLUMNS, ITEM_SCHEMA, ITEM_SETS, ORDERS
+from larder.functions.csv_text import header_pattern, is_blank, line_fault, parse_line
+from larder.functions.expressions import choose
 from larder.operators.rules import Split, split
 from larder.operators.tally import stack_labelled
 from larder.plans.quarantine import as_evidence
 from larder.quality.standards import annotate_standard
 from larder.runtime import Run
 from larder.sources.files import child
-from larder.sources.line_archive import parse_lines
 from larder.streaming.sinks import AppendSink, Sink, UpsertSink
 
 
@@ -33,21 +33,23 @@ def ingest_item_lines(lines: DataFrame, folder: str, run: Run) -> Routes:
     Lines arrive in any order, so a header is known by its text rather than by its place.
     """
     sets = {dataset.file_name: name for name, dataset in ITEM_SETS.items()}
-    item_set = F.coalesce(*(F.when(F.col("file_name") == file, sets[file]) for file in sets))
     is_record = ~is_blank("line_text") & ~F.col("line_text").rlike(header_pattern(ITEM_COLUMNS))
-    records = lines.where(F.col("file_name").isin(*sets) & is_record)
-    parsed = parse_lines(records, PRIOR).withColumn("item_set", item_set)
+    records = lines.where(F.col("file_name").isin(*sets) & is_record).withColumns(
+        {
+            "item_set": choose("file_name", sets),
+            "fault": line_fault("line_text", ITEM_SCHEMA),
+            "item": parse_line("line_text", ITEM_SCHEMA),
+        }
+    )
     load_columns = [
         F.current_timestamp().alias("_ingested_at"),
         F.concat_ws("/", "drop_name", "file_name").alias("_source_file"),
         F.lit(run.id).alias("_batch_id"),
     ]
-    bronze = parsed.where("problem IS NULL").select(
-        "line_id", "drop_name", "item_set", *ITEM_COLUMNS, *load_columns
-    )
-    malformed = parsed.where("problem IS NOT NULL").select(
-        *lines.columns, "problem", "field_count", "column_name", *load_columns
+    bronze = records.where("fault IS NULL").select(
+        "line_id", "drop_name", "item_set", "item.*", *load_columns
     )
+    malformed = records.where("fault IS NOT NULL").select(*lines.columns, "fault.*", *load_columns)
     return Routes(
         accepted=AppendSink(bronze, child(folder, "bronze")),
         rejected=AppendSink(malformed, child(folder, "malformed")),

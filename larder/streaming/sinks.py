@@ -7,15 +7,16 @@ where it stopped.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from larder.operators.tally import stack
+from larder.runtime import defaults
 from larder.sources.files import child
 from larder.sources.reports import report_frame
 from larder.sources.tables import Table
@@ -90,7 +91,7 @@ class Sink(ABC):
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, for example with ``processingTime="1 minute"``."""
         writer = self._writer().option("checkpointLocation", child(self.folder, "checkpoint"))
-        with _defaults(self.spark, STATE_DEFAULTS):
+        with defaults(self.spark, STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     @abstractmethod
@@ -167,16 +168,3 @@ def catch_up(*sinks: Sink) -> None:
             running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query started inside keeps them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

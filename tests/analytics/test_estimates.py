@@ -84,6 +84,8 @@ def test_hot_keys_count_invalid_and_repeated_rows(spark, messy_folder):
     assert_rows(approx_hot_keys(spark, messy_folder), expected)
 
 
-@pytest.mark.parametrize("job", [approx_distinct_buyers, approx_behavior_quantiles, approx_hot_keys])
+@pytest.mark.parametrize(
+    "job", [approx_distinct_buyers, approx_behavior_quantiles, approx_hot_keys]
+)
 def test_nothing_is_estimated_from_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).isEmpty()

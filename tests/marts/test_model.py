@@ -74,7 +74,7 @@ def test_user_measures_count_a_zero_interval_but_not_a_missing_one(spark):
     [
         (
             dimension,
-            {"products": [(None, "Chai", 9, 8), (101, "Rye Loaf", 1, None)], "aisles": [(3, "tea")]},
+            {"products": [(None, "Chai", 9, 8), (101, "Rye", 1, None)], "aisles": [(3, "tea")]},
             {"products_key": 3, "aisles_key": 2, "product_aisle": 1, "product_department": 1},
         ),
         (

@@ -58,9 +58,10 @@ def test_order_and_layout_leave_the_fingerprint_alone(spark):
 def test_deliveries_are_the_same_where_their_business_rows_are(spark, tmp_path):
     reloaded = {name: [(*row, 6) for row in rows[::-1]] for name, rows in shop.ROWS.items()}
     changed = shop.plus(products=[(None, None, None, None)], order_products_train=[(14, 103, 1, 1)])
+    deliveries = [(STANDING_TABLES, shop.ROWS), (INCOMING_TABLES, reloaded | changed)]
     tables = {
         table_names[name]: shop.loaded_table(DATASETS[name], rows[name])
-        for table_names, rows in [(STANDING_TABLES, shop.ROWS), (INCOMING_TABLES, reloaded | changed)]
+        for table_names, rows in deliveries
         for name in DATASETS
     }
     assert_rows(

@@ -29,6 +29,12 @@ def test_every_broken_precondition_is_reported_and_nothing_is_written(spark, lak
     }
 
 
+def test_faults_that_only_show_in_the_built_tables_are_traced_to_their_source(spark, lake):
+    rows = shop.plus(order_products_train=[(14, 999, 3, 0), (14, 103, 1, 1)])
+    failed_checks = refusal(lake, shop.delivery(spark, **rows))["failed_checks"]
+    assert failed_checks == {"items_key": 2, "item_product": 1}
+
+
 def test_a_delivery_of_test_orders_alone_is_not_published(spark, lake):
     rows = {"order_products_prior": [], "order_products_train": []}
     delivery = shop.delivery(spark, orders=shop.ROWS["orders"][-1:], **rows)

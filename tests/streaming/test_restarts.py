@@ -33,7 +33,8 @@ def outputs(tmp_path_factory):
 def results(spark, tmp_path_factory, outputs):
     inputs, tables, random = tmp_path_factory.mktemp("arrivals"), messy.tables(seed=1), Random(4)
     shop.write_inputs(inputs, {"products": tables["products"]})
-    arrival = {name: random.sample(range(len(tables[name])), len(tables[name])) for name in STREAMED}
+    sizes = {name: len(tables[name]) for name in STREAMED}
+    arrival = {name: random.sample(range(size), size) for name, size in sizes.items()}
 
     def resume(name):
         return JOBS[name](spark.newSession(), str(inputs), str(outputs / name))

@@ -1,4 +1,4 @@
-"""The command line: refresh, audit or release a lake, or run one of the jobs.
+"""The command line: refresh, audit, release or inspect a lake, or run one of the jobs.
 
 Reports go to standard output as JSON and the log to standard error. The exit status tells a
 scheduler whether to retry: 0 for success, 1 for a failure, and 3 if the data itself was refused.
@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from larder.datasets import DATASETS
 from larder.errors import LarderError, Refusal
 from larder.jobs import all_jobs, takes_output
 from larder.operators.gate import MAX_ERROR_RATE
@@ -77,6 +78,12 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> Report:
     return asdict(Releases(lake.gold).publish(lake.silver.delivery(), Run()))
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> Report:
+    lake = _lake(spark, args)
+    layers = {layer.name: layer.describe() for layer in (lake.bronze, lake.silver, lake.gold)}
+    return {**layers, "quarantine": {name: lake.quarantine.attempts(name) for name in DATASETS}}
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> Report:
     options = {"output": args.output} if args.output else {}
     result = all_jobs()[args.job](spark, args.input, **options)
@@ -143,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("release", parents=[lake], help="publish Gold as a release")
     command.set_defaults(action=_release)
 
+    command = commands.add_parser("status", parents=[lake], help="show what the lake holds now")
+    command.set_defaults(action=_status)
+
     commands.add_parser("jobs", help="list the jobs")
 
     command = commands.add_parser("run", help="run a job on a folder of input tables")

@@ -16,7 +16,7 @@ from larder.operators.schema import project
 from larder.operators.tally import ones, tally
 
 USER_KEY = ("user_id", "eval_set")
-_ORDER_IN_SET = ("order_id", "eval_set")
+_ORDER_IN_SET = ["order_id", "eval_set"]
 
 # The published ratios with their numerators and denominators, which are published beside them so
 # that consumers can combine groups by adding up first and dividing last.
@@ -52,11 +52,17 @@ def fact_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(*) AS item_count"),
             F.expr("count_if(reordered = 1) AS reordered_item_count"),
-            F.expr("count_if(reordered = 1) > 0 AS has_reordered_item"),
         )
     )
-    facts = lookup(project(orders, ORDERS.columns), baskets, _ORDER_IN_SET)
-    return facts.selectExpr("*", "item_count IS NOT NULL AS items_available")
+    # With one row per order on both sides, the join can share the aggregation's shuffle.
+    facts = project(orders, ORDERS.columns).join(baskets, _ORDER_IN_SET, "left")
+    return facts.selectExpr(
+        *ORDERS.columns,
+        "item_count",
+        "reordered_item_count",
+        "reordered_item_count > 0 AS has_reordered_item",
+        "item_count IS NOT NULL AS items_available",
+    )
 
 
 def user_behavior(order_facts: DataFrame, item_facts: DataFrame) -> DataFrame:

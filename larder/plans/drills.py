@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,11 +40,11 @@ class FaultyLayer(Layer):
     def over(cls, layer: Layer, failing_table: str, after_storing: bool = False) -> FaultyLayer:
         return cls(**vars(layer), failing_table=failing_table, after_storing=after_storing)
 
-    def write(self, name: str, content: Content) -> Version:
+    def write(self, name: str, content: Content, **notes: Any) -> Version:
         if name != self.failing_table:
-            return super().write(name, content)
+            return super().write(name, content, **notes)
         if self.after_storing:
-            super().write(name, content)
+            super().write(name, content, **notes)
         raise DrillFault(f"The write of {name} was made to fail")
 
 

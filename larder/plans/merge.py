@@ -1,13 +1,15 @@
 """Bringing published tables up to date from a delivery, instead of replacing them.
 
-Every merge is repeatable: applied to its own result it changes nothing.
+Every merge is repeatable: applied to its own result it changes nothing. What the delivery brings is
+worked out and stored first, so if that is little, the published table is scanned but not shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.datasets import ITEM_COLUMNS, ITEM_KEY, ITEM_SETS, Dataset, Delivery
@@ -75,15 +77,19 @@ def merge_rows(
     deliveries: it removes the keys that no incoming row mentions, not even an invalid one.
     """
     key = dataset.key
-    annotated = annotate_standard(incoming, dataset.name, run.started_at)
-    outcomes = materialize(_outcomes(current, annotated, dataset, delete_absent), "merge")
-    changes = outcomes.where("action != 'CONFLICT'").select(*key, "action", "before", "after")
-    conflicts = outcomes.where("action = 'CONFLICT'")
+    valid, invalid = split(annotate_standard(incoming, dataset.name, run.started_at))
+    latest = materialize(_latest_versions(valid, dataset), "latest-versions")
+    conflicts = latest.where("conflict")
+    stored = project(current, dataset.columns).select(*key, _values(dataset).alias("before"))
+    changes = _upserts(stored, latest.where("NOT conflict").select(*key, "after"), key)
+    if delete_absent:
+        absent = unmatched(stored, incoming, key).withColumn("action", F.lit("DELETED"))
+        changes = stack([changes, absent])
+    changes = materialize(changes, "changes")
 
     merged = unmatched(project(current, dataset.columns), changes, key).unionByName(
         changes.where("action != 'DELETED'").select(*key, "after.*")
     )
-    valid, invalid = split(annotated)
     rejected = {INVALID: invalid, "CONFLICT": matched(valid, conflicts, [*key, "_ingested_at"])}
     together(
         target.spark,
@@ -159,35 +165,31 @@ def update_user_measures(target: Table, orders: MergedRows, items: MergedBaskets
     return target.read()
 
 
-def _outcomes(
-    current: DataFrame, annotated: DataFrame, dataset: Dataset, delete_absent: bool
-) -> DataFrame:
-    """The keys that the delivery inserts, updates, deletes or is in CONFLICT about.
+def _values(dataset: Dataset) -> Column:
+    return F.struct(*dataset.attributes)
 
-    One aggregation keeps for each key the stored row and the greatest and the least version of its
-    latest valid load. These differ exactly if that load has a conflict.
+
+def _latest_versions(valid: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per key the time of its latest load, its values there in ``after``, and ``conflict``.
+
+    One aggregation keeps the greatest and the least version of that load. These differ exactly if
+    the load has a conflict.
     """
-    values = f"struct({', '.join(dataset.attributes)})"
-    candidates = stack(
-        [
-            project(current, dataset.columns).selectExpr(*dataset.key, f"{values} AS before"),
-            annotated.selectExpr(
-                *dataset.key, "_ingested_at", f"{values} AS after", f"{IS_VALID} AS valid"
-            ),
-        ]
-    )
-    per_key = candidates.groupBy(*dataset.key).agg(
-        F.expr("max(before) AS before"),
-        F.expr("count(valid) AS mentions"),
-        F.expr("max(struct(_ingested_at, after)) FILTER (WHERE valid) AS greatest"),
-        F.expr("min(struct(-unix_micros(_ingested_at), after)) FILTER (WHERE valid) AS least"),
+    after, age = _values(dataset).alias("after"), -F.unix_micros("_ingested_at")
+    return (
+        valid.groupBy(*dataset.key)
+        .agg(
+            F.max(F.struct("_ingested_at", after)).alias("greatest"),
+            F.min(F.struct(age, after)).alias("least"),
+        )
+        .selectExpr(*dataset.key, "greatest.*", "greatest.after != least.after AS conflict")
     )
-    action = f"""CASE
-        WHEN mentions = 0 AND {delete_absent} THEN 'DELETED'
-        WHEN greatest IS NULL THEN NULL
-        WHEN greatest.after != least.after THEN 'CONFLICT'
-        WHEN before IS NULL THEN 'INSERTED'
-        WHEN before != greatest.after THEN 'UPDATED' END"""
-    return per_key.selectExpr(*dataset.key, f"{action} AS action", "before", "greatest.*").where(
-        "action IS NOT NULL"
+
+
+def _upserts(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The offered versions that are new or differ from the stored one, with their ``action``."""
+    return (
+        offered.join(matched(stored, offered, key), list(key), "left")
+        .where("before IS DISTINCT FROM after")
+        .withColumn("action", F.expr("if(before IS NULL, 'INSERTED', 'UPDATED')"))
     )

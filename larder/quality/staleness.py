@@ -140,12 +140,10 @@ def _user_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
         "largest-shared-baskets",
     )
 
-    lines = unmatched(items, shared, basket).unionByName(shared)
+    of_own = lookup(items, unmatched(claims, sizes, basket), basket, "inner")
+    of_shared = unmatched(claims, largest, claim).join(shared, basket)
     listed = (
-        unmatched(claims, largest, claim)
-        .join(lines, basket)
-        .groupBy(*group, "product_id")
-        .agg(F.sum("items").alias("items"))
+        stack([of_own, of_shared]).groupBy(*group, "product_id").agg(F.sum("items").alias("items"))
     )
     probes = lookup(listed, largest.select(*claim), group)
     others = flag_matches(probes, shared, line, "counted").selectExpr(

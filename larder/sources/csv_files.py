@@ -1,7 +1,7 @@
 """Strict reading of the CSV files in a drop, the folder in which a delivery arrives.
 
 A source is a single file or, for large datasets, a folder of that name whose parts each start
-with the header.
+with the header and may be compressed.
 """
 
 from __future__ import annotations

@@ -67,9 +67,14 @@ def first_file(spark: SparkSession, path: str) -> str | None:
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """A file's content or its start, decompressed if its name ends like a compressed one."""
     system, location = locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(location)
     stream = system.open(location)
     try:
+        if codec:
+            stream = codec.createInputStream(stream)
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()

@@ -156,19 +156,35 @@ class Layer:
             lambda name: f"{self.table(name).path}@v{pinned[name].number}",
         )
 
-    def write(self, name: str, content: Content) -> Version:
-        return self.table(name).replace(content)
+    def describe(self) -> dict[str, dict[str, Any]]:
+        """Of each table's current version: its number, age, location and notes."""
+        tables = {name: self.table(name) for name in files.names(self.spark, self.folder)}
+        current = {name: table.version() for name, table in tables.items() if table.exists()}
+        return {
+            name: {
+                "version": version.number,
+                "created_at": version.created_at,
+                "location": tables[name].location(version),
+                **version.notes,
+            }
+            for name, version in current.items()
+        }
+
+    def write(self, name: str, content: Content, **notes: Any) -> Version:
+        return self.table(name).replace(content, **notes)
 
     def publish(self, contents: Mapping[str, Content]) -> dict[str, Version]:
         """Replace the tables one after another, stopping at the first write that fails.
 
         Completed tables are not rolled back. The failed one is reported as UNKNOWN, because an
-        error can also arrive after its rows were stored.
+        error can also arrive after its rows were stored. All versions written here note the same
+        ``publication``, which shows afterwards which tables belong together.
         """
+        publication = uuid4().hex
         written: dict[str, Version] = {}
         for name, content in contents.items():
             try:
-                written[name] = self.write(name, content)
+                written[name] = self.write(name, content, publication=publication)
             except Exception as error:
                 raise PartialPublication(
                     f"Writing {name} to {self.name} failed; run the whole stage again",

@@ -69,8 +69,8 @@ def watch_orphan_items(
     events = stack_labelled("kind", {"item": items.select(*item_columns), "order": parents})
 
     def revise(findings: DataFrame, batch: DataFrame) -> DataFrame:
-        new_orders = batch.where("kind = 'order'").groupBy("order_id")
-        arrivals.upsert(new_orders.agg(F.min("_ingested_at").alias("order_ingested_at")))
+        new_orders = batch.where("kind = 'order'")
+        arrivals.upsert(new_orders.selectExpr("order_id", "_ingested_at AS order_ingested_at"))
         pending = stack([findings, batch.where("kind = 'item'")]).select(*item_columns)
         arrival = F.col("order_ingested_at")
         # In microseconds, because adding a day to a timestamp follows daylight saving time.

@@ -70,17 +70,14 @@ def route_items(items: Mapping[str, DataFrame], folder: str, run: Run) -> Routes
 def keep_latest_orders(orders: DataFrame, folder: str, run: Run) -> Routes:
     """Keep each order's valid row with the latest load time, and quarantine the invalid rows.
 
-    Ties go to the greater business values. Taking a maximum makes the order of arrival irrelevant.
+    Ties go to the greater business values. Taking a maximum makes the order of arrival irrelevant,
+    so the table itself is all the state that the stream needs.
     """
     valid, invalid = _judge(orders, ORDERS.name, run)
-    latest = (
-        valid.groupBy(*ORDERS.key)
-        .agg(F.max(F.struct("_ingested_at", *ORDERS.attributes)).alias("latest"))
-        .select(*ORDERS.key, "latest.*")
-        .select(*ORDERS.columns, "_ingested_at")
-    )
+    versions = valid.select(*ORDERS.columns, "_ingested_at")
+    precedence = f"struct(_ingested_at, {', '.join(ORDERS.attributes)})"
     return Routes(
-        accepted=UpsertSink(latest, child(folder, "orders"), ORDERS.key),
+        accepted=UpsertSink(versions, child(folder, "orders"), ORDERS.key, precedence),
         rejected=AppendSink(invalid, child(folder, "quarantine")),
     )
 

@@ -35,12 +35,16 @@ class KeyedTable:
     """A table with one row per key, which takes changes without being rewritten each time.
 
     Changes are stored as they come and resolved on reading: the row with the greatest
-    ``precedence`` wins, by default the last one written. Every ``compact_after`` writes they are
-    folded into one. Writing the same changes twice does no harm.
+    ``precedence`` wins. Without one the last row written does, and a write must not repeat a key.
+    Every ``compact_after`` writes are folded into one. Writing the same changes twice does no harm.
     """
 
     def __init__(
-        self, table: Table, key: Sequence[str], precedence: str = "_write", compact_after: int = 16
+        self,
+        table: Table,
+        key: Sequence[str],
+        precedence: str | None = None,
+        compact_after: int = 16,
     ) -> None:
         self._table = table
         self._key = list(key)
@@ -50,7 +54,8 @@ class KeyedTable:
     def upsert(self, changes: DataFrame) -> None:
         live = self._live_versions()
         if len(live) < self._compact_after:
-            self._table.replace(changes, since=live.start)
+            winners = self._resolve([changes]) if self._precedence else changes
+            self._table.replace(winners, since=live.start)
         else:
             self._table.replace(self._resolve([*self._writes(live), changes]), since=live.stop)
 
@@ -73,7 +78,7 @@ class KeyedTable:
         return (
             stack(rows.withColumn("_write", F.lit(place)) for place, rows in enumerate(writes))
             .groupBy(*self._key)
-            .agg(F.max_by(values, F.expr(self._precedence)).alias("_values"))
+            .agg(F.max_by(values, F.expr(self._precedence or "_write")).alias("_values"))
             .select(*self._key, "_values.*")
             .select(*columns)
         )
@@ -113,11 +118,13 @@ class AppendSink(Sink):
 
 
 class UpsertSink(Sink):
-    """Stores the groups of a streaming aggregation that each micro-batch has changed."""
+    """Feeds a ``KeyedTable`` with a stream's rows, or with the groups its aggregation changed."""
 
-    def __init__(self, stream: DataFrame, folder: str, key: Sequence[str]) -> None:
+    def __init__(
+        self, stream: DataFrame, folder: str, key: Sequence[str], precedence: str | None = None
+    ) -> None:
         super().__init__(stream, folder)
-        self._rows = KeyedTable(self.table, key)
+        self._rows = KeyedTable(self.table, key, precedence)
 
     def read(self) -> DataFrame:
         if not self.table.exists():

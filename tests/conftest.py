@@ -52,6 +52,12 @@ def messy_folder(tmp_path_factory) -> str:
     return shop.write_inputs(tmp_path_factory.mktemp("messy"), messy.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def unsound_folder(tmp_path_factory) -> str:
+    tables = messy.with_unsound_standing(seed=2)
+    return shop.write_inputs(tmp_path_factory.mktemp("unsound"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory) -> str:
     tables = {name: table.slice(0, 0) for name, table in messy.tables(seed=1).items()}

@@ -5,3 +5,8 @@ import pytest
 def learnable_folder(sample_data) -> str:
     """Sample tables with enough users to measure a model on."""
     return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(params=["messy_folder", "unsound_folder"])
+def odd_folder(request) -> str:
+    return request.getfixturevalue(request.param)

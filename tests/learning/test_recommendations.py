@@ -13,12 +13,12 @@ def products_by_user(folder, items):
     return products
 
 
-def test_each_user_gets_ten_new_products_or_all_that_are_left(spark, messy_folder):
-    bought = products_by_user(messy_folder, "order_products_prior")
-    later = products_by_user(messy_folder, "order_products_train")
+def test_each_user_gets_ten_new_products_or_all_that_are_left(spark, odd_folder):
+    bought = products_by_user(odd_folder, "order_products_prior")
+    later = products_by_user(odd_folder, "order_products_train")
     sold = set().union(*bought.values())
     lists = defaultdict(list)
-    for row in sorted(product_recommendations(spark, messy_folder).collect()):
+    for row in sorted(product_recommendations(spark, odd_folder).collect()):
         lists[row.user_id].append(row)
 
     assert set(lists) <= set(bought) and min(len(sold - own) for own in bought.values()) < 10

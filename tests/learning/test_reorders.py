@@ -8,12 +8,15 @@ from tests.comparing import assert_rows, duckdb_over
 
 EXAMPLES = """
     WITH bought AS (FROM order_products_prior JOIN basket_orders USING (order_id)),
-    again AS (FROM order_products_train JOIN basket_orders USING (order_id))
+    again AS (FROM order_products_train JOIN basket_orders USING (order_id)),
+    users AS (
+        SELECT user_id, bool_or(eval_set = 'train') AS labelled FROM basket_orders
+        WHERE eval_set IN ('train', 'test') GROUP BY user_id
+    )
     SELECT DISTINCT user_id, product_id,
-        if(next.eval_set = 'test', 'score', if(user_id % 5 = 0, 'holdout', 'fit')),
-        if(next.eval_set = 'test', NULL, (again.order_id IS NOT NULL)::INTEGER)
-    FROM bought JOIN basket_orders next USING (user_id) LEFT JOIN again USING (user_id, product_id)
-    WHERE next.eval_set != 'prior'
+        if(labelled, if(user_id % 5 = 0, 'holdout', 'fit'), 'score'),
+        if(labelled, (again.order_id IS NOT NULL)::INTEGER, NULL)
+    FROM bought JOIN users USING (user_id) LEFT JOIN again USING (user_id, product_id)
 """
 
 
@@ -27,11 +30,12 @@ def test_the_model_ranks_and_calibrates_users_it_has_not_seen(spark, learnable_f
     assert np.mean((chance - label) ** 2) < np.mean((base_rate - label) ** 2)
 
 
-def test_holdout_labels_are_reported_but_have_no_influence(spark, messy_folder):
-    data = standing(spark, messy_folder)
+def test_holdout_labels_are_reported_but_have_no_influence(spark, odd_folder):
+    data = standing(spark, odd_folder)
     predicted = predict_reorders(data.orders, data.prior, data.train)
-    assert_rows(predicted.drop("probability"), duckdb_over(messy_folder).sql(EXAMPLES).fetchall())
+    assert_rows(predicted.drop("probability"), duckdb_over(odd_folder).sql(EXAMPLES).fetchall())
     assert not predicted.where("fold = 'holdout' AND label = 1").isEmpty()
+    assert all(0 <= row.probability <= 1 for row in predicted.collect())
 
     of_others = data.train.join(data.orders.where("user_id % 5 = 0"), "order_id", "anti")
     blind = predict_reorders(data.orders, data.prior, of_others)

@@ -37,6 +37,40 @@ def tables(seed: int) -> dict[str, pa.Table]:
     }
 
 
+def with_unsound_standing(seed: int) -> dict[str, pa.Table]:
+    """``tables`` whose standing delivery has unique keys and no nulls, but breaks all else."""
+    random = Random(seed)
+    rows = _standing(random)
+    extremes = [0, -1, 2**31 - 1, -(2**31)]
+    order_ids = [row[0] for row in rows["orders"]]
+    item_values = [[-5, 2**63 - 1, *order_ids[55:70]], [0, -3, 99], extremes, [-1, 2, 2**31 - 1]]
+    wrong_values = {
+        "orders": [
+            [0, -5, 7, -(2**63)],
+            [0, -5, 2, 2**63 - 1],
+            ["", "Prior", "prior", "train", "test"],
+            *[extremes] * 3,
+            [-0.0, -4.0, 400.0, math.inf],
+        ],
+        "products": [[0, -3], ["", " "], [0, 9], [0, 9]],
+        "order_products_prior": item_values,
+        "order_products_train": item_values,
+    }
+    # Some items are in both sets, and user 25 has two train orders.
+    rows["order_products_train"] += rows["order_products_prior"][:9]
+    for order, eval_set in enumerate(["prior", "train", "train"], start=1):
+        rows["orders"].append((order, 25, eval_set, order, 0, 0, None))
+        rows[f"order_products_{eval_set}"] += [(order, 1, 1, 0), (order, order + 1, 1, 0)]
+
+    def spoilt(name: str) -> pa.Table:
+        dataset, choices = DATASETS[name], wrong_values[name]
+        drawn = [[_spoil(random, *cell, 0.08) for cell in zip(row, choices)] for row in rows[name]]
+        by_key = {tuple(row[: len(dataset.key)]): row for row in drawn}
+        return shop.loaded_table(dataset, by_key.values())
+
+    return tables(seed) | {STANDING_TABLES[name]: spoilt(name) for name in wrong_values}
+
+
 def _standing(random: Random) -> dict[str, list]:
     """User 1 has over a third of the orders. Order numbers have gaps and ties."""
     ids = iter(random.sample(range(FIRST_ORDER, FIRST_ORDER + 400), 400))

@@ -20,8 +20,8 @@ class CorruptingLayer(Layer):
 
     damage: dict
 
-    def write(self, name, content):
-        return super().write(name, self.damage.get(name, lambda rows: rows)(content))
+    def write(self, name, content, **notes):
+        return super().write(name, self.damage.get(name, lambda rows: rows)(content), **notes)
 
 
 def findings(audit, layer):

@@ -1,5 +1,6 @@
 """The CSV lines here are made up, and some are broken on purpose."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -75,7 +76,8 @@ def test_all_unready_files_are_named_at_once(spark, tmp_path):
 def test_a_source_may_be_a_folder_of_parts_that_all_have_the_header(spark, tmp_path):
     parts = Path(tmp_path, AISLES.file_name)
     parts.mkdir()
-    (parts / "a").write_text("aisle_id,aisle\n1,tea\n")
+    (parts / "a.gz").write_bytes(gzip.compress(b"aisle_id,aisle\n1,tea\n"))
+    assert source_status(spark, str(tmp_path), AISLES) == "OK"
     (parts / "b").write_text("AISLE_ID,AISLE\n2,rice\n")
     (parts / "_SUCCESS").write_text("not data")
     assert_rows(read_verified_csv(spark, str(tmp_path), AISLES), [(1, "tea"), (2, "rice")])

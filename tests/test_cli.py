@@ -34,6 +34,19 @@ def test_a_lake_is_built_and_audited_stage_by_stage(larder, tmp_path):
     assert json.loads(next(tmp_path.glob("lake/gold/_audits/*.json")).read_text()) == report
 
 
+def test_the_status_shows_which_tables_a_broken_load_replaced(larder, tmp_path):
+    for rows in (shop.ROWS, shop.plus(products=["not a product"])):
+        shop.write_drop(tmp_path / "raw", **rows)
+        larder("refresh", "--stage", "bronze", "--root", tmp_path)
+
+    _, lake = larder("status", "--root", tmp_path)
+
+    orders = lake["bronze"].pop("orders")
+    (others,) = {(table["version"], table["publication"]) for table in lake["bronze"].values()}
+    assert (orders["version"], others[0]) == (2, 1) and orders["publication"] != others[1]
+    assert lake["silver"] == lake["gold"] == {} and not any(lake["quarantine"].values())
+
+
 def test_the_exit_status_tells_refused_data_from_other_failures(larder, tmp_path):
     status, report = larder("refresh", "--root", tmp_path)
     assert (status, report["stages"]["bronze"]["details"]["error"]) == (3, "SourcesNotReady")

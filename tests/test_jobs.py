@@ -18,6 +18,14 @@ WITH_SQL = [name for name in JOBS if expected_sql(name)]
 STRICT = ["silver_audit", "silver_recovery", "gold_audit", "gold_recovery", "release_promotion"]
 TOLERANT = [name for name in WITH_SQL if name not in STRICT]
 
+GUARDED = ["gold_dim_product", "gold_fact_order_items", "gold_fact_orders", "gold_user_behavior"]
+
+# The modules whose jobs make use of the standing delivery.
+ON_STANDING = (".findings", ".gold", ".incremental", ".indicators", ".reconciliation", ".silver")
+UNGUARDED = [
+    name for name in TOLERANT if JOBS[name].__module__.endswith(ON_STANDING) and name not in GUARDED
+]
+
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|ExistingRDD")
 
 # The loads span a change to daylight saving time in this zone, and every join is shuffled.
@@ -84,6 +92,19 @@ class TestOnMessyTables:
         assert rows, "the messy tables do not exercise this job"
 
 
+class TestOnAnUnsoundStandingDelivery:
+    tables, settings = "unsound_folder", {}
+
+    @pytest.mark.parametrize("name", UNGUARDED)
+    def test_result(self, results, database, name):
+        check(results, database, name)
+
+    @pytest.mark.parametrize("name", [*GUARDED, *STRICT])
+    def test_jobs_that_need_a_sound_one_refuse(self, results, name):
+        with pytest.raises(Refusal):
+            results[name].result()
+
+
 class TestOnEmptyTables:
     tables, settings = "empty_folder", {}
 

@@ -70,28 +70,22 @@ def frequent_sets(lines: DataFrame, counts: DataFrame, min_shared: int) -> DataF
         .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS weight")
     )
     while True:
-        projected = materialize(
-            projected.where("size(rest) > 1")
-            .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (place, item)")
-            .groupBy(
-                F.expr("concat(prefix, array(item)) AS prefix"),
-                F.expr("slice(rest, place + 2, size(rest)) AS rest"),
-            )
-            .agg(F.sum("weight").alias("weight")),
-            "projected",
+        # Only what is left after pruning is shuffled and stored, with equal rows as one.
+        stored = materialize(tally(["prefix", "rest"], projected.where("size(rest) > 1")), "tails")
+        extended = stored.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+            "concat(prefix, array(item)) AS prefix",
+            "slice(rest, place + 2, size(rest)) AS rest",
+            "weight",
         )
+        candidates = extended.selectExpr("prefix", "explode(rest) AS item", "weight AS baskets")
         frequent = materialize(
-            projected.selectExpr("prefix", "explode(rest) AS item", "weight")
-            .groupBy("prefix", "item")
-            .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= min_shared),
-            "sets",
+            tally(["prefix", "item"], candidates).where(F.col("baskets") >= min_shared), "sets"
         )
         if frequent.isEmpty():
             return stack(found)
         found.append(frequent.selectExpr("concat(prefix, array(item)) AS items", "baskets"))
         extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        projected = lookup(projected, extensions, ["prefix"], "inner").selectExpr(
+        projected = lookup(extended, extensions, ["prefix"], "inner").selectExpr(
             "prefix", "array_intersect(rest, extensions) AS rest", "weight"
         )
 

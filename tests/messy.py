@@ -56,16 +56,18 @@ def with_unsound_standing(seed: int) -> dict[str, pa.Table]:
         "order_products_prior": item_values,
         "order_products_train": item_values,
     }
-    # Some items are in both sets, and user 25 has two train orders.
-    rows["order_products_train"] += rows["order_products_prior"][:9]
-    for order, eval_set in enumerate(["prior", "train", "train"], start=1):
-        rows["orders"].append((order, 25, eval_set, order, 0, 0, None))
-        rows[f"order_products_{eval_set}"] += [(order, 1, 1, 0), (order, order + 1, 1, 0)]
+    # User 25 has two train orders, and one item is in both sets.
+    planted = {
+        "orders": [(n, 25, "train" if n > 1 else "prior", n, 0, 0, None) for n in (1, 2, 3)],
+        "products": [],
+        "order_products_prior": [(1, 1, 1, 0), (1, 2, 2, 0)],
+        "order_products_train": [(1, 1, 1, 0), (2, 2, 1, 1), (3, 2, 1, 1)],
+    }
 
     def spoilt(name: str) -> pa.Table:
         dataset, choices = DATASETS[name], wrong_values[name]
         drawn = [[_spoil(random, *cell, 0.08) for cell in zip(row, choices)] for row in rows[name]]
-        by_key = {tuple(row[: len(dataset.key)]): row for row in drawn}
+        by_key = {tuple(row[: len(dataset.key)]): row for row in [*drawn, *planted[name]]}
         return shop.loaded_table(dataset, by_key.values())
 
     return tables(seed) | {STANDING_TABLES[name]: spoilt(name) for name in wrong_values}

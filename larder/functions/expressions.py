@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -23,6 +24,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """A text as an SQL string literal, in which Spark substitutes no ``${variable}``."""
+    return "'" + re.sub(r"['\\{]", r"\\\g<0>", text) + "'"
+
+
 def holds(condition: Column | str) -> Column:
     """True only where the condition is true: one that nulls leave undecided does not hold."""
     return _expression(condition).eqNullSafe(True)

@@ -14,7 +14,7 @@ from larder.analytics.users import purchases
 from larder.functions.expressions import as_rows
 from larder.operators.joins import flag_matches, lookup
 from larder.operators.sequences import number_rows
-from larder.operators.tally import ones, stack, tally
+from larder.operators.tally import ones, tally
 from larder.runtime import together
 from larder.sources.scratch import materialize
 
@@ -67,12 +67,13 @@ def mark_hits(recommendations: DataFrame, orders: DataFrame, later_items: DataFr
 
 def neighbours(items: DataFrame) -> DataFrame:
     """Per product, an array of its ``neighbour`` products and their ``affinity``."""
+    place, product = F.col("add_to_cart_order").cast("long"), F.col("product_id")
     ends = [
-        items.selectExpr("order_id", "add_to_cart_order + 1L AS step", "product_id AS earlier"),
-        items.selectExpr("order_id", "add_to_cart_order + 0L AS step", "product_id AS later"),
+        {"step": place, "earlier": None, "later": product},
+        {"step": place + 1, "earlier": product, "later": None},
     ]
     steps = (
-        stack(ends)
+        items.select("order_id", as_rows(ends))
         .groupBy("order_id", "step")
         .agg(F.min("earlier").alias("earlier"), F.min("later").alias("later"))
         .where("earlier != later")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.errors import ChecksFailed
-from larder.functions.expressions import quoted, rate, verdict
+from larder.functions.expressions import literal, quoted, rate, verdict
 from larder.operators.rules import Rule, Severity
 from larder.operators.schema import require_columns, require_tables
 from larder.operators.tally import stack, tally
@@ -173,7 +173,8 @@ def run_checks(
     """
 
     def label(attribute: str) -> Column:
-        return F.get(F.lit([str(getattr(check, attribute)) for check in checks]), "check_number")
+        labels = ", ".join(literal(getattr(check, attribute)) for check in checks)
+        return F.expr(f"array({labels})[check_number]")
 
     return _scores(tables, checks).select(
         label("dataset").alias("dataset"),

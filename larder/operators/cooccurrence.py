@@ -84,10 +84,22 @@ def frequent_sets(lines: DataFrame, counts: DataFrame, min_shared: int) -> DataF
         if frequent.isEmpty():
             return stack(found)
         found.append(frequent.selectExpr("concat(prefix, array(item)) AS items", "baskets"))
-        extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        projected = lookup(extended, extensions, ["prefix"], "inner").selectExpr(
-            "prefix", "array_intersect(rest, extensions) AS rest", "weight"
-        )
+        projected = _pruned(extended, frequent)
+
+
+def _pruned(projected: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Cut each ``rest`` down to the items that are ``frequent`` after its ``prefix``.
+
+    It takes two such items to form a longer set.
+    """
+    extensions = (
+        frequent.groupBy("prefix")
+        .agg(F.expr("sort_array(collect_list(item)) AS extensions"))
+        .where("size(extensions) > 1")
+    )
+    return lookup(projected.where("size(rest) > 1"), extensions, ["prefix"], "inner").selectExpr(
+        "prefix", "array_intersect(extensions, rest) AS rest", "weight"
+    )
 
 
 def _direct_pairs(lines: DataFrame) -> DataFrame:

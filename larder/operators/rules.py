@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import rate
+from larder.functions.expressions import literal, rate
 from larder.operators.schema import require_columns
 from larder.runtime import utc_now
 
@@ -59,16 +59,14 @@ def annotate(
     """
     _require_rule_set(dataset, rules)
     require_columns(frame, reserved=QUALITY_COLUMNS)
-    outcomes = [F.when(F.expr(rule.condition), "").otherwise(rule.name) for rule in rules]
-    return frame.withColumns(
-        {
-            # Unlike filter and array_compact, array_remove stays inside generated code.
-            "_dq_failed_rules": F.array_remove(F.array(*outcomes), ""),
-            "_dq_error_count": _failure_count(rules, Severity.ERROR),
-            "_dq_warning_count": _failure_count(rules, Severity.WARNING),
-            "_dq_checked_at": F.lit(checked_at or utc_now()),
-        }
-    )
+    outcomes = ", ".join(f"if({rule.condition}\n, '', {literal(rule.name)})" for rule in rules)
+    return frame.selectExpr(
+        "*",
+        # Unlike filter and array_compact, array_remove stays inside generated code.
+        f"array_remove(array({outcomes}), '') AS _dq_failed_rules",
+        f"{_failure_count(rules, Severity.ERROR)} AS _dq_error_count",
+        f"{_failure_count(rules, Severity.WARNING)} AS _dq_warning_count",
+    ).withColumn("_dq_checked_at", F.lit(checked_at or utc_now()))
 
 
 def split(annotated: DataFrame) -> Split:
@@ -94,9 +92,10 @@ def summarize(annotated: DataFrame, *by: Column | str, **extra: Column) -> DataF
     )
 
 
-def _failure_count(rules: Sequence[Rule], severity: Severity) -> Column:
+def _failure_count(rules: Sequence[Rule], severity: Severity) -> str:
+    # The line break ends any comment that a condition closes with.
     terms = [f"if({rule.condition}\n, 0, 1)" for rule in rules if rule.severity == severity]
-    return F.expr(" + ".join(terms) or "0")
+    return " + ".join(terms) or "0"
 
 
 def _require_rule_set(dataset: str, rules: Sequence[Rule]) -> None:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import quoted
+from larder.functions.expressions import literal, quoted
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,7 +18,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     """``stack`` with a first column ``label`` that names the frame each row came from."""
-    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+    return stack(
+        frame.selectExpr(f"{literal(name)} AS {quoted(label)}", "*")
+        for name, frame in frames.items()
+    )
 
 
 def ones(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

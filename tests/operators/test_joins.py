@@ -38,9 +38,13 @@ def test_tally_keeps_keys_of_either_side_and_groups_nulls(rows, others):
     )
 
 
-def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configure, capsys):
+@pytest.mark.parametrize(("join", "limit"), [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
+def test_a_hot_key_is_split_even_between_aggregations_on_that_key(
+    spark, configure, capsys, join, limit
+):
     configure(
         {
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": limit,
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "40",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
@@ -56,4 +60,4 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, configu
 
     assert_rows(result, [(0, 19_999)])
     result.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    assert f"{join}(skew=true)" in capsys.readouterr().out

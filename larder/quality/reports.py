@@ -12,8 +12,8 @@ from larder.functions.expressions import as_rows, quoted, rate, ratio, total
 from larder.operators.checks import RowCheck, run_checks
 from larder.operators.gate import MAX_ERROR_RATE
 from larder.operators.rules import IS_INVALID, summarize
-from larder.operators.tally import stack_labelled
-from larder.quality.standards import RULES, annotate_all
+from larder.operators.tally import stack_labelled, tally
+from larder.quality.standards import RULES, annotate_all, annotate_standard
 
 
 def summaries(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,17 +61,18 @@ def sampled_error_rates(
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"The sampling fraction must be above 0 and at most 1, got {fraction}")
-    estimates = {
-        name: rows.withColumn("_drawn", F.rand(seed) < fraction).agg(
-            F.count("*").alias("total_rows"),
-            F.count_if("_drawn").alias("sampled_rows"),
-            ratio(f"count_if(_drawn AND {IS_INVALID})", "count_if(_drawn)").alias(
-                "estimated_error_rate"
-            ),
+
+    def estimate(name: str) -> DataFrame:
+        sample = annotate_standard(tables[name].sample(float(fraction), seed), name)
+        counts = tally(
+            [],
+            tables[name].selectExpr("count(*) AS total_rows"),
+            sample.selectExpr("count(*) AS sampled_rows", f"count_if({IS_INVALID}) AS invalid"),
         )
-        for name, rows in annotate_all(tables).items()
-    }
-    return stack_labelled("dataset", estimates)
+        share = ratio("invalid", "sampled_rows")
+        return counts.select("total_rows", "sampled_rows", share.alias("estimated_error_rate"))
+
+    return stack_labelled("dataset", {name: estimate(name) for name in tables})
 
 
 def profile(frame: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.datasets import ITEM_SETS, Dataset
 from larder.functions.measures import REORDER_COUNTS, reorder_counts, reorder_rate
 from larder.operators.gate import MAX_ERROR_RATE, decide, without_checks
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, matched
 from larder.operators.rules import split, summarize
 from larder.operators.tally import stack, stack_labelled, tally
 from larder.quality.standards import annotate_standard
@@ -72,13 +72,15 @@ def watch_orphan_items(
         new_orders = batch.where("kind = 'order'")
         arrivals.upsert(new_orders.selectExpr("order_id", "_ingested_at AS order_ingested_at"))
         pending = stack([findings, batch.where("kind = 'item'")]).select(*item_columns)
+        # Picking out the orders in question first keeps a small batch from shuffling all of them.
+        known = matched(arrivals.read(), pending, ["order_id"])
         arrival = F.col("order_ingested_at")
         # In microseconds, because adding a day to a timestamp follows daylight saving time.
         delay = F.unix_micros(arrival) - F.unix_micros("_ingested_at")
         is_late = delay > grace // timedelta(microseconds=1)
         finding = F.when(arrival.isNull(), "NO_ORDER").when(is_late, "LATE_ORDER")
         return (
-            lookup(pending, arrivals.read(), ["order_id"])
+            lookup(pending, known, ["order_id"])
             .select(*item_columns, finding.alias("finding"), arrival)
             .where("finding IS NOT NULL")
         )

@@ -15,9 +15,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark broadcasts the table if it measures under the session's threshold. Beyond that, adaptive
     execution splits an oversized partition over many tasks, but only if the join's shuffles serve
-    the join alone. With an aggregation on the same key directly before or after it they are
-    shared, and all rows of a hot key end up in one task. ``greatest(key, key)`` is the key itself
-    but gives the join a partitioning of its own, so it can always be split.
+    the join alone. With an aggregation or another join on the same key directly before or after
+    it they are shared, and all rows of a hot key end up in one task. The greatest and the least of
+    a key and itself are just that key, but Spark does not know it. Joining on the one and passing
+    on the other gives the join a partitioning of its own, so it can always be split.
     """
     renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
     same_keys = " AND ".join(
@@ -25,7 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         for ours, theirs in zip(map(quoted, keys), renamed.values())
     )
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(same_keys), how)
-    return joined.drop(*renamed.values())
+    first = quoted(keys[0])
+    return joined.drop(*renamed.values()).withColumn(keys[0], F.expr(f"least({first}, {first})"))
 
 
 def matched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -38,26 +38,48 @@ def test_tally_keeps_keys_of_either_side_and_groups_nulls(rows, others):
     )
 
 
-@pytest.mark.parametrize(("join", "limit"), [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
-def test_a_hot_key_is_split_even_between_aggregations_on_that_key(
-    spark, configure, capsys, join, limit
-):
+@pytest.fixture(params=[("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")], ids=["merge", "hash"])
+def split_joins(request, configure, capsys):
+    """Counts the joins of an executed query in which an oversized partition was split."""
+    join, hash_join_limit = request.param
     configure(
         {
-            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": limit,
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": hash_join_limit,
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "40",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    facts = spark.range(60_000, numPartitions=4).selectExpr(
+
+    def count(result):
+        result.explain()
+        return capsys.readouterr().out.count(f"{join}(skew=true)")
+
+    return count
+
+
+@pytest.fixture
+def facts(spark):
+    return spark.range(60_000, numPartitions=4).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS amount"
     )
+
+
+def test_a_hot_key_is_split_even_between_aggregations_on_that_key(facts, split_joins):
     highest = facts.groupBy("key").max("amount").toDF("key", "highest")
     below = lookup(facts, highest, ["key"]).selectExpr("key", "int(amount < highest) AS below")
     result = below.groupBy("key").sum("below").where("`sum(below)` > 0")
 
     assert_rows(result, [(0, 19_999)])
-    result.explain()
-    assert f"{join}(skew=true)" in capsys.readouterr().out
+    assert split_joins(result) == 1
+
+
+def test_a_hot_key_is_split_in_each_of_several_lookups_on_that_key(spark, facts, split_joins):
+    keys = spark.range(60_000).toDF("key")
+    low_keys = matched(keys, keys.where("key < 3"), ["key"])
+    found = lookup(matched(facts, keys, ["key"]), low_keys, ["key"], "inner")
+    result = found.selectExpr("count(DISTINCT amount)")
+
+    assert_rows(result, [(20_002,)])
+    assert split_joins(result) == 2

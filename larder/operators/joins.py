@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import quoted
+from larder.operators.schema import spare_name
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     a key and itself are just that key, but Spark does not know it. Joining on the one and passing
     on the other gives the join a partitioning of its own, so it can always be split.
     """
-    renamed = {key: f"_key_{place}" for place, key in enumerate(keys)}
+    renamed = {key: spare_name(rows, f"_key_{place}") for place, key in enumerate(keys)}
     same_keys = " AND ".join(
         f"greatest({ours}, {ours}) = greatest({theirs}, {theirs})"
         for ours, theirs in zip(map(quoted, keys), renamed.values())

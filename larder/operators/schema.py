@@ -40,3 +40,11 @@ def project(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly these columns, in this order."""
     require_columns(frame, columns)
     return frame.selectExpr(*map(quoted, columns))
+
+
+def spare_name(frame: DataFrame, wish: str) -> str:
+    """A lower-case name for a working column, lengthened until the frame does not use it."""
+    taken = {name.lower() for name in frame.columns}
+    while wish in taken:
+        wish += "_"
+    return wish

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ITERATIONS = 30
+MAX_ITERATIONS = 1000
+TOLERANCE = 1e-5
 
 # Imagined observations per label, other voter's vote and own vote. They make a voter on which the
 # data are silent better than chance, which also says which of the two classes is the positive one.
@@ -33,12 +34,13 @@ class LabelModel:
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Learn from rows of 0/1 votes, the number of texts with each, and their label or NaN."""
-        unknown = np.isnan(labels)
-        belief = 1 - 0.5 ** votes.sum(axis=1)
-        for _ in range(ITERATIONS):
-            belief = np.where(unknown, belief, labels)
+        posterior = 1 - 0.5 ** votes.sum(axis=1)
+        for _ in range(MAX_ITERATIONS):
+            belief = np.where(np.isnan(labels), posterior, labels)
             model = cls._maximize(votes, counts * np.stack([1 - belief, belief]))
-            belief = model.posterior(votes)
+            previous, posterior = posterior, model.posterior(votes)
+            if np.allclose(previous, posterior, atol=TOLERANCE):
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -81,8 +83,8 @@ class LabelModel:
 def _dependency_forest(joint: np.ndarray) -> np.ndarray:
     """Each voter's parent in the forest that gains most likelihood.
 
-    ``joint[i, j, label, vote of i, vote of j]`` counts texts. A dependency costs two parameters, and
-    is only taken if it pays for them by the Bayesian information criterion.
+    ``joint[i, j, label, vote of i, vote of j]`` counts texts. A dependency costs two parameters,
+    and is only taken if it pays for them by the Bayesian information criterion.
     """
     cells = joint + 1e-9
     by_label = cells.sum(axis=(3, 4), keepdims=True)

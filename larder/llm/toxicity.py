@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.columns import array_sum, draw, let, sample_of, with_fields
 from larder.llm.label_model import LabelModel
-from larder.llm.voters import WRITTEN_VOTERS, Voter, ballot, term_list, terms
+from larder.llm.voters import STEM_LENGTHS, WRITTEN_VOTERS, Voter, ballot, term_list, terms
 from larder.sources.scratch import materialize
 
 MAX_HAND_LABELS = 200_000
@@ -50,8 +50,8 @@ class LinearScorer:
         weight_of = F.map_from_arrays(known, weights)
 
         def log_odds(found: Column) -> Column:
-            present = F.transform(F.array_intersect(found, known), lambda term: weight_of[term])
-            return self.intercept + self.length_weight * _length(found) + array_sum(present, "double")
+            own = F.transform(F.array_intersect(found, known), lambda term: weight_of[term])
+            return self.intercept + self.length_weight * _length(found) + array_sum(own, "double")
 
         return _logistic(let(terms(), log_odds))
 
@@ -114,10 +114,11 @@ def telltale_terms(examples: DataFrame) -> list[str]:
     """The terms that best explain which examples (``lot``, ``terms``, ``belief``) are toxic.
 
     Every word of a much-copied toxic text looks guilty. So each toxic text nominates only its few
-    most precise suspects, and a term stays if it has more nominations than clean texts.
+    most precise suspects, and a term stays if it has more nominations than clean texts. A word and
+    its stems compete for one nomination, which on a tie goes to the most specific.
     """
     base_rate = examples.agg((F.sum("belief") + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    occurrences = examples.select("lot", "belief", F.explode(F.array_distinct("terms")).alias("term"))
+    occurrences = examples.selectExpr("lot", "belief", "explode(array_distinct(terms)) AS term")
 
     def surprise(amount: str, chance: float) -> Column:
         return F.zeroifnull(F.col(amount) * F.log(F.col(amount) / F.expr("toxic + clean") / chance))
@@ -131,10 +132,13 @@ def telltale_terms(examples: DataFrame) -> list[str]:
         .orderBy("doubt", "term")
         .limit(_MAX_SUSPECTS)
     )
-    best_first = F.sort_array(F.collect_set(F.struct("doubt", "term", "clean")))
+    suspect = F.struct("doubt", -F.length(F.rtrim("term", F.lit("*"))), "term", "clean")
+    best_first = F.sort_array(F.collect_list("suspect"))
     accepted = (
         occurrences.where("belief >= 0.5")
         .join(F.broadcast(materialize(suspects, "suspects")), "term")
+        .groupBy("lot", F.substring("term", 1, min(STEM_LENGTHS)))
+        .agg(F.min(suspect).alias("suspect"))
         .groupBy("lot")
         .agg(F.slice(best_first, 1, _NOMINATIONS_PER_TEXT).alias("nominated"))
         .select(F.inline("nominated"))

@@ -44,7 +44,7 @@ def running_totals(numbers: Column) -> Column:
 
     def reach_back(totals: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(totals, lambda total, at: total + F.zeroifnull(F.get(totals, at - reach)))
+        return F.transform(totals, lambda own, at: own + F.zeroifnull(F.get(totals, at - reach)))
 
     def scan(start: Column) -> Column:
         return F.aggregate(indices(F.length(F.bin(F.size(start)))), start, reach_back)

@@ -149,7 +149,7 @@ class PhraseBlock:
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Each distinct ``item_id`` and ``phrase`` of ``window`` words. A shorter item is one phrase."""
+    """Each distinct ``item_id`` and ``phrase`` of ``window`` words, or of a whole short item."""
     if window < 1:
         raise ValueError("A window needs at least one word")
 
@@ -173,7 +173,7 @@ def find_contamination(
     """Add what each document shares with a benchmark, which has an ``item_id`` and a ``text``.
 
     ``n_hit`` of its ``n_words`` lie in an occurrence of a window. ``removal_spans`` are the merged
-    occurrences, in code points, and ``item_ids`` the distinct ids of their items, sorted as strings.
+    occurrences, in code points, and ``item_ids`` their distinct items, sorted as strings.
     A null or empty text or item has no words. An item with a null id hits but is not listed.
     """
     name = spare_name(docs, "_hits")

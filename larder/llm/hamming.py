@@ -38,7 +38,9 @@ _STRIDE = 8
 _PAIR = ["swapped", "flips", "lower_path"]
 
 
-def hamming_links(fingerprints: DataFrame, max_bits: int, capacity: int = PAIR_CAPACITY) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, max_bits: int, capacity: int = PAIR_CAPACITY
+) -> DataFrame:
     """Links ``one`` to ``other`` that connect exactly what the pairs within ``max_bits`` connect.
 
     The input has distinct, non-null ``fingerprint`` values and should be cheap to read twice. Each
@@ -53,7 +55,8 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, capacity: int = PAIR_C
         [pair] = members.slice(0, 1).to_pylist()
         values = np.sort(members["value"].to_numpy().view(np.uint64))
         budgets = [early_budgets[pair["swapped"]]] * HALF + [max_bits] * HALF
-        roots = _component_roots(len(values), *close_pairs(values, pair, budgets))
+        errors = (pair["flips"] % 2**BITS).bit_count()
+        roots = _component_roots(len(values), *close_pairs(values, pair["depth"], errors, budgets))
         linked = np.flatnonzero(roots != np.arange(len(values)))
         originals = (values << HALF | values >> HALF if pair["swapped"] else values).view(np.int64)
         return pa.table({"one": originals[linked], "other": originals[roots[linked]]})
@@ -62,32 +65,44 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, capacity: int = PAIR_C
     return pairs.groupBy("depth", *_PAIR).applyInArrow(link_pair, "one long, other long")
 
 
-def close_pairs(values: np.ndarray, pair: dict, budgets: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(
+    values: np.ndarray, depth: int, errors_so_far: int, budgets: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
     """The indices of the sorted values that meet at the leaves below one pair of nodes.
 
     ``budgets`` says for each level how many bits may differ up to there. A node is a range of the
-    values, and a node that is paired with itself has no errors yet.
+    values. Without errors so far, they all lie in one node, which is paired with itself.
     """
-    size, depth = len(values), pair["depth"]
-    errors = np.array([(pair["flips"] % 2**BITS).bit_count()])
-    second = np.count_nonzero((values ^ values[0]) >> (BITS - depth) == 0) if errors[0] else 0
-    left, right = np.array([[0], [second or size]]), np.array([[second], [size]])
+    size = len(values)
+    in_first_node = np.count_nonzero((values ^ values[0]) >> (BITS - depth) == 0)
+    left = np.array([[0], [in_first_node]])
+    right = np.array([[in_first_node], [size]]) if errors_so_far else left
+    left, right, errors = _prune(left, right, np.array([errors_so_far]), errors_so_far)
 
     for level in range(depth, BITS):
+        if not len(errors):
+            break
         zeros_before = np.append(0, np.cumsum(values >> (BITS - 1 - level) & 1 == 0))
         (left_0, left_1), (right_0, right_1) = (_children(n, zeros_before) for n in (left, right))
-        left = np.hstack([left_0, left_1, left_0, left_1])
-        right = np.hstack([right_0, right_1, right_1, right_0])
-        errors = np.concatenate([errors, errors, errors + 1, errors + 1])
-        inhabited = (left[0] < left[1]) & (right[0] < right[1])
-        # This also drops mirror images, and single values that are paired with themselves.
-        has_a_later_partner = left[0] + 1 < right[1]
-        alive = np.flatnonzero(inhabited & has_a_later_partner & (errors <= budgets[level]))
-        left, right, errors = left[:, alive], right[:, alive], errors[alive]
-        if not len(alive):
-            break
-    distinct = (left[0] < right[0]) & (right[0] < size)
-    return left[0, distinct], right[0, distinct]
+        left, right, errors = _prune(
+            np.hstack([left_0, left_1, left_0, left_1]),
+            np.hstack([right_0, right_1, right_1, right_0]),
+            np.concatenate([errors, errors, errors + 1, errors + 1]),
+            budgets[level],
+        )
+    return left[0], right[0]
+
+
+def _prune(
+    left: np.ndarray, right: np.ndarray, errors: np.ndarray, budget: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keep the pairs within budget in which some value on the left precedes one on the right.
+
+    That also drops mirror images, and single values that are paired with themselves.
+    """
+    inhabited = (left[0] < left[1]) & (right[0] < right[1])
+    alive = np.flatnonzero(inhabited & (left[0] + 1 < right[1]) & (errors <= budget))
+    return left[:, alive], right[:, alive], errors[alive]
 
 
 def _children(nodes: np.ndarray, zeros_before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -76,7 +76,9 @@ def sharding(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumn("grown_shard", grown)
 
 
-def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 1,024 tokens.
 
     The tokenizer file is in ``tokenizer_folder``, or else in the one that TOKENIZER_DIR names.
@@ -96,7 +98,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _in_fold(0, folds=5)
     model = fit_toxicity(docs.where(~held_out), labels.where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ class ContextTree:
             marker = 1 << 8 * length
             wanted = grams[waiting] & (marker - 1) | marker
             after = np.searchsorted(self.grams, wanted).clip(max=len(self.grams) - 1)
-            # The grams of a context lie together, so one of the two neighbours has it, or none does.
+            # A context's grams lie together, so if it is known, one of the two neighbours has it.
             near = np.where(self.grams[after] >> 8 == wanted >> 8, after, after - 1)
             seen, known = self.grams[near] == wanted, self.grams[near] >> 8 == wanted >> 8
             bits[waiting] += np.where(seen, self.symbol_bits[near], self.escape_bits[near] * known)
@@ -104,7 +104,8 @@ def fit_languages(
 
     def tree(lang: str) -> ContextTree:
         own = table.filter(pc.field("lang") == lang).sort_by("gram")
-        return ContextTree(*(own[name].to_numpy() for name in ("gram", "symbol_bits", "escape_bits")))
+        columns = own.select(["gram", "symbol_bits", "escape_bits"]).columns
+        return ContextTree(*(column.to_numpy() for column in columns))
 
     languages = sorted(table["lang"].unique().to_pylist())
     return LanguageModel(order, {lang: tree(lang) for lang in languages})

@@ -39,9 +39,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     That covers card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses,
     dates from 1900 to 2099, and the ASCII letters and digits of e-mail mailboxes. A value with a
-    wrong check digit or a field out of range stays as it is. A pseudonym is valid too, and keeps the
-    punctuation, card network, country and mail domain. Like any permutation, this one leaves about
-    one value of each format in place.
+    wrong check digit or a field out of range stays as it is. A pseudonym is valid too, and keeps
+    the punctuation, card network, country and mail domain. Like any permutation, this one leaves
+    about one value of each format in place.
 
     Spans have a ``kind``, a ``start`` and an exclusive ``end``, in code points of the new text. A
     null text stays null and has no spans.
@@ -82,8 +82,9 @@ def _rewrite(docs: DataFrame, cipher: Feistel) -> DataFrame:
     result = F.col(name)
     suspect = F.when(F.col("text").rlike(_TELLTALE), F.make_valid_utf8("text"))
     rewritten = docs.withColumn(name, rewrite_batch(suspect))
+    text = F.when(F.size(result["spans"]) > 0, result["text"]).otherwise(F.col("text"))
     return (
-        with_text(rewritten, F.when(F.size(result["spans"]) > 0, result["text"]).otherwise(docs.text))
+        with_text(rewritten, text)
         .withColumn("personal_data", F.coalesce(result["spans"], F.array().cast(_SPANS)))
         .drop(name)
     )

@@ -53,7 +53,7 @@ STANDARD_RULES = (
 
 @dataclass(frozen=True)
 class RuleProfile:
-    """What a sample shows: each rule's ``seconds``, and how many texts each set of rules rejects."""
+    """What a sample shows: each rule's ``seconds``, and its texts per set of rejecting rules."""
 
     seconds: Mapping[str, float]
     outcomes: Mapping[frozenset[str], int]

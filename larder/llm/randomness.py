@@ -119,6 +119,7 @@ def _normal_tail(score: Column) -> Column:
     def tail(z: Column) -> Column:
         base = 1 / (1 + F.abs(z) * (_ERFC_SCALE / 2**0.5))
         series = sum(term * base**power for power, term in enumerate(_ERFC_TERMS, 1))
-        return let(series * F.exp(-z * z / 2) / 2, lambda far: F.when(z >= 0, far).otherwise(1 - far))
+        beyond = series * F.exp(-z * z / 2) / 2
+        return F.abs((z < 0).cast("double") - beyond)
 
     return let(score, tail)

@@ -125,8 +125,8 @@ def _test(token: Column) -> Column:
     def graded(encoding: Column) -> Column:
         stratum = F.concat_ws("/", encoding["name"], F.length(F.bin(F.length(token))))
         p_value = F.greatest(battery(token, encoding["alphabet"]), F.lit(_LEAST_P_VALUE))
-        grade = F.floor(-F.log2(p_value) * _GRADES_PER_BIT)
-        return F.when(encoding.isNotNull(), F.struct(stratum.alias("stratum"), grade.alias("grade")))
+        grade = F.floor(-F.log2(p_value) * _GRADES_PER_BIT).alias("grade")
+        return F.when(encoding.isNotNull(), F.struct(stratum.alias("stratum"), grade))
 
     return let(infer_encoding(token), graded)
 

@@ -58,7 +58,8 @@ def near_duplicates(
     Null and empty texts are linked like any other, through their fingerprint 0. Null ids are passed
     over, so only a group without any id has a null ``component_id``.
     """
-    rows = materialize(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "simhash")
+    own = fingerprint(shingle_words).alias("fingerprint")
+    rows = materialize(docs.select("doc_id", own), "simhash")
     lowest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
     grouped = _with_group(lowest, max_bits)
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
@@ -96,7 +97,7 @@ def drop_near_duplicates(
 
 
 def _with_group(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Add to distinct fingerprints their ``group``: the lowest fingerprint that they are linked to."""
+    """Add to distinct fingerprints their ``group``: the lowest one that they are linked to."""
     stored = materialize(distinct, "fingerprints")
     roots = component_roots(hamming_links(stored, max_bits), "one", "other")
     rooted = stored.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")

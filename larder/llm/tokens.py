@@ -63,7 +63,8 @@ class MergeTable:
         pre_tokens, lengths, special_counts = [], [], []
         for content in texts.to_pylist():
             text, before = content.decode(errors="replace"), len(pre_tokens)
-            stretches = special.split(text) if any(each in text for each in self.specials) else [text]
+            has_special = any(each in text for each in self.specials)
+            stretches = special.split(text) if has_special else [text]
             for stretch in stretches:
                 pre_tokens += PRE_TOKEN.findall(stretch)
             lengths.append(len(pre_tokens) - before)
@@ -73,7 +74,7 @@ class MergeTable:
         return pa.array(run_sums(counts, offsets(lengths)) + special_counts, pa.int64())
 
     def count_survivors(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The number of symbols left in each non-empty byte sequence when nothing merges any more."""
+        """The number of symbols left in each non-empty byte sequence after all merges."""
         survivors = np.diff(bounds)
         active = np.arange(len(survivors))
         symbols = content.astype(np.int32)
@@ -113,6 +114,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No begin or end token is added. The string of a special token counts as that one token. A null
     or empty text has 0. Only the machine that starts the job has to see the file.
+
+    What is a letter or a digit follows the Unicode version of the ``regex`` package, so characters
+    newer than a tokenizer library's own tables may be cut differently than there.
     """
     table = MergeTable.load(tokenizer_path)
     return docs.withColumn("n_tokens", map_texts(table.count_texts, "long"))
@@ -125,7 +129,7 @@ def _leftmost_disjoint(places: np.ndarray) -> np.ndarray:
 
 
 def _byte_characters() -> dict[int, str]:
-    """How tokenizer files spell bytes: visible Latin-1 ones as they are, the rest from U+0100 on."""
+    """How tokenizer files spell bytes: visible Latin-1 as it is, the rest from U+0100 on."""
     visible = [byte for byte in range(33, 256) if chr(byte).isprintable()]
     hidden = sorted(set(range(256)).difference(visible))
     stand_ins = {byte: chr(256 + place) for place, byte in enumerate(hidden)}

@@ -33,7 +33,7 @@ def _lexicon(name: str, words: str) -> Voter:
 
 
 def _phrase(name: str, cues: str, pattern: str) -> Voter:
-    """A pattern, which is only tried on texts that have one of the words that it cannot do without."""
+    """A pattern, which is only tried on texts that have one of the words that it needs."""
     return Voter(name, cues.split(), rf"(?iU)\b(?:{pattern})\b")
 
 

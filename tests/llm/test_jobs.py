@@ -54,8 +54,11 @@ def test_a_job_matches_its_sql(frames, folder, job):
     assert_matches_sql(stated.dtypes, stated.collect(), connection, sql)
 
 
-def test_native_jobs_run_no_python_and_the_others_shuffle_no_text(frames):
-    plans = {job: frame._jdf.queryExecution().executedPlan().toString() for job, frame in frames.items()}
+def test_native_jobs_run_no_python_and_the_others_shuffle_no_text(frames, capsys):
+    plans = {}
+    for job, frame in frames.items():
+        frame.explain()
+        plans[job] = capsys.readouterr().out
     assert not [job for job in NATIVE if re.search("Python|Arrow|Pandas", plans[job])]
     assert not [job for job in MAP_ONLY if "Exchange" in plans[job]]
     assert all(plans[job].count("ArrowEvalPython") == 1 for job in MAP_ONLY)
@@ -77,8 +80,8 @@ def test_no_personal_data_survives(rows, docs):
 def test_shards_carry_sizes_and_checksums(rows, docs):
     for row, doc in zip(rows[jobs.sharding], docs, strict=True):
         content = doc.text.encode()
-        assert (row.size, row.text_crc32, row.law) == (len(content) + 16, zlib.crc32(content), "key")
-        assert row.grown_shard in (row.shard, 40)
+        assert (row.size, row.text_crc32) == (len(content) + 16, zlib.crc32(content))
+        assert row.law == "key" and row.grown_shard in (row.shard, 40)
     assert {row.shard for row in rows[jobs.sharding]} == set(range(40))
 
 

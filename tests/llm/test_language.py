@@ -20,7 +20,8 @@ TRAINING = {lang: [prose(seed, 60, own) for seed in range(8)] for lang, own in L
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [{"lang": lang, "text": text} for lang, texts in TRAINING.items() for text in texts]
-    return table(spark, [*rows, {"text": "no language"}, {"lang": "dd"}, {"lang": "ee", "text": ""}])
+    rows += [{"text": "no language"}, {"lang": "dd"}, {"lang": "ee", "text": ""}]
+    return table(spark, rows)
 
 
 def contexts(text: str, order: int):
@@ -51,12 +52,13 @@ def bits_by_hand(training: list[str], text: str, order: int) -> float:
 
 @pytest.mark.parametrize("order", [0, 4, 6])
 def test_code_lengths_equal_those_of_a_plain_coder(examples, order):
-    texts = [*(text or "" for text in ODD_TEXTS), *(prose(99, 40, own) for own in LANGUAGES.values())]
+    texts = [text or "" for text in ODD_TEXTS] + [prose(99, 40, own) for own in LANGUAGES.values()]
     model = fit_languages(examples, order)
     assert list(model.trees) == list(LANGUAGES)
     found = model.code_lengths(pa.array([text.encode() for text in texts])).to_pylist()
     for lengths, text in zip(found, texts):
-        assert lengths == pytest.approx([bits_by_hand(own, text, order) for own in TRAINING.values()])
+        expected = [bits_by_hand(own, text, order) for own in TRAINING.values()]
+        assert lengths == pytest.approx(expected)
 
 
 def test_a_pruned_tree_is_bounded_and_still_a_code(examples):

@@ -28,7 +28,8 @@ def targets_by_hand(sizes: dict, weights: dict, share: float, epochs: float) ->
     while waiting := sizes.keys() - targets.keys():
         unit = (budget - sum(targets.values())) / sum(weights[name] for name in waiting)
         over = [name for name in waiting if unit * weights[name] > epochs * sizes[name]]
-        targets |= {name: min(unit * weights[name], epochs * sizes[name]) for name in over or waiting}
+        for name in over or waiting:
+            targets[name] = min(unit * weights[name], epochs * sizes[name])
     return targets
 
 

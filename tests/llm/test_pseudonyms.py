@@ -53,8 +53,8 @@ def digits_of(text: str) -> str:
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_the_network_permutes_any_range_and_can_be_undone(size):
     images = [Feistel(KEY).permute(number, size, "t") for number in range(size)]
-    assert sorted(images) == list(range(size))
-    assert [Feistel(KEY, inverse=True).permute(each, size, "t") for each in images] == sorted(images)
+    undone = [Feistel(KEY, inverse=True).permute(image, size, "t") for image in images]
+    assert sorted(images) == undone == list(range(size))
 
 
 @pytest.mark.parametrize("value, kind", VALUES.items())

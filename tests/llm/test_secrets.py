@@ -14,8 +14,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 # Every credential in this file is made up for the tests.
 ALPHABETS = randomness.ONE_CASE_ENCODINGS | randomness.MIXED_CASE_ENCODINGS
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 SHAPES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    ("assign", ASSIGNMENT, 8),
     ("access", "()(AKIA[A-Z0-9]+)", 16),
     ("hex", "()([0-9a-f]+)", 32),
 ]
@@ -82,7 +83,7 @@ def test_p_values_equal_their_formulas(spark):
 
 
 def test_random_keys_are_reported_and_regular_tokens_are_not(spark):
-    secrets = [key for each in ALPHABETS.values() for n in (24, 40, 90) for key in keys(each, n, 20)]
+    secrets = [key for own in ALPHABETS.values() for n in (24, 40, 90) for key in keys(own, n, 20)]
     words = [prose(seed, 8).replace(" ", "") for seed in range(200)]
     texts = [f"é {token}." for token in [*secrets, *NOT_RANDOM, *words]]
     reported = {

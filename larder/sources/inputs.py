@@ -37,6 +37,10 @@ LINES_SCHEMA = schema_of(
 
 FILES_PER_BATCH = 1000
 
+# Spark ignores files that are a week older than the newest it has seen. A delayed file keeps its
+# old time when it is moved into place, so the limit is put beyond any real age.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_table(
     spark: SparkSession, folder: str, table: str, schema: StructType | None = None
@@ -49,8 +53,8 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema: StructTyp
     """One input table as a stream that also picks up files added to it later."""
     # Spark streams folders and patterns only; the braces make a pattern that fits a file as well.
     pattern = _path(folder, f"{{{table}}}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(schema).parquet(pattern)
 
 
 def standing(spark: SparkSession, folder: str) -> Delivery:

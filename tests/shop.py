@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -117,12 +118,15 @@ def write_drop(folder: Path | str, **replaced: Rows) -> str:
     return str(folder)
 
 
-def write_inputs(folder: Path, tables: Mapping[str, pa.Table]) -> str:
+def write_inputs(folder: Path, tables: Mapping[str, pa.Table], days_old: int = 0) -> str:
     """Add one file to each of these tables in an input folder of the jobs."""
+    modified = (datetime.now(UTC) - timedelta(days=days_old)).timestamp()
     for name, table in tables.items():
         parts = folder / f"{name}.parquet"
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, parts / f"part-{len(list(parts.iterdir()))}.parquet")
+        part = parts / f"part-{len(list(parts.iterdir()))}.parquet"
+        pq.write_table(table, part)
+        os.utime(part, (modified, modified))
     return str(folder)
 
 

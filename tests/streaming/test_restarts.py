@@ -42,13 +42,13 @@ def results(spark, tmp_path_factory, outputs):
     for run in range(RUNS):
         forget_last_commits(outputs)
         arrived = {name: tables[name].take(rows[run::RUNS]) for name, rows in arrival.items()}
-        shop.write_inputs(inputs, arrived)
+        shop.write_inputs(inputs, arrived, days_old=30 * run)
         latest = concurrently(spark, resume, STREAMS)
     return latest
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_replayed_batches_and_late_rows_change_nothing(results, messy_folder, name):
+def test_replayed_batches_late_rows_and_old_files_change_nothing(results, messy_folder, name):
     result = results[name]
     with duckdb_over(messy_folder) as database:
         assert_matches_sql(result.dtypes, result.collect(), database, expected_sql(name))

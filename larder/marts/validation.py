@@ -23,7 +23,6 @@ from larder.marts.model import (
     source_tables,
 )
 from larder.operators.checks import Check, EqualityCheck, Keys, ReferentialCheck, RowCheck, enforce
-from larder.operators.compare import fingerprint
 from larder.operators.tally import tally
 from larder.quality.standards import link
 from larder.runtime import together
@@ -88,8 +87,11 @@ VALIDATIONS: tuple[Check, ...] = (
     *OUTPUT_CHECKS,
     _same("catalogue_preserved", DIM_PRODUCT, "products", PRODUCTS.columns),
     _same("orders_preserved", FACT_ORDERS, "orders", ORDERS.columns),
-    # Fingerprints spare the largest table a shuffle of both copies.
-    _same("items_preserved", "item_fact_fingerprint", "item_fingerprint", ("fingerprint",)),
+    EqualityCheck(
+        "items_preserved",
+        Keys(FACT_ORDER_ITEMS, ["eval_set", *ITEM_COLUMNS]),
+        Keys(ITEMS, ["item_set", *ITEM_COLUMNS]),
+    ),
     _copied("aisle_labels", DIM_PRODUCT, "aisles", AISLES.columns),
     _copied("department_labels", DIM_PRODUCT, "departments", DEPARTMENTS.columns),
     _copied("item_order_columns", FACT_ORDER_ITEMS, "orders", ORDERS.columns),
@@ -197,14 +199,7 @@ def validation_tables(gold: Mapping[str, DataFrame], source: Delivery) -> dict[s
             F.count_distinct("product_id").alias("recounted_distinct_products")
         ),
     ).fillna(0, "recounted_orders_with_items")
-    return {
-        **source_tables(source),
-        **gold,
-        "recounted_baskets": baskets,
-        "recounted_users": users,
-        "item_fact_fingerprint": fingerprint(items.select("eval_set", *ITEM_COLUMNS)),
-        "item_fingerprint": fingerprint(source.order_items.select("item_set", *ITEM_COLUMNS)),
-    }
+    return {**source_tables(source), **gold, "recounted_baskets": baskets, "recounted_users": users}
 
 
 def totals(gold: Mapping[str, DataFrame], source: Delivery) -> DataFrame:

@@ -79,3 +79,12 @@ def test_sound_tables_pass_every_validation_on_some_rows(spark, messy_folder):
     results = gold_validation(spark, messy_folder).collect()
     assert sorted(row.check_name for row in results) == sorted(DEFECTS)
     assert all(row.status == "PASS" and row.total_rows > row.failed_rows == 0 for row in results)
+
+
+def test_lost_items_are_counted_one_by_one(spark):
+    source = shop.delivery(spark)
+    gold = rows_of(draft_gold(source))
+    gold[FACT_ORDER_ITEMS] = gold[FACT_ORDER_ITEMS].where("order_id != 13")
+    checks = [check for check in VALIDATIONS if check.name == "items_preserved"]
+    result = run_checks(validation_tables(gold, source), checks).first()
+    assert (result.failed_rows, result.total_rows) == (3, 6)

@@ -132,7 +132,7 @@ def _top(frame: DataFrame, measure: str, tie_breaker: str, places: int) -> DataF
 def _with_buyers(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items with the ``user_id`` of their order, which is null if the order is unknown."""
     lines = items.select("order_id", "product_id", "reordered")
-    return lookup(lines, orders.select("order_id", "user_id"), ["order_id"])
+    return lines.join(orders.select("order_id", "user_id"), "order_id", "left")
 
 
 def _reach(purchases: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from larder.functions.expressions import as_rows, ratio
 from larder.functions.measures import reorder_counts, reorder_rate, reorder_sums
 from larder.marts.model import ELIGIBLE
-from larder.operators.joins import lookup
 from larder.operators.tally import tally
 
 REORDER_FACTORS = ("add_to_cart_order", "order_number", "days_since_prior_order")
@@ -101,11 +100,8 @@ def reorder_curves(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     First orders have no interval and form a point of their own, with a null value.
     """
-    placed = lookup(
-        items.select("order_id", "add_to_cart_order", "reordered"),
-        orders.select("order_id", "order_number", "days_since_prior_order"),
-        ["order_id"],
-        "inner",
+    placed = items.select("order_id", "add_to_cart_order", "reordered").join(
+        orders.select("order_id", "order_number", "days_since_prior_order"), "order_id"
     )
     points = as_rows(
         {"factor": name, "factor_value": F.col(name).cast("double")} for name in REORDER_FACTORS

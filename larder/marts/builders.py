@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from larder.datasets import AISLES, DEPARTMENTS, ITEM_COLUMNS, ORDERS, PRODUCTS
 from larder.functions.expressions import ratio
-from larder.operators.joins import lookup
 from larder.operators.schema import project
 from larder.operators.tally import ones, tally
 
@@ -31,7 +30,7 @@ def dim_product(products: DataFrame, aisles: DataFrame, departments: DataFrame)
     """Every product, sold or not, with the names of its aisle and its department."""
     dimension = project(products, PRODUCTS.columns)
     for category, dataset in ((aisles, AISLES), (departments, DEPARTMENTS)):
-        dimension = lookup(dimension, project(category, dataset.columns), dataset.key)
+        dimension = dimension.join(project(category, dataset.columns), list(dataset.key), "left")
     return dimension.select("product_id", "product_name", *AISLES.columns, *DEPARTMENTS.columns)
 
 
@@ -40,7 +39,7 @@ def fact_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     An item is one product in one order, not a quantity, so ``item_count`` is always 1.
     """
-    facts = lookup(_by_set(items), project(orders, ORDERS.columns), _ORDER_IN_SET, "inner")
+    facts = _by_set(items).join(project(orders, ORDERS.columns), _ORDER_IN_SET)
     return facts.selectExpr(*ORDERS.columns, *ITEM_COLUMNS[1:], "1L AS item_count")
 
 

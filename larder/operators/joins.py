@@ -20,6 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     it they are shared, and all rows of a hot key end up in one task. The greatest and the least of
     a key and itself are just that key, but Spark does not know it. Joining on the one and passing
     on the other gives the join a partitioning of its own, so it can always be split.
+
+    The price is that filters on the key do not reach the scans. Where no step on the same key
+    adjoins the join, a plain one is better.
     """
     renamed = {key: spare_name(rows, f"_key_{place}") for place, key in enumerate(keys)}
     same_keys = " AND ".join(

@@ -1,5 +1,7 @@
 import pytest
 
+from larder.datasets import ITEM_COLUMNS, ORDERS
+from larder.marts.builders import fact_order_items
 from larder.operators.joins import flag_matches, lookup, matched, unmatched
 from larder.operators.tally import ones, tally
 from tests import shop
@@ -83,3 +85,13 @@ def test_a_hot_key_is_split_in_each_of_several_lookups_on_that_key(spark, facts,
 
     assert_rows(result, [(20_002,)])
     assert split_joins(result) == 2
+
+
+def test_a_huge_basket_is_split_in_the_item_fact(spark, facts, split_joins):
+    orders = spark.range(60_000).selectExpr("id", "id", "'prior'", "1", "0", "0", "0D")
+    items = facts.selectExpr("'prior'", "key", "amount", "1", "0").toDF("item_set", *ITEM_COLUMNS)
+    built = fact_order_items(orders.toDF(*ORDERS.columns), items)
+    result = built.selectExpr("count(DISTINCT product_id)")
+
+    assert_rows(result, [(60_000,)])
+    assert split_joins(result) == 1

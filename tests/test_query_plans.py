@@ -54,3 +54,8 @@ def test_a_few_keys_are_picked_from_a_keyed_table_before_its_shuffle(spark, tmp_
         keyed.upsert(spark.range(100).selectExpr("id", f"{write} AS write"))
     steps = explain(matched(keyed.read(), materialize(spark.range(3), "keys"), ["id"]))
     assert steps.index("Exchange") < steps.index("BroadcastHashJoin")
+
+
+def test_a_filter_on_the_item_fact_reaches_all_three_scans(spark, sample_folder, explain):
+    facts = all_jobs()["gold_fact_order_items"](spark, sample_folder).where("order_id = 5")
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(order_id,5\)", explain(facts))) == 3

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.datasets import ORDERS, PRODUCTS, Dataset
 from larder.marts.builders import USER_KEY
-from larder.marts.history import validity_periods
+from larder.marts.history import close_absent, validity_periods
 from larder.marts.model import ITEMS, USER_BEHAVIOR
 from larder.operators.rules import split
 from larder.operators.tally import stack
@@ -47,10 +47,11 @@ def merge_catalog(spark: SparkSession, folder: str, output: str | None = None) -
 def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
     """Give every version that a product has had across both deliveries, with its period.
 
-    A merge keeps only the last one; this shows when a product was renamed or moved.
+    A merge keeps only the last one; this shows when a product was renamed, moved or removed.
     """
-    loads = stack([standing(spark, folder).products, incoming(spark, folder).products])
-    return validity_periods(split(annotate_standard(loads, PRODUCTS.name)).valid, PRODUCTS)
+    latest = incoming(spark, folder).products
+    loads = annotate_standard(stack([standing(spark, folder).products, latest]), PRODUCTS.name)
+    return close_absent(validity_periods(split(loads).valid, PRODUCTS), latest, PRODUCTS)
 
 
 def merge_baskets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

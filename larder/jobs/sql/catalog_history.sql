@@ -9,5 +9,9 @@ changed AS (
     QUALIFY product_name IS DISTINCT FROM lag(product_name) OVER loads
         OR aisle_id != lag(aisle_id) OVER loads OR department_id != lag(department_id) OVER loads
 )
-SELECT *, lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to
+SELECT *, coalesce(
+    lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from),
+    if(product_id IN (SELECT product_id FROM incoming_products), NULL,
+       greatest(valid_from, (SELECT max(_ingested_at) FROM incoming_products)))
+) AS valid_to
 FROM changed

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.datasets import Dataset
+from larder.operators.joins import flag_matches
 from larder.operators.sequences import MINUTE_IN_MICROSECONDS, least_after
 from larder.sources.scratch import materialize
 
@@ -34,3 +35,15 @@ def validity_periods(rows: DataFrame, dataset: Dataset) -> DataFrame:
     )
     periods = least_after(changes, key, "moment", "valid_from", "valid_to", MINUTE_IN_MICROSECONDS)
     return periods.drop("moment")
+
+
+def close_absent(periods: DataFrame, full_delivery: DataFrame, dataset: Dataset) -> DataFrame:
+    """End the current period of each key that a complete delivery no longer mentions.
+
+    It ends with that delivery's last load, when the absence became certain, but not before it
+    began. A key that the delivery mentions only in invalid rows stays open.
+    """
+    last_load = full_delivery.select(F.max("_ingested_at")).scalar()
+    end = F.when(~F.col("_mentioned"), F.greatest("valid_from", last_load))
+    flagged = flag_matches(periods, full_delivery, dataset.key, "_mentioned")
+    return flagged.withColumn("valid_to", F.coalesce("valid_to", end)).drop("_mentioned")

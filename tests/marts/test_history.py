@@ -1,4 +1,5 @@
-from larder.datasets import AISLES
+from larder.datasets import AISLES, PRODUCTS
+from larder.jobs.incremental import catalog_history
 from larder.marts.history import validity_periods
 from tests import shop
 from tests.comparing import assert_rows
@@ -26,3 +27,13 @@ def test_only_a_change_that_its_load_agrees_on_starts_a_period(spark):
             (2, "jam", shop.hour(5), None),
         ],
     )
+
+
+def test_a_removed_product_is_closed_and_one_delivered_invalid_stays_open(spark, tmp_path):
+    tables = {
+        "products": [(1, "kept", 1, 1), (2, "removed", 1, 1), (3, "spoilt", 1, 1)],
+        "incoming_products": [(1, "kept", 1, 1, 5), (3, " ", 1, 1, 6), (None, "no id", 1, 1, 9)],
+    }
+    loaded = {name: shop.loaded_table(PRODUCTS, rows) for name, rows in tables.items()}
+    history = catalog_history(spark, shop.write_inputs(tmp_path, loaded))
+    assert_rows(history.select("product_id", "valid_to"), [(1, None), (2, shop.hour(9)), (3, None)])

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from larder.datasets import EVAL_SETS, ORDERS, Delivery
 from larder.functions.expressions import as_rows
 from larder.marts.builders import dim_product
-from larder.operators.joins import flag_matches, lookup, matched, unmatched
+from larder.operators.joins import flag_matches, lookup, unmatched
 from larder.operators.tally import ones, stack, stack_labelled, tally
-from larder.quality.findings import repeated_keys
 from larder.sources.scratch import materialize
 
 SIDES = ("published", "recomputed")
 
+# A basket with more claimants and more items than this is not listed once per claimant. The number
+# changes no result; it bounds by how much the other baskets can multiply.
+CROWD = 16
+
+_GROUP = ["side", "user_id", "eval_set"]
+_BASKET = ["side", "eval_set", "order_id"]
+_POOL = ["side", "eval_set", "pool"]
+
 
 def stale_order_columns(standing: Delivery, incoming_orders: DataFrame) -> DataFrame:
     """Per order and column, how many incoming rows differ from what its item facts carry."""
@@ -119,37 +126,41 @@ def _user_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Rows whose ``orders``, ``items`` and ``products`` add up to those of each side's user group.
 
     In unchecked data many users can claim one order id with a huge basket, and giving each their
-    own copy of it would multiply the two. So the largest basket that a group shares with others is
-    only counted, and just the products of its other baskets are listed and looked up in it.
+    own copy of it would multiply the two. So the groups that claim the same set of such *crowded*
+    baskets form a pool, whose products are listed once. Only a group's other baskets are listed for
+    it, and their products looked up in its pool.
     """
-    group, basket = ["side", "user_id", "eval_set"], ["side", "eval_set", "order_id"]
-    claim, line = [*group, "order_id"], [*basket, "product_id"]
+    claim = [*_GROUP, "order_id"]
     claims = materialize(tally(claim, ones(orders, claim, "orders")), "claimed-orders")
-    items = ones(items, line, "items")
-    shared = materialize(
-        tally(line, matched(items, repeated_keys(claims, basket), basket)), "shared-baskets"
-    )
-    sizes = shared.groupBy(*basket).agg(
-        F.sum("items").alias("items"), F.count("product_id").alias("products")
-    )
-    largest = materialize(
-        lookup(claims, sizes, basket, "inner")
-        .groupBy(*group)
-        .agg(F.expr("max(struct(products, items, order_id)) AS basket"))
-        .select(*group, "basket.*"),
-        "largest-shared-baskets",
-    )
+    lines = items.select(*_BASKET, "product_id")
+    sizes = tally(_BASKET, ones(claims, _BASKET, "claimants"), ones(lines, _BASKET, "items"))
+    crowded = materialize(sizes.where(f"claimants > {CROWD} AND items > {CROWD}"), "crowded")
+    members, pooled = _pools(lookup(claims, crowded, _BASKET, "inner"), lines)
 
-    of_own = lookup(items, unmatched(claims, sizes, basket), basket, "inner")
-    of_shared = unmatched(claims, largest, claim).join(shared, basket)
     listed = (
-        stack([of_own, of_shared]).groupBy(*group, "product_id").agg(F.sum("items").alias("items"))
+        lines.join(unmatched(claims, crowded, _BASKET), _BASKET)
+        .groupBy(*_GROUP, "product_id")
+        .agg(F.count("*").alias("items"))
+    )
+    probes = lookup(listed, members.select(*_GROUP, "pool"), _GROUP)
+    others = flag_matches(probes, pooled, [*_POOL, "product_id"], "counted").selectExpr(
+        *_GROUP, "items", "int(product_id IS NOT NULL AND NOT counted) AS products"
     )
-    probes = lookup(listed, largest.select(*claim), group)
-    others = flag_matches(probes, shared, line, "counted").selectExpr(
-        *group, "items", "int(product_id IS NOT NULL AND NOT counted) AS products"
+    variety = pooled.groupBy(*_POOL).agg(F.count("product_id").alias("products"))
+    return stack([claims, lookup(members, variety, _POOL), others])
+
+
+def _pools(crowded_claims: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each group's ``pool`` and its ``items`` there, and the distinct products of each pool."""
+    same_claims = ["side", "eval_set", "order_ids"]
+    groups = crowded_claims.groupBy(*_GROUP).agg(
+        F.expr("sort_array(collect_list(order_id)) AS order_ids"), F.sum("items").alias("items")
     )
-    return stack([claims, largest, others])
+    names = groups.groupBy(*same_claims).agg(F.min("user_id").alias("pool"))
+    members = materialize(lookup(groups, names, same_claims, "inner"), "pool-members")
+    baskets = members.where("user_id = pool").selectExpr(*_POOL, "explode(order_ids) AS order_id")
+    products = lines.join(baskets, _BASKET).select(*_POOL, "product_id").distinct()
+    return members, materialize(products, "pooled-products")
 
 
 def _any_differs(*measures: str) -> str:

@@ -1,7 +1,8 @@
-"""One order id that 30,000 users claim and 30,000 items name. Their join has 900M rows."""
+"""Order ids that 30,000 users claim and 30,000 items name. Each would join to 900M rows."""
 
 import pytest
 
+from larder.jobs.reconciliation import user_recompute_diff
 from larder.quality import findings, impact, staleness
 from tests import shop
 from tests.comparing import assert_rows
@@ -36,3 +37,31 @@ def test_every_claimant_gets_the_whole_basket_counted(spark, contested):
     published = shop.delivery(spark, orders=[(-n, n, "test", 1, 0, 0, None) for n in NUMBERS])
     changed = staleness.changed_users(published, contested).where("eval_set = 'prior'")
     assert_rows(changed.groupBy("recomputed_items", "recomputed_products").count(), [(SIZE,) * 3])
+
+
+def test_three_contested_baskets_are_counted_once_for_all_who_claim_the_same(spark):
+    def basket(order_id, products):
+        return [(order_id, product, 1, 0) for product in products]
+
+    # Every user claims orders 7 and 8, the even ones also order 9, and each two share a small one.
+    claims = [(order, user) for user in NUMBERS for order in (7, 8, 100 + user // 2)]
+    claims += [(9, user) for user in NUMBERS[1::2]]
+    items = basket(7, NUMBERS) + basket(8, range(11, SIZE + 11)) + basket(9, range(-4, SIZE - 4))
+    items += [item for pair in range(SIZE // 2 + 1) for item in basket(100 + pair, [0, 1, None])]
+    incoming = shop.delivery(
+        spark,
+        orders=[(*claim, "prior", 1, 0, 0, None) for claim in claims],
+        order_products_prior=items,
+    )
+    published = shop.delivery(spark, orders=[(-n, n, "test", 1, 0, 0, None) for n in NUMBERS])
+    changed = staleness.changed_users(published, incoming).where("eval_set = 'prior'")
+    assert_rows(
+        changed.groupBy("recomputed_orders", "recomputed_items", "recomputed_products").count(),
+        [(3, 2 * SIZE + 3, SIZE + 11, SIZE // 2), (4, 3 * SIZE + 3, SIZE + 15, SIZE // 2)],
+    )
+
+
+def test_pooling_changes_no_result(spark, messy_folder, monkeypatch):
+    listed = user_recompute_diff(spark, messy_folder).collect()
+    monkeypatch.setattr(staleness, "CROWD", 1)
+    assert_rows(user_recompute_diff(spark, messy_folder), listed)

@@ -116,7 +116,7 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Build Gold without publishing it and show every output validation with its counts.
 
     This is the dry run of the audit: it reports a failed validation where the audit would stop.
-    Sources from which the joins would lose or multiply rows raise ``ChecksFailed``.
+    Sources from which the joins could multiply rows raise ``ChecksFailed``.
     """
     source = standing(spark, folder)
     enforce(model.source_tables(source), model.BUILD_PRECONDITIONS)

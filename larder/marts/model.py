@@ -19,6 +19,7 @@ from larder.operators.checks import (
 from larder.quality.standards import link
 from larder.runtime import concurrently
 from larder.sources.scratch import Draft
+from larder.sources.tables import Layer
 
 DIM_PRODUCT = "gold_dim_product"
 FACT_ORDER_ITEMS = "gold_fact_order_items"
@@ -79,11 +80,10 @@ PRECONDITIONS: tuple[Check, ...] = (
     link("item_product", ITEMS, "product_id", "products"),
 )
 
-# What must hold before building. The other two cannot make a join lose or multiply rows, and the
-# checks on the item fact decide them as well, so a sound run shuffles the item keys only once.
-BUILD_PRECONDITIONS = tuple(
-    check for check in PRECONDITIONS if check.name not in ("items_key", "item_product")
-)
+# These cannot make a join multiply rows, and the keys and balances of the built tables decide them
+# as well. Leaving them until then spares a sound run every shuffle of the items but the builders'.
+_SHOWN_BY_GOLD = ("items_key", "item_product", "item_order", "order_basket")
+BUILD_PRECONDITIONS = tuple(check for check in PRECONDITIONS if check.name not in _SHOWN_BY_GOLD)
 
 
 def source_tables(delivery: Delivery) -> dict[str, DataFrame]:
@@ -122,19 +122,24 @@ def checked_user_behavior(orders: DataFrame, items: DataFrame) -> DataFrame:
     return builders.user_behavior(order_facts, builders.fact_order_items(orders, items))
 
 
-def draft_gold(source: Delivery) -> dict[str, Draft]:
-    """Compute all four tables into scratch space, without checking anything.
+def draft_gold(source: Delivery, gold: Layer | None = None) -> dict[str, Draft]:
+    """Compute all four tables, unchecked, as drafts for a ``gold`` layer or in scratch space.
 
     Each is built once, so the rows that are validated are the very rows that get published.
     """
+
+    def draft(name: str) -> Draft:
+        return gold.table(name).draft(tables[name]) if gold else Draft.of(tables[name], name)
+
     tables = {
         DIM_PRODUCT: builders.dim_product(source.products, source.aisles, source.departments),
         FACT_ORDER_ITEMS: builders.fact_order_items(source.orders, source.order_items),
         FACT_ORDERS: builders.fact_orders(source.orders, source.order_items),
     }
-    drafts = concurrently(source.spark, lambda name: Draft.of(tables[name], name), tables)
-    users = builders.user_behavior(drafts[FACT_ORDERS].rows, drafts[FACT_ORDER_ITEMS].rows)
-    return {**drafts, USER_BEHAVIOR: Draft.of(users, USER_BEHAVIOR)}
+    drafts = concurrently(source.spark, draft, tables)
+    facts = rows_of(drafts)
+    tables[USER_BEHAVIOR] = builders.user_behavior(facts[FACT_ORDERS], facts[FACT_ORDER_ITEMS])
+    return {**drafts, USER_BEHAVIOR: draft(USER_BEHAVIOR)}
 
 
 def rows_of(drafts: Mapping[str, Draft]) -> dict[str, DataFrame]:

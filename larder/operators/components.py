@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
 from larder.operators.tally import tally
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Iteration
 
 
 def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``root``, the lowest node connected to it. Roots have no row of their own."""
-    links = materialize(
+    steps = Iteration("links")
+    links = steps.advance(
         edges.select(
             F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("lower")
-        ).where("lower < node"),
-        "links",
+        ).where("lower < node")
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = steps.advance(_small_star(_large_star(links)))
     return links.withColumnRenamed("lower", "root")
 
 

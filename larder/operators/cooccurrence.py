@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup, matched, unmatched
 from larder.operators.tally import ones, stack, tally
-from larder.sources.scratch import materialize
+from larder.sources.scratch import Iteration, materialize
 
 PAIR = ["item_a", "item_b"]
 
@@ -69,9 +69,10 @@ def frequent_sets(lines: DataFrame, counts: DataFrame, min_shared: int) -> DataF
         .agg(F.expr("sort_array(collect_set(item)) AS rest"))
         .selectExpr("slice(rest, 1, 0) AS prefix", "rest", "1L AS weight")
     )
+    tails = Iteration("tails")
     while True:
         # Only what is left after pruning is shuffled and stored, with equal rows as one.
-        stored = materialize(tally(["prefix", "rest"], projected.where("size(rest) > 1")), "tails")
+        stored = tails.advance(tally(["prefix", "rest"], projected.where("size(rest) > 1")))
         extended = stored.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
             "concat(prefix, array(item)) AS prefix",
             "slice(rest, place + 2, size(rest)) AS rest",

@@ -29,8 +29,10 @@ class ReconciledGold(NamedTuple):
         return table_sizes(self.totals)
 
 
-def reconciled_gold(silver: Delivery, checks: Sequence[Check] = OUTPUT_CHECKS) -> ReconciledGold:
-    """The Gold tables, ready to be written, or ``ChecksFailed`` naming all that is wrong.
+def reconciled_gold(
+    silver: Delivery, checks: Sequence[Check] = OUTPUT_CHECKS, gold: Layer | None = None
+) -> ReconciledGold:
+    """The Gold tables, ready to be written to ``gold``, or ``ChecksFailed`` naming all that is wrong.
 
     Faulty input is never repaired, dropped or deduplicated. The preconditions come first, because
     joining repeated keys could multiply the rows without bound. ``checks`` are run on the tables.
@@ -38,7 +40,7 @@ def reconciled_gold(silver: Delivery, checks: Sequence[Check] = OUTPUT_CHECKS) -
     sources = source_tables(silver)
     try:
         enforce(sources, BUILD_PRECONDITIONS)
-        drafts = draft_gold(silver)
+        drafts = draft_gold(silver, gold)
         return ReconciledGold(drafts, validate(rows_of(drafts), silver, checks))
     except ChecksFailed:
         # If the sources are to blame, report all their faults rather than the first symptoms.
@@ -48,6 +50,6 @@ def reconciled_gold(silver: Delivery, checks: Sequence[Check] = OUTPUT_CHECKS) -
 
 def publish_gold(silver: Delivery, gold: Layer) -> dict[str, int]:
     """Replace the four Gold tables and return their sizes."""
-    built = reconciled_gold(silver)
+    built = reconciled_gold(silver, gold=gold)
     gold.publish(built.tables)
     return built.rows

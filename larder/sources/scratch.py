@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from dataclasses import dataclass
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,34 @@ class Draft:
     folder: str
 
     @classmethod
-    def of(cls, frame: DataFrame, label: str) -> Draft:
-        """Compute the frame now. The folder made for it goes away when the application ends."""
+    def of(cls, frame: DataFrame, label: str, within: str | None = None) -> Draft:
+        """Compute the frame now, into a ``temporary_folder``."""
         spark = frame.sparkSession
-        folder = temporary_folder(spark, label)
+        folder = temporary_folder(spark, label, within)
         frame.write.save(folder, DRAFT_FORMAT, mode="append")
         return cls(spark.read.load(folder, DRAFT_FORMAT, frame.schema), folder)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application."""
+        system, location = files.locate(self.rows.sparkSession, self.folder)
+        system.cancelDeleteOnExit(location)
+
+
+class Iteration:
+    """Stores each step of a loop, and removes the folder that it made for the step before."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest: Draft | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """The frame's stored rows. Those that the previous call returned can no longer be read."""
+        previous, self._latest = self._latest, Draft.of(frame, self._label)
+        if previous:
+            system, made_here = files.locate(frame.sparkSession, previous.folder)
+            system.delete(made_here, True)
+        return self._latest.rows
+
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """The frame's rows from a ``Draft``, for using them more than once or cutting their lineage."""
@@ -43,26 +65,29 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or scratch_folder(spark, "output")
 
 
-def temporary_folder(spark: SparkSession, label: str) -> str:
+def temporary_folder(spark: SparkSession, label: str, within: str | None = None) -> str:
     """Make a new, empty ``scratch_folder`` that goes away when the application ends."""
-    folder = scratch_folder(spark, label)
+    folder = scratch_folder(spark, label, within)
     system, made_here = files.locate(spark, folder)
     system.mkdirs(made_here)
     system.deleteOnExit(made_here)
     return folder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that every executor can reach."""
-    return files.child(_shared_root(spark), f"{label}-{uuid4().hex}")
+def scratch_folder(spark: SparkSession, label: str, within: str | None = None) -> str:
+    """A path that nothing has used yet, by default in the ``shared_root``."""
+    return files.child(within or shared_root(spark), f"{label}-{uuid4().hex}")
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not root and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="larder-"))
-    return context.getCheckpointDir()
+    return root or _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="larder-")

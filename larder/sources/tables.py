@@ -13,7 +13,7 @@ time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -25,7 +25,7 @@ from larder.datasets import DATASETS, Delivery
 from larder.errors import MissingTable, PartialPublication
 from larder.runtime import utc_now
 from larder.sources import files
-from larder.sources.scratch import DRAFT_FORMAT, Draft
+from larder.sources.scratch import DRAFT_FORMAT, Draft, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -105,18 +105,25 @@ class Table:
         version = self.version()
         return self.spark.read.load(self.location(version), version.file_format).dtypes
 
+    def draft(self, frame: DataFrame) -> Draft:
+        """Compute the frame where ``replace`` can take it over without writing it again.
+
+        That is scratch space if folders can be moved from there at once. Otherwise, as on an object
+        store, it is a new data folder of the table, which no reader sees until it is recorded.
+        """
+        movable = files.renames_at_once(self.spark, shared_root(self.spark), self.path)
+        return Draft.of(frame, "data", within=None if movable else self.path)
+
     def replace(self, content: Content, **notes: Any) -> Version:
         """Make ``content`` the current version. It may be computed from the table itself.
 
-        A draft is used up: where the file system allows, its files are moved instead of copied.
+        A draft is used up: where the file system allows, its files are taken over, not copied.
         """
         rows = content.rows if isinstance(content, Draft) else content
-        data_folder = f"data-{uuid4().hex}"
-        destination = files.child(self.path, data_folder)
-        if self._can_adopt(content):
-            files.rename(self.spark, content.folder, destination)
-        else:
-            rows.write.save(destination, self.file_format)
+        data_folder = self._adopt(content)
+        if not data_folder:
+            data_folder = _new_data_folder()
+            rows.write.save(files.child(self.path, data_folder), self.file_format)
         record = self._journal.append(
             data_folder=data_folder,
             file_format=self.file_format,
@@ -125,12 +132,19 @@ class Table:
         )
         return Version(**record)
 
-    def _can_adopt(self, content: Content) -> bool:
-        return (
-            isinstance(content, Draft)
-            and self.file_format == DRAFT_FORMAT
-            and files.renames_at_once(self.spark, content.folder, self.path)
-        )
+    def _adopt(self, content: Content) -> str | None:
+        """Make a draft's folder a data folder and return its name, or None if that takes a copy."""
+        if not isinstance(content, Draft) or self.file_format != DRAFT_FORMAT:
+            return None
+        name = content.folder.rpartition("/")[2]
+        if content.folder == files.child(self.path, name):
+            content.keep()
+            return name
+        if not files.renames_at_once(self.spark, content.folder, self.path):
+            return None
+        name = _new_data_folder()
+        files.rename(self.spark, content.folder, files.child(self.path, name))
+        return name
 
 
 @dataclass(frozen=True)
@@ -173,9 +187,12 @@ class Layer:
     def write(self, name: str, content: Content, **notes: Any) -> Version:
         return self.table(name).replace(content, **notes)
 
-    def publish(self, contents: Mapping[str, Content]) -> dict[str, Version]:
+    def publish(
+        self, contents: Mapping[str, Content | Callable[[Table], Content]]
+    ) -> dict[str, Version]:
         """Replace the tables one after another, stopping at the first write that fails.
 
+        Content may be given as a function of its table, which is called when its turn has come.
         Completed tables are not rolled back. The failed one is reported as UNKNOWN, because an
         error can also arrive after its rows were stored. All versions written here note the same
         ``publication``, which shows afterwards which tables belong together.
@@ -184,7 +201,8 @@ class Layer:
         written: dict[str, Version] = {}
         for name, content in contents.items():
             try:
-                written[name] = self.write(name, content, publication=publication)
+                ready = content(self.table(name)) if callable(content) else content
+                written[name] = self.write(name, ready, publication=publication)
             except Exception as error:
                 raise PartialPublication(
                     f"Writing {name} to {self.name} failed; run the whole stage again",
@@ -196,3 +214,7 @@ class Layer:
                 ) from error
             log.info("Published version %d of %s in %s", written[name].number, name, self.name)
         return written
+
+
+def _new_data_folder() -> str:
+    return f"data-{uuid4().hex}"

@@ -1,14 +1,15 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from larder.sources.scratch import Draft, materialize, scratch_folder
+from larder.sources.scratch import Draft, Iteration, materialize, scratch_folder
 from tests.comparing import assert_rows
 
 
-def cluster_session(settings):
+def cluster_session(settings, master="yarn"):
     """A stand-in with just what tells where scratch space is."""
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -30,3 +31,17 @@ def test_scratch_folders_are_new_each_time():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}), "step")
+
+
+def test_a_local_session_gets_a_folder_without_being_changed():
+    settings = {}
+    assert Path(scratch_folder(cluster_session(settings, "local[2]"), "step")).parent.is_dir()
+    assert not settings
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    steps, rows = Iteration("doubling"), spark.range(3)
+    for _ in range(3):
+        rows = steps.advance(rows.selectExpr("2 * id AS id"))
+    assert_rows(rows, [(0,), (8,), (16,)])
+    assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("doubling-*"))) == 1

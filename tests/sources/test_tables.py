@@ -86,3 +86,13 @@ def test_a_record_is_never_replaced(spark, tmp_path):
 def test_a_table_name_cannot_lead_out_of_its_layer(lake, name):
     with pytest.raises(ValueError, match="not a plain"):
         lake.silver.table(name)
+
+
+def test_without_cheap_renames_a_draft_is_written_once_in_place(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "renames_at_once", lambda *places: False)
+    table = Table(spark, str(tmp_path / "table"))
+    draft = table.draft(spark.range(3))
+    assert not table.exists()
+    table.replace(draft)
+    assert table.location() == draft.folder and table.read().count() == 3
+    assert len(list((tmp_path / "table").glob("data-*"))) == 1

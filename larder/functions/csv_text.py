@@ -62,7 +62,7 @@ def line_fault(line: str, schema: StructType) -> Column:
 
 
 def parse_line(line: str, schema: StructType) -> Column:
-    """The typed values of a line without a ``line_fault``, read as a batch load reads them."""
+    """The typed values of a line without a ``line_fault``."""
     return F.from_csv(line, schema.toDDL(), DIALECT)
 
 

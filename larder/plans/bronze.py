@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.datasets import DATASETS, LOAD_COLUMNS, Dataset
+from larder.errors import MalformedSource, PartialPublication
 from larder.operators.schema import require_columns
 from larder.runtime import Run
-from larder.sources.csv_files import (
-    read_csv,
-    reporting_malformed_lines,
-    require_sources,
-    source_path,
-)
-from larder.sources.tables import Layer
+from larder.sources.csv_files import require_sources, scan_csv, source_path
+from larder.sources.scratch import Draft
+from larder.sources.tables import Layer, Table
 
 
 def with_load_columns(rows: DataFrame, source_file: str, run: Run) -> DataFrame:
@@ -38,10 +36,17 @@ def load_bronze(
     spark = bronze.spark
     datasets = list(datasets)
     require_sources(spark, drop, datasets)
-    frames = {
-        each.name: with_load_columns(read_csv(spark, drop, each), source_path(drop, each), run)
-        for each in datasets
-    }
-    with reporting_malformed_lines(drop):
-        bronze.publish(frames)
-    return bronze.read(frames)
+
+    def draft(dataset: Dataset, table: Table) -> Draft:
+        path = source_path(spark, drop, dataset)
+        return scan_csv(
+            spark, path, dataset, lambda rows: table.draft(with_load_columns(rows, path, run))
+        )
+
+    try:
+        written = bronze.publish({each.name: partial(draft, each) for each in datasets})
+    except PartialPublication as failure:
+        if isinstance(cause := failure.__cause__, MalformedSource):
+            raise MalformedSource(str(cause), **cause.details, **failure.details) from failure
+        raise
+    return bronze.read(written)

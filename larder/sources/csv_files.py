@@ -1,30 +1,33 @@
 """Strict reading of the CSV files in a drop, the folder in which a delivery arrives.
 
-A source is a single file or, for large datasets, a folder of that name whose parts each start
-with the header and may be compressed.
+A source is a single file or, for large datasets, a folder of parts that each start with the header
+and may be compressed. The folder is called like the file, or ``file_name=<file>`` as Spark's
+partitioned writer would call it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from enum import StrEnum
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from larder.datasets import Dataset
-from larder.errors import LarderError, MalformedSource, SourcesNotReady
-from larder.functions.csv_text import DIALECT, header_pattern
+from larder.errors import MalformedSource, SourcesNotReady
+from larder.functions.csv_text import header_pattern, is_blank, line_fault, parse_line
 from larder.sources import files
 
+Result = TypeVar("Result")
+
 # No valid header comes near this length.
 _HEADER_BYTES = 64 * 1024
 
-# How Spark reports a line, or the header of a later part, that does not fit the schema.
-_PARSE_FAILURE = re.compile(
-    "MALFORMED_RECORD_IN_PARSING|CSV header does not conform|Number of column in CSV header"
-)
+# The error that a task raises for a line, with the problem that ``line_fault`` names.
+_LINE_ERROR = "MALFORMED_CSV_LINE"
+_RAISED = re.compile(rf"{_LINE_ERROR}:(\w+)")
 
 
 class SourceStatus(StrEnum):
@@ -33,13 +36,14 @@ class SourceStatus(StrEnum):
     BAD_HEADER = "BAD_HEADER"
 
 
-def source_path(drop: str, dataset: Dataset) -> str:
-    return files.child(drop, dataset.file_name)
+def source_path(spark: SparkSession, drop: str, dataset: Dataset) -> str:
+    partition = files.child(drop, f"file_name={dataset.file_name}")
+    return partition if files.exists(spark, partition) else files.child(drop, dataset.file_name)
 
 
 def source_status(spark: SparkSession, drop: str, dataset: Dataset) -> SourceStatus:
     """Whether the dataset's file is there and starts with its header. No Spark job is needed."""
-    path = files.first_file(spark, source_path(drop, dataset))
+    path = files.first_file(spark, source_path(spark, drop, dataset))
     if path is None:
         return SourceStatus.MISSING
     first_line = files.read_bytes(spark, path, _HEADER_BYTES).splitlines()[0]
@@ -55,31 +59,61 @@ def require_sources(spark: SparkSession, drop: str, datasets: Iterable[Dataset])
         raise SourcesNotReady(f"{drop} is not ready: {problems}", sources=problems)
 
 
-def read_csv(spark: SparkSession, drop: str, dataset: Dataset) -> DataFrame:
-    """The dataset's file under its fixed schema. A line that does not fit fails the reading job.
+def records(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Turn lines of text in ``value`` into the dataset's columns, after any others that they have.
 
-    Spark parses only the columns a query needs, so only reading all of them validates the file.
+    Headers and blank lines are skipped. A line with a ``line_fault`` fails whichever job reads it.
+    """
+    problem = line_fault("value", dataset.schema)["problem"]
+    is_record = (
+        F.when(is_blank("value"), False)
+        .when(problem.isNull(), True)
+        .when(_is_header(dataset), False)
+        .otherwise(F.raise_error(F.concat_ws(":", F.lit(_LINE_ERROR), problem)))
+    )
+    parsed = lines.where(is_record).withColumn("value", parse_line("value", dataset.schema))
+    return parsed.selectExpr("* EXCEPT (value)", "value.*")
+
+
+def scan_csv(
+    spark: SparkSession, path: str, dataset: Dataset, consume: Callable[[DataFrame], Result]
+) -> Result:
+    """Pass a source's records to ``consume``, which has to read all of them in one action.
+
+    That single pass also checks the source. ``MalformedSource`` is raised for a line that does not
+    fit, and unless every part has the header exactly once.
     """
-    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(source_path(drop, dataset), dataset.schema)
+    seen, part, is_header = Observation(), F.xxhash64("_metadata.file_path"), _is_header(dataset)
+    lines = (
+        spark.read.text(path)
+        .withColumn("part", part)
+        .observe(
+            seen,
+            F.size(F.collect_set("part")).alias("parts"),
+            F.size(F.collect_set(F.when(is_header, F.col("part")))).alias("parts_with_header"),
+            F.count_if(is_header).alias("headers"),
+        )
+    )
+    try:
+        result = consume(records(lines.select("value"), dataset))
+    except Exception as error:
+        if raised := _RAISED.search(str(error)):
+            raise MalformedSource(f"{path} has a malformed line", problem=raised[1]) from error
+        raise
+    if len(set(seen.get.values())) > 1:
+        raise MalformedSource(f"{path} lacks or repeats a header", problem="HEADER", **seen.get)
+    return result
 
 
 def read_verified_csv(spark: SparkSession, drop: str, dataset: Dataset) -> DataFrame:
-    """``read_csv`` after a full pass has shown that the header and every line fit."""
+    """The dataset's records, after a full pass has shown that the header and every line fit."""
     require_sources(spark, drop, [dataset])
-    rows = read_csv(spark, drop, dataset)
-    with reporting_malformed_lines(drop):
-        rows.write.format("noop").mode("append").save()
-    return rows
+    path = source_path(spark, drop, dataset)
+    scan_csv(spark, path, dataset, lambda rows: rows.select().write.save(None, "noop", "append"))
+    return records(spark.read.text(path).select("value"), dataset)
 
 
-@contextmanager
-def reporting_malformed_lines(drop: str) -> Iterator[None]:
-    """Turn a parse failure inside the block into ``MalformedSource``; let other errors pass."""
-    try:
-        yield
-    except Exception as error:
-        if not _PARSE_FAILURE.search(str(error.__cause__ or error)):
-            raise
-        known: Mapping = error.details if isinstance(error, LarderError) else {}
-        raise MalformedSource(f"A file in {drop} has a malformed line", **known) from error
+def _is_header(dataset: Dataset) -> Column:
+    line = F.col("value")
+    # Nearly all lines start with a digit, which no header does. They are spared the pattern.
+    return ~F.ascii(line).between(ord("0"), ord("9")) & line.rlike(header_pattern(dataset.columns))

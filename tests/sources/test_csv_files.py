@@ -7,12 +7,7 @@ import pytest
 
 from larder.datasets import AISLES, DATASETS, PRIOR, PRODUCTS
 from larder.errors import MalformedSource, SourcesNotReady
-from larder.sources.csv_files import (
-    read_verified_csv,
-    reporting_malformed_lines,
-    require_sources,
-    source_status,
-)
+from larder.sources.csv_files import read_verified_csv, require_sources, scan_csv, source_status
 from tests import shop
 from tests.comparing import assert_rows
 
@@ -87,6 +82,10 @@ def test_a_source_may_be_a_folder_of_parts_that_all_have_the_header(spark, tmp_p
         read_verified_csv(spark, str(tmp_path), AISLES)
 
 
-def test_other_errors_are_not_blamed_on_the_file():
-    with pytest.raises(OSError, match="disk full"), reporting_malformed_lines("drop"):
+def test_other_errors_are_not_blamed_on_the_file(spark, tmp_path):
+    def write_to_a_full_disk(rows):
         raise OSError("disk full")
+
+    path = f"{shop.write_drop(tmp_path)}/{AISLES.file_name}"
+    with pytest.raises(OSError, match="disk full"):
+        scan_csv(spark, path, AISLES, write_to_a_full_disk)

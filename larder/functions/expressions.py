@@ -69,3 +69,9 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
         for record in records
     ]
     return F.inline(F.array(*structs))
+
+
+def folder_name(text: Column | str) -> Column:
+    """A name that resembles the text, is its own, and is safe on any file system."""
+    readable = F.substring(F.regexp_replace(_expression(text), "[^A-Za-z0-9]", "-"), 1, 100)
+    return F.concat_ws("-", readable, F.substring(F.sha2(_expression(text), 256), 1, 16))

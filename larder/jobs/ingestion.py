@@ -3,30 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.datasets import DATASETS, ORDERS, PRODUCTS, Dataset
 from larder.errors import Refusal
-from larder.operators.tally import count_rows, stack_labelled
+from larder.operators.tally import count_rows, stack
 from larder.plans.bronze import load_bronze
 from larder.plans.lake import Lake
-from larder.plans.refresh import RefreshFailed, RunReport, refresh
+from larder.plans.refresh import RefreshFailed, refresh
 from larder.runtime import Run, concurrently
 from larder.sources import line_archive
-from larder.sources.csv_files import read_verified_csv
+from larder.sources.csv_files import read_verified_csv, records, source_path
 from larder.sources.files import child
 from larder.sources.inputs import archived_lines
 from larder.sources.reports import report_frame
-from larder.sources.scratch import output_folder
+from larder.sources.scratch import output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
 
 Outcome = TypeVar("Outcome")
 
+# Every drop has folders and Spark jobs of its own. They are taken up so many at a time.
+DROPS_PER_BATCH = 1000
+
 
 def source_preflight(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each drop and dataset whether its file is there and has the right header.
@@ -50,10 +55,12 @@ def read_products_csv(spark: SparkSession, folder: str) -> DataFrame:
     A file with a wrong header or a malformed line is logged and contributes no rows.
     """
 
-    def read(lake: Lake) -> DataFrame:
-        return read_verified_csv(spark, lake.raw, PRODUCTS)
+    def verify(lake: Lake) -> str:
+        read_verified_csv(spark, lake.raw, PRODUCTS)
+        return source_path(spark, lake.raw, PRODUCTS)
 
-    return _rows_of_sound_files(archived_lines(spark, folder), PRODUCTS, read, PRODUCTS.schema)
+    archive, one_line = archived_lines(spark, folder), StructType.fromDDL("value string")
+    return records(_read_accepted(archive, PRODUCTS, verify, "text", one_line), PRODUCTS)
 
 
 def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,12 +69,13 @@ def ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
     The second load replaces the first, so every line is there once, under the second batch id.
     """
 
-    def load_twice(lake: Lake) -> DataFrame:
-        load_bronze(lake.raw, lake.bronze, Run(), [ORDERS])
-        return load_bronze(lake.raw, lake.bronze, Run(), [ORDERS])[ORDERS.name]
+    def load_twice(lake: Lake) -> str:
+        for _ in range(2):
+            load_bronze(lake.raw, lake.bronze, Run(), [ORDERS])
+        return lake.bronze.table(ORDERS.name).location()
 
-    lines = archived_lines(spark, folder)
-    return _rows_of_sound_files(lines, ORDERS, load_twice, ORDERS.loaded_schema)
+    archive = archived_lines(spark, folder)
+    return _read_accepted(archive, ORDERS, load_twice, "parquet", ORDERS.loaded_schema)
 
 
 def bronze_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -76,12 +84,8 @@ def bronze_ingest(spark: SparkSession, folder: str, output: str | None = None) -
     A dataset is WRITTEN, FAILED on a malformed line, or NOT_STARTED because an earlier one failed
     or the drop did not pass the preflight.
     """
-    loads = _for_each_drop(archived_lines(spark, folder), DATASETS.values(), _try_bronze, output)
-    return report_frame(
-        spark,
-        [(drop_name, *row) for drop_name, rows in loads.items() for row in rows],
-        "drop_name string, dataset string, status string, row_count bigint",
-    )
+    columns = "dataset string, status string, row_count bigint"
+    return _report(archived_lines(spark, folder), _try_bronze, columns, output)
 
 
 def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -90,16 +94,8 @@ def full_refresh(spark: SparkSession, folder: str, output: str | None = None) ->
     A stage that refuses its input is FAILED and the later ones are SKIPPED. Any other error, such
     as a storage failure, is raised.
     """
-    runs = _for_each_drop(archived_lines(spark, folder), DATASETS.values(), _try_refresh, output)
-    return report_frame(
-        spark,
-        [
-            (drop_name, name, stage.status, stage.rows_written)
-            for drop_name, report in runs.items()
-            for name, stage in report.stages.items()
-        ],
-        "drop_name string, stage string, status string, rows_written bigint",
-    )
+    columns = "stage string, status string, rows_written bigint"
+    return _report(archived_lines(spark, folder), _try_refresh, columns, output)
 
 
 def _try_bronze(lake: Lake) -> list[tuple[str, str, int | None]]:
@@ -115,46 +111,79 @@ def _try_bronze(lake: Lake) -> list[tuple[str, str, int | None]]:
     return [(name, statuses.get(name, "NOT_STARTED"), rows.get(name)) for name in DATASETS]
 
 
-def _try_refresh(lake: Lake) -> RunReport:
+def _try_refresh(lake: Lake) -> list[tuple[str, str, int | None]]:
+    """Each stage's name, status and written rows after an attempt to run them all."""
     try:
-        return refresh(lake)
+        report = refresh(lake)
     except RefreshFailed as failure:
         if not isinstance(failure.__cause__, Refusal):
             raise
         log.warning("%s: %s", failure, failure.__cause__)
-        return failure.report
+        report = failure.report
+    return [(name, stage.status, stage.rows_written) for name, stage in report.stages.items()]
 
 
 def _for_each_drop(
-    lines: DataFrame,
+    archive: DataFrame,
     datasets: Iterable[Dataset],
     work: Callable[[Lake], Outcome],
     output: str | None = None,
-) -> dict[str, Outcome]:
-    """Unpack the datasets' files and do ``work`` for all drops side by side, each in its lake."""
-    spark = lines.sparkSession
+) -> Iterator[dict[Row, Outcome]]:
+    """Unpack the datasets' files and do ``work`` for every drop, in one batch of drops or more.
+
+    Each drop has a lake whose raw folder is where it was unpacked, so Bronze can point there.
+    """
+    spark = archive.sparkSession
     root = output_folder(spark, output)
-    lakes = {
-        name: Lake.at(spark, child(root, line_archive.folder_name(name)), raw=drop)
-        for name, drop in line_archive.unpack(lines, datasets).items()
-    }
-    return concurrently(spark, lambda name: work(lakes[name]), lakes)
 
+    def work_on(drop: Row) -> Outcome:
+        return work(Lake.at(spark, child(root, drop.drop_key), raw=drop.folder))
+
+    unpacked = line_archive.unpack(archive, datasets, scratch_folder(spark, "raw", within=root))
+    drops = unpacked.toLocalIterator()
+    while True:
+        batch = list(islice(drops, DROPS_PER_BATCH))
+        yield concurrently(spark, work_on, batch)
+        if len(batch) < DROPS_PER_BATCH:
+            return
 
-def _rows_of_sound_files(
-    lines: DataFrame, dataset: Dataset, read: Callable[[Lake], DataFrame], schema: StructType
+
+def _report(
+    archive: DataFrame, work: Callable[[Lake], list[tuple]], columns: str, output: str | None
+) -> DataFrame:
+    """The rows that ``work`` gives for each drop, in these ``columns`` after ``drop_name``."""
+    return stack(
+        report_frame(
+            archive.sparkSession,
+            [(drop.drop_name, *row) for drop, rows in batch.items() for row in rows],
+            f"drop_name string, {columns}",
+        )
+        for batch in _for_each_drop(archive, DATASETS.values(), work, output)
+    )
+
+
+def _read_accepted(
+    archive: DataFrame,
+    dataset: Dataset,
+    locate: Callable[[Lake], str],
+    file_format: str,
+    schema: StructType,
 ) -> DataFrame:
-    """What ``read`` gives for every drop that it does not refuse, by ``drop_name``."""
+    """By ``drop_name``, the rows in the folders that ``locate`` gives unless it refuses a drop."""
+    spark = archive.sparkSession
 
-    def attempt(lake: Lake) -> DataFrame | None:
+    def attempt(lake: Lake) -> str | None:
         try:
-            return read(lake)
+            return locate(lake)
         except Refusal as refusal:
             log.warning("Rejected %s: %s", dataset.file_name, refusal)
             return None
 
-    outcomes = _for_each_drop(lines, [dataset], attempt)
-    accepted = {drop_name: rows for drop_name, rows in outcomes.items() if rows is not None}
-    if not accepted:
-        accepted = {"": report_frame(lines.sparkSession, [], schema)}
-    return stack_labelled("drop_name", accepted)
+    def in_one_scan(batch: dict[Row, str | None]) -> DataFrame:
+        keys = [(drop.drop_key, drop.drop_name) for drop in batch]
+        names = F.broadcast(report_frame(spark, keys, "drop_key string, drop_name string"))
+        rows = spark.read.load([path for path in batch.values() if path], file_format, schema)
+        keyed = rows.withColumn("drop_key", line_archive.drop_key_in("_metadata.file_path"))
+        return keyed.join(names, "drop_key").select("drop_name", *schema.names)
+
+    return stack(map(in_one_scan, _for_each_drop(archive, [dataset], attempt)))

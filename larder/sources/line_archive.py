@@ -6,8 +6,6 @@ number of drops at once, or unpacked into folders of CSV files for loading.
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +13,15 @@ from pyspark.sql import functions as F
 
 from larder.datasets import DATASETS, Dataset
 from larder.functions.csv_text import header_pattern, is_blank, line_fault
-from larder.functions.expressions import as_rows, choose
+from larder.functions.expressions import as_rows, choose, folder_name
 from larder.operators.joins import lookup
 from larder.sources import files
 from larder.sources.csv_files import SourceStatus
-from larder.sources.scratch import materialize, temporary_folder
+from larder.sources.scratch import materialize
 
 FILE = ["drop_name", "file_name"]
 LINES_PER_PART = 1_000_000
 
-# Every drop gets folders and Spark jobs of its own, which suits only so many of them.
-MAX_UNPACKED_DROPS = 10_000
-
 
 def preflight(lines: DataFrame) -> DataFrame:
     """Per drop and dataset, whether its file is OK, MISSING or has a BAD_HEADER."""
@@ -58,47 +53,29 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def unpack(
-    lines: DataFrame, datasets: Iterable[Dataset], lines_per_part: int = LINES_PER_PART
-) -> dict[str, str]:
-    """Write the datasets' files to scratch space and return the folder of every drop by its name.
+    lines: DataFrame, datasets: Iterable[Dataset], root: str, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
+    """Write the datasets' files below the new folder ``root``, where they stay.
 
     A file becomes a folder of parts that each repeat its header, so a drop of any size is written
-    and read in parallel.
+    and read in parallel. Returns a row per drop: its ``drop_name``, a ``drop_key`` that stands for
+    that name in paths, and its ``folder``.
     """
-    spark = lines.sparkSession
     wanted = F.col("file_name").isin([each.file_name for each in datasets])
     outlines = materialize(
         lines.groupBy("drop_name", F.when(wanted, F.col("file_name")).alias("file_name"))
         .agg(F.min("line_id").alias("header_id"), F.count("*").alias("size"))
-        # A stand-in for the drop's name that is safe in any path.
-        .withColumn("drop_key", F.md5("drop_name")),
+        .withColumn("drop_key", F.concat(F.lit("drop-"), folder_name("drop_name"))),
         "file-outlines",
     )
-    drops = (
-        outlines.groupBy("drop_name", "drop_key")
-        .agg(F.collect_list("file_name").alias("file_names"))
-        .orderBy("drop_name")
-        .take(MAX_UNPACKED_DROPS + 1)
-    )
-    if len(drops) > MAX_UNPACKED_DROPS:
-        raise ValueError(f"Unpack at most {MAX_UNPACKED_DROPS} drops at a time")
-
-    root = temporary_folder(spark, "drops")
-    # The drops are counted above, and each has one outline per dataset and one for other files.
-    _write_parts(lines.join(F.broadcast(outlines), FILE), f"{root}/parts", lines_per_part)
-    folders = {drop.drop_name: files.child(root, folder_name(drop.drop_name)) for drop in drops}
-    for drop in drops:
-        for name in drop.file_names:
-            written = f"{root}/parts/drop_key={drop.drop_key}/file_name={name}"
-            files.rename(spark, written, files.child(folders[drop.drop_name], name))
-    return folders
-
-
-def folder_name(drop_name: str) -> str:
-    """A name that resembles the drop's, is its own, and is safe on any file system."""
-    readable = re.sub(r"[^A-Za-z0-9-]", "_", drop_name)
-    digest = hashlib.sha256(drop_name.encode()).hexdigest()
-    return f"drop-{readable:.100}-{digest:.12}"
+    _write_parts(lines.where(wanted).join(outlines, FILE), root, lines_per_part)
+    folder = F.concat(F.lit(files.child(root, "drop_key=")), "drop_key").alias("folder")
+    return outlines.select("drop_name", "drop_key", folder).distinct()
+
+
+def drop_key_in(path: Column | str) -> Column:
+    """The innermost ``drop_key`` that a path leads through."""
+    return F.regexp_extract(path, r".*[/=](drop-[A-Za-z0-9-]+)/", 1)
 
 
 def _write_parts(lines: DataFrame, path: str, lines_per_part: int) -> None:

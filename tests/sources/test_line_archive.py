@@ -1,14 +1,16 @@
 from pathlib import Path
 
 from larder.datasets import AISLES, DEPARTMENTS
+from larder.functions.expressions import folder_name
+from larder.jobs import ingestion
 from larder.sources.csv_files import read_verified_csv, source_status
 from larder.sources.inputs import LINES_SCHEMA
-from larder.sources.line_archive import folder_name, unpack
+from larder.sources.line_archive import unpack
 from tests import shop
 from tests.comparing import assert_rows
 
 
-def test_a_long_file_is_unpacked_in_parts_without_losing_or_doubling_a_line(spark):
+def test_a_long_file_is_unpacked_in_parts_without_losing_or_doubling_a_line(spark, tmp_path):
     files = {"long": [(number % 40, "tea") for number in range(50)], "../header only": []}
     lines = [
         (drop, AISLES.file_name, text)
@@ -18,16 +20,33 @@ def test_a_long_file_is_unpacked_in_parts_without_losing_or_doubling_a_line(spar
     numbered = [(number, *line) for number, line in enumerate(lines)]
     archive = spark.createDataFrame(shop.arrow_table(numbered[::-1], LINES_SCHEMA))
 
-    drops = unpack(archive, [AISLES, DEPARTMENTS], lines_per_part=10)
+    unpacked = unpack(archive, [AISLES, DEPARTMENTS], str(tmp_path / "raw"), lines_per_part=10)
 
-    assert len(list(Path(drops["long"], AISLES.file_name).glob("part-*"))) > 1
+    drops = dict(unpacked.select("drop_name", "folder").collect())
+    assert len(list(Path(drops["long"]).glob("*/part-*"))) > 1
     for name, rows in files.items():
         assert_rows(read_verified_csv(spark, drops[name], AISLES), rows)
         assert source_status(spark, drops[name], DEPARTMENTS) == "MISSING"
 
 
-def test_every_drop_name_gets_a_harmless_folder_of_its_own():
+def test_every_drop_name_gets_a_harmless_folder_of_its_own(spark):
     names = ["a/b", "a_b", "A_B", "..", "", "*", "x" * 500, "x" * 501]
-    folders = {folder_name(name).lower() for name in names}
+    named = shop.frame(spark, zip(names), "name string").select(folder_name("name"))
+    folders = {folder.lower() for [folder] in named.collect()}
     assert len(folders) == len(names)
     assert all(len(folder) < 255 and not set(folder) & set("/.*") for folder in folders)
+
+
+def test_drops_are_taken_in_batches_and_no_file_is_moved(spark, messy_folder, monkeypatch):
+    at_once = ingestion.read_products_csv(spark, messy_folder).collect()
+    monkeypatch.setattr(ingestion, "DROPS_PER_BATCH", 3)
+    monkeypatch.delattr("larder.sources.files.rename")
+    assert_rows(ingestion.read_products_csv(spark, messy_folder), at_once)
+
+
+def test_bronze_points_to_files_that_are_kept_beside_it(spark, messy_folder, tmp_path):
+    ingestion.bronze_ingest(spark, messy_folder, str(tmp_path))
+    stored = spark.read.parquet(*map(str, tmp_path.glob("drop-sound-*/bronze/aisles/data-*")))
+    source = Path(stored.first()["_source_file"])
+    assert source.is_relative_to(tmp_path)
+    assert "1,bakery" in "".join(part.read_text() for part in source.glob("part-*"))

@@ -90,7 +90,7 @@ def split_valid_items(spark: SparkSession, folder: str, output: str | None = Non
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count each incoming dataset's valid, invalid and warning rows and give its error rate."""
-    return reports.summaries(incoming(spark, folder))
+    return reports.summaries(incoming(spark, folder)).drop("checked_at")
 
 
 def rule_failure_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,7 +141,10 @@ class EqualityCheck(Check):
 
 @dataclass(frozen=True)
 class RowCheck(Check):
-    """The rows of ``table`` that meet ``where`` also meet ``condition``. Undecided rows fail."""
+    """The rows of ``table`` that meet ``where`` also meet ``condition``. Undecided rows fail.
+
+    Counted ``by`` the columns of another check on the table, it needs no scan of its own.
+    """
 
     check_type = CheckType.ROW_RULE
     name: str
@@ -149,6 +152,7 @@ class RowCheck(Check):
     condition: str
     severity: Severity = Severity.ERROR
     where: str = "true"
+    by: Sequence[str] = ()
 
     @classmethod
     def of(cls, rule: Rule) -> RowCheck:
@@ -157,7 +161,7 @@ class RowCheck(Check):
     @property
     def sides(self) -> tuple[Keys, ...]:
         passing = f"({self.where}\n) AND ({self.condition}\n)"
-        return Keys(self.table, (), self.where), Keys(self.table, (), passing)
+        return Keys(self.table, self.by, self.where), Keys(self.table, self.by, passing)
 
     def failures(self, counts: Sequence[str], has_null: str) -> str:
         examined, passing = counts

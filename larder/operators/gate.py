@@ -9,16 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from datetime import datetime
 from enum import StrEnum
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import FAIL, PASS, any_of, holds, rate
-from larder.operators.checks import Check, CheckType, run_checks
-from larder.operators.rules import Severity, summarize
-from larder.operators.tally import stack_labelled
+from larder.operators.checks import Check, CheckType, RowCheck, run_checks
+from larder.operators.rules import IS_VALID, Severity
+from larder.runtime import utc_now
 
 MAX_ERROR_RATE = 0.01
 RATE_TOLERANCE = 1e-9
@@ -36,7 +37,10 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Decision:
-    """What the gate decided for one dataset, with the figures behind it."""
+    """What the gate decided for one dataset, with the figures and check results behind it.
+
+    The figures were taken at ``measured_at``, and the decision was made at ``checked_at``.
+    """
 
     dataset: str
     status: str
@@ -49,29 +53,49 @@ class Decision:
     failed_error_checks: int = 0
     failed_warning_checks: int = 0
     checks: list[dict[str, Any]] = field(default_factory=list)
+    measured_at: datetime | None = None
+    checked_at: datetime = field(default_factory=utc_now)
 
     @property
     def approved(self) -> bool:
         return Status(self.status) == Status.APPROVED
 
 
-DECISION_COLUMNS = tuple(each.name for each in fields(Decision) if each.name != "checks")
+_EVIDENCE = ("checks", "measured_at", "checked_at")
+DECISION_COLUMNS = tuple(each.name for each in fields(Decision) if each.name not in _EVIDENCE)
 
 
 def measure(annotated: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """The figures of each annotated table: its row summary and the results of its checks."""
-    summaries = stack_labelled(
-        "dataset", {name: summarize(frame) for name, frame in annotated.items()}
-    )
-    if not checks:
-        return without_checks(summaries)
-    result = "check_number, dataset, check_name, check_type, status, severity, failed_rows"
-    results = (
-        run_checks(annotated, checks)
+    """The figures of each annotated table: its row summary and the results of its checks.
+
+    A table's rows are counted in the pass of its first check, which saves scanning it for them.
+    """
+    first_keys = {check.dataset: check.sides[0].columns for check in reversed(checks)}
+    row_counts = [
+        RowCheck(name, dataset, condition, by=first_keys.get(dataset, ()))
+        for dataset in annotated
+        for name, condition in (("invalid", IS_VALID), ("warned", "_dq_warning_count = 0"))
+    ]
+    given = f"check_number < {len(checks)}"
+
+    def counted(column: str, name: str) -> Column:
+        return F.expr(f"sum({column}) FILTER (WHERE NOT {given} AND check_name = '{name}')")
+
+    result = """struct(check_number, dataset, check_name, check_type, status, severity,
+        failed_rows, total_rows, failure_rate)"""
+    rows, invalid = counted("total_rows", "invalid"), counted("failed_rows", "invalid")
+    return (
+        run_checks(annotated, [*checks, *row_counts])
         .groupBy("dataset")
-        .agg(F.expr(f"sort_array(collect_list(struct({result}))) AS checks"))
+        .agg(
+            rows.alias("total_rows"),
+            (rows - invalid).alias("valid_rows"),
+            invalid.alias("invalid_rows"),
+            rate(invalid, rows).alias("error_rate"),
+            counted("failed_rows", "warned").alias("warning_rows"),
+            F.expr(f"sort_array(collect_list({result}) FILTER (WHERE {given})) AS checks"),
+        )
     )
-    return summaries.join(results, "dataset", "left")
 
 
 def without_checks(summaries: DataFrame) -> DataFrame:
@@ -135,10 +159,16 @@ def gate_tables(
     max_error_rate: float = MAX_ERROR_RATE,
 ) -> dict[str, Decision]:
     """Measure and decide all tables now, in one query."""
+    started = utc_now()
     decided = decide(measure(annotated, checks), max_error_rate)
-    rows = decided.selectExpr(*DECISION_COLUMNS, "checks").collect()
-    decisions = {row.dataset: Decision(**row.asDict(recursive=True)) for row in rows}
-    return {name: decisions[name] for name in annotated}
+    rows = {row.dataset: row for row in decided.selectExpr(*DECISION_COLUMNS, "checks").collect()}
+
+    def decision(row: Row) -> Decision:
+        *figures, results = row
+        timed = [result.asDict() | {"checked_at": started} for result in results]
+        return Decision(*figures, checks=timed, measured_at=started)
+
+    return {name: decision(rows[name]) for name in annotated}
 
 
 def first_fault() -> Column:

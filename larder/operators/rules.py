@@ -78,8 +78,9 @@ def split(annotated: DataFrame) -> Split:
 def summarize(annotated: DataFrame, *by: Column | str, **extra: Column) -> DataFrame:
     """Count total, valid, invalid and warning rows, per group or else in a single row.
 
-    ``error_rate`` is the share of invalid rows, however many rules each fails. ``extra`` adds
-    aggregates of the caller's to the same pass.
+    ``error_rate`` is the share of invalid rows, however many rules each fails. ``checked_at`` is
+    when the last row was judged, or now if there is none. ``extra`` adds aggregates of the caller's
+    to the same pass.
     """
     invalid_rows = f"count_if({IS_INVALID})"
     return annotated.groupBy(*by).agg(
@@ -88,6 +89,7 @@ def summarize(annotated: DataFrame, *by: Column | str, **extra: Column) -> DataF
         F.expr(f"{invalid_rows} AS invalid_rows"),
         rate(invalid_rows, "count(*)").alias("error_rate"),
         F.expr("count_if(_dq_warning_count > 0) AS warning_rows"),
+        F.coalesce(F.max("_dq_checked_at"), F.lit(utc_now())).alias("checked_at"),
         *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 

@@ -49,11 +49,13 @@ def test_split_needs_annotated_rows(shelves):
 
 
 def test_summary_counts_a_row_once_and_warnings_of_invalid_rows_too(shelves):
-    assert_rows(summarize(annotate(shelves, "shelves", RULES)), [(5, 2, 3, 0.6, 3)])
+    summary = summarize(annotate(shelves, "shelves", RULES, shop.hour(1)))
+    assert_rows(summary, [(5, 2, 3, 0.6, 3, shop.hour(1))])
 
 
 def test_summary_of_no_rows_is_all_zero(shelves):
-    assert_rows(summarize(annotate(shelves.limit(0), "shelves", RULES)), [(0, 0, 0, 0.0, 0)])
+    [(*figures, checked_at)] = summarize(annotate(shelves.limit(0), "shelves", RULES)).collect()
+    assert figures == [0, 0, 0, 0.0, 0] and checked_at
 
 
 @pytest.mark.parametrize(

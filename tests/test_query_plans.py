@@ -59,3 +59,9 @@ def test_a_few_keys_are_picked_from_a_keyed_table_before_its_shuffle(spark, tmp_
 def test_a_filter_on_the_item_fact_reaches_all_three_scans(spark, sample_folder, explain):
     facts = all_jobs()["gold_fact_order_items"](spark, sample_folder).where("order_id = 5")
     assert len(re.findall(r"PushedFilters: .*EqualTo\(order_id,5\)", explain(facts))) == 3
+
+
+def test_the_gate_scans_the_prior_items_once_per_key(spark, sample_folder, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    all_jobs()["gate_decisions"](spark, sample_folder).explain()
+    assert capsys.readouterr().out.count("incoming_prior.parquet") == 3

@@ -65,12 +65,14 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 def _audit_silver(spark: SparkSession, args: argparse.Namespace) -> Report:
     lake = _lake(spark, args)
-    return audit_silver(lake.bronze.delivery(), lake.silver, Run())
+    others = lake.watched("raw", "quarantine")
+    return audit_silver(lake.bronze.delivery(), lake.silver, Run(), others)
 
 
 def _audit_gold(spark: SparkSession, args: argparse.Namespace) -> Report:
     lake = _lake(spark, args)
-    return audit_gold(lake.silver.delivery(), lake.gold, Run(), dict(args.expect))
+    others = lake.watched("raw", "bronze", "quarantine")
+    return audit_gold(lake.silver.delivery(), lake.gold, Run(), dict(args.expect), others)
 
 
 def _release(spark: SparkSession, args: argparse.Namespace) -> Report:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -115,12 +115,17 @@ class Delivery(Mapping[str, DataFrame]):
 
     ``read`` opens a dataset the first time it is used, so a job touches only the tables it needs
     and sees the same files throughout. ``version`` describes the stored state behind a dataset.
+    ``read_current`` opens it as it is stored by now, if ``read`` is pinned to an earlier state.
     """
 
     def __init__(
-        self, read: Callable[[str], DataFrame], version: Callable[[str], str] | None = None
+        self,
+        read: Callable[[str], DataFrame],
+        version: Callable[[str], str] | None = None,
+        read_current: Callable[[str], DataFrame] | None = None,
     ) -> None:
         self._read = cache(read)
+        self._read_current = read_current or read
         self._version = version or (lambda name: "unversioned")
 
     @classmethod
@@ -175,15 +180,23 @@ class Delivery(Mapping[str, DataFrame]):
         """The stored state behind each dataset, for audit and release records."""
         return {name: self._version(name) for name in self}
 
+    def reopened(self) -> dict[str, DataFrame]:
+        """The six datasets as storage holds them now, whatever this delivery has seen before."""
+        return {name: self._read_current(name) for name in self}
+
     def business(self) -> Delivery:
         """The same rows with business columns only. Missing or repeated names are refused."""
-        return Delivery(lambda name: project(self[name], DATASETS[name].columns), self._version)
+        return self._derived(lambda name, read: project(read(name), DATASETS[name].columns))
 
     def replacing(self, **tables: DataFrame) -> Delivery:
         """The same delivery with other DataFrames for the named datasets."""
         require_tables(DATASETS, tables)
-        return Delivery(lambda name: tables[name] if name in tables else self[name], self._version)
+        return self._derived(lambda name, read: tables[name] if name in tables else read(name))
 
     def redelivered(self) -> dict[str, DataFrame]:
         """The datasets that every delivery brings anew: all but aisles and departments."""
         return {each.name: self[each.name] for each in (ORDERS, PRODUCTS, PRIOR, TRAIN)}
+
+    def _derived(self, view: Callable[..., DataFrame]) -> Delivery:
+        pinned, current = (partial(view, read=each) for each in (self._read, self._read_current))
+        return Delivery(pinned, self._version, current)

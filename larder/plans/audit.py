@@ -1,12 +1,12 @@
 """Audited publication: the stages again, with proof afterwards that storage holds the right rows.
 
-An audit raises ``ChecksFailed`` on any finding. Once tables have been written it leaves its JSON
+An audit raises ``ChecksFailed`` on any finding. Once tables have been built it leaves its JSON
 record first, so a failed audit is on file as well as a passed one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from typing import Any
 
@@ -19,95 +19,132 @@ from larder.errors import ChecksFailed
 from larder.functions.expressions import FAIL, PASS, holds
 from larder.marts.model import DIM_PRODUCT, FACT_ORDER_ITEMS, FACT_ORDERS, rows_of
 from larder.marts.validation import VALIDATIONS, validate
-from larder.operators.compare import differences, fingerprints
+from larder.operators.compare import differences
 from larder.operators.gate import Decision, Status
 from larder.operators.schema import require_tables
 from larder.operators.tally import stack_labelled
 from larder.plans.gold import reconciled_gold
 from larder.plans.silver import GatedDelivery
+from larder.plans.watch import Opener, Watch
 from larder.runtime import Run, together
 from larder.sources.files import child
-from larder.sources.tables import Journal, Layer
+from larder.sources.tables import Content, Journal, Layer
 
 # JSON-ready facts about each of several tables.
 Facts = dict[str, dict[str, Any]]
 
+# The name under which an audit watches its own input.
+SOURCE = "source"
+
 
 def audit_records(layer: Layer) -> Journal:
     """The JSON records of a layer's audits, kept beside its tables."""
     return Journal(layer.spark, child(layer.folder, "_audits"))
 
 
-def audit_silver(bronze: Delivery, silver: Layer, run: Run) -> dict[str, Any]:
+def audit_silver(
+    bronze: Delivery, silver: Layer, run: Run, others: Mapping[str, Opener] | None = None
+) -> dict[str, Any]:
     """Publish a delivery that the gate approves in full, read it back and return the record.
 
     Nothing is quarantined: without six approvals ``GateRefusal`` is raised before any write.
+    ``others`` are further layers that, like the source, must not change meanwhile.
     """
-    before = _source_state(bronze)
+    watch = Watch({SOURCE: bronze.reopened, **(others or {})})
+    sources = _sources(bronze, watch)
     gated = GatedDelivery.of(bronze, run)
     gated.publish(silver)
 
     stored = silver.read(bronze)
-    schemas, rows, metadata, after = together(
+    schemas, rows, metadata, layers = together(
         silver.spark,
         lambda: _stored_schemas(gated.as_published(), silver),
         lambda: _by_dataset(differences(gated.annotated, stored)),
         lambda: _publication_metadata(stored, gated.decisions),
-        lambda: _source_state(bronze),
+        watch.compare,
     )
     datasets = {
         name: {
             "gate": asdict(decision),
-            "bronze_rows": before[name]["row_count"],
+            "bronze_rows": sources[name]["row_count"],
             "bronze_column_count": len(bronze[name].columns),
             "silver_column_count": schemas[name]["columns"],
-            "source_unchanged": before[name] == after[name],
+            "source_unchanged": name not in layers[SOURCE]["changed_tables"],
             **rows[name],
             **metadata[name],
         }
         for name, decision in gated.decisions.items()
     }
-    findings = _storage_findings(schemas, rows) + _source_findings(before, after)
+    findings = _storage_findings(schemas, rows) + _changes(layers)
     findings += [
         f"{name}: publication columns are wrong"
         for name, facts in metadata.items()
         if facts["bad_metadata_rows"]
     ]
-    return _conclude(run, silver, findings, sources=before, datasets=datasets)
+    return _conclude(run, silver, findings, sources=sources, layers=layers, datasets=datasets)
 
 
 def audit_gold(
-    silver: Delivery, gold: Layer, run: Run, expected_rows: Mapping[str, int]
+    silver: Delivery,
+    gold: Layer,
+    run: Run,
+    expected_rows: Mapping[str, int],
+    others: Mapping[str, Opener] | None = None,
 ) -> dict[str, Any]:
     """Validate Gold in full, publish it, read it back, validate again and return the record.
 
-    ``expected_rows`` are the sizes that the sources must have for the build to start.
+    ``expected_rows`` are the sizes that the sources must have for the build to start. If the source
+    or one of the ``others`` changes before the write, Gold is left as it was.
     """
-    before = _source_state(silver)
-    _require_sizes(before, expected_rows)
+    watch = Watch({SOURCE: silver.reopened, **(others or {})})
+    sources = _sources(silver, watch)
+    _require_sizes(sources, expected_rows)
     drafts, prewrite = reconciled_gold(silver, VALIDATIONS)
     built = rows_of(drafts)
-    if changed := _source_findings(before, _source_state(silver)):
-        raise ChecksFailed(f"While Gold was being built: {'; '.join(changed)}", sources=before)
+    _withhold_if_changed(watch, gold, run)
 
     # The drafts are copied rather than moved into place, so they remain to be compared with.
     gold.publish(built)
     stored = gold.read(built)
-    schemas, rows, postwrite, highlights, after = together(
+    schemas, rows, postwrite, highlights, layers = together(
         gold.spark,
         lambda: _stored_schemas(built, gold),
         lambda: _by_dataset(differences(built, stored)),
         lambda: _revalidate(stored, silver),
         lambda: _highlights(built),
-        lambda: _source_state(silver),
+        watch.compare,
     )
-    findings = _storage_findings(schemas, rows) + _source_findings(before, after)
+    findings = _storage_findings(schemas, rows) + _changes(layers)
     if postwrite != prewrite:
         findings.append("the stored tables do not validate as the built ones did")
     phases = {"PREWRITE": prewrite, "POSTWRITE": postwrite}
-    return _conclude(
-        run, gold, findings, sources=before, tables=rows, phases=phases, highlights=highlights
-    )
+    facts = {"tables": rows, "phases": phases, "highlights": highlights}
+    return _conclude(run, gold, findings, sources=sources, layers=layers, **facts)
+
+
+def publish_watched(
+    prepare: Callable[[], Mapping[str, Content]],
+    layer: Layer,
+    others: Mapping[str, Opener],
+    run: Run,
+) -> dict[str, Any]:
+    """Publish the tables that ``prepare`` builds, and record that the ``others`` did not change.
+
+    This is the audit without the read-back. A change that is found once the tables are ready
+    withholds all of them.
+    """
+    watch = Watch(others)
+    tables = prepare()
+    _withhold_if_changed(watch, layer, run)
+    layer.publish(tables)
+    layers = watch.compare()
+    return _conclude(run, layer, _changes(layers), layers=layers)
+
+
+def _withhold_if_changed(watch: Watch, layer: Layer, run: Run) -> None:
+    layers = watch.compare()
+    if findings := _changes(layers):
+        _conclude(run, layer, findings, layers=layers, withheld=True)
 
 
 def _require_sizes(sources: Facts, expected_rows: Mapping[str, int]) -> None:
@@ -169,10 +206,13 @@ def _stored_schemas(intended: Mapping[str, DataFrame], layer: Layer) -> Facts:
     }
 
 
-def _source_state(source: Delivery) -> Facts:
-    """Version, size and content fingerprint of each source, scanned afresh."""
-    contents, versions = _by_dataset(fingerprints(source)), source.versions()
-    return {name: {"version": versions[name], **contents[name]} for name in source}
+def _sources(source: Delivery, watch: Watch) -> Facts:
+    """Version, size and content fingerprint of each source at the start."""
+    versions = source.versions()
+    return {
+        name: {"version": versions[name], "row_count": rows, "fingerprint": fingerprint}
+        for name, (rows, fingerprint) in watch.before[SOURCE].items()
+    }
 
 
 def _storage_findings(schemas: Facts, rows: Facts) -> list[str]:
@@ -184,8 +224,12 @@ def _storage_findings(schemas: Facts, rows: Facts) -> list[str]:
     ]
 
 
-def _source_findings(before: Facts, after: Facts) -> list[str]:
-    return [f"{name}: source changed" for name in before if before[name] != after[name]]
+def _changes(layers: Facts) -> list[str]:
+    return [
+        f"{table}: {layer} changed"
+        for layer, facts in layers.items()
+        for table in facts["changed_tables"]
+    ]
 
 
 def _by_dataset(report: DataFrame) -> Facts:

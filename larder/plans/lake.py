@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans.quarantine import Quarantine
+from larder.plans.watch import Opener
 from larder.sources import files
 from larder.sources.scratch import output_folder
 from larder.sources.tables import Layer
@@ -47,6 +48,21 @@ class Lake:
             quarantine=Quarantine(spark, folders["quarantine"], file_format),
         )
 
+    def watched(self, *names: str) -> dict[str, Opener]:
+        """Some of the ``FOLDERS``, in the form in which a ``Watch`` takes them."""
+        return {
+            name: self._raw_contents if name == "raw" else getattr(self, name).contents
+            for name in names
+        }
+
+    def _raw_contents(self) -> dict[str, DataFrame]:
+        """Every line of every file below ``raw``, with its file, as one table."""
+        spark = self.bronze.spark
+        if not files.exists(spark, self.raw):
+            return {}
+        lines = spark.read.text(self.raw, recursiveFileLookup=True)
+        return {"files": lines.select("_metadata.file_path", "value")}
+
 
 def open_lake(spark: SparkSession, root: str | None = None) -> Lake:
     """The lake under ``root``. Without one, a new and empty lake in the shared working space."""

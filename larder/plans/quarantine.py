@@ -57,6 +57,11 @@ class Quarantine:
             raise MissingTable(f"Nothing of {dataset} is in quarantine", folder=self.folder)
         return self.spark.read.load(folders, self.file_format, mergeSchema=True)
 
+    def contents(self) -> dict[str, DataFrame]:
+        """The rows of every dataset that has any."""
+        datasets = files.names(self.spark, self.folder)
+        return {dataset: self.read(dataset) for dataset in datasets if self.attempts(dataset)}
+
     def _table(self, dataset: str, attempt_id: str) -> Table:
         path = files.child(files.child(self.folder, dataset), attempt_id)
         return Table(self.spark, path, self.file_format)

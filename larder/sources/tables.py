@@ -168,12 +168,21 @@ class Layer:
         return Delivery(
             lambda name: self.table(name).read(pinned[name]),
             lambda name: f"{self.table(name).path}@v{pinned[name].number}",
+            lambda name: self.table(name).read(),
         )
 
+    def names(self) -> list[str]:
+        """The tables that have been published here."""
+        return [name for name in files.names(self.spark, self.folder) if self.table(name).exists()]
+
+    def contents(self) -> dict[str, DataFrame]:
+        """The current rows of every table."""
+        return self.read(self.names())
+
     def describe(self) -> dict[str, dict[str, Any]]:
         """Of each table's current version: its number, age, location and notes."""
-        tables = {name: self.table(name) for name in files.names(self.spark, self.folder)}
-        current = {name: table.version() for name, table in tables.items() if table.exists()}
+        tables = {name: self.table(name) for name in self.names()}
+        current = {name: table.version() for name, table in tables.items()}
         return {
             name: {
                 "version": version.number,

@@ -1,15 +1,16 @@
 """Audits against storage that is made to misbehave. Audits that pass are among the job tests."""
 
+import shutil
 from dataclasses import dataclass
-from itertools import count
 from pathlib import Path
 
 import pytest
 
-from larder.datasets import Delivery
+from larder.datasets import DATASETS
 from larder.errors import ChecksFailed, GateRefusal
 from larder.plans.audit import audit_gold, audit_records, audit_silver
 from larder.runtime import Run
+from larder.sources.inputs import STANDING_TABLES, standing
 from larder.sources.tables import Layer
 from tests import shop
 
@@ -24,6 +25,17 @@ class CorruptingLayer(Layer):
         return super().write(name, self.damage.get(name, lambda rows: rows)(content), **notes)
 
 
+def adding_a_file(folder):
+    """A kind of damage that spares the rows, but meanwhile doubles a data file below ``folder``."""
+
+    def meanwhile(rows):
+        largest = max(Path(folder).rglob("part-*.parquet"), key=lambda part: part.stat().st_size)
+        shutil.copy(largest, largest.with_name("part-added.parquet"))
+        return rows
+
+    return meanwhile
+
+
 def findings(audit, layer):
     with pytest.raises(ChecksFailed) as raised:
         audit(layer)
@@ -40,10 +52,9 @@ def test_the_silver_audit_notices_every_kind_of_damage_and_files_it(spark, lake)
         "aisles": lambda rows: rows.select(*reversed(rows.columns)),
         "departments": lambda rows: rows.replace("APPROVED", "BLOCKED"),
     }
-    moves = count()
-    bronze = Delivery(
-        shop.delivery(spark).get, lambda name: str(next(moves) if name.endswith("train") else 0)
-    )
+    lake.bronze.publish(shop.delivery(spark))
+    bronze = lake.bronze.delivery()
+    damage["order_products_train"] = adding_a_file(lake.bronze.table("order_products_train").path)
     silver = CorruptingLayer(**vars(lake.silver), damage=damage)
     assert findings(lambda layer: audit_silver(bronze, layer, Run()), silver) == {
         "orders: stored rows differ",
@@ -74,3 +85,45 @@ def test_the_gold_audit_does_not_start_on_sources_of_another_size(spark, lake):
         audit_gold(shop.delivery(spark), lake.gold, Run(), shop.SIZES | {"orders": 7})
     assert raised.value.details["sizes"] == {"orders": {"expected": 7, "actual": 6}}
     assert not Path(lake.gold.folder).exists()
+
+
+def test_the_gold_audit_notices_changes_in_its_source_and_in_other_layers(spark, lake):
+    shop.write_drop(lake.raw)
+    lake.silver.publish(shop.delivery(spark))
+
+    def other_writers(rows):
+        Path(lake.raw, "aisles.csv").rename(Path(lake.raw, "shelves.csv"))
+        lake.bronze.write("stray", spark.range(0))
+        return adding_a_file(lake.silver.table("aisles").path)(rows)
+
+    gold = CorruptingLayer(**vars(lake.gold), damage={"gold_fact_orders": other_writers})
+    source, others = lake.silver.delivery(), lake.watched("raw", "bronze", "quarantine")
+    assert findings(lambda layer: audit_gold(source, layer, Run(), {}, others), gold) == {
+        "aisles: source changed",
+        "files: raw changed",
+        "stray: bronze changed",
+    }
+
+
+@pytest.mark.parametrize(
+    "audit, arguments, table",
+    [(audit_silver, [], "orders"), (audit_gold, [{}], "gold_fact_orders")],
+)
+def test_a_file_added_to_a_partition_is_noticed(spark, lake, tmp_path, audit, arguments, table):
+    for name, rows in shop.ROWS.items():
+        shop.write_inputs(tmp_path, {"part": shop.loaded_table(DATASETS[name], rows)})
+        shutil.move(tmp_path / "part.parquet", tmp_path / f"{STANDING_TABLES[name]}.parquet/day=1")
+    source = standing(spark, str(tmp_path))
+    damage = {table: adding_a_file(tmp_path / "aisles.parquet")}
+    target = CorruptingLayer(**vars(lake.gold), damage=damage)
+    found = findings(lambda layer: audit(source, layer, Run(), *arguments), target)
+    assert found == {"aisles: source changed"}
+
+
+def test_the_silver_record_keeps_full_and_timed_check_results(spark, lake):
+    audit_silver(shop.delivery(spark), lake.silver, Run())
+    record = audit_records(lake.silver).get()
+    gate = record["datasets"]["aisles"]["gate"]
+    [check] = gate["checks"]
+    assert (check["total_rows"], check["failure_rate"]) == (3, 0)
+    assert check["checked_at"] == gate["measured_at"] < gate["checked_at"]

@@ -32,7 +32,7 @@ class ReconciledGold(NamedTuple):
 def reconciled_gold(
     silver: Delivery, checks: Sequence[Check] = OUTPUT_CHECKS, gold: Layer | None = None
 ) -> ReconciledGold:
-    """The Gold tables, ready to be written to ``gold``, or ``ChecksFailed`` naming all that is wrong.
+    """The Gold tables, ready for ``gold``, or ``ChecksFailed`` naming all that is wrong.
 
     Faulty input is never repaired, dropped or deduplicated. The preconditions come first, because
     joining repeated keys could multiply the rows without bound. ``checks`` are run on the tables.

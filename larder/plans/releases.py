@@ -39,7 +39,7 @@ class Releases:
     def publish(self, silver: Delivery, run: Run, code_version: str = __version__) -> Release:
         """Build, validate and write the four tables, then make them the current release."""
         sources = silver.versions()
-        built = reconciled_gold(silver, gold=self.gold)
+        built = reconciled_gold(silver, gold=self._gold)
         written = self._gold.publish(built.tables)
         record = self._journal.append(
             run_id=run.id,

@@ -1,63 +1,59 @@
 """Products that a user has not bought yet but is likely to.
 
-The model is item-to-item. Two products are linked each time one follows the other into a cart,
-which takes one link per item however large a basket is. What a user has bought votes for its
-neighbours, and overall popularity completes the list where these do not fill it.
+The model factorises how often each user bought each product, so it learns from every item at a cost
+in proportion to their number (Hu et al., "Collaborative Filtering for Implicit Feedback Datasets",
+2008). Users whose factors point the same way share a *taste*. Each taste ranks the whole catalogue
+once, and a user gets the best products of that ranking that are new to them. So scoring grows with
+users plus products, and no product is ever out of reach.
 """
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.analytics.users import purchases
-from larder.functions.expressions import as_rows
-from larder.operators.joins import flag_matches, lookup
+from larder.operators.joins import flag_matches, lookup, unmatched
 from larder.operators.sequences import number_rows
-from larder.operators.tally import ones, tally
-from larder.runtime import together
+from larder.runtime import concurrently
 from larder.sources.scratch import materialize
 
-# The share of a product's links that makes another its neighbour. Shares add up to less than 1,
-# so this also bounds how many neighbours there can be.
-MIN_AFFINITY = 0.02
-
-# Added to a product's number of links, so that a single chance encounter counts for little.
-SHRINKAGE = 20
-
-# The score that the most popular product gets for that alone. It falls with the rank.
-POPULARITY_WEIGHT = 0.1
+FACTORS = 16
+TASTES = 64
+ITERATIONS = 8
+REGULARIZATION = 0.3
 
 _RANKS_PER_PAGE = 4096
 _USER_PRODUCT = ["user_id", "product_id"]
 
 
-def recommend(orders: DataFrame, prior_items: DataFrame, places: int = 10) -> DataFrame:
+def recommend(
+    orders: DataFrame, prior_items: DataFrame, places: int = 10, seed: int = 1
+) -> DataFrame:
     """Each user's best ``places`` products among those that only others have bought, or all."""
-    history = purchases(prior_items, orders)
-    counted = history.groupBy(*_USER_PRODUCT).agg(F.count("*").alias("times"))
-    bought, model = together(
-        orders.sparkSession,
-        lambda: materialize(counted, "bought"),
-        lambda: materialize(neighbours(history), "neighbours"),
-    )
-    related = lookup(bought, model, ["product_id"], "inner").selectExpr(
-        "user_id", "times", "inline(neighbours)"
-    )
-    scores = tally(
-        _USER_PRODUCT,
-        related.selectExpr("user_id", "neighbour AS product_id", "times * affinity AS score"),
-        _popular_candidates(bought, places),
-        ones(bought, _USER_PRODUCT, "known"),
-    )
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
-    return (
-        scores.where("known IS NULL")
-        # Dropping the last digits keeps the order of addition from deciding ties.
-        .withColumn("score", F.expr("double(float(score))"))
-        .select("user_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
-        .where(F.col("place") <= places)
+    counted = purchases(prior_items, orders).groupBy(*_USER_PRODUCT).count()
+    bought = materialize(counted, "bought")
+    if bought.isEmpty():
+        return bought.selectExpr("user_id", "1 AS place", "product_id", "0D AS score")
+    tastes, ranking = _rank_by_taste(*_factorize(bought, seed), seed)
+
+    # Among the first n + places products, enough must be new to a user who has bought n.
+    page_end = f"least(page + {_RANKS_PER_PAGE - 1}, depth)"
+    wanted = (
+        tastes.withColumn("depth", F.col("partners") + places)
+        .selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_PAGE})) AS page")
+        .repartition("user_id", "page")
+        .selectExpr("user_id", "taste", f"explode(sequence(page, {page_end})) AS rank")
     )
+    new = unmatched(wanted.join(ranking, ["taste", "rank"]), bought, _USER_PRODUCT)
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("rank")).alias("place")
+    return new.select("user_id", place, "product_id", "score").where(F.col("place") <= places)
 
 
 def mark_hits(recommendations: DataFrame, orders: DataFrame, later_items: DataFrame) -> DataFrame:
@@ -65,47 +61,48 @@ def mark_hits(recommendations: DataFrame, orders: DataFrame, later_items: DataFr
     return flag_matches(recommendations, purchases(later_items, orders), _USER_PRODUCT, "is_hit")
 
 
-def neighbours(items: DataFrame) -> DataFrame:
-    """Per product, an array of its ``neighbour`` products and their ``affinity``."""
-    place, product = F.col("add_to_cart_order").cast("long"), F.col("product_id")
-    ends = [
-        {"step": place, "earlier": None, "later": product},
-        {"step": place + 1, "earlier": product, "later": None},
-    ]
-    steps = (
-        items.select("order_id", as_rows(ends))
-        .groupBy("order_id", "step")
-        .agg(F.min("earlier").alias("earlier"), F.min("later").alias("later"))
-        .where("earlier != later")
-    )
-    both_ways = [("earlier", "later"), ("later", "earlier")]
-    links = (
-        steps.select(as_rows({"product_id": F.col(a), "neighbour": F.col(b)} for a, b in both_ways))
-        .groupBy("product_id", "neighbour")
-        .agg(F.count("*").alias("links"))
-    )
-    totals = links.groupBy("product_id").agg(F.sum("links").alias("all_links"))
-    return (
-        lookup(links, totals, ["product_id"], "inner")
-        .withColumn("affinity", F.expr(f"links / (all_links + {SHRINKAGE})"))
-        .where(F.col("affinity") >= MIN_AFFINITY)
-        .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(neighbour, affinity)) AS neighbours"))
+def _factorize(bought: DataFrame, seed: int) -> list[DataFrame]:
+    """The users and the products, each with its ``features`` and its number of ``partners``."""
+    spark = bought.sparkSession
+
+    def numbered(key: str) -> DataFrame:
+        # The factorisation takes 32-bit ids only.
+        partners = bought.groupBy(key).agg(F.count("*").alias("partners"))
+        return number_rows(partners, [], [key], f"{key}_number")
+
+    ids = concurrently(spark, numbered, _USER_PRODUCT)
+    ratings = bought
+    for key, numbers in ids.items():
+        ratings = lookup(ratings, numbers.drop("partners"), [key], "inner")
+    model = (
+        ALS(rank=FACTORS, maxIter=ITERATIONS, regParam=REGULARIZATION, implicitPrefs=True)
+        .setParams(userCol="user_id_number", itemCol="product_id_number", ratingCol="count")
+        .setNumBlocks(spark.sparkContext.defaultParallelism)
+        .setSeed(seed)
+        .fit(ratings)
     )
+    return [
+        materialize(ids[key].join(factors, F.expr(f"id = {key}_number")), "factors")
+        for key, factors in zip(_USER_PRODUCT, (model.userFactors, model.itemFactors))
+    ]
 
 
-def _popular_candidates(bought: DataFrame, places: int) -> DataFrame:
-    """For a user with n products, the n + ``places`` most popular: enough of them must be new."""
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranking = number_rows(buyers, [], [F.desc("buyers"), "product_id"], "rank")
-    page_end = f"least(page + {_RANKS_PER_PAGE - 1}, depth)"
-    wanted = (
-        bought.groupBy("user_id")
-        .agg(F.expr(f"count(*) + {places} AS depth"))
-        .selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_PAGE})) AS page")
-        .repartition("user_id", "page")
-        .selectExpr("user_id", f"explode(sequence(page, {page_end})) AS rank")
+def _rank_by_taste(users: DataFrame, products: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``taste``, and every product's ``score`` and ``rank`` for every taste."""
+    vectors = users.withColumn("features", array_to_vector("features"))
+    directions = Normalizer(inputCol="features", outputCol="direction").transform(vectors)
+    model = KMeans(k=TASTES, seed=seed, featuresCol="direction", predictionCol="taste").fit(
+        directions
     )
-    return lookup(wanted, ranking, ["rank"], "inner").selectExpr(
-        "user_id", "product_id", f"{POPULARITY_WEIGHT} / sqrt(rank) AS score"
+    centres = json.dumps([centre.tolist() for centre in model.clusterCenters()])
+    scored = products.select(
+        "*", F.posexplode(F.from_json(F.lit(centres), "array<array<double>>"))
+    ).selectExpr(
+        "pos AS taste",
+        "product_id",
+        "aggregate(zip_with(col, features, (c, f) -> c * f), 0D, (sum, x) -> sum + x) AS score",
+    )
+    return (
+        model.transform(directions).select("user_id", "partners", "taste"),
+        number_rows(scored, ["taste"], [F.desc("score"), "product_id"], "rank"),
     )

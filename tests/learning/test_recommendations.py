@@ -2,7 +2,9 @@ import math
 from collections import Counter, defaultdict
 
 from larder.jobs.predictions import product_recommendations
-from tests.comparing import duckdb_over
+from larder.learning.recommendations import recommend
+from tests import shop
+from tests.comparing import assert_rows, duckdb_over
 
 
 def products_by_user(folder, items):
@@ -42,3 +44,23 @@ def test_more_recommendations_are_taken_up_than_best_sellers_would_be(spark, lea
     )
     hits = product_recommendations(spark, learnable_folder).where("is_hit").count()
     assert hits > best_seller_hits
+
+
+def test_products_go_together_wherever_they_lie_in_the_cart(spark):
+    # Users buy four of five products, from the hundreds if odd and the two hundreds if even.
+    def shelf(user):
+        return range(200 - user % 2 * 100, 205 - user % 2 * 100)
+
+    users = range(1, 41)
+    data = shop.delivery(
+        spark,
+        orders=[(user, user, "prior", 1, 0, 0, None) for user in users],
+        order_products_prior=[
+            (user, product, 10 * product, 0)
+            for user in users
+            for product in shelf(user)
+            if product != shelf(user)[user % 5]
+        ],
+    )
+    best = recommend(data.orders, data.prior, places=1).select("user_id", "product_id")
+    assert_rows(best, [(user, shelf(user)[user % 5]) for user in users])

@@ -5,16 +5,14 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.analytics.users import purchases
 from larder.operators.joins import lookup
-from larder.sources.scratch import materialize
-
-# A profile has one dimension per department.
-MAX_DEPARTMENTS = 1000
+from larder.operators.sequences import number_rows
+from larder.sources.scratch import DRAFT_FORMAT, Draft, materialize
 
 
 class Segmentation(NamedTuple):
@@ -29,47 +27,67 @@ def segment_users(
 ) -> Segmentation:
     """Cluster users with k-means on their profiles: each department's share of their items.
 
-    Shares rather than counts make a wholesale account and a household comparable.
+    Shares rather than counts make a wholesale account and a household comparable. Profiles are
+    sparse, so there may be any number of departments, and a mean profile leaves out those from
+    which nobody in the segment buys.
     """
-    departments = _department_ids(products)
-    categories = products.select("product_id", "department_id")
-    shares = [F.expr(f"count_if(department_id = {each}) / count(*)") for each in departments]
-    profiles = materialize(
-        lookup(purchases(items, orders), categories, ["product_id"], "inner")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("total_items"), _vector(shares).alias("profile")),
-        "profiles",
+    assigned = _assign(_profiles(orders, items, products), segments, seed)
+    shares = assigned.select("user_id", "total_items", "segment", F.inline("profile"))
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("users"))
+    sums = shares.groupBy("segment", "department_id").agg(F.sum("share").alias("share"))
+    means = materialize(
+        lookup(sums, sizes, ["segment"]).selectExpr("* EXCEPT (share)", "share / users AS mean"),
+        "segment-means",
     )
-    assigned = _assign(profiles, segments, seed)
-
-    means = [F.avg(F.col("profile")[place]) for place in range(len(departments))]
-    centres = assigned.groupBy("segment").agg(
-        F.count("*").alias("users"), _vector(means).alias("centre")
+    centres = means.groupBy("segment", "users").agg(
+        F.expr("map_from_entries(collect_list(struct(department_id, mean))) AS mean_profile"),
+        F.expr("sum(mean * mean) AS from_origin"),
+    )
+    # A user differs from the origin only in their own departments, so only these need a term.
+    distances = (
+        shares.join(means, ["segment", "department_id"])
+        .groupBy("user_id", "total_items", "segment")
+        .agg(F.expr("sum(share * (share - 2 * mean)) AS own"))
+        .join(centres.select("segment", "from_origin"), "segment")
+        .withColumn("squared_distance", F.expr("greatest(from_origin + own, 0)"))
     )
-    squares = "zip_with(profile, centre, (x, c) -> (x - c) * (x - c))"
-    distance = f"aggregate({squares}, 0D, (sum, square) -> sum + square) AS squared_distance"
-    mean_profile = F.map_from_arrays(F.lit(departments).cast("array<bigint>"), "centre")
-    # There are at most ``segments`` centres, of at most MAX_DEPARTMENTS numbers each.
-    placed = assigned.join(F.broadcast(centres), "segment")
     return Segmentation(
-        users=placed.selectExpr("user_id", "total_items", "segment", distance),
-        segments=centres.select("segment", "users", mean_profile.alias("mean_profile")),
+        users=distances.select("user_id", "total_items", "segment", "squared_distance"),
+        segments=centres.drop("from_origin"),
     )
 
 
-def _vector(numbers: list[Column]) -> Column:
-    return F.array(*numbers).cast("array<double>")
-
-
-def _department_ids(products: DataFrame) -> list[int]:
-    rows = products.select("department_id").dropna().distinct().take(MAX_DEPARTMENTS + 1)
-    if len(rows) > MAX_DEPARTMENTS:
-        raise ValueError(f"Profiles are limited to {MAX_DEPARTMENTS} departments")
-    return sorted(row.department_id for row in rows)
+def _profiles(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per user ``total_items`` and the shares, as a ``profile`` array and a ``features`` vector."""
+    departments = products.select("department_id").dropna().distinct()
+    axes = number_rows(departments, [], ["department_id"], "axis")
+    categories = products.select("product_id", "department_id").join(axes, "department_id")
+    profiles = (
+        purchases(items, orders)
+        .join(categories, "product_id")
+        .groupBy("user_id", "axis", "department_id")
+        .count()
+        .groupBy("user_id")
+        .agg(
+            F.expr("sum(count) AS total_items"),
+            F.expr("sort_array(collect_list(struct(axis, department_id, count))) AS counts"),
+        )
+        .selectExpr(
+            "* EXCEPT (counts)",
+            """transform(counts, c -> struct(
+                int(c.axis - 1) AS index, c.department_id, c.count / total_items AS share
+            )) AS profile""",
+        )
+    )
+    # No SQL function makes a sparse vector, but its stored form can be written and read as one.
+    stored_form = f"""struct(0Y AS type, {axes.count()} AS size,
+        profile.index AS indices, profile.share AS values) AS features"""
+    stored = Draft.of(profiles.selectExpr("*", stored_form), "profiles")
+    schema = stored.rows.schema[:-1].add("features", VectorUDT())
+    return orders.sparkSession.read.load(stored.folder, DRAFT_FORMAT, schema)
 
 
 def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
-    return KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors).transform(vectors)
+    return KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles).transform(profiles)

@@ -18,7 +18,7 @@ def test_segments_explain_much_of_how_users_differ(spark, learnable_folder, tmp_
     users = user_segments(spark, learnable_folder, str(tmp_path)).collect()
     stored = open_lake(spark, str(tmp_path)).gold.table("segment_profiles").read().collect()
     bought = dict(duckdb_over(learnable_folder).sql(ITEM_COUNTS).fetchall())
-    departments = sorted(stored[0].mean_profile)
+    departments = sorted(set().union(*bought.values()))
     counts = np.array([[bought[row.user_id].get(each, 0) for each in departments] for row in users])
     profiles = counts / counts.sum(axis=1, keepdims=True)
     _, items, segments, distances = np.array(users).T
@@ -29,7 +29,7 @@ def test_segments_explain_much_of_how_users_differ(spark, learnable_folder, tmp_
         members = profiles[segments == segment]
         centre = members.mean(axis=0)
         assert size == len(members)
-        assert mean_profile == pytest.approx(dict(zip(departments, centre)))
+        assert mean_profile == pytest.approx({d: x for d, x in zip(departments, centre) if x})
         assert distances[segments == segment] == pytest.approx(((members - centre) ** 2).sum(1))
     assert distances.sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
@@ -39,3 +39,15 @@ def test_users_with_the_same_mix_share_a_segment_however_much_they_buy(spark):
     data = shop.delivery(spark, order_products_prior=items)
     result = segment_users(data.orders, data.prior, data.products)
     assert_rows(result.users, [(1, 2, 0, 0.0), (2, 1, 0, 0.0)])
+
+
+def test_any_number_of_departments_can_be_profiled(spark):
+    numbers = range(1, 3001)
+    data = shop.delivery(
+        spark,
+        products=[(number, "thing", 1, number) for number in numbers],
+        order_products_prior=[(11 if number > 1000 else 21, number, 1, 0) for number in numbers],
+    )
+    result = segment_users(data.orders, data.prior, data.products)
+    assert_rows(result.users.drop("segment"), [(1, 2000, 0.0), (2, 1000, 0.0)])
+    assert_rows(result.segments.selectExpr("users", "size(mean_profile)"), [(1, 1000), (1, 2000)])

@@ -14,6 +14,7 @@ from larder.runtime import Run
 from larder.sources.inputs import arriving_lines, incoming_stream, standing
 from larder.sources.scratch import output_folder
 from larder.streaming import monitors, routing
+from larder.streaming.orphans import OrphanItems
 from larder.streaming.sinks import Sink, catch_up
 
 
@@ -78,8 +79,7 @@ def stream_orphan_items(spark: SparkSession, folder: str, output: str | None = N
     A finding is withdrawn or changed when the order turns up.
     """
     items, orders = (incoming_stream(spark, folder, each) for each in (PRIOR, ORDERS))
-    findings = monitors.watch_orphan_items(items, orders, "prior", output_folder(spark, output))
-    return _caught_up(findings)
+    return _caught_up(OrphanItems(items, orders, "prior", output_folder(spark, output)))
 
 
 def stream_department_counts(

@@ -6,7 +6,6 @@ None of them sets a watermark: loads come days late, and a late row must still c
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +13,10 @@ from pyspark.sql import functions as F
 from larder.datasets import ITEM_SETS, Dataset
 from larder.functions.measures import REORDER_COUNTS, reorder_counts, reorder_rate
 from larder.operators.gate import MAX_ERROR_RATE, decide, without_checks
-from larder.operators.joins import lookup, matched
 from larder.operators.rules import split, summarize
-from larder.operators.tally import stack, stack_labelled, tally
+from larder.operators.tally import stack, tally
 from larder.quality.standards import annotate_standard
-from larder.sources.files import child
-from larder.sources.tables import Table
-from larder.streaming.sinks import FoldSink, KeyedTable, Sink, UpsertSink
-
-ORDER_GRACE = timedelta(hours=24)
+from larder.streaming.sinks import FoldSink, Sink, UpsertSink
 
 
 def watch_error_rate(
@@ -50,46 +44,6 @@ def watch_repeated_keys(rows: DataFrame, dataset: Dataset, folder: str) -> Sink:
     return UpsertSink(seen.where("row_count > 1"), folder, dataset.key)
 
 
-def watch_orphan_items(
-    items: DataFrame, orders: DataFrame, item_set: str, folder: str, grace: timedelta = ORDER_GRACE
-) -> Sink:
-    """The items whose order of ``item_set`` has not come (NO_ORDER) or came too late (LATE_ORDER).
-
-    A second table remembers each order's earliest load time. That time can only move back, so an
-    item that is covered once is covered for good, and each micro-batch has to look again only at
-    its own items and at the open findings.
-    """
-    arrivals = KeyedTable(
-        Table(items.sparkSession, child(folder, "arrivals")),
-        ["order_id"],
-        precedence="-unix_micros(order_ingested_at)",
-    )
-    item_columns = ["order_id", "product_id", "_ingested_at"]
-    parents = orders.where(F.col("eval_set") == item_set).select("order_id", "_ingested_at")
-    events = stack_labelled("kind", {"item": items.select(*item_columns), "order": parents})
-
-    def revise(findings: DataFrame, batch: DataFrame) -> DataFrame:
-        new_orders = batch.where("kind = 'order'")
-        arrivals.upsert(new_orders.selectExpr("order_id", "_ingested_at AS order_ingested_at"))
-        pending = stack([findings, batch.where("kind = 'item'")]).select(*item_columns)
-        # Picking out the orders in question first keeps a small batch from shuffling all of them.
-        known = matched(arrivals.read(), pending, ["order_id"])
-        arrival = F.col("order_ingested_at")
-        # In microseconds, because adding a day to a timestamp follows daylight saving time.
-        delay = F.unix_micros(arrival) - F.unix_micros("_ingested_at")
-        is_late = delay > grace // timedelta(microseconds=1)
-        finding = F.when(arrival.isNull(), "NO_ORDER").when(is_late, "LATE_ORDER")
-        return (
-            lookup(pending, known, ["order_id"])
-            .select(*item_columns, finding.alias("finding"), arrival)
-            .where("finding IS NOT NULL")
-        )
-
-    schema = """order_id bigint, product_id bigint, _ingested_at timestamp,
-        finding string, order_ingested_at timestamp"""
-    return FoldSink(events, folder, schema, revise)
-
-
 def count_by_department(items: Mapping[str, DataFrame], products: DataFrame, folder: str) -> Sink:
     """Running counts and reorder rate of the valid items, given by set, per department.
 

@@ -37,6 +37,7 @@ class KeyedTable:
     Changes are stored as they come and resolved on reading: the row with the greatest
     ``precedence`` wins. Without one the last row written does, and a write must not repeat a key.
     Every ``compact_after`` writes are folded into one. Writing the same changes twice does no harm.
+    A key is removed by a winning row that does not meet the SQL condition ``keep``.
     """
 
     def __init__(
@@ -45,11 +46,13 @@ class KeyedTable:
         key: Sequence[str],
         precedence: str | None = None,
         compact_after: int = 16,
+        keep: str = "true",
     ) -> None:
         self._table = table
         self._key = list(key)
         self._precedence = precedence
         self._compact_after = compact_after
+        self._keep = keep
 
     def upsert(self, changes: DataFrame) -> None:
         live = self._live_versions()
@@ -57,11 +60,13 @@ class KeyedTable:
             winners = self._resolve([changes]) if self._precedence else changes
             self._table.replace(winners, since=live.start)
         else:
-            self._table.replace(self._resolve([*self._writes(live), changes]), since=live.stop)
+            folded = self._resolve([*self._writes(live), changes])
+            self._table.replace(folded.where(self._keep), since=live.stop)
 
     def read(self) -> DataFrame:
         live = self._live_versions()
-        return self._resolve(self._writes(live)) if len(live) > 1 else self._table.read()
+        rows = self._resolve(self._writes(live)) if len(live) > 1 else self._table.read()
+        return rows.where(self._keep)
 
     def _live_versions(self) -> range:
         if not self._table.exists():

@@ -18,7 +18,7 @@ from larder.plans.lake import Lake, open_lake
 from larder.plans.quarantine import as_evidence
 from larder.plans.silver import GatedDelivery, publish_dataset, with_publication_columns
 from larder.quality.standards import annotate_standard, checks_within
-from larder.runtime import Run, concurrently
+from larder.runtime import Run, concurrently, together
 from larder.sources.inputs import incoming, standing
 from larder.sources.reports import report_frame
 
@@ -52,9 +52,13 @@ def silver_refusal(spark: SparkSession, folder: str) -> DataFrame:
     Unless all of it is approved, its invalid rows go to quarantine and Silver keeps what it had.
     ``silver_rows`` is what a reader finds there afterwards.
     """
-    lake, earlier = open_lake(spark), standing(spark, folder)
+    lake = open_lake(spark)
+    earlier, gated = together(
+        spark,
+        lambda: GatedDelivery.of(standing(spark, folder), Run()).as_published(),
+        lambda: GatedDelivery.of(incoming(spark, folder), Run()),
+    )
     concurrently(spark, lambda name: lake.silver.write(name, earlier[name]), earlier)
-    gated = GatedDelivery.of(incoming(spark, folder), Run())
     _try_publish(gated, lake)
     return _stage_report(spark, gated, "silver_rows", count_rows(lake.silver.delivery()))
 

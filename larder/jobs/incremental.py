@@ -16,8 +16,12 @@ from larder.marts.model import ITEMS, USER_BEHAVIOR
 from larder.operators.rules import split
 from larder.operators.tally import stack
 from larder.plans import merge
+from larder.plans.gold import publish_gold
+from larder.plans.increment import refresh_incrementally
+from larder.plans.lake import open_lake
 from larder.plans.quarantine import Quarantine
 from larder.plans.salvage import salvage
+from larder.plans.silver import GatedDelivery
 from larder.quality.standards import annotate_standard
 from larder.runtime import Run, together
 from larder.sources.files import child
@@ -86,6 +90,19 @@ def refresh_user_behavior(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the incoming delivery into Silver, rebuild Gold, and count what changed in each table.
+
+    Rows that are faulty or have lost their links go to quarantine, and the rest has to pass the
+    gate. An ``output`` that holds no Gold yet is first published from the standing delivery.
+    """
+    lake = open_lake(spark, output)
+    if not lake.gold.table(USER_BEHAVIOR).exists():
+        GatedDelivery.of(standing(spark, folder), Run()).publish(lake.silver)
+        publish_gold(lake.silver.delivery(), lake.gold)
+    return refresh_incrementally(lake, incoming(spark, folder), Run())
+
+
 def salvage_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the self-consistent part of the incoming delivery and account for every other row.
 

@@ -1,18 +1,21 @@
-"""Telling whether tables are the same: exactly, by fingerprint, by size or by distribution."""
+"""Telling whether tables are the same: exactly, or by key, fingerprint, size or distribution."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import quoted, ratio, total, verdict
+from larder.functions.expressions import literal, quoted, ratio, total, verdict
 from larder.operators.schema import require_columns, require_tables
 from larder.operators.tally import count_rows, ones, row_counts, stack, stack_labelled, tally
 from larder.runtime import concurrently
 from larder.sources.scratch import materialize
 
+RELATIVE_TOLERANCE = 1e-9
+
 
 def difference(expected: DataFrame, actual: DataFrame) -> DataFrame:
     """One row that compares two tables as multisets over the columns of ``expected``.
@@ -39,6 +42,55 @@ def differences(expected: Mapping[str, DataFrame], actual: Mapping[str, DataFram
     )
 
 
+def compare_by_key(
+    expected: DataFrame, actual: DataFrame, key: Sequence[str], approximate: Collection[str] = ()
+) -> DataFrame:
+    """Per key of either table: its ``expected_rows``, ``actual_rows`` and ``changed_columns``.
+
+    These are the columns of ``expected`` in which the rows of a key on both sides do not all agree.
+    Nulls equal each other, also in keys, and ``approximate`` columns may differ by a billionth. A
+    column's least and greatest value decide, so repeated keys are never paired up.
+    """
+    require_columns(actual, expected.columns)
+
+    def if_changed(name: str) -> str:
+        column = quoted(name)
+        apart = f"min({column}) != max({column})"
+        if name in approximate:
+            scale = f"least(max(abs({column})), {sys.float_info.max}D)"
+            apart += f" AND max({column}) - min({column}) > {RELATIVE_TOLERANCE} * {scale}"
+        return f"if({apart} OR count({column}) NOT IN (0, count(*)), {literal(name)}, NULL)"
+
+    values = (if_changed(name) for name in expected.columns if name not in key)
+    changed = f"CAST(array_compact(array({', '.join(values)})) AS array<string>)"
+    sides = {"expected": expected, "actual": actual.select(*map(quoted, expected.columns))}
+    return (
+        stack_labelled("_side", sides)
+        .groupBy(*map(quoted, key))
+        .agg(
+            *(F.expr(f"count_if(_side = '{side}') AS {side}_rows") for side in sides),
+            F.expr(f"{changed} AS changed_columns"),
+        )
+        .withColumn(
+            "changed_columns",
+            F.expr("if(least(expected_rows, actual_rows) > 0, changed_columns, array())"),
+        )
+    )
+
+
+def change_counts(
+    before: DataFrame, after: DataFrame, key: Sequence[str], approximate: Collection[str] = ()
+) -> DataFrame:
+    """One row that says how many keys were inserted, deleted, updated and left unchanged."""
+    updated = "size(changed_columns) > 0"
+    return compare_by_key(before, after, key, approximate).selectExpr(
+        "count_if(expected_rows = 0) AS inserted_rows",
+        "count_if(actual_rows = 0) AS deleted_rows",
+        f"count_if({updated}) AS updated_rows",
+        f"count_if(least(expected_rows, actual_rows) > 0 AND NOT {updated}) AS unchanged_rows",
+    )
+
+
 def fingerprint(frame: DataFrame) -> DataFrame:
     """One row with ``row_count`` and a ``fingerprint`` of the content, from a single scan.
 

@@ -13,15 +13,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.datasets import Delivery
-from larder.errors import PartialPublication
+from larder.datasets import TRAIN, Delivery
+from larder.errors import ChecksFailed, PartialPublication
 from larder.marts.model import FACT_ORDER_ITEMS, FACT_ORDERS, GOLD_KEYS
 from larder.operators.tally import row_counts, stack, stack_labelled
-from larder.plans.gold import publish_gold
+from larder.plans.audit import publish_watched
+from larder.plans.gold import publish_gold, reconciled_gold
+from larder.plans.lake import Lake
 from larder.plans.releases import Releases
 from larder.plans.silver import GatedDelivery
 from larder.runtime import Run
 from larder.sources.reports import report_frame
+from larder.sources.scratch import Draft
 from larder.sources.tables import Content, Layer, Version
 
 
@@ -92,6 +95,47 @@ def release_drill(
     return stack_labelled("moment", {"after_stop": after_stop, "after_retry": read_current()})
 
 
+def preservation_drill(lake: Lake, late_items: DataFrame) -> DataFrame:
+    """Publish Silver and Gold under watch, then Gold again while another writer interferes.
+
+    That writer adds ``late_items`` to Bronze's train items and swaps the reordered flags of
+    Silver's, after Gold has been validated. Gives each run's verdict on each layer that it watched.
+    """
+
+    def silver() -> dict[str, DataFrame]:
+        return GatedDelivery.of(lake.bronze.delivery(), Run()).approved_tables()
+
+    def gold() -> dict[str, Draft]:
+        return reconciled_gold(lake.silver.delivery(), gold=lake.gold).tables
+
+    def gold_with_interference() -> dict[str, Draft]:
+        tables = gold()
+        loaded, published = (layer.table(TRAIN.name) for layer in (lake.bronze, lake.silver))
+        loaded.replace(loaded.read().unionByName(late_items))
+        published.replace(published.read().withColumn("reordered", 1 - F.col("reordered")))
+        return tables
+
+    upstream = ("raw", "bronze", "quarantine")
+    runs = [
+        (silver, lake.silver, lake.watched(*upstream)),
+        (gold, lake.gold, lake.watched(*upstream, "silver")),
+        (gold_with_interference, lake.gold, lake.watched(*upstream, "silver")),
+    ]
+    rows = []
+    for number, arguments in enumerate(runs, start=1):
+        try:
+            record = publish_watched(*arguments, Run())
+        except ChecksFailed as failure:
+            if not (record := failure.details.get("audit")):
+                raise
+        for layer, seen in record["layers"].items():
+            sizes = seen["rows_before"], seen["rows_after"]
+            rows.append((number, layer, *sizes, not seen["changed_tables"], record["status"]))
+    columns = """run_number int, layer string, rows_before bigint, rows_after bigint,
+        unchanged boolean, status string"""
+    return report_frame(lake.gold.spark, rows, columns)
+
+
 def _interrupt(stage: Callable[[], object], tables: Iterable[str]) -> dict[str, str]:
     """Run a stage into its planted fault and return each table's state by its failure report."""
     try:

@@ -7,12 +7,13 @@ worked out and stored first, so if that is little, the published table is scanne
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.datasets import ITEM_COLUMNS, ITEM_KEY, ITEM_SETS, Dataset, Delivery
+from larder.datasets import ITEM_COLUMNS, ITEM_KEY, ITEM_SETS, LOAD_COLUMNS, Dataset, Delivery
 from larder.marts import builders
 from larder.operators.joins import flag_matches, lookup, matched, unmatched
 from larder.operators.rules import IS_INVALID, IS_VALID, split
@@ -61,6 +62,84 @@ class MergedBaskets(NamedTuple):
         )
 
 
+class RowChanges(NamedTuple):
+    """What a delivery would do to a table: the ``changes`` per key, and its ``rejected`` rows."""
+
+    dataset: Dataset
+    changes: DataFrame
+    rejected: DataFrame
+
+    @classmethod
+    def of(
+        cls, current: DataFrame, annotated: DataFrame, dataset: Dataset, delete_absent: bool = False
+    ) -> RowChanges:
+        """Compare the ``current`` rows with each key's latest valid row among the ``annotated``.
+
+        If that load holds differing versions of the key there is no telling which is right, so the
+        key is left alone and they are rejected with the invalid rows. ``delete_absent`` is for full
+        deliveries: it removes the keys that no incoming row mentions, not even an invalid one.
+        """
+        key = dataset.key
+        valid, invalid = split(annotated)
+        latest = materialize(_latest_versions(valid, dataset), "latest-versions")
+        stored = project(current, dataset.columns).select(*key, _values(dataset).alias("before"))
+        changes = _upserts(stored, latest.where("NOT conflict").drop("conflict"), key)
+        if delete_absent:
+            absent = unmatched(stored, annotated, key).withColumn("action", F.lit("DELETED"))
+            changes = stack([changes, absent])
+        conflicts = matched(valid, latest.where("conflict"), [*key, "_ingested_at"])
+        rejected = stack_labelled(CAUSE, {INVALID: invalid, "CONFLICT": conflicts})
+        return cls(dataset, materialize(changes, "changes"), rejected)
+
+    def applied_to(self, current: DataFrame) -> DataFrame:
+        """The table after the changes. It has the business columns, and may have load columns."""
+        key = self.dataset.key
+        new = self.changes.where("action != 'DELETED'").select(*key, "after.*", *LOAD_COLUMNS)
+        return unmatched(current, self.changes, key).unionByName(new.select(*current.columns))
+
+
+class BasketChanges(NamedTuple):
+    """The ``items`` of a delivery, the ids of its ``accepted`` baskets, and the other rows."""
+
+    items: DataFrame
+    accepted: DataFrame
+    rejected: dict[str, DataFrame]
+
+    @classmethod
+    def of(cls, incoming: Delivery, run: Run) -> BasketChanges:
+        """Accept each basket whose items are all valid, all in one set and all different."""
+        annotated = annotate_items(incoming, run.started_at)
+        items = stack_labelled("item_set", annotated)
+        accepted = materialize(
+            items.groupBy(*ITEM_KEY)
+            .agg(
+                F.expr(f"count(*) = 1 AND every({IS_VALID}) AS sound"),
+                F.expr("every(item_set = 'prior') AS prior"),
+            )
+            .groupBy("order_id")
+            .agg(F.expr("every(sound) AND min(prior) = max(prior) AS accepted"))
+            .where("accepted")
+            .select("order_id"),
+            "baskets",
+        )
+
+        def rejected(rows: DataFrame) -> DataFrame:
+            cause = F.expr(f"if({IS_INVALID}, '{INVALID}', 'REJECTED_BASKET')")
+            return unmatched(rows, accepted, ["order_id"]).withColumn(CAUSE, cause)
+
+        others = {ITEM_SETS[name].name: rejected(rows) for name, rows in annotated.items()}
+        return cls(items, accepted, others)
+
+    def applied_to(self, current: DataFrame) -> DataFrame:
+        """The items of both sets with the accepted baskets swapped in.
+
+        A basket replaces its order's items in either set, as a train order turns prior once the
+        user orders again.
+        """
+        new = matched(self.items.select(*current.columns), self.accepted, ["order_id"])
+        return unmatched(current, self.accepted, ["order_id"]).unionByName(new)
+
+
 def merge_rows(
     current: DataFrame,
     incoming: DataFrame,
@@ -70,76 +149,29 @@ def merge_rows(
     run: Run,
     delete_absent: bool = False,
 ) -> MergedRows:
-    """Write to ``target`` the ``current`` rows, updated by each key's latest valid incoming row.
-
-    If that load holds differing versions of the key there is no telling which is right, so the key
-    is left alone and they go to quarantine with the invalid rows. ``delete_absent`` is for full
-    deliveries: it removes the keys that no incoming row mentions, not even an invalid one.
-    """
-    key = dataset.key
-    valid, invalid = split(annotate_standard(incoming, dataset.name, run.started_at))
-    latest = materialize(_latest_versions(valid, dataset), "latest-versions")
-    conflicts = latest.where("conflict")
-    stored = project(current, dataset.columns).select(*key, _values(dataset).alias("before"))
-    changes = _upserts(stored, latest.where("NOT conflict").select(*key, "after"), key)
-    if delete_absent:
-        absent = unmatched(stored, incoming, key).withColumn("action", F.lit("DELETED"))
-        changes = stack([changes, absent])
-    changes = materialize(changes, "changes")
-
-    merged = unmatched(project(current, dataset.columns), changes, key).unionByName(
-        changes.where("action != 'DELETED'").select(*key, "after.*")
-    )
-    rejected = {INVALID: invalid, "CONFLICT": matched(valid, conflicts, [*key, "_ingested_at"])}
+    """Write the ``current`` rows with their ``RowChanges``, and quarantine the rejected ones."""
+    annotated = annotate_standard(incoming, dataset.name, run.started_at)
+    plan = RowChanges.of(current, annotated, dataset, delete_absent)
     together(
         target.spark,
-        lambda: quarantine.store(stack_labelled(CAUSE, rejected), dataset.name, run),
-        lambda: target.replace(merged, run_id=run.id),
+        lambda: quarantine.store(plan.rejected, dataset.name, run),
+        lambda: target.replace(plan.applied_to(project(current, dataset.columns)), run_id=run.id),
     )
-    return MergedRows(dataset, target.read(), changes)
+    return MergedRows(dataset, target.read(), plan.changes)
 
 
 def merge_items(
     current: DataFrame, incoming: Delivery, target: Table, quarantine: Quarantine, run: Run
 ) -> MergedBaskets:
-    """Write to ``target`` the ``current`` items of both sets, with re-delivered baskets swapped in.
-
-    A basket is taken whole or not at all: every item must be valid, all must be in one set, and no
-    product may repeat. It replaces the order's items in either set, as a train order turns prior
-    once the user orders again. All rows of the other baskets go to quarantine.
-    """
-    annotated = annotate_items(incoming, run.started_at)
-    items = stack_labelled("item_set", annotated)
-    verdicts = materialize(
-        items.groupBy(*ITEM_KEY)
-        .agg(
-            F.expr(f"count(*) = 1 AND every({IS_VALID}) AS sound"),
-            F.expr("every(item_set = 'prior') AS prior"),
-        )
-        .groupBy("order_id")
-        .agg(F.expr("every(sound) AND min(prior) = max(prior) AS accepted"))
-        .where("accepted")
-        .select("order_id"),
-        "baskets",
-    )
-
-    columns = ["item_set", *ITEM_COLUMNS]
-    merged = unmatched(project(current, columns), verdicts, ["order_id"]).unionByName(
-        matched(items.select(*columns), verdicts, ["order_id"])
-    )
-
-    def reject(item_set: str) -> None:
-        cause = F.expr(f"if({IS_INVALID}, '{INVALID}', 'REJECTED_BASKET')")
-        rows = unmatched(annotated[item_set], verdicts, ["order_id"]).withColumn(CAUSE, cause)
-        quarantine.store(rows, ITEM_SETS[item_set].name, run)
-
+    """Write the ``current`` items with their ``BasketChanges``, and quarantine the rest."""
+    plan = BasketChanges.of(incoming, run)
+    merged = plan.applied_to(project(current, ["item_set", *ITEM_COLUMNS]))
     together(
         target.spark,
-        lambda: reject("prior"),
-        lambda: reject("train"),
+        *(partial(quarantine.store, rows, name, run) for name, rows in plan.rejected.items()),
         lambda: target.replace(merged, run_id=run.id),
     )
-    return MergedBaskets(target.read(), verdicts)
+    return MergedBaskets(target.read(), plan.accepted)
 
 
 def user_measures(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -170,7 +202,7 @@ def _values(dataset: Dataset) -> Column:
 
 
 def _latest_versions(valid: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per key the time of its latest load, its values there in ``after``, and ``conflict``.
+    """Per key the columns of its latest load, its values there in ``after``, and ``conflict``.
 
     One aggregation keeps the greatest and the least version of that load. These differ exactly if
     the load has a conflict.
@@ -179,7 +211,7 @@ def _latest_versions(valid: DataFrame, dataset: Dataset) -> DataFrame:
     return (
         valid.groupBy(*dataset.key)
         .agg(
-            F.max(F.struct("_ingested_at", after)).alias("greatest"),
+            F.max(F.struct("_ingested_at", after, "_source_file", "_batch_id")).alias("greatest"),
             F.min(F.struct(age, after)).alias("least"),
         )
         .selectExpr(*dataset.key, "greatest.*", "greatest.after != least.after AS conflict")

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.datasets import LOAD_COLUMNS
 from larder.errors import MissingTable
+from larder.functions.expressions import folder_name
 from larder.operators.rules import QUALITY_COLUMNS
 from larder.operators.schema import require_columns
-from larder.runtime import Run
+from larder.runtime import Run, concurrently
 from larder.sources import files
-from larder.sources.scratch import Draft
-from larder.sources.tables import Table
+from larder.sources.scratch import DRAFT_FORMAT, Draft, temporary_folder
+from larder.sources.tables import Journal, Table
 
 QUARANTINE_COLUMNS = ("_quarantined_at", "_quarantine_dataset", "_quarantine_batch_id")
 
@@ -30,25 +33,69 @@ class Quarantine:
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    # The data folders that this very object has made, by dataset and attempt.
+    _made_here: dict[tuple[str, str], str] = field(default_factory=dict, init=False, compare=False)
 
     def store(self, rows: DataFrame, dataset: str, attempt: Run) -> str | None:
         """Keep annotated rows and return where, or None if there are none to keep.
 
         An attempt is written once; evidence is never replaced.
         """
-        table = self._table(dataset, attempt.id)
-        if table.exists():
-            raise FileExistsError(f"Attempt {attempt.id} is already in quarantine at {table.path}")
+        self._require_new(dataset, attempt.id)
         evidence = Draft.of(as_evidence(rows, dataset, attempt), "evidence")
-        if evidence.rows.isEmpty():
-            return None
-        table.replace(evidence)
-        return table.path
+        return None if evidence.rows.isEmpty() else self._keep(evidence, dataset, attempt.id)
+
+    def store_by_load(self, rows: DataFrame, dataset: str, run: Run) -> None:
+        """Keep annotated rows with each of their loads as an attempt of its own, in one pass."""
+        attempt = F.concat(F.lit("load-"), folder_name("_batch_id"))
+        evidence = as_evidence(rows, dataset, run).withColumn("_quarantine_batch_id", attempt)
+        drafts = temporary_folder(self.spark, "evidence")
+        by_load = evidence.withColumn("attempt", attempt).hint("rebalance", "attempt")
+        by_load.write.save(drafts, DRAFT_FORMAT, "append", partitionBy="attempt")
+
+        def keep(attempt_id: str) -> None:
+            folder = files.child(drafts, f"attempt={attempt_id}")
+            own = self.spark.read.load(folder, DRAFT_FORMAT, evidence.schema)
+            self._keep(Draft(own, folder), dataset, attempt_id)
+
+        attempts = [name.removeprefix("attempt=") for name in files.names(self.spark, drafts)]
+        for attempt_id in attempts:
+            self._require_new(dataset, attempt_id)
+        concurrently(self.spark, keep, attempts)
+
+    def expire(self, attempts: Sequence[Mapping[str, Any]], **facts: Any) -> None:
+        """Take attempts, each given by its ``dataset`` and ``attempt``, out of the quarantine.
+
+        One record in ``expiries`` ends them all at once for every reader. The data folders that
+        this object made are then deleted. Those of earlier runs are never deleted from here: the
+        record names them, for the storage's own clean-up.
+        """
+        keys = [(each["dataset"], each["attempt"]) for each in attempts]
+        entries = [
+            {**each, "folder": self._table(*key).location()} for each, key in zip(attempts, keys)
+        ]
+        self.expiries().append(attempts=entries, **facts)
+        for key in self._made_here.keys() & keys:
+            system, made_here = files.locate(self.spark, self._made_here.pop(key))
+            system.delete(made_here, True)
+
+    def expiries(self) -> Journal:
+        """The records of the attempts that have expired."""
+        return Journal(self.spark, files.child(self.folder, "_expiries"))
 
     def attempts(self, dataset: str) -> list[str]:
-        """The ids of the attempts whose evidence for the dataset is stored in full."""
-        started = files.names(self.spark, files.child(self.folder, dataset))
-        return [attempt for attempt in started if self._table(dataset, attempt).exists()]
+        """The ids of the unexpired attempts whose evidence for the dataset is stored in full."""
+        journal = self.expiries()
+        expired = {
+            (entry["dataset"], entry["attempt"])
+            for number in range(journal.last_number())
+            for entry in journal.get(number + 1)["attempts"]
+        }
+        return [
+            attempt
+            for attempt in files.names(self.spark, files.child(self.folder, dataset))
+            if (dataset, attempt) not in expired and self._table(dataset, attempt).exists()
+        ]
 
     def read(self, dataset: str) -> DataFrame:
         """The dataset's rows from all attempts."""
@@ -62,6 +109,15 @@ class Quarantine:
         datasets = files.names(self.spark, self.folder)
         return {dataset: self.read(dataset) for dataset in datasets if self.attempts(dataset)}
 
+    def _require_new(self, dataset: str, attempt_id: str) -> None:
+        if (table := self._table(dataset, attempt_id)).exists():
+            raise FileExistsError(f"Attempt {attempt_id} is already in quarantine at {table.path}")
+
+    def _keep(self, evidence: Draft, dataset: str, attempt_id: str) -> str:
+        table = self._table(dataset, attempt_id)
+        self._made_here[dataset, attempt_id] = table.location(table.replace(evidence))
+        return table.path
+
     def _table(self, dataset: str, attempt_id: str) -> Table:
         path = files.child(files.child(self.folder, dataset), attempt_id)
         return Table(self.spark, path, self.file_format)

@@ -6,6 +6,7 @@ any delivery, and every removed row is kept with the cause of its removal.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from larder.sources.tables import Layer
 
 REPEATED = "REPEATED_KEY"
 UNLINKED = "UNLINKED"
-_KEPT = f"{CAUSE} IS NULL"
+KEPT = f"{CAUSE} IS NULL"
 
 
 class Salvage(NamedTuple):
@@ -40,11 +41,12 @@ class Salvage(NamedTuple):
 def salvage(delivery: Delivery, candidates: Layer, quarantine: Quarantine, run: Run) -> Salvage:
     """Write the consistent remainder to ``candidates`` and all other rows to ``quarantine``."""
     marked = mark_removals(delivery)
+    kept = remainder(marked)
 
     def store(name: str) -> None:
-        removed = marked[name].where(f"NOT {_KEPT}")
+        removed = marked[name].where(f"NOT {KEPT}")
         quarantine.store(annotate_standard(removed, name, run.started_at), name, run)
-        candidates.write(name, marked[name].where(_KEPT).drop(CAUSE))
+        candidates.write(name, kept[name])
 
     concurrently(candidates.spark, store, marked)
     accounts = {
@@ -53,7 +55,7 @@ def salvage(delivery: Delivery, candidates: Layer, quarantine: Quarantine, run:
             f"count_if({CAUSE} = '{INVALID}') AS invalid_rows",
             f"count_if({CAUSE} = '{REPEATED}') AS repeated_rows",
             f"count_if({CAUSE} = '{UNLINKED}') AS unlinked_rows",
-            f"count_if({_KEPT}) AS kept_rows",
+            f"count_if({KEPT}) AS kept_rows",
         )
         for name, rows in marked.items()
     }
@@ -61,6 +63,11 @@ def salvage(delivery: Delivery, candidates: Layer, quarantine: Quarantine, run:
     return Salvage(stack_labelled("dataset", accounts), dict(decisions))
 
 
+def remainder(marked: Mapping[str, DataFrame]) -> Delivery:
+    """The rows that ``mark_removals`` keeps."""
+    return Delivery.of({name: rows.where(KEPT).drop(CAUSE) for name, rows in marked.items()})
+
+
 def mark_removals(delivery: Delivery) -> dict[str, DataFrame]:
     """Every row with the cause of its removal, or null if it is kept.
 
@@ -72,23 +79,23 @@ def mark_removals(delivery: Delivery) -> dict[str, DataFrame]:
     marked = concurrently(spark, lambda name: _mark_own_faults(delivery[name], name), delivery)
 
     def kept(name: str) -> DataFrame:
-        return marked[name].where(_KEPT)
+        return marked[name].where(KEPT)
 
     def settle(*names: str) -> None:
         marked.update(concurrently(spark, lambda name: materialize(marked[name], name), names))
 
-    products = _mark_unlinked(marked["products"], kept("aisles"), "aisle_id")
-    marked["products"] = _mark_unlinked(products, kept("departments"), "department_id")
+    products = mark_unlinked(marked["products"], kept("aisles"), "aisle_id")
+    marked["products"] = mark_unlinked(products, kept("departments"), "department_id")
     settle("orders", "products", "aisles", "departments")
 
     for item_set, dataset in ITEM_SETS.items():
         orders = kept("orders").where(F.col("eval_set") == item_set)
-        items = _mark_unlinked(marked[dataset.name], kept("products"), "product_id")
-        marked[dataset.name] = _mark_unlinked(items, orders, "order_id")
+        items = mark_unlinked(marked[dataset.name], kept("products"), "product_id")
+        marked[dataset.name] = mark_unlinked(items, orders, "order_id")
     settle(PRIOR.name, TRAIN.name)
 
     items = stack([kept(PRIOR.name), kept(TRAIN.name)])
-    marked["orders"] = _mark_unlinked(marked["orders"], items, "order_id", applies=ELIGIBLE)
+    marked["orders"] = mark_unlinked(marked["orders"], items, "order_id", applies=ELIGIBLE)
     settle("orders")
     return marked
 
@@ -103,9 +110,7 @@ def _mark_own_faults(rows: DataFrame, dataset: str) -> DataFrame:
     return flagged.select(*rows.columns, F.expr(cause).alias(CAUSE))
 
 
-def _mark_unlinked(
-    rows: DataFrame, others: DataFrame, key: str, applies: str = "true"
-) -> DataFrame:
+def mark_unlinked(rows: DataFrame, others: DataFrame, key: str, applies: str = "true") -> DataFrame:
     """Mark the rows still kept whose ``key`` is not in ``others``, where the SQL ``applies``."""
     cause = f"coalesce({CAUSE}, if({applies} AND NOT _linked, '{UNLINKED}', NULL))"
     flagged = flag_matches(rows, others, [key], "_linked")

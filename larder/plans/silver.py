@@ -73,7 +73,11 @@ class GatedDelivery:
         return concurrently(quarantine.spark, store, affected)
 
     def publish(self, silver: Layer, quarantine: Quarantine | None = None) -> None:
-        """Replace the six Silver tables, or raise ``GateRefusal`` and touch none of them.
+        """Replace the six Silver tables with the ``approved_tables``, or touch none of them."""
+        silver.publish(self.approved_tables(quarantine))
+
+    def approved_tables(self, quarantine: Quarantine | None = None) -> dict[str, DataFrame]:
+        """The tables ``as_published``, or ``GateRefusal`` unless all six are approved.
 
         Invalid rows go to ``quarantine`` first, so a refusal always comes with its evidence.
         """
@@ -85,7 +89,7 @@ class GatedDelivery:
                 gates=self.verdicts(),
                 quarantine=evidence,
             )
-        silver.publish(self.as_published())
+        return self.as_published()
 
 
 def with_publication_columns(annotated: DataFrame, decision: Decision, run: Run) -> DataFrame:

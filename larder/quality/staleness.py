@@ -1,13 +1,17 @@
-"""Where the published figures and labels disagree with a newer, unchecked delivery."""
+"""Where the published figures and labels disagree with a newer delivery or with a rebuild."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.datasets import EVAL_SETS, ORDERS, Delivery
+from larder.datasets import EVAL_SETS, ITEM_KEY, ORDERS, Delivery
 from larder.functions.expressions import as_rows
-from larder.marts.builders import dim_product
+from larder.marts.builders import USER_KEY, dim_product
+from larder.marts.model import GOLD_KEYS
+from larder.operators.compare import compare_by_key
 from larder.operators.joins import flag_matches, lookup, unmatched
 from larder.operators.tally import ones, stack, stack_labelled, tally
 from larder.sources.scratch import materialize
@@ -97,6 +101,32 @@ def changed_baskets(standing: Delivery, incoming: Delivery) -> DataFrame:
     )
 
 
+def unreproduced_keys(
+    rebuilt: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each key of a Gold table that is not stored exactly once and exactly as it was rebuilt.
+
+    Its ``problem`` is MISSING, UNEXPECTED, REPEATED or CHANGED.
+    """
+    problem = """CASE WHEN actual_rows = 0 THEN 'MISSING' WHEN expected_rows = 0 THEN 'UNEXPECTED'
+        WHEN actual_rows > 1 THEN 'REPEATED' WHEN size(changed_columns) > 0 THEN 'CHANGED' END"""
+    compared = {
+        name: compare_by_key(rebuilt[name], stored[name], key) for name, key in GOLD_KEYS.items()
+    }
+    return (
+        stack_labelled("table_name", compared)
+        .selectExpr(
+            "table_name",
+            *ITEM_KEY,
+            *USER_KEY,
+            f"{problem} AS problem",
+            "actual_rows AS stored_rows",
+            "changed_columns",
+        )
+        .where("problem IS NOT NULL")
+    )
+
+
 def changed_users(standing: Delivery, incoming: Delivery) -> DataFrame:
     """For users in both deliveries, the sets whose order, item or product count has changed."""
     deliveries = dict(zip(SIDES, (standing, incoming)))

@@ -1,17 +1,18 @@
 """The input folder of the jobs: one Parquet file or folder per table, named ``<table>.parquet``.
 
 It holds two deliveries. The *standing* one has passed the gate; the *incoming* one is loaded but
-unchecked. They share the aisles and departments.
+unchecked. They share the aisles and departments with the *branch*, another shop whose gated
+delivery lies there together with the Gold tables that were published from it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType
 
-from larder.datasets import DATASETS, Dataset, Delivery, schema_of
+from larder.datasets import DATASETS, ITEM_SETS, Dataset, Delivery, schema_of
 from larder.sources import files
 
 STANDING_TABLES = {
@@ -65,6 +66,24 @@ def incoming(spark: SparkSession, folder: str) -> Delivery:
     return _delivery(spark, folder, INCOMING_TABLES)
 
 
+def branch(spark: SparkSession, folder: str) -> Delivery:
+    """The branch's delivery. Its items are one table, in which ``item_set`` tells them apart."""
+    items = read_table(spark, folder, "branch_items")
+    by_set = {
+        dataset.name: items.where(items.item_set == item_set).drop("item_set")
+        for item_set, dataset in ITEM_SETS.items()
+    }
+    own_tables = {"orders": "branch_orders", "products": "branch_products"}
+    tables = STANDING_TABLES | own_tables | dict.fromkeys(by_set, "branch_items")
+    return _delivery(spark, folder, tables).replacing(**by_set)
+
+
+def branch_gold(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The branch's Gold tables. They are stored as one, so each also has the others' columns."""
+    rows = read_table(spark, folder, "branch_gold")
+    return {name: rows.where(rows.table_name == name) for name in names}
+
+
 def incoming_stream(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     return stream_table(spark, folder, INCOMING_TABLES[dataset.name], dataset.loaded_schema)
 

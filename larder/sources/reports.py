@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ def report_frame(
     """A handful of rows as a DataFrame. Unlike ``createDataFrame`` it needs no Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    text = json.dumps(named, default=datetime.isoformat)
     records = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(records))

@@ -15,8 +15,17 @@ JOBS = all_jobs()
 WITH_SQL = [name for name in JOBS if expected_sql(name)]
 
 # These go ahead only with a sound standing delivery, and report little but its size.
-STRICT = ["silver_audit", "silver_recovery", "gold_audit", "gold_recovery", "release_promotion"]
-TOLERANT = [name for name in WITH_SQL if name not in STRICT]
+STRICT = [
+    "silver_audit",
+    "silver_recovery",
+    "gold_audit",
+    "gold_recovery",
+    "release_promotion",
+    "layer_preservation",
+]
+# These publish what is sound in the incoming delivery, and refuse if that is nothing.
+SALVAGING = ["gold_lineage", "incremental_refresh"]
+TOLERANT = [name for name in WITH_SQL if name not in STRICT + SALVAGING]
 
 GUARDED = ["gold_dim_product", "gold_fact_order_items", "gold_fact_orders", "gold_user_behavior"]
 
@@ -86,7 +95,7 @@ class TestOnSampleTables:
 class TestOnMessyTables:
     tables, settings = "messy_folder", AWKWARD_SETTINGS
 
-    @pytest.mark.parametrize("name", TOLERANT)
+    @pytest.mark.parametrize("name", SALVAGING + TOLERANT)
     def test_result(self, results, database, name):
         _, rows = check(results, database, name)
         assert rows, "the messy tables do not exercise this job"
@@ -99,7 +108,7 @@ class TestOnAnUnsoundStandingDelivery:
     def test_result(self, results, database, name):
         check(results, database, name)
 
-    @pytest.mark.parametrize("name", [*GUARDED, *STRICT])
+    @pytest.mark.parametrize("name", [*GUARDED, *STRICT, "incremental_refresh"])
     def test_jobs_that_need_a_sound_one_refuse(self, results, name):
         with pytest.raises(Refusal):
             results[name].result()
@@ -112,7 +121,7 @@ class TestOnEmptyTables:
     def test_result(self, results, database, name):
         check(results, database, name)
 
-    @pytest.mark.parametrize("name", STRICT)
+    @pytest.mark.parametrize("name", STRICT + SALVAGING)
     def test_strict_jobs_refuse(self, results, name):
         with pytest.raises(Refusal):
             results[name].result()

@@ -64,3 +64,8 @@ def expand_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.
     lengths = ends - starts
     owners = np.repeat(np.arange(len(starts)), lengths)
     return owners, np.arange(len(owners)) + (starts - offsets(lengths)[:-1])[owners]
+
+
+def lists(values: pa.Array, sorted_owners: np.ndarray, count: int) -> pa.Array:
+    """For each of ``count`` owners, the list of its values."""
+    return pa.ListArray.from_arrays(np.searchsorted(sorted_owners, np.arange(count + 1)), values)

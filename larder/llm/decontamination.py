@@ -20,16 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.batches import expand_ranges, map_texts, offsets, ragged
+from larder.llm.batches import expand_ranges, lists, map_texts, offsets
 from larder.llm.columns import array_sum, indices, let, matches, whole_text, with_fields, with_text
 from larder.llm.fm_index import PADDING, FmIndex
 from larder.llm.spans import merge_spans, replace_spans
+from larder.llm.words import PLAIN_WORD, Words
 from larder.operators.schema import spare_name
 from larder.sources.scratch import materialize
 
-# Runs of a to z, digits and non-ASCII characters, in a text whose A to Z are lower-cased.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-
 WINDOW_WORDS = 10
 BLOCK_BYTES = 32 << 20
 
@@ -37,43 +35,6 @@ _SPANS = "array<struct<start: int, end: int>>"
 _HITS = f"struct<n_words: long, words: {_SPANS}, characters: {_SPANS}, item_ids: array<string>>"
 
 
-@dataclass(frozen=True)
-class Shard:
-    """The words of several texts in a row, as ``codes`` into their ``vocabulary``.
-
-    ``starts`` and ``ends`` place them in the bytes of ``content``. ``first_bytes`` and
-    ``first_words`` are the offsets of the texts.
-    """
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    content: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    first_bytes: np.ndarray
-    first_words: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Shard:
-        raw, bounds = ragged(texts)
-        # A space after each text keeps its last word apart from the first one of the next.
-        content = np.frombuffer(np.insert(raw, bounds[1:], ord(" ")).tobytes().lower(), np.uint8)
-        first_bytes = bounds + np.arange(len(bounds))
-        in_word = (content - ord("a") < 26) | (content - ord("0") < 10) | (content > 0x7F)
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-        buffers = [None, pa.py_buffer(offsets(ends - starts)), pa.py_buffer(content[in_word])]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        codes, first_words = words.indices.to_numpy(), np.searchsorted(starts, first_bytes)
-        return cls(words.dictionary, codes, content, starts, ends, first_bytes, first_words)
-
-    def code_points(self, texts: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Byte places as numbers of code points from the start of their texts."""
-        continuations = np.flatnonzero(self.content & 0xC0 == 0x80)
-        origins = self.first_bytes[texts]
-        skipped = np.searchsorted(continuations, places) - np.searchsorted(continuations, origins)
-        return places - origins - skipped
-
-
 @dataclass(frozen=True)
 class PhraseBlock:
     """Distinct benchmark windows as rows of codes into a ``vocabulary``, with the items of each."""
@@ -103,20 +64,16 @@ class PhraseBlock:
 
     def hits(self, texts: pa.Array) -> pa.Array:
         """Per text: its words, every occurrence in words and in characters, and the items found."""
-        shard = Shard.of(texts)
+        shard = Words.of(texts)
         phrases, starts = self._occurrences(shard)
         ends = starts + (self.phrases[phrases] != PADDING).sum(axis=1)
-        owners = np.searchsorted(shard.first_words, starts, side="right") - 1
+        owners = shard.text_of(starts)
         within = ends <= shard.first_words[owners + 1]
         phrases, starts, ends, owners = (each[within] for each in (phrases, starts, ends, owners))
 
-        def per_text(values: pa.Array, sorted_owners: np.ndarray) -> pa.Array:
-            bounds = np.searchsorted(sorted_owners, np.arange(len(texts) + 1))
-            return pa.ListArray.from_arrays(bounds, values)
-
         def spans(bounds: np.ndarray) -> pa.Array:
             fields = list(bounds.astype(np.int32))
-            return per_text(pa.StructArray.from_arrays(fields, ["start", "end"]), owners)
+            return lists(pa.StructArray.from_arrays(fields, ["start", "end"]), owners, len(texts))
 
         finders, items = self._items(owners, phrases)
         byte_bounds = np.stack([shard.starts[starts], shard.ends[ends - 1]])
@@ -124,11 +81,11 @@ class PhraseBlock:
             "n_words": pa.array(np.diff(shard.first_words)),
             "words": spans(np.stack([starts, ends]) - shard.first_words[owners]),
             "characters": spans(shard.code_points(owners, byte_bounds)),
-            "item_ids": per_text(self.item_ids.take(items), finders),
+            "item_ids": lists(self.item_ids.take(items), finders, len(texts)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def _occurrences(self, shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    def _occurrences(self, shard: Words) -> tuple[np.ndarray, np.ndarray]:
         """The phrase and the first word of every occurrence, in the order of the shard."""
         index = FmIndex(shard.codes + 1)
         # The index numbers words from 1. Those that the shard lacks get 0, and padding stays.

@@ -4,7 +4,7 @@
 2. They vote on every text, and a label model learns their accuracies and correlations.
 3. A logistic regression over words and stems is trained on that model's posterior labels.
 
-Only the regression scores texts, and it sees nothing but the text. All work on texts is in the JVM.
+Only the regression scores texts, and it sees nothing but the text. No text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from larder.llm.columns import array_sum, draw, let, sample_of, with_fields
 from larder.llm.label_model import LabelModel
-from larder.llm.voters import STEM_LENGTHS, WRITTEN_VOTERS, Voter, ballot, term_list, terms
+from larder.llm.terms import STEM_LENGTHS, find_terms, term_list, with_terms
+from larder.llm.voters import WRITTEN_VOTERS, Voter, ballot, cues
 from larder.sources.scratch import materialize
 
 MAX_HAND_LABELS = 200_000
@@ -45,15 +46,14 @@ class LinearScorer:
 
     def probability(self) -> Column:
         """The score of the ``text`` column."""
-        known = term_list(self.term_weights)
         weights = term_list(map(repr, self.term_weights.values())).cast("array<double>")
-        weight_of = F.map_from_arrays(known, weights)
+        weight_of = F.map_from_arrays(term_list(self.term_weights), weights)
 
         def log_odds(found: Column) -> Column:
-            own = F.transform(F.array_intersect(found, known), lambda term: weight_of[term])
-            return self.intercept + self.length_weight * _length(found) + array_sum(own, "double")
+            own = array_sum(F.transform(found["terms"], lambda term: weight_of[term]), "double")
+            return self.intercept + self.length_weight * _length(found["n_words"]) + own
 
-        return _logistic(let(terms(), log_odds))
+        return _logistic(let(find_terms(self.term_weights), log_odds))
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ def fit_toxicity(
     known = F.broadcast(materialize(known, "hand-labels"))
     texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
 
-    mined = telltale_terms(_examples(texts.where("belief IS NOT NULL")))
+    labelled = _examples(texts.where("belief IS NOT NULL")).drop("text")
+    mined = telltale_terms(materialize(labelled, "hand-labelled"))
     shares = (mined[turn::MINED_LEXICONS] for turn in range(MINED_LEXICONS))
     voters = [*written, *(Voter(f"mined_{turn}", own) for turn, own in enumerate(shares) if own)]
     label_model = _fit_label_model(texts, voters)
@@ -118,7 +119,7 @@ def telltale_terms(examples: DataFrame) -> list[str]:
     its stems compete for one nomination, which on a tie goes to the most specific.
     """
     base_rate = examples.agg((F.sum("belief") + 1) / (F.count("*") + 2)).first()[0] or 0.5
-    occurrences = examples.selectExpr("lot", "belief", "explode(array_distinct(terms)) AS term")
+    occurrences = examples.selectExpr("lot", "belief", "explode(terms) AS term")
 
     def surprise(amount: str, chance: float) -> Column:
         return F.zeroifnull(F.col(amount) * F.log(F.col(amount) / F.expr("toxic + clean") / chance))
@@ -152,7 +153,7 @@ def telltale_terms(examples: DataFrame) -> list[str]:
 
 
 def _examples(texts: DataFrame) -> DataFrame:
-    return with_fields(texts, F.struct(draw(0).alias("lot"), terms().alias("terms")))
+    return with_terms(texts).withColumn("lot", draw(0))
 
 
 def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -160,7 +161,9 @@ def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     if len(voters) > 62:
         raise ValueError("A ballot holds at most 62 votes")
     tallies = (
-        texts.groupBy(ballot(voters, terms()).alias("ballot"), F.round("belief", 1).alias("label"))
+        with_terms(texts, cues(voters))
+        .withColumns({"ballot": ballot(voters, F.col("terms")), "label": F.round("belief", 1)})
+        .groupBy("ballot", "label")
         .count()
         .toArrow()
         .sort_by([("ballot", "ascending"), ("label", "ascending")])
@@ -189,7 +192,7 @@ def _train_scorer(training: DataFrame, listed: list[str], learned: list[str]) ->
     vocabulary = sorted({*listed, *learned})
     texts = training.select(
         F.array_intersect("terms", term_list(vocabulary)).alias("present"),
-        _length(F.col("terms")).alias("length"),
+        _length(F.col("n_words")).alias("length"),
         "belief",
     )
     # One imagined text of either class keeps the fit defined whatever the data lack.
@@ -217,9 +220,9 @@ def _train_scorer(training: DataFrame, listed: list[str], learned: list[str]) ->
     return LinearScorer(regression.intercept, length_weight, weights)
 
 
-def _length(found: Column) -> Column:
-    """The log of the number of terms. Padding keeps it level for texts of very few words."""
-    return F.log1p(F.size(found) / 100)
+def _length(n_words: Column) -> Column:
+    """The log of the number of words. Padding keeps it level for texts of very few."""
+    return F.log1p(n_words / 100)
 
 
 def _logistic(log_odds: Column) -> Column:

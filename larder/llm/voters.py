@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from larder.llm.columns import let, matches, whole_text
-
-# A stem is the start of a word. It lets a lexicon recognise inflections that it has not seen.
-STEM_LENGTHS = (4, 6)
+from larder.llm.columns import array_sum, let, whole_text
+from larder.llm.terms import term_list
 
 
 @dataclass(frozen=True)
@@ -32,9 +30,9 @@ def _lexicon(name: str, words: str) -> Voter:
     return Voter(name, words.split())
 
 
-def _phrase(name: str, cues: str, pattern: str) -> Voter:
+def _phrase(name: str, words: str, pattern: str) -> Voter:
     """A pattern, which is only tried on texts that have one of the words that it needs."""
-    return Voter(name, cues.split(), rf"(?iU)\b(?:{pattern})\b")
+    return Voter(name, words.split(), rf"(?iU)\b(?:{pattern})\b")
 
 
 # Everyday words and phrases of abuse, by kind and by language.
@@ -58,30 +56,16 @@ WRITTEN_VOTERS = (
 )
 
 
-def terms() -> Column:
-    """The distinct lower-case words of the ``text`` column, and their stems, which end in ``*``."""
-
-    def stems(words: Column, length: int) -> Column:
-        longer = F.filter(words, lambda word: F.length(word) > length)
-        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
-
-    return let(
-        F.array_distinct(matches(F.lower(whole_text()), r"[\p{L}\p{M}\p{N}]+")),
-        lambda words: F.concat(words, *(stems(words, length) for length in STEM_LENGTHS)),
-    )
-
-
-def term_list(known: Iterable[str]) -> Column:
-    """A constant array of terms, sent to Spark as one string however many there are."""
-    return F.array_remove(F.split(F.lit(" ".join(known)), " "), "")
-
-
 def ballot(voters: Sequence[Voter], text_terms: Column) -> Column:
     """All votes on the ``text`` column in one number: bit i is set if voter i fires."""
-    known = term_list(term for voter in voters for term in voter.terms)
 
     def tally(present: Column) -> Column:
         votes = (voter.fires(present).cast("long") * 2**bit for bit, voter in enumerate(voters))
-        return sum(votes, F.lit(0).cast("long"))
+        return F.when(F.size(present) > 0, array_sum(F.array(*votes))).otherwise(0)
+
+    return let(F.array_intersect(text_terms, term_list(cues(voters))), tally)
+
 
-    return let(F.array_intersect(text_terms, known), tally)
+def cues(voters: Sequence[Voter]) -> list[str]:
+    """All terms that can make one of the voters fire."""
+    return [term for voter in voters for term in voter.terms]

@@ -16,8 +16,14 @@ from tests.comparing import assert_matches_sql, duckdb_over
 from tests.llm.corpus import in_order
 from tests.llm.test_secrets import known_by_hand
 
-NATIVE = [jobs.quality_rules, jobs.sharding, jobs.secret_scan, jobs.source_mixing, jobs.toxicity]
-MAP_ONLY = [jobs.pii_pseudonyms, jobs.token_counts, jobs.decontamination, jobs.language_id]
+NATIVE = [jobs.quality_rules, jobs.sharding, jobs.secret_scan, jobs.source_mixing]
+MAP_ONLY = [
+    jobs.pii_pseudonyms,
+    jobs.token_counts,
+    jobs.toxicity,
+    jobs.decontamination,
+    jobs.language_id,
+]
 
 
 @pytest.fixture(scope="module")

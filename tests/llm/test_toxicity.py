@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from larder.llm.label_model import LabelModel
+from larder.llm.terms import with_terms
 from larder.llm.toxicity import fit_toxicity, score_toxicity
-from larder.llm.voters import WRITTEN_VOTERS, ballot, terms
+from larder.llm.voters import WRITTEN_VOTERS, ballot
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table
 
 # The abusive texts in this file, and the slurs that no lexicon knows, are made up for the tests.
@@ -40,6 +41,15 @@ def test_the_label_model_recovers_accuracies_and_sees_through_an_echo():
     assert echoed == pytest.approx(alone, abs=0.1)
 
 
+def test_terms_are_distinct_words_and_stems(spark):
+    docs = documents(spark, ["Éléphants—éléphant, the THE", None, "…"])
+    first, *wordless = in_order(with_terms(docs))
+    assert sorted(first.terms) == ["the", "élép*", "élépha*", "éléphant", "éléphants"]
+    assert first.n_words == 4
+    assert [(row.n_words, row.terms) for row in wordless] == [(0, [])] * 2
+    assert in_order(with_terms(docs, ["élép*", "absent"]))[0].terms == ["élép*"]
+
+
 def test_voters_fire_on_whole_words_and_phrases(spark):
     expected = {
         "What an “IDIOT”!": {"stupidity"},
@@ -48,7 +58,8 @@ def test_voters_fire_on_whole_words_and_phrases(spark):
         "Shut the trashcan, will you? It is up there.": set(),
         None: set(),
     }
-    voted = documents(spark, expected).withColumn("ballot", ballot(WRITTEN_VOTERS, terms()))
+    texts = with_terms(documents(spark, expected))
+    voted = texts.withColumn("ballot", ballot(WRITTEN_VOTERS, texts.terms))
     for row in voted.collect():
         fired = {voter.name for bit, voter in enumerate(WRITTEN_VOTERS) if row.ballot >> bit & 1}
         assert fired == expected[row.text]

@@ -90,4 +90,6 @@ def _profiles(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataF
 def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    return KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles).transform(profiles)
+    # The other solver, which Spark prefers for sparse vectors, fails on fewer profiles than k.
+    means = KMeans(k=segments, seed=seed, predictionCol="segment", solver="row")
+    return means.fit(profiles).transform(profiles)

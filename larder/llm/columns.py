@@ -80,8 +80,8 @@ def draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
 
-def sample_of(docs: DataFrame, rows: int, seed: int) -> DataFrame:
-    """About ``rows`` documents, or all if there are fewer. Partitioning has no say in which."""
+def sample_of(frame: DataFrame, rows: int, lot: Column) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer, chosen by nothing but a hashed ``lot``."""
     lots = 1 << 52
-    share = rows / max(docs.count(), 1)
-    return docs.where(F.pmod(draw(seed), F.lit(lots)) < share * lots)
+    share = rows / max(frame.count(), 1)
+    return frame.where(F.pmod(lot, F.lit(lots)) < share * lots)

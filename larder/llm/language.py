@@ -11,13 +11,15 @@ leading 1 followed by the bytes of a context and then the byte that came next.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from larder.llm.batches import map_texts, pieces, ragged, run_sums, text_bytes
@@ -32,8 +34,6 @@ MAX_GRAMS = 1_000_000
 # Stands for the bytes before the start of a text. It never occurs in UTF-8.
 START = 0xFF
 
-_EMPTY_CONTEXT = 1
-
 
 @dataclass(frozen=True)
 class ContextTree:
@@ -89,18 +89,12 @@ def fit_languages(
     """
     if not 0 <= order <= 6:
         raise ValueError("A context can have 0 to 6 bytes")
-    # A context is never more frequent than its own suffix, so any head of this order is a tree.
-    commonest_first = [F.desc("share"), "context", "lang", "gram"]
-    table = (
-        _code_table(materialize(_gram_counts(examples, order), "grams"))
-        .orderBy(*commonest_first)
-        .limit(max_grams + 1)
-        .toArrow()
-    )
-    for beyond in table.slice(max_grams).to_pylist():
-        table = table.filter(
-            (pc.field("lang") != beyond["lang"]) | (pc.field("context") != beyond["context"])
-        )
+    grams = materialize(_with_rarity(materialize(_gram_counts(examples, order), "grams")), "grams")
+    # A context is never more frequent than its own suffix, so a cut by rarity leaves whole trees.
+    sizes = sorted(grams.groupBy("rarity").count().collect())
+    fitting = bisect_right(list(accumulate(size for _, size in sizes)), max_grams)
+    kept = grams.where(F.col("rarity").isin([rarity for rarity, _ in sizes[:fitting]]))
+    table = _code_table(kept).toArrow()
 
     def tree(lang: str) -> ContextTree:
         own = table.filter(pc.field("lang") == lang).sort_by("gram")
@@ -180,42 +174,47 @@ def _last_bytes(length: str) -> Column:
     return F.expr(f"gram & (shiftleft(1L, 8 * ({length})) - 1) | shiftleft(1L, 8 * ({length}))")
 
 
-def _code_table(counts: DataFrame) -> DataFrame:
-    """Per gram its bits, those of its context's escape, and that context's ``share`` of all bytes.
+def _with_rarity(counts: DataFrame) -> DataFrame:
+    """Add each gram's ``context``, its ``mass`` and ``kinds``, and its ``rarity`` in the language.
 
-    In a context that has seen n bytes of d kinds, a byte has the chance count / (n + d), and the
-    escape d / (n + d). What an escape rules out in the shorter context is fixed once the counts are
-    frozen, so the gain for all the remaining bytes is credited to the escape.
+    In a context that has seen n bytes of d kinds, a byte has the chance count / (n + d) and the
+    escape d / (n + d). Rarity is in sixteenths of a bit, so it has at most a thousand values.
     """
-    # A context has at most 256 rows, and so has each key of the join.
-    context = Window.partitionBy("lang", "context")
-    kinds, occurrences = F.count("*").over(context), F.sum("count").over(context)
-    grams = counts.withColumn("context", F.shiftright("gram", 8))
-    shorter = grams.select(
-        "lang",
-        F.col("gram").alias("suffix"),
-        F.col("count").alias("suffix_count"),
-        (occurrences + kinds).alias("suffix_mass"),
+    sizes = counts.where("length = 1").groupBy("lang").agg(F.sum("count").alias("bytes"))
+    occurrences, kinds = F.sum("count").over(_per_context()), F.count("*").over(_per_context())
+    return (
+        counts.join(sizes, "lang")
+        .withColumn("context", F.shiftright("gram", 8))
+        .withColumns({"mass": occurrences + kinds, "kinds": kinds})
+        .withColumn("rarity", F.ceil(16 * F.log2(F.col("bytes") / occurrences)))
     )
-    sizes = (
-        grams.where(F.col("context") == _EMPTY_CONTEXT)
-        .groupBy("lang")
-        .agg(F.sum("count").alias("bytes"))
+
+
+def _code_table(grams: DataFrame) -> DataFrame:
+    """Per gram its bits, and those of the escape from its context.
+
+    What an escape rules out in the shorter context is fixed once the counts are frozen, so the gain
+    for all the remaining bytes is credited to the escape.
+    """
+    suffixes = grams.selectExpr(
+        "lang", "gram AS suffix", "count AS suffix_count", "mass AS suffix_mass"
     )
     # Below the empty context, all 256 bytes count once.
     suffix_mass = F.coalesce("suffix_mass", F.lit(256))
-    ruled_out = F.sum(F.coalesce("suffix_count", F.lit(1))).over(context)
+    ruled_out = F.sum(F.coalesce("suffix_count", F.lit(1))).over(_per_context())
     gain = suffix_mass / F.greatest(suffix_mass - ruled_out, F.lit(1))
     return (
-        grams.join(sizes, "lang")
-        .withColumn("suffix", _last_bytes("length - 1"))
-        .join(shorter, ["lang", "suffix"], "left")
+        grams.withColumn("suffix", _last_bytes("length - 1"))
+        .join(suffixes, ["lang", "suffix"], "left")
         .select(
             "lang",
-            "context",
             "gram",
-            (occurrences / F.col("bytes")).alias("share"),
-            F.log2((occurrences + kinds) / F.col("count")).alias("symbol_bits"),
-            F.log2((occurrences + kinds) / kinds / gain).alias("escape_bits"),
+            F.expr("log2(mass / count) AS symbol_bits"),
+            F.log2(F.expr("mass / kinds") / gain).alias("escape_bits"),
         )
     )
+
+
+def _per_context() -> WindowSpec:
+    """The grams of one context, of which there are at most 256."""
+    return Window.partitionBy("lang", "context")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.columns import WORD, let, matches, sample_of, whole_text, with_fields
+from larder.llm.columns import WORD, draw, let, matches, sample_of, whole_text, with_fields
 from larder.llm.measures import Measures
 from larder.sources.scratch import materialize
 
@@ -84,7 +84,7 @@ def profile_rules(
     """Measure the cost and selectivity of every rule on about ``sample_rows`` documents."""
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Rule names must differ")
-    texts = sample_of(docs, sample_rows, seed).select("doc_id", whole_text().alias("text"))
+    texts = sample_of(docs, sample_rows, draw(seed)).select("doc_id", whole_text().alias("text"))
     sample = materialize(
         texts.distinct().withColumn("words", matches(F.col("text"), WORD)), "rule-sample"
     )

@@ -80,7 +80,7 @@ def fit_toxicity(
     model knows only that words of the written lexicons are a bad sign.
     """
     known = (
-        labels.dropna(subset=["doc_id", "toxic"])
+        sample_of(labels.dropna(subset=["doc_id", "toxic"]), max_hand_labels, F.xxhash64("doc_id"))
         .groupBy("doc_id")
         .agg(F.avg(F.col("toxic").cast("double")).alias("belief"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -98,7 +98,7 @@ def fit_toxicity(
     def posterior(found: Column) -> Column:
         return let(ballot(voters, found), lambda votes: _posterior(label_model, votes))
 
-    examples = _examples(sample_of(texts, training_rows, seed=0))
+    examples = _examples(sample_of(texts, training_rows, draw(0)))
     believed = examples.withColumn("belief", F.coalesce("belief", posterior(F.col("terms"))))
     training = materialize(believed.drop("text"), "weak-labels")
     listed = [term for voter in written if not voter.pattern for term in voter.terms]

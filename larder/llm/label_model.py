@@ -15,6 +15,9 @@ import numpy as np
 MAX_ITERATIONS = 1000
 TOLERANCE = 1e-5
 
+# The share of positive texts on which a voter has to fire to count as a view of the label.
+_LEAST_RECALL = 0.05
+
 # Imagined observations per label, other voter's vote and own vote. They make a voter on which the
 # data are silent better than chance, which also says which of the two classes is the positive one.
 _PSEUDO_COUNTS = np.array([[[2.0, 0.02]], [[1.5, 0.5]]])
@@ -85,6 +88,10 @@ def _dependency_forest(joint: np.ndarray) -> np.ndarray:
 
     ``joint[i, j, label, vote of i, vote of j]`` counts texts. A dependency costs two parameters,
     and is only taken if it pays for them by the Bayesian information criterion.
+
+    A hidden label can only be recovered from three independent views of it (Allman et al., 2009).
+    With fewer, the dependencies would explain the voters' agreement in its place. So only as many
+    of the strongest are taken as leave three trees of voters that fire on many positive texts.
     """
     cells = joint + 1e-9
     by_label = cells.sum(axis=(3, 4), keepdims=True)
@@ -99,4 +106,9 @@ def _dependency_forest(joint: np.ndarray) -> np.ndarray:
         waiting[placed] = False
         improved = waiting & (gains[placed] > best_gain)
         parents[improved], best_gain[improved] = placed, gains[placed, improved]
+
+    silent, firing = np.einsum("iiaa->ai", joint[:, :, 1])
+    allowed = max(np.count_nonzero(firing > _LEAST_RECALL * (silent + firing)) - 3, 0)
+    cut = np.argsort(-best_gain, kind="stable")[allowed:]
+    parents[cut] = cut
     return parents

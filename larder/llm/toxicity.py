@@ -34,6 +34,7 @@ REGULARIZATION = 1e-4
 _LEAST_EVIDENCE = 8.0
 _MAX_SUSPECTS = 100_000
 _NOMINATIONS_PER_TEXT = 4
+_TEXTS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -208,9 +209,11 @@ def _train_scorer(training: DataFrame, listed: list[str], learned: list[str]) ->
     # Spark refuses an empty vocabulary, and no term is the empty string.
     indicators = CountVectorizerModel.from_vocabulary(vocabulary or [""], "present", "own")
     features = VectorAssembler(inputCols=["length", "any", "listed", "own"], outputCol="features")
+    # Every iteration is a job, so the narrow rows are packed into few tasks.
+    packed = materialize(rows.repartition(training.count() // _TEXTS_PER_TASK + 1), "features")
     regression = LogisticRegression(
         weightCol="weight", regParam=REGULARIZATION, standardization=False, maxIter=60
-    ).fit(features.transform(indicators.transform(materialize(rows.hint("rebalance"), "features"))))
+    ).fit(features.transform(indicators.transform(packed)))
 
     length_weight, any_term, listed_term, *own = regression.coefficients.toArray().tolist()
     weights = {

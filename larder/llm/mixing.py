@@ -26,8 +26,9 @@ WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2.0
 
-# The lots of a source are summed in 2 ** BAND_BITS bands, of which only one has to be sorted.
-BAND_BITS = 14
+# The lots of a source are cut into bands by so many leading bits in turn. Only one of the finest
+# bands has to be sorted.
+BAND_BITS = (8, 16)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
@@ -130,27 +131,29 @@ def _water_level(sources: DataFrame, share: float) -> float:
 
 
 def _last_lots(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per origin, the lot up to which its documents' sizes add up nearest to its ``quota``."""
-
-    def words_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
-
-    banded = sizes.withColumn("band", F.shiftright("lot", 64 - BAND_BITS))
-    deciding_bands = (
-        banded.groupBy("origin", "band")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("before", words_before("band"))
-        .join(quotas, "origin")
-        .where("before < quota AND quota <= before + size")
-        .selectExpr("origin", "band", "quota - before AS missing")
-    )
-    drawn = F.when(F.expr("before + size / 2 <= missing"), F.col("lot"))
+    """Per origin, the lot up to which its documents' sizes add up nearest to its ``quota``.
+
+    The search narrows by the leading bits of the lots. At each level it finds the band in which the
+    quota runs out, and goes on with what is left of it among the documents of that band alone.
+    """
+
+    def summed(rows: DataFrame, by: str) -> DataFrame:
+        so_far = F.sum("size").over(Window.partitionBy("origin").orderBy(by))
+        totals = rows.groupBy("origin", "quota", by).agg(F.sum("size").alias("size"))
+        return totals.withColumn("before", so_far - F.col("size"))
+
+    undecided = lookup(sizes, quotas.where("quota > 0"), ["origin"], "inner")
+    for bits in BAND_BITS:
+        banded = undecided.withColumn("band", F.shiftright("lot", 64 - bits))
+        deciding = (
+            summed(banded, "band")
+            .where("before < quota AND quota <= before + size")
+            .selectExpr("origin", "band", "quota - before AS quota")
+        )
+        inside = lookup(banded.drop("quota"), deciding, ["origin", "band"], "inner")
+        undecided = materialize(inside.select("origin", "lot", "size", "quota"), "undecided")
+
+    drawn = F.when(F.expr("before + size / 2 <= quota"), F.col("lot"))
     earlier_bands_only = F.try_subtract(F.min("lot"), F.lit(1))
-    return (
-        lookup(banded, deciding_bands, ["origin", "band"], "inner")
-        .groupBy("origin", "missing", "lot")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("before", words_before("lot"))
-        .groupBy("origin")
-        .agg(F.coalesce(F.max(drawn), earlier_bands_only).alias("last_lot"))
-    )
+    last_lot = F.coalesce(F.max(drawn), earlier_bands_only).alias("last_lot")
+    return summed(undecided, "lot").groupBy("origin").agg(last_lot)

@@ -37,7 +37,9 @@ def test_weights_cycle_over_sources_by_code_point_with_null_last(docs):
     assert dict(cycling_weights(docs).collect()) == dict(zip(SOURCES, cycle([5, 2, 1])))
 
 
-@pytest.mark.parametrize("share, epochs, band_bits", [(1.5, 2, 14), (0.4, 1.5, 2), (9, 3, 14)])
+@pytest.mark.parametrize(
+    "share, epochs, band_bits", [(1.5, 2, (8, 16)), (0.4, 1.5, (1, 2)), (9, 3, (8, 16))]
+)
 def test_sources_get_their_water_filled_targets(docs, monkeypatch, share, epochs, band_bits):
     monkeypatch.setattr(mixing, "BAND_BITS", band_bits)
     by_source = defaultdict(list)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.batches import map_texts, pieces, ragged, run_sums, text_bytes
 from larder.llm.columns import array_sum, let, whole_text, with_fields
+from larder.operators.joins import lookup
 from larder.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -183,7 +184,7 @@ def _with_rarity(counts: DataFrame) -> DataFrame:
     sizes = counts.where("length = 1").groupBy("lang").agg(F.sum("count").alias("bytes"))
     occurrences, kinds = F.sum("count").over(_per_context()), F.count("*").over(_per_context())
     return (
-        counts.join(sizes, "lang")
+        lookup(counts, sizes, ["lang"], "inner")
         .withColumn("context", F.shiftright("gram", 8))
         .withColumns({"mass": occurrences + kinds, "kinds": kinds})
         .withColumn("rarity", F.ceil(16 * F.log2(F.col("bytes") / occurrences)))

@@ -116,8 +116,9 @@ def telltale_terms(examples: DataFrame) -> list[str]:
     """The terms that best explain which examples (``lot``, ``terms``, ``belief``) are toxic.
 
     Every word of a much-copied toxic text looks guilty. So each toxic text nominates only its few
-    most precise suspects, and a term stays if it has more nominations than clean texts. A word and
-    its stems compete for one nomination, which on a tie goes to the most specific.
+    most precise suspects. A term stays if it has more nominations than clean texts, unless it only
+    ever trails the same other terms. A word and its stems compete for one nomination, which on a
+    tie goes to the most specific.
     """
     base_rate = examples.agg((F.sum("belief") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     occurrences = examples.selectExpr("lot", "belief", "explode(terms) AS term")
@@ -143,10 +144,12 @@ def telltale_terms(examples: DataFrame) -> list[str]:
         .agg(F.min(suspect).alias("suspect"))
         .groupBy("lot")
         .agg(F.slice(best_first, 1, _NOMINATIONS_PER_TEXT).alias("nominated"))
-        .select(F.inline("nominated"))
-        .groupBy("term", "clean")
+        .groupBy("nominated")
         .count()
-        .where("count > clean")
+        .selectExpr("count", "posexplode(nominated) AS (place, suspect)")
+        .groupBy("suspect.term", "suspect.clean")
+        .agg(F.sum("count").alias("count"), F.expr("min(place) = 0 OR count(*) > 1 AS on_its_own"))
+        .where("count > clean AND on_its_own")
         .orderBy(F.desc("count"), "term")
         .limit(MAX_TERMS)
     )

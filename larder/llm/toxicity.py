@@ -22,6 +22,7 @@ from larder.llm.columns import array_sum, draw, let, sample_of, with_fields
 from larder.llm.label_model import LabelModel
 from larder.llm.terms import STEM_LENGTHS, find_terms, term_list, with_terms
 from larder.llm.voters import WRITTEN_VOTERS, Voter, ballot, cues
+from larder.runtime import defaults
 from larder.sources.scratch import materialize
 
 MAX_HAND_LABELS = 200_000
@@ -36,6 +37,12 @@ _MAX_SUSPECTS = 100_000
 _NOMINATIONS_PER_TEXT = 4
 _TEXTS_PER_TASK = 20_000
 
+# A row with all terms of a text has hundreds of strings, too many for Spark's usual batches.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 
 @dataclass(frozen=True)
 class LinearScorer:
@@ -89,7 +96,12 @@ def fit_toxicity(
     )
     known = F.broadcast(materialize(known, "hand-labels"))
     texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
+    with defaults(docs.sparkSession, _SMALL_BATCHES):
+        return _fit(texts, written, training_rows)
+
 
+def _fit(texts: DataFrame, written: Sequence[Voter], training_rows: int) -> ToxicityModel:
+    """Learn from texts whose ``belief`` is their hand label, or null."""
     labelled = _examples(texts.where("belief IS NOT NULL")).drop("text")
     mined = telltale_terms(materialize(labelled, "hand-labelled"))
     shares = (mined[turn::MINED_LEXICONS] for turn in range(MINED_LEXICONS))

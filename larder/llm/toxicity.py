@@ -128,9 +128,9 @@ def telltale_terms(examples: DataFrame) -> list[str]:
     """The terms that best explain which examples (``lot``, ``terms``, ``belief``) are toxic.
 
     Every word of a much-copied toxic text looks guilty. So each toxic text nominates only its few
-    most precise suspects. A term stays if it has more nominations than clean texts, unless it only
-    ever trails the same other terms. A word and its stems compete for one nomination, which on a
-    tie goes to the most specific.
+    most precise suspects, and a term stays if it still stands out by its nominations alone. Those
+    in which it trails the same other terms count once. A word and its stems compete for one
+    nomination, which on a tie goes to the most specific.
     """
     base_rate = examples.agg((F.sum("belief") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     occurrences = examples.selectExpr("lot", "belief", "explode(terms) AS term")
@@ -138,11 +138,14 @@ def telltale_terms(examples: DataFrame) -> list[str]:
     def surprise(amount: str, chance: float) -> Column:
         return F.zeroifnull(F.col(amount) * F.log(F.col(amount) / F.expr("toxic + clean") / chance))
 
+    def telling(least: float) -> Column:
+        evidence = surprise("toxic", base_rate) + surprise("clean", 1 - base_rate)
+        return F.expr("toxic > clean") & (evidence >= least)
+
     suspects = (
         occurrences.groupBy("term")
         .agg(F.expr("round(sum(belief), 6) AS toxic"), F.expr("round(sum(1 - belief), 6) AS clean"))
-        .where("toxic > clean")
-        .where(surprise("toxic", base_rate) + surprise("clean", 1 - base_rate) >= _LEAST_EVIDENCE)
+        .where(telling(_LEAST_EVIDENCE))
         .selectExpr("(clean + 1) / (toxic + 1) AS doubt", "term", "clean")
         .orderBy("doubt", "term")
         .limit(_MAX_SUSPECTS)
@@ -160,9 +163,9 @@ def telltale_terms(examples: DataFrame) -> list[str]:
         .count()
         .selectExpr("count", "posexplode(nominated) AS (place, suspect)")
         .groupBy("suspect.term", "suspect.clean")
-        .agg(F.sum("count").alias("count"), F.expr("min(place) = 0 OR count(*) > 1 AS on_its_own"))
-        .where("count > clean AND on_its_own")
-        .orderBy(F.desc("count"), "term")
+        .agg(F.expr("sum(if(place = 0, count, 1)) AS toxic"))
+        .where(telling(_LEAST_EVIDENCE / 2))
+        .orderBy(F.desc("toxic"), "term")
         .limit(MAX_TERMS)
     )
     return [row.term for row in accepted.collect()]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.columns import array_sum, draw, let, sample_of, with_fields
 from larder.llm.label_model import LabelModel
-from larder.llm.terms import STEM_LENGTHS, find_terms, term_list, with_terms
+from larder.llm.terms import find_terms, term_list, with_terms
 from larder.llm.voters import WRITTEN_VOTERS, Voter, ballot, cues
 from larder.runtime import defaults
 from larder.sources.scratch import materialize
@@ -34,7 +34,7 @@ REGULARIZATION = 1e-4
 # A term is a suspect if its texts are this much likelier toxic than by chance, as a log ratio.
 _LEAST_EVIDENCE = 8.0
 _MAX_SUSPECTS = 100_000
-_NOMINATIONS_PER_TEXT = 4
+_NOMINATIONS_PER_TEXT = 12
 _TEXTS_PER_TASK = 20_000
 
 # A row with all terms of a text has hundreds of strings, too many for Spark's usual batches.
@@ -129,8 +129,7 @@ def telltale_terms(examples: DataFrame) -> list[str]:
 
     Every word of a much-copied toxic text looks guilty. So each toxic text nominates only its few
     most precise suspects, and a term stays if it still stands out by its nominations alone. Those
-    in which it trails the same other terms count once. A word and its stems compete for one
-    nomination, which on a tie goes to the most specific.
+    in which it trails the same other terms count once.
     """
     base_rate = examples.agg((F.sum("belief") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     occurrences = examples.selectExpr("lot", "belief", "explode(terms) AS term")
@@ -150,13 +149,10 @@ def telltale_terms(examples: DataFrame) -> list[str]:
         .orderBy("doubt", "term")
         .limit(_MAX_SUSPECTS)
     )
-    suspect = F.struct("doubt", -F.length(F.rtrim("term", F.lit("*"))), "term", "clean")
-    best_first = F.sort_array(F.collect_list("suspect"))
+    best_first = F.sort_array(F.collect_set(F.struct("doubt", "term", "clean")))
     accepted = (
         occurrences.where("belief >= 0.5")
         .join(F.broadcast(materialize(suspects, "suspects")), "term")
-        .groupBy("lot", F.substring("term", 1, min(STEM_LENGTHS)))
-        .agg(F.min(suspect).alias("suspect"))
         .groupBy("lot")
         .agg(F.slice(best_first, 1, _NOMINATIONS_PER_TEXT).alias("nominated"))
         .groupBy("nominated")

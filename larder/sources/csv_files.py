@@ -83,15 +83,17 @@ def scan_csv(
     That single pass also checks the source. ``MalformedSource`` is raised for a line that does not
     fit, and unless every part has the header exactly once.
     """
-    seen, part, is_header = Observation(), F.xxhash64("_metadata.file_path"), _is_header(dataset)
+    seen = Observation()
     lines = (
         spark.read.text(path)
-        .withColumn("part", part)
+        .withColumn("part", F.xxhash64("_metadata.file_path"))
+        # Observed expressions are interpreted, so the header is recognised ahead of them.
+        .withColumn("header_of", F.when(_is_header(dataset), F.col("part")))
         .observe(
             seen,
             F.size(F.collect_set("part")).alias("parts"),
-            F.size(F.collect_set(F.when(is_header, F.col("part")))).alias("parts_with_header"),
-            F.count_if(is_header).alias("headers"),
+            F.size(F.collect_set("header_of")).alias("parts_with_header"),
+            F.count("header_of").alias("headers"),
         )
     )
     try:

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
+from larder.functions.expressions import literal, quoted
+
 DIALECT = {"sep": ",", "quote": '"', "escape": '"'}
 
 INTEGER = r"[+-]?[0-9]+"
@@ -48,17 +50,16 @@ def line_fault(line: str, schema: StructType) -> Column:
     The problem is FIELD_COUNT, or BAD_NUMBER with the first such column named. Nearly all lines
     are cleared by a single pattern; only the others are split into fields.
     """
-
-    def examine(fields: Column) -> Column:
-        count, column = F.size(fields), _first_bad_number(fields, schema)
-        fault = F.when(count != len(schema), F.struct(F.lit("FIELD_COUNT"), count, F.lit(None)))
-        return fault.when(column.isNotNull(), F.struct(F.lit("BAD_NUMBER"), count, column))
-
     plain = ",".join(_PLAIN_FIELDS.get(field.dataType.simpleString(), "") for field in schema)
-    split = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    bad_number = _first_bad_number(schema)
     # Passing the fields through transform splits the line once, not once per mention of a field.
-    fault = F.when(~F.col(line).rlike(rf"\A{plain}\z"), F.transform(F.array(split), examine)[0])
-    return fault.cast("struct<problem: string, field_count: int, column_name: string>")
+    fault = f"""CASE WHEN {quoted(line)} NOT RLIKE {_whole(plain)} THEN transform(
+        array(regexp_extract_all(',' || {quoted(line)}, {literal(_COMMA_AND_FIELD)}, 1)),
+        cells -> CASE
+            WHEN size(cells) != {len(schema)} THEN struct('FIELD_COUNT', size(cells), NULL)
+            WHEN {bad_number} IS NOT NULL THEN struct('BAD_NUMBER', size(cells), {bad_number})
+        END)[0] END"""
+    return F.expr(fault).cast("struct<problem: string, field_count: int, column_name: string>")
 
 
 def parse_line(line: str, schema: StructType) -> Column:
@@ -66,16 +67,23 @@ def parse_line(line: str, schema: StructType) -> Column:
     return F.from_csv(line, schema.toDDL(), DIALECT)
 
 
-def _first_bad_number(fields: Column, schema: StructType) -> Column:
+def _first_bad_number(schema: StructType) -> str:
+    """SQL for the name of the first number column whose field in ``cells`` does not fit."""
     misfits = (
-        F.when(~_fits(fields[place], field.dataType), field.name)
+        f"if({_fits(f'cells[{place}]', field.dataType)}, NULL, {literal(field.name)})"
         for place, field in enumerate(schema)
         if isinstance(field.dataType, NumericType)
     )
-    return F.coalesce(*misfits, F.lit(None))
+    return f"coalesce({', '.join([*misfits, 'NULL'])})"
 
 
-def _fits(field: Column, kind: DataType) -> Column:
+def _fits(field: str, kind: DataType) -> str:
     spelling = INTEGER if isinstance(kind, IntegralType) else DECIMAL
-    number = F.regexp_extract(field, rf'\A("?)({spelling})\1\z', 2)
-    return field.isin("", '""') | number.try_cast(kind).isNotNull()
+    pattern = _whole(rf'("?)({spelling})\1')
+    number = f"try_cast(regexp_extract({field}, {pattern}, 2) AS {kind.simpleString()})"
+    return f"""{field} IN ('', '""') OR {number} IS NOT NULL"""
+
+
+def _whole(pattern: str) -> str:
+    """An SQL literal of the pattern, anchored at both ends."""
+    return literal(rf"\A{pattern}\z")

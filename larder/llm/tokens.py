@@ -8,20 +8,21 @@ survive are its tokens. Nothing is shuffled.
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from larder.llm.batches import map_texts, offsets, ragged, run_sums
 
 # How byte-level tokenizers cut a text before merging: contractions, words, numbers, signs, spaces.
-PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -31,11 +32,13 @@ class MergeTable:
     """A tokenizer's merges. Symbols 0 to 255 are bytes, and merge r makes symbol 256 + r.
 
     ``pairs`` holds the sorted keys of all mergeable pairs, and ``merged`` the symbol that each one
-    makes, so the lowest symbol is also the lowest rank. ``specials`` count as one token each.
+    makes, so the lowest symbol is also the lowest rank. No merge reaches beyond a match of
+    ``pre_token``, and ``specials`` count as one token each.
     """
 
     pairs: np.ndarray
     merged: np.ndarray
+    pre_token: regex.Pattern
     specials: tuple[str, ...] = ()
 
     @classmethod
@@ -55,7 +58,7 @@ class MergeTable:
         pairs = np.array([*keys, np.iinfo(np.int64).max])
         ranks = np.argsort(pairs)
         specials = tuple(token["content"] for token in tokenizer["added_tokens"])
-        return cls(pairs[ranks], (ranks + 256).astype(np.int32), specials)
+        return cls(pairs[ranks], (ranks + 256).astype(np.int32), _pre_token_pattern(), specials)
 
     def count_texts(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each of several UTF-8 texts."""
@@ -66,7 +69,7 @@ class MergeTable:
             has_special = any(each in text for each in self.specials)
             stretches = special.split(text) if has_special else [text]
             for stretch in stretches:
-                pre_tokens += PRE_TOKEN.findall(stretch)
+                pre_tokens += self.pre_token.findall(stretch)
             lengths.append(len(pre_tokens) - before)
             special_counts.append(len(stretches) - 1)
         encoded = pa.array(pre_tokens, pa.large_string()).dictionary_encode()
@@ -114,14 +117,30 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No begin or end token is added. The string of a special token counts as that one token. A null
     or empty text has 0. Only the machine that starts the job has to see the file.
-
-    What is a letter or a digit follows the Unicode version of the ``regex`` package, so characters
-    newer than a tokenizer library's own tables may be cut differently than there.
     """
     table = MergeTable.load(tokenizer_path)
     return docs.withColumn("n_tokens", map_texts(table.count_texts, "long"))
 
 
+@cache
+def _pre_token_pattern() -> regex.Pattern:
+    """``PRE_TOKEN`` with those letters and digits that the ``tokenizers`` library knows.
+
+    Its Unicode tables can be older than those of ``regex``. It takes newer characters for signs,
+    which shows in that it does not cut them off an exclamation mark.
+    """
+    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    candidates = regex.findall(r"[\p{L}\p{N}]", characters)
+    newer = np.array([ord(each) for each in candidates if len(cut(f"!{each}")) == 1])
+    runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+    ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs if len(run))
+    known = f"--[{ranges}]" if ranges else ""
+    # Naming ASCII first spares most characters the search through the ranges.
+    classes = {"letter": rf"[a-zA-Z[\p{{L}}{known}]]", "digit": rf"[0-9[\p{{N}}{known}]]"}
+    return regex.compile(PRE_TOKEN.format(**classes), regex.VERSION1)
+
+
 def _leftmost_disjoint(places: np.ndarray) -> np.ndarray:
     """Every other one in each run of adjacent places, as in ``aaaaa`` the pairs overlap."""
     run_starts = np.where(np.diff(places, prepend=-2) > 1, places, 0)

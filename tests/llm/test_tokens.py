@@ -1,8 +1,10 @@
 import random
+import sys
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -13,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 FRAGMENTS = st.sampled_from(
     ["a", "aa", " ", "\n", "\t", "'s", "'LL", "0", "=", "-", "é", "the", "<|endoftext|>", "<|"]
 )
-TEXTS = st.lists(FRAGMENTS | st.characters(exclude_categories=["Cs", "Cn"])).map("".join)
+TEXTS = st.lists(FRAGMENTS | st.characters(exclude_categories=["Cs"])).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,17 @@ def test_any_batch_is_counted_like_the_tokenizer_does(merges, expected_counts, t
     assert merges.count_texts(batch).to_pylist() == expected_counts(texts)
 
 
+def test_every_letter_and_digit_is_cut_like_the_tokenizer_does(merges, expected_counts):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A character that counts as a sign takes the apostrophe with it, which costs a token more.
+    texts = [
+        "'s ".join(characters[start : start + 500]) + "'s"
+        for start in range(0, len(characters), 500)
+    ]
+    batch = pa.array([text.encode() for text in texts])
+    assert merges.count_texts(batch).to_pylist() == expected_counts(texts)
+
+
 def test_odd_and_very_long_texts(spark, tokenizer_path, expected_counts):
     one_word = "".join(random.Random(0).choices("etaoinshr", k=50_000))
     runs = [character * length for character in "a=0 \n" for length in (2, 3, 5, 33, 1001)]

@@ -7,6 +7,10 @@ Scheme", 1990). A text is in the language whose frozen tree codes it in the fewe
 
 Spark counts over all training texts and works out every probability. A *gram* is a number: a
 leading 1 followed by the bytes of a context and then the byte that came next.
+
+The trees grow with the corpus and are never pruned. Their most frequent contexts go to every task,
+and the others stay in a table. A code length is a sum with one term per context, so the few bytes
+that follow a rare context get their remaining terms from a join, and the result is exact.
 """
 
 from __future__ import annotations
@@ -25,12 +29,13 @@ from pyspark.sql import functions as F
 from larder.llm.batches import map_texts, pieces, ragged, run_sums, text_bytes
 from larder.llm.columns import array_sum, let, whole_text, with_fields
 from larder.operators.joins import lookup
+from larder.operators.schema import spare_name
 from larder.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 MAX_ORDER = 4
-MAX_GRAMS = 1_000_000
+GRAMS_PER_TASK = 1_000_000
 
 # Stands for the bytes before the start of a text. It never occurs in UTF-8.
 START = 0xFF
@@ -49,8 +54,7 @@ class ContextTree:
         bits = np.zeros(len(grams))
         waiting = np.arange(len(grams))
         for length in range(order + 1, 0, -1):
-            marker = 1 << 8 * length
-            wanted = grams[waiting] & (marker - 1) | marker
+            wanted = _suffixes(grams[waiting], length)
             after = np.searchsorted(self.grams, wanted).clip(max=len(self.grams) - 1)
             # A context's grams lie together, so if it is known, one of the two neighbours has it.
             near = np.where(self.grams[after] >> 8 == wanted >> 8, after, after - 1)
@@ -62,10 +66,11 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A frozen ``ContextTree`` per language, in the order of their names."""
+class CommonContexts:
+    """The sorted ``contexts`` that tasks hold, and their ``trees``, sorted by language."""
 
     order: int
+    contexts: np.ndarray
     trees: Mapping[str, ContextTree]
 
     def code_lengths(self, texts: pa.Array) -> pa.Array:
@@ -78,32 +83,70 @@ class LanguageModel:
             column[:] = run_sums(tree.code_lengths(distinct, self.order)[codes], bounds)
         return pa.array(list(lengths), pa.list_(pa.float64()))
 
+    def grams_beyond(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the text, gram and count of the grams whose context is not held here."""
+        grams, bounds = _grams(texts, self.order)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
+        for length in range(self.order + 1, 0, -1):
+            encoded = pa.array(_suffixes(grams, length)).dictionary_encode()
+            distinct, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+            nearest = self.contexts[np.searchsorted(self.contexts, distinct >> 8, "right") - 1]
+            beyond = (nearest != distinct >> 8)[codes]
+            grams, owners = grams[beyond], owners[beyond]
+            pairs, counts = np.unique_counts(owners.astype(np.int64) << 32 | codes[beyond])
+            yield pairs >> 32, distinct[pairs & 0xFFFFFFFF], counts
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frozen trees: their ``common`` contexts, and a stored table of the ``rare`` ones."""
+
+    common: CommonContexts
+    rare: DataFrame
+
+    @property
+    def languages(self) -> list[str]:
+        return list(self.common.trees)
+
 
 def fit_languages(
-    examples: DataFrame, order: int = MAX_ORDER, max_grams: int = MAX_GRAMS
+    examples: DataFrame, order: int = MAX_ORDER, grams_per_task: int = GRAMS_PER_TASK
 ) -> LanguageModel:
     """Learn a tree with contexts of up to ``order`` bytes from every ``text`` that has a ``lang``.
 
-    The trees go to every task, so together they hold at most ``max_grams``. Beyond that, the
-    contexts that are rarest in their language are left out, and their bytes are coded exactly in
-    shorter ones. Rows without a language or a text teach nothing; repeated rows count each time.
+    ``grams_per_task`` bounds the part of the trees that is sent to tasks, and changes no result.
+    Rows without a language or a text teach nothing; repeated rows count each time.
     """
     if not 0 <= order <= 6:
         raise ValueError("A context can have 0 to 6 bytes")
-    grams = materialize(_with_rarity(materialize(_gram_counts(examples, order), "grams")), "grams")
+    codes = materialize(_code_table(materialize(_gram_counts(examples, order), "grams")), "codes")
     # A context is never more frequent than its own suffix, so a cut by rarity leaves whole trees.
-    sizes = sorted(grams.groupBy("rarity").count().collect())
-    fitting = bisect_right(list(accumulate(size for _, size in sizes)), max_grams)
-    kept = grams.where(F.col("rarity").isin([rarity for rarity, _ in sizes[:fitting]]))
-    table = _code_table(kept).toArrow()
+    sizes = sorted(codes.groupBy("rarity").count().collect())
+    fitting = bisect_right(list(accumulate(size for _, size in sizes)), grams_per_task)
+    is_common = F.col("rarity").isin([rarity for rarity, _ in sizes[:fitting]])
+    table = codes.where(is_common).select("lang", "gram", "symbol_bits", "escape_bits").toArrow()
 
+    # The number 0 is no gram. It stands first, so that a search always finds a neighbour.
     def tree(lang: str) -> ContextTree:
-        own = table.filter(pc.field("lang") == lang).sort_by("gram")
-        columns = own.select(["gram", "symbol_bits", "escape_bits"]).columns
-        return ContextTree(*(column.to_numpy() for column in columns))
+        own = table.filter(pc.field("lang") == lang).sort_by("gram").drop_columns("lang")
+        return ContextTree(*(np.append(0, column.to_numpy()) for column in own.columns))
+
+    contexts = np.unique(np.append(0, table["gram"].to_numpy() >> 8))
+    languages = sorted(row.lang for row in codes.select("lang").distinct().collect())
+    common = CommonContexts(order, contexts, {lang: tree(lang) for lang in languages})
+    return LanguageModel(common, codes.where(~is_common))
+
 
-    languages = sorted(table["lang"].unique().to_pylist())
-    return LanguageModel(order, {lang: tree(lang) for lang in languages})
+def with_code_lengths(docs: DataFrame, model: LanguageModel, name: str = "bits") -> DataFrame:
+    """Add an array ``name`` of each text's exact length in bits in each language."""
+    coded = docs.withColumn(name, map_texts(model.common.code_lengths, "array<double>"))
+    if model.rare.isEmpty():
+        return coded
+    digest, rest = spare_name(coded, "_digest"), spare_name(coded, "_rest")
+    rare_bits = materialize(_rare_bits(docs, model), "rare-bits").toDF(digest, rest)
+    whole = F.transform(name, lambda bits, place: bits + F.zeroifnull(F.col(rest)[place]))
+    joined = lookup(coded.withColumn(digest, _digest()), rare_bits, [digest])
+    return joined.withColumn(name, whole).drop(digest, rest)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,23 +155,72 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the first language by name. A text that is null or has no letter is ``und`` with
     the score 0 and no code length, and so is every text if the model knows no language.
     """
-    languages = F.lit(list(model.trees)).cast("array<string>")
+    size, lengths = spare_name(docs, "_size"), spare_name(docs, "_lengths")
 
     def verdict(lang: Column, score: Column, bits_per_byte: Column) -> Column:
         return F.struct(
             lang.alias("lang_pred"), score.alias("score"), bits_per_byte.alias("bits_per_byte")
         )
 
-    def choose(lengths: Column) -> Column:
-        fewest = F.array_min(lengths)
+    def choose(fewest: Column) -> Column:
         odds = array_sum(F.transform(lengths, lambda bits: F.pow(2.0, fewest - bits)), "double")
-        best = languages[(F.array_position(lengths, fewest) - 1).cast("int")]
+        best = _languages(model)[(F.array_position(lengths, fewest) - 1).cast("int")]
         return F.when(
-            fewest.isNotNull() & whole_text().rlike(r"\p{L}"),
-            verdict(best, 1 / odds, fewest / F.octet_length("text")),
+            fewest.isNotNull() & F.col(size).isNotNull(),
+            verdict(best, 1 / odds, fewest / F.col(size)),
         ).otherwise(verdict(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)))
 
-    return with_fields(docs, let(map_texts(model.code_lengths, "array<double>"), choose))
+    # Texts are measured ahead of the join, which then moves them only if the caller keeps them.
+    sized = docs.withColumn(size, F.when(whole_text().rlike(r"\p{L}"), F.octet_length("text")))
+    coded = with_code_lengths(sized, model, lengths)
+    return with_fields(coded, let(F.array_min(lengths), choose)).drop(size, lengths)
+
+
+def _languages(model: LanguageModel) -> Column:
+    return F.lit(model.languages).cast("array<string>")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_bytes(), 256))
+
+
+def _rare_bits(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per ``digest`` of a text, the bits that rare contexts add, by the place of the language."""
+    common = model.common
+
+    def count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in pieces(batch["text"]):
+                for owners, grams, counts in common.grams_beyond(batch["text"][rows]):
+                    digests = batch["digest"][rows].take(owners)
+                    yield pa.record_batch({"digest": digests, "gram": grams, "count": counts})
+
+    wanted = (
+        docs.select(_digest().alias("digest"), text_bytes().alias("text"))
+        .mapInArrow(count_rare, "digest binary, gram long, count long")
+        .distinct()
+        .withColumn("context", F.shiftright("gram", 8))
+    )
+    place = (F.array_position(_languages(model), F.col("lang")) - 1).cast("int").alias("place")
+    contexts = model.rare.groupBy(F.shiftright("gram", 8).alias("context"), place).agg(
+        F.max("escape_bits").alias("escape_bits"),
+        F.map_from_entries(F.collect_list(F.struct("gram", "saved_bits"))).alias("saved"),
+    )
+    # Decimals add up alike in any order, so ties stay ties.
+    added = F.expr("count * (escape_bits - zeroifnull(saved[gram]))").cast("decimal(24, 10)")
+    return (
+        lookup(wanted, contexts, ["context"], "inner")
+        .groupBy("digest", "place")
+        .agg(F.sum(added).cast("double").alias("bits"))
+        .groupBy("digest")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "bits"))).alias("bits"))
+    )
+
+
+def _suffixes(grams: np.ndarray, length: int) -> np.ndarray:
+    """The grams of the last ``length`` bytes of longer ones."""
+    marker = 1 << 8 * length
+    return grams & (marker - 1) | marker
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,47 +267,41 @@ def _last_bytes(length: str) -> Column:
     return F.expr(f"gram & (shiftleft(1L, 8 * ({length})) - 1) | shiftleft(1L, 8 * ({length}))")
 
 
-def _with_rarity(counts: DataFrame) -> DataFrame:
-    """Add each gram's ``context``, its ``mass`` and ``kinds``, and its ``rarity`` in the language.
+def _code_table(counts: DataFrame) -> DataFrame:
+    """Per gram its bits, those of the escape from its context, and those saved by not escaping.
 
     In a context that has seen n bytes of d kinds, a byte has the chance count / (n + d) and the
-    escape d / (n + d). Rarity is in sixteenths of a bit, so it has at most a thousand values.
-    """
-    sizes = counts.where("length = 1").groupBy("lang").agg(F.sum("count").alias("bytes"))
-    occurrences, kinds = F.sum("count").over(_per_context()), F.count("*").over(_per_context())
-    return (
-        lookup(counts, sizes, ["lang"], "inner")
-        .withColumn("context", F.shiftright("gram", 8))
-        .withColumns({"mass": occurrences + kinds, "kinds": kinds})
-        .withColumn("rarity", F.ceil(16 * F.log2(F.col("bytes") / occurrences)))
-    )
-
+    escape d / (n + d). What an escape rules out in the shorter context is fixed once the counts are
+    frozen, so the gain for all the remaining bytes is credited to the escape.
 
-def _code_table(grams: DataFrame) -> DataFrame:
-    """Per gram its bits, and those of the escape from its context.
-
-    What an escape rules out in the shorter context is fixed once the counts are frozen, so the gain
-    for all the remaining bytes is credited to the escape.
+    The ``rarity`` of a context is the same in all languages. It is in sixteenths of a bit, so it
+    has at most a thousand values.
     """
+    # A context has at most 256 grams in each language.
+    anywhere, in_language = Window.partitionBy("context"), Window.partitionBy("context", "lang")
+    grams = (
+        counts.withColumn("context", F.shiftright("gram", 8))
+        .withColumn("rarity", F.ceil(-16 * F.log2(F.sum("count").over(anywhere))))
+        .withColumn("kinds", F.count("*").over(in_language))
+        .withColumn("mass", F.sum("count").over(in_language) + F.col("kinds"))
+    )
     suffixes = grams.selectExpr(
         "lang", "gram AS suffix", "count AS suffix_count", "mass AS suffix_mass"
     )
     # Below the empty context, all 256 bytes count once.
+    suffix_count = F.coalesce("suffix_count", F.lit(1))
     suffix_mass = F.coalesce("suffix_mass", F.lit(256))
-    ruled_out = F.sum(F.coalesce("suffix_count", F.lit(1))).over(_per_context())
-    gain = suffix_mass / F.greatest(suffix_mass - ruled_out, F.lit(1))
+    gain = suffix_mass / F.greatest(suffix_mass - F.sum(suffix_count).over(in_language), F.lit(1))
+    symbol_bits, escape_bits = F.expr("log2(mass / count)"), F.log2(F.expr("mass / kinds") / gain)
     return (
         grams.withColumn("suffix", _last_bytes("length - 1"))
         .join(suffixes, ["lang", "suffix"], "left")
         .select(
             "lang",
             "gram",
-            F.expr("log2(mass / count) AS symbol_bits"),
-            F.log2(F.expr("mass / kinds") / gain).alias("escape_bits"),
+            "rarity",
+            symbol_bits.alias("symbol_bits"),
+            escape_bits.alias("escape_bits"),
+            (escape_bits + F.log2(suffix_mass / suffix_count) - symbol_bits).alias("saved_bits"),
         )
     )
-
-
-def _per_context() -> WindowSpec:
-    """The grams of one context, of which there are at most 256."""
-    return Window.partitionBy("lang", "context")

@@ -2,10 +2,9 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from larder.llm.language import fit_languages, identify_languages
+from larder.llm.language import fit_languages, identify_languages, with_code_lengths
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, table
 
 # The syllables of three made-up languages.
@@ -50,21 +49,23 @@ def bits_by_hand(training: list[str], text: str, order: int) -> float:
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 4, 6])
-def test_code_lengths_equal_those_of_a_plain_coder(examples, order):
-    texts = [text or "" for text in ODD_TEXTS] + [prose(99, 40, own) for own in LANGUAGES.values()]
-    model = fit_languages(examples, order)
-    assert list(model.trees) == list(LANGUAGES)
-    found = model.code_lengths(pa.array([text.encode() for text in texts])).to_pylist()
-    for lengths, text in zip(found, texts):
-        expected = [bits_by_hand(own, text, order) for own in TRAINING.values()]
-        assert lengths == pytest.approx(expected)
+@pytest.mark.parametrize(
+    ("order", "grams_per_task"), [(0, 10**6), (4, 10**6), (6, 10**6), (4, 150), (6, 0)]
+)
+def test_code_lengths_equal_those_of_a_plain_coder(spark, examples, order, grams_per_task):
+    texts = [*ODD_TEXTS, *(prose(99, 40, own) for own in LANGUAGES.values())] * 2
+    model = fit_languages(examples, order, grams_per_task)
+    assert model.languages == list(LANGUAGES)
+    found = in_order(with_code_lengths(documents(spark, texts), model))
+    for row, text in zip(found, texts, strict=True):
+        expected = [bits_by_hand(own, text or "", order) for own in TRAINING.values()]
+        assert row.bits == pytest.approx(expected)
 
 
-def test_a_pruned_tree_is_bounded_and_still_a_code(examples):
-    model = fit_languages(examples, order=3, max_grams=150)
-    assert 100 < sum(len(tree.grams) for tree in model.trees.values()) <= 150
-    for tree in model.trees.values():
+def test_the_trees_in_a_task_are_bounded_and_still_codes(examples):
+    trees = fit_languages(examples, order=3, grams_per_task=150).common.trees.values()
+    assert 100 < sum(np.count_nonzero(tree.grams) for tree in trees) <= 150
+    for tree in trees:
         for context in (b" ka", b"sch", b"zzz", b"ti "):
             grams = int.from_bytes(b"\x01" + context) << 8 | np.arange(256)
             assert np.exp2(-tree.code_lengths(grams, 3)).sum() == pytest.approx(1)
@@ -78,9 +79,11 @@ def test_unseen_texts_are_identified_by_all_their_bytes(spark, examples):
     assert [row.score for row in rows] == pytest.approx([1, 1, 1, 1, 0, 0, 0], abs=0.01)
 
 
-def test_a_tie_goes_to_the_first_language(spark):
+@pytest.mark.parametrize("grams_per_task", [0, 1000])
+def test_a_tie_goes_to_the_first_language(spark, grams_per_task):
     twins = table(spark, [{"lang": lang, "text": "same"} for lang in ("y", "x")])
-    [row] = identify_languages(documents(spark, ["some"]), fit_languages(twins)).collect()
+    model = fit_languages(twins, grams_per_task=grams_per_task)
+    [row] = identify_languages(documents(spark, ["some"]), model).collect()
     assert (row.lang_pred, row.score) == ("x", 0.5)
 
 
@@ -88,3 +91,16 @@ def test_without_examples_nothing_is_determined(spark):
     docs = documents(spark, ["some"])
     [row] = identify_languages(docs, fit_languages(docs)).collect()
     assert (row.lang_pred, row.score, row.bits_per_byte) == ("und", 0, None)
+
+
+def test_the_join_for_rare_contexts_keeps_rows_and_columns(spark, examples):
+    model = fit_languages(examples, grams_per_task=150)
+    clashing = ["_digest", "_rest", "_size", "_lengths", "digest", "gram", "bits"]
+    plain = documents(spark, [prose(7, 20, LANGUAGES["cc"]), None])
+    docs = plain.union(plain).selectExpr("*", *(f"7 AS {name}" for name in clashing))
+    identified = identify_languages(docs, model)
+    assert identified.columns == [*docs.columns, "lang_pred", "score", "bits_per_byte"]
+    rows = in_order(identified)
+    assert [row.lang_pred for row in rows] == ["cc", "cc", "und", "und"]
+    assert {row[name] for row in rows for name in clashing} == {7}
+    assert identify_languages(docs.limit(0), model).collect() == []

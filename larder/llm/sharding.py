@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 
 from larder.functions.expressions import quoted
 from larder.llm.columns import let
+from larder.operators.joins import lookup, unmatched
 from larder.operators.schema import spare_name
+from larder.operators.sequences import number_rows
+from larder.sources.scratch import materialize
 
 # A shard is numbered in 2 ** PIECE_BITS pieces side by side.
 PIECE_BITS = 14
 
+# A piece is crowded if it has over so many rows, and so many times its even share of the shard.
+_CROWD_ROWS = 1000
+_CROWD_FACTOR = 8
+
 
 def equal_shards(count: int) -> dict[int, float]:
     """The weights of shards 0 to ``count - 1`` that are all to be the same size."""
@@ -59,18 +66,38 @@ def assign_shards(
 
     No task sees a whole shard, or all documents of a hot key: the leading bits of that hash cut a
     shard into pieces, which are numbered apart and shifted by the sizes of the pieces before them.
-    Those sizes come from a scan of the keys alone, and the documents are shuffled once.
+    Those sizes come from a scan of the keys alone, and the documents are shuffled once. A piece
+    that one id crowds, null included, is spread over many tasks and numbered in the same order.
     """
     placed = docs.withColumn("shard", shard_of(F.col(key), weights)).drop("slot")
     piece, shift = spare_name(docs, "_piece"), spare_name(docs, "_shift")
     lot = F.xxhash64("doc_id")
     cut = placed.withColumn(piece, F.shiftright(lot, 64 - PIECE_BITS))
-
-    earlier_rows = F.sum("count").over(Window.partitionBy("shard").orderBy(piece)) - F.col("count")
-    shifts = cut.groupBy("shard", piece).count().select("shard", piece, earlier_rows.alias(shift))
-    place = F.row_number().over(Window.partitionBy("shard", piece).orderBy(lot, "doc_id", *ties))
-    return cut.join(shifts, ["shard", piece], "left").select(
-        *map(quoted, placed.columns), (F.col(shift) + place - 1).alias("slot")
+    keys, order = ["shard", piece], [lot, "doc_id", *ties]
+    columns = [quoted(name) for name in placed.columns]
+
+    pieces = materialize(_measure_pieces(cut.select(*keys).toDF("shard", "piece")), "pieces")
+    shifts = pieces.drop("crowded").toDF(*keys, shift)
+    crowded = pieces.where("crowded").drop("crowded").toDF(*keys, shift)
+
+    def number_in_place(rows: DataFrame) -> DataFrame:
+        slot = F.col(shift) + F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+        return rows.join(shifts, keys, "left").select(*columns, slot.alias("slot"))
+
+    if crowded.isEmpty():
+        return number_in_place(cut)
+
+    # A serial number lets the ranges part even rows that are equal in everything.
+    crowds = lookup(cut, crowded, keys, "inner").select(
+        "shard",
+        F.col(shift).alias("shift"),
+        F.struct(*order).alias("order"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.struct(*columns).alias("document"),
+    )
+    spread = number_rows(crowds, ["shard", "shift"], ["order", "serial"], "place")
+    return number_in_place(unmatched(cut, crowded, keys)).union(
+        spread.selectExpr("document.*", "shift + place - 1")
     )
 
 
@@ -78,3 +105,13 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """Store the result of ``assign_shards`` in a new folder, with a subfolder for each shard."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(folder)
+
+
+def _measure_pieces(rows: DataFrame) -> DataFrame:
+    """Per ``shard`` and ``piece``, the ``shift`` of its slots and whether it is ``crowded``."""
+    size, in_shard = F.col("count"), Window.partitionBy("shard")
+    even_share = F.sum(size).over(in_shard) / 2**PIECE_BITS
+    crowded = (size > _CROWD_ROWS) & (size > _CROWD_FACTOR * even_share)
+    shift = F.sum(size).over(in_shard.orderBy("piece")) - size
+    sizes = rows.groupBy("shard", "piece").count()
+    return sizes.select("shard", "piece", shift.alias("shift"), crowded.alias("crowded"))

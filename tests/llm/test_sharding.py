@@ -67,3 +67,34 @@ def test_written_shards_hold_all_rows(spark, tmp_path):
 def test_weights_must_be_positive(spark, weights):
     with pytest.raises(ValueError, match="positive"):
         shard_of(F.col("doc_id"), weights)
+
+
+@pytest.mark.parametrize(
+    ("hot_id", "hot_text"), [("NULL", "string(id)"), ("7", "'the very same row'")]
+)
+def test_the_rows_of_a_hot_id_are_numbered_by_several_tasks(spark, configure, hot_id, hot_text):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "6",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.files.maxPartitionBytes": "1m",
+        }
+    )
+    docs = spark.range(9000).selectExpr(
+        f"if(id < 3000, {hot_id}, id) AS doc_id",
+        f"if(id < 3000, {hot_text}, 'other') AS text",
+        "id < 3000 AS _piece",
+        "map('kept', 1) AS `shift.order`",
+    )
+    sharded = assign_shards(docs, equal_shards(4))
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    rows = sharded.selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert len(rows) == 9000
+    for shard in range(4):
+        slots = sorted(row.slot for row in rows if row.shard == shard)
+        assert slots == list(range(len(slots)))
+    hot = sorted((row for row in rows if row["_piece"]), key=lambda row: row.slot)
+    assert hot[-1].slot - hot[0].slot == len(hot) - 1 == 2999
+    assert [row.text for row in hot] == sorted(row.text for row in hot)
+    assert max(Counter(row.task for row in hot).values()) < 1000

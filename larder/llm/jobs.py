@@ -139,13 +139,16 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those of known shapes, and all spans."""
+    """Each document's secrets: counts and a digest of those of known shapes, and all spans.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
     of_known_shapes = F.filter("secrets", lambda span: span["kind"] != CANDIDATE.kind)
-    return find_secrets(_texts(spark, folder)).select(
+    return find_secrets(_texts(spark, folder), whole_matches=True).select(
         "doc_id",
         *(count(shape.kind).alias(f"n_{shape.kind}") for shape in KNOWN_SHAPES),
         F.sha2(_listed(of_known_shapes, "kind", "start", "end"), 256).alias("base_sha256"),

@@ -77,14 +77,19 @@ def dismissal_grades(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dic
     return dict(limits.collect())
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and exclusive ``end`` of each, in code points.
 
     They are ordered by start, then as in ``KNOWN_SHAPES``, with the kind ``random`` last. Spans of
     different kinds may overlap. A known shape is reported whatever the tests say about it. A null
     or empty text has no secrets.
+
+    The span of an assignment is its value. With ``whole_matches``, it starts at the name instead.
     """
-    return with_fields(docs, F.struct(_secrets(dismissal_grades(docs, rate)).alias("secrets")))
+    secrets = _secrets(dismissal_grades(docs, rate), whole_matches)
+    return with_fields(docs, F.struct(secrets.alias("secrets")))
 
 
 def redact_secrets(
@@ -96,7 +101,7 @@ def redact_secrets(
     return with_text(docs, redacted)
 
 
-def _secrets(limits: Mapping[str, int]) -> Column:
+def _secrets(limits: Mapping[str, int], whole_matches: bool = False) -> Column:
     limit_of = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))
 
     def withstands(test: Column) -> Column:
@@ -104,7 +109,8 @@ def _secrets(limits: Mapping[str, int]) -> Column:
         return test["stratum"].isNotNull() & (limit.isNull() | (test["grade"] < limit))
 
     random = F.filter(_spans(CANDIDATE), lambda span: let(_test(span["value"]), withstands))
-    by_kind = {shape.kind: _spans(shape) for shape in KNOWN_SHAPES} | {CANDIDATE.kind: random}
+    known = {shape.kind: _spans(shape, whole_matches) for shape in KNOWN_SHAPES}
+    by_kind = known | {CANDIDATE.kind: random}
 
     def sortable(rank: int, kind: str) -> Column:
         return F.transform(
@@ -131,7 +137,7 @@ def _test(token: Column) -> Column:
     return let(infer_encoding(token), graded)
 
 
-def _spans(shape: Shape) -> Column:
+def _spans(shape: Shape, whole_matches: bool = False) -> Column:
     """The ``start``, ``end`` and ``value`` of every secret of one shape.
 
     Spark does not report where matches lie. But the text is its gaps and matches in turn, so their
@@ -139,19 +145,20 @@ def _spans(shape: Shape) -> Column:
     """
     text = whole_text()
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+    def span(match: Column) -> Column:
+        start = match["end"] - F.length(match["whole" if whole_matches else "value"])
+        return F.struct(start.alias("start"), match["end"], match["value"])
 
-    def locate(values: Column) -> Column:
-        whole_matches = matches(text, shape.pattern) if shape.group else values
+    def locate(wholes: Column) -> Column:
+        values = matches(text, shape.pattern, shape.group) if shape.group else wholes
         strides = F.zip_with(
             F.split(text, shape.pattern),
-            whole_matches,
+            wholes,
             lambda gap, match: F.length(gap) + F.length(match),
         )
-        ends = F.when(F.size(values) > 0, running_totals(strides)).otherwise(F.array())
-        return F.zip_with(values, ends, span)
+        ends = running_totals(strides)
+        found = F.arrays_zip(wholes.alias("whole"), values.alias("value"), ends.alias("end"))
+        return F.when(F.size(wholes) > 0, F.transform(found, span)).otherwise(F.array())
 
-    located = let(matches(text, shape.pattern, shape.group), locate)
+    located = let(matches(text, shape.pattern), locate)
     return F.filter(located, lambda each: F.length(each["value"]) >= shape.least_length)

@@ -13,7 +13,7 @@ import corpus_pipeline
 from larder.llm import jobs
 from larder.runtime import concurrently, defaults
 from tests.comparing import assert_matches_sql, duckdb_over
-from tests.llm.corpus import in_order
+from tests.llm.corpus import documents, in_order
 from tests.llm.test_secrets import known_by_hand
 
 NATIVE = [jobs.quality_rules, jobs.sharding, jobs.secret_scan, jobs.source_mixing]
@@ -113,13 +113,32 @@ def test_held_out_languages_are_predicted(rows, docs):
 
 def test_secret_digests_and_clean_documents(rows, docs):
     for row, doc in zip(rows[jobs.secret_scan], docs, strict=True):
-        known = known_by_hand(doc.text)
+        known = known_by_hand(doc.text, group=0)
         listed, kinds = ["{}:{}:{}".format(*span) for span in known], Counter(k for k, *_ in known)
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert set(listed) <= set(row.spans.split(",")) and bool(row.spans) == bool(known)
 
 
+def test_the_secret_scan_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        None: "",
+        "password = 1234567": "",
+        "😀 password = 12345678": "assign:2:21",
+        "token=short ApiKey': 'abcdefgh' passwd:abcdefgh": "assign:12:30,assign:32:47",
+        f'token = "{"0" * 32}"': "assign:0:41,hex:9:41",
+        f"secret=AKIA{'X' * 12}": "assign:0:23,access:7:23",
+        f"AKIA{'X' * 7}TOKEN=abcdefgh": "access:0:16,assign:11:25",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    scanned = in_order(jobs.secret_scan(spark, str(tmp_path)))
+    for row, listed in zip(scanned, expected.values(), strict=True):
+        assert row.spans == listed
+        assert row.base_sha256 == sha256(listed.encode()).hexdigest()
+        assert row[1:4] == tuple(listed.count(kind) for kind in ("assign", "access", "hex"))
+
+
 def test_every_decision_of_the_pipeline_takes_effect(spark, frames, rows, folder, tmp_path):
     times = Counter(row.doc_id for row in rows[corpus_pipeline.run])
     assert set(times.values()) == {1, 2}

@@ -41,9 +41,9 @@ def evaluate(spark, tokens: list[str], expression) -> list:
     return [row.value for row in in_order(documents(spark, tokens).withColumn("value", expression))]
 
 
-def known_by_hand(text: str) -> list[tuple]:
+def known_by_hand(text: str, group: int = 2) -> list[tuple]:
     found = [
-        (kind, *match.span(2))
+        (kind, *match.span(group))
         for kind, pattern, least in SHAPES
         for match in re.finditer(pattern, text)
         if len(match[2]) >= least
